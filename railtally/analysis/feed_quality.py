@@ -20,9 +20,7 @@ from railtally.operators.joins import look_up
 from railtally.operators.merge import newest
 from railtally.operators.summaries import exact_percentiles, summarize, to_long
 from railtally.plans.marts import TRAIN_ATTRIBUTES, described_rows
-from railtally.schemas import MERGE_KEY, PASSAGE_KEY, PROVENANCE, TRAIN_DAY, VERSION
-
-STATION = "location_signature"
+from railtally.schemas import MERGE_KEY, PASSAGE_KEY, PROVENANCE, STATION, TRAIN_DAY, VERSION
 
 # Forecasts are grouped by the most of these minutes that they were given ahead.
 LEAD_MINUTES = (0, 10, 30, 60)

@@ -15,15 +15,11 @@ from railtally.functions.times import (
 )
 from railtally.operators.sequences import OrderedGroups, Running, with_sessions
 from railtally.operators.summaries import exact_percentiles, summarize
-from railtally.schemas import DAY, RUNNING_ORDER
-
-STATION = "location_signature"
+from railtally.schemas import DAY, RUNNING_ORDER, STATION
 
 # A stop overruns if it lasts this much longer than planned.
 OVERRUN_SECONDS = 60
 
-_SLICE_MINUTES = 10
-
 
 def journeys(passages: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """One row per run of a train, also across midnight: where it began and ended, and how late."""
@@ -50,9 +46,8 @@ def legs(passages: DataFrame, config: Config = DEFAULT) -> DataFrame:
     A leg spans any stations that failed to report. Reported times are taken as they are, so
     ``run_seconds`` can be zero or negative.
     """
-    moves = _observed_pairs(passages, config).where(
-        (F.col("activity_type") == DEPARTURE) & (F.col("next_signature") != F.col(STATION))
-    )
+    departures = _with_next_observation(passages, DEPARTURE, config)
+    moves = departures.where(F.col("next_signature") != F.col(STATION))
     return moves.select(
         "train_ident",
         DAY,
@@ -71,10 +66,8 @@ def legs(passages: DataFrame, config: Config = DEFAULT) -> DataFrame:
 
 def stops(passages: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Each observed arrival whose next observation is the train's departure from that station."""
-    halts = _observed_pairs(passages, config).where(
-        (F.col("activity_type") == ARRIVAL)
-        & (F.col("next_activity") == DEPARTURE)
-        & (F.col("next_signature") == F.col(STATION))
+    halts = _with_next_observation(passages, ARRIVAL, config).where(
+        (F.col("next_activity") == DEPARTURE) & (F.col("next_signature") == F.col(STATION))
     )
     return halts.select(
         STATION,
@@ -135,7 +128,7 @@ def peak_occupancy(stops: DataFrame, config: Config = DEFAULT) -> DataFrame:
     instants = summarize(
         events, [STATION, "instant"], net=F.sum("change"), n_arrivals=F.count_if(F.col("change") > 0)
     )
-    timeline = OrderedGroups([STATION], ["instant"], time_slot("instant", 60))
+    timeline = OrderedGroups([STATION], ["instant"], slice_by=time_slot("instant", 60))
     occupied = timeline.with_running(instants, standing=Running(F.sum, F.col("net")))
     return summarize(
         occupied.where(F.col("n_arrivals") > 0),
@@ -168,12 +161,17 @@ def spot_passing_times(legs: DataFrame, between: tuple[str, str]) -> DataFrame:
     )
 
 
-def _observed_pairs(passages: DataFrame, config: Config) -> DataFrame:
-    """The passages that really happened, each with the next of the same run of its train."""
+def _with_next_observation(passages: DataFrame, activity: str, config: Config) -> DataFrame:
+    """The arrivals or departures that really happened, each with the next passage of its run."""
     observed = passages.where(
         F.col("actual_time").isNotNull() & ~is_cancelled() & F.col("activity_type").isin(ARRIVAL, DEPARTURE)
     )
-    runs = OrderedGroups(["train_ident"], RUNNING_ORDER, time_slot("advertised_time", _SLICE_MINUTES))
+    runs = OrderedGroups(
+        ["train_ident"],
+        RUNNING_ORDER,
+        slice_by=time_slot("advertised_time", 60),
+        wanted=F.col("activity_type") == activity,
+    )
     paired = runs.with_next(
         observed,
         next_signature=F.col(STATION),

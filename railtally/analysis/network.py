@@ -12,11 +12,9 @@ from railtally.operators.graphs import connected_components, follow_to_roots, sm
 from railtally.operators.joins import look_up
 from railtally.operators.sequences import in_time_blocks
 from railtally.operators.summaries import summarize, top_per_group
-from railtally.schemas import DAY, TRAIN_DAY
+from railtally.schemas import DAY, STATION, TRAIN_DAY
 from railtally.sources.scratch import Scratch
 
-STATION = "location_signature"
-
 _ENDS = {"dep_signature": "source", "arr_signature": "target"}
 
 

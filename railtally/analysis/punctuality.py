@@ -14,9 +14,8 @@ from railtally.operators.filters import measured
 from railtally.operators.joins import with_station_names
 from railtally.operators.sequences import with_sessions
 from railtally.operators.summaries import exact_percentiles, summarize, top_per_group
-from railtally.schemas import DAY, RUNNING_ORDER, TRAIN_DAY
+from railtally.schemas import DAY, RUNNING_ORDER, STATION, TRAIN_DAY
 
-STATION = "location_signature"
 DELAY_PERCENTILES = {"p50_delay": 50, "p90_delay": 90, "p99_delay": 99}
 
 

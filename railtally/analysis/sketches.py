@@ -8,10 +8,9 @@ from railtally.functions import measures
 from railtally.functions.times import operating_day, week_start
 from railtally.operators.filters import measured
 from railtally.operators.summaries import summarize
-from railtally.schemas import DAY
+from railtally.schemas import DAY, STATION
 from railtally.sources.lake import Lake
 
-STATION = "location_signature"
 WHOLE_PERIOD = "all"
 
 # 2**13 registers: a sketch takes 8 KB at most and its standard error is about 1.1 percent.

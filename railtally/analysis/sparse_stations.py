@@ -12,13 +12,9 @@ from railtally.operators.filters import measured
 from railtally.operators.sequences import OrderedGroups, Running
 from railtally.operators.spatial import nearest
 from railtally.operators.summaries import summarize
-from railtally.schemas import PASSAGE_KEY
+from railtally.schemas import PASSAGE_KEY, STATION
 from railtally.sources.scratch import Scratch
 
-STATION = "location_signature"
-
-_SLICE_MINUTES = 10
-
 
 def fill_directions(passages: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Give each passage without a destination that of the same run's nearest passage with one.
@@ -37,9 +33,10 @@ def fill_directions(passages: DataFrame, config: Config = DEFAULT) -> DataFrame:
     runs = OrderedGroups(
         ["train_ident"],
         ["advertised_time", "lacks", "activity_type", STATION],
-        time_slot("advertised_time", _SLICE_MINUTES),
+        slice_by=time_slot("advertised_time", 60),
+        wanted=F.col("lacks"),
     )
-    lacking = runs.with_running(rows, earlier=donor(-1), later=donor(1)).where("lacks")
+    lacking = runs.with_running(rows, earlier=donor(-1), later=donor(1))
 
     reach = F.lit(config.run_gap_minutes * MINUTE_MICROS)
     since, until = now + F.col("earlier.rank"), F.col("later.rank") - now

@@ -14,9 +14,7 @@ from railtally.functions.times import (
 )
 from railtally.operators.sequences import in_time_blocks
 from railtally.operators.summaries import summarize
-from railtally.schemas import DAY
-
-STATION = "location_signature"
+from railtally.schemas import DAY, STATION
 
 
 def weekly_changes(announcements: DataFrame, config: Config = DEFAULT) -> DataFrame:

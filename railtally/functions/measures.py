@@ -27,6 +27,11 @@ def n_measured() -> Column:
     return F.count("delay_minutes")
 
 
+def n_on_time(threshold: int = DEFAULT.on_time_minutes) -> Column:
+    """The number of passages with a delay up to the threshold."""
+    return F.count_if(F.col("delay_minutes") <= threshold)
+
+
 def mean_delay() -> Column:
     """The mean signed delay of the measured passages."""
     return F.avg("delay_minutes")
@@ -48,7 +53,7 @@ def subtotals(threshold: int = DEFAULT.on_time_minutes) -> dict[str, Column]:
         "n_passages": n_passages(),
         "n_cancelled_passages": F.count_if("canceled"),
         "n_measured": n_measured(),
-        "n_on_time": F.count_if(F.col("delay_minutes") <= threshold),
+        "n_on_time": n_on_time(threshold),
         "total_delay": F.sum("delay_minutes"),
         "worst_delay": worst_delay(),
     }

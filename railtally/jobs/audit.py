@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators.summaries import summarize
-from railtally.schemas import MERGE_KEY
+from railtally.schemas import ANNOUNCEMENT_RECORD, MERGE_KEY
 from railtally.sources import feed
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import Scratch
@@ -27,23 +27,26 @@ def audit_responses(lake: Lake, responses: DataFrame) -> DataFrame:
         n_copies=F.count("*"),
         **{name: F.first(name) for name in ("fetched_at", "http_status", "body")},
     )
-    records = feed.open_responses(once, feed.ANNOUNCEMENT).select(
-        *once.columns, "status", F.posexplode_outer("records").alias("record_seq", "record")
-    )
     unusable = F.col("status") != feed.OK
+    listed = feed.open_responses(once, feed.ANNOUNCEMENT_LIST).select(
+        "load_seq",
+        "fetched_at",
+        "http_status",
+        "status",
+        "n_copies",
+        F.when(unusable, F.col("body")).alias("body"),
+        F.posexplode_outer("records").alias("record_seq", "as_sent"),
+    )
+    typed = F.try_variant_get("as_sent", "$", ANNOUNCEMENT_RECORD)
     rejected = F.col("record_seq").isNotNull() & ~feed.has_merge_key()
     # The bodies are parsed once, and their text is kept only where it goes to the quarantine.
     findings = Scratch(lake.spark).keep(
-        feed.read_announcement_fields(records).select(
-            "load_seq",
-            "fetched_at",
-            "http_status",
+        feed.announcement_columns(listed.withColumn("record", typed)).select(
+            *once.columns,
             "status",
-            "n_copies",
-            F.when(unusable, F.col("body")).alias("body"),
             F.col("record_seq").cast("long"),
             F.when(feed.has_merge_key(), F.struct(*MERGE_KEY)).alias("key"),
-            F.when(rejected, F.coalesce(F.to_json("record"), F.lit("null"))).alias("record"),
+            F.when(rejected, F.coalesce(F.to_json("as_sent"), F.lit("null"))).alias("record"),
         )
     )
     quarantine = {

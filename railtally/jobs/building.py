@@ -7,10 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from railtally.functions.times import operating_day
 from railtally.operators.merge import upsert
 from railtally.plans import checks, marts, staging
-from railtally.schemas import DAY, PASSAGE_KEY
+from railtally.schemas import PASSAGE_KEY
 from railtally.sources.lake import (
     DAILY_SUMMARY,
     PASSAGES,
@@ -21,6 +20,7 @@ from railtally.sources.lake import (
     RawTables,
     register_views,
 )
+from railtally.sources.tables import days_of
 
 logger = logging.getLogger(__name__)
 
@@ -75,22 +75,14 @@ def build_marts(lake: Lake, raw: RawTables) -> DataFrame:
     return results
 
 
-def merge_polls(lake: Lake, polls: DataFrame) -> list[date]:
-    """Merge rows of the announcement log into the lake's current announcements.
-
-    Returns the operating days that the polls mention, whether or not anything changed on them.
-    """
-    day = operating_day("advertised_time", lake.config.time_zone)
-    batch = staging.stage_versions(polls).withColumn(DAY, day)
-    return lake.staging("polls").merge(lake.current, batch, partial(upsert, key=PASSAGE_KEY))
-
-
 def refresh_marts(lake: Lake, polls: DataFrame, stations: DataFrame) -> list[date]:
     """Bring the marts up to date from new polls, rewriting only the days that they mention.
 
     Returns those days. Other days keep their files, and so also the station names that they were
     built with; after a station is renamed, rebuild in full.
     """
-    days = merge_polls(lake, polls)
+    batch = staging.stage_versions(staging.with_day(polls, lake.config))
+    days = days_of(batch)
+    lake.staging("refresh").merge(lake.current, batch, days, partial(upsert, key=PASSAGE_KEY))
     write_marts(lake, lake.current.read_days(days), stations, days)
     return days

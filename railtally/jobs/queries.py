@@ -16,7 +16,6 @@ from railtally.jobs import audit, building, daily, loading, log_upkeep, raw_tabl
 from railtally.jobs.loading import LoadWindow
 from railtally.operators.filters import ALL_DAYS, REGULAR_DAYS_BACK
 from railtally.operators.merge import union_evolving
-from railtally.operators.nesting import named
 from railtally.operators.summaries import summarize
 from railtally.plans import feed_profile, load_runs, staging, versions
 from railtally.plans import queries as models
@@ -43,7 +42,7 @@ def preview_feed(spark: SparkSession, folder: str) -> DataFrame:
 def discover_feed_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Every field that the feed sends, with its JSON types and the polls that it came in."""
     responses = feed.distinct_responses(Archive(spark, folder).announcement_responses())
-    records = feed.feed_records(responses, feed.ANNOUNCEMENT)
+    records = feed.feed_records(responses, feed.ANNOUNCEMENT_LIST)
     return feed_profile.field_inventory(feed_profile.field_statistics(records, Scratch(spark)))
 
 
@@ -126,7 +125,7 @@ def ingest_open_schema(spark: SparkSession, folder: str) -> DataFrame:
                 F.lit(data_type).alias("data_type"),
                 F.lit(column not in known.get(name, ())).alias("is_new"),
                 F.count("*").alias("n_rows"),
-                F.count(named(column)).alias("n_values"),
+                F.count(column).alias("n_values"),
             )
             for column, data_type in df.dtypes
         ]

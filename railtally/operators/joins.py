@@ -47,11 +47,14 @@ def with_train_attributes(df: DataFrame, trains: DataFrame) -> DataFrame:
 
 
 def join_first_children(parents: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the value at position 0 of each child table; parents without one get null.
+    """Add the value at position 0 of each list: null without such a row, or without the table.
 
     All joins are on the parent id, so the parents are shuffled once at most.
     """
     for list_name, (field, name) in LISTS.items():
+        if list_name not in children:
+            parents = parents.withColumn(name, F.lit(None).cast("string"))
+            continue
         first = children[list_name].where(F.col("list_idx") == 0)
         value = first.select(F.col("parent_id").alias("row_id"), F.col(field).alias(name))
         parents = parents.join(value, "row_id", "left")

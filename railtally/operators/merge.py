@@ -9,7 +9,6 @@ from pyspark.sql.types import DataType, StructType
 
 from railtally.functions.naming import NESTING_SEPARATOR
 from railtally.functions.times import parse_instant
-from railtally.operators.nesting import named
 from railtally.operators.summaries import top_per_group
 from railtally.schemas import VERSION
 
@@ -60,7 +59,7 @@ def conform(batch: DataFrame, stored: StructType) -> DataFrame:
             continue
         own, wanted = field.dataType, stored[field.name].dataType
         if own.simpleString() != wanted.simpleString():
-            value = named(field.name)
+            value = F.col(field.name)
             changes[field.name] = _convert_exactly(value, own, wanted)
             sibling = field.name + NESTING_SEPARATOR + own.typeName()
             misfit = F.to_json(value) if own.typeName() == "array" else value

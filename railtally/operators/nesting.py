@@ -1,5 +1,6 @@
 """From nested records to flat tables: column names, parent ids and child tables."""
 
+import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,38 +12,35 @@ from railtally.schemas import FEED_RENAMES
 
 
 def column_name(field: str) -> str:
-    """The column that a feed field is stored in."""
-    return FEED_RENAMES.get(field) or snake_case(field)
-
-
-def named(name: str) -> Column:
-    """The column of exactly this name, also if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column that a feed field is stored in. It is also safe as the name of a folder."""
+    return FEED_RENAMES.get(field) or re.sub(r"\W|^$", "_", snake_case(field))
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Put all names in snake_case and flatten structs: ``Geometry.WGS84`` is ``geometry__wgs84``.
 
-    Lists stay lists, with the fields of their elements renamed.
+    Lists stay lists, with the fields of their elements renamed. Raises ``ValueError`` if two fields
+    would share a column.
     """
-    return df.select(
-        *(
-            leaf
-            for field in df.schema
-            for leaf in _leaves(named(field.name), column_name(field.name), field.dataType)
-        )
-    )
+    by_position = df.toDF(*(f"_{position}" for position in range(len(df.columns))))
+    columns: dict[str, Column] = {}
+    for source, field in zip(by_position.columns, df.schema):
+        for name, value in _leaves(F.col(source), column_name(field.name), field.dataType):
+            if name in columns:
+                raise ValueError(f"more than one field would be stored as {name}")
+            columns[name] = value.alias(name)
+    return by_position.select(*columns.values())
 
 
-def _leaves(value: Column, name: str, data_type: DataType) -> Iterator[Column]:
+def _leaves(value: Column, name: str, data_type: DataType) -> Iterator[tuple[str, Column]]:
     if isinstance(data_type, StructType):
         for field in data_type:
             path = name + NESTING_SEPARATOR + column_name(field.name)
             yield from _leaves(value[field.name], path, field.dataType)
     elif isinstance(data_type, ArrayType):
-        yield value.cast(_renamed(data_type)).alias(name)
+        yield name, value.cast(_renamed(data_type))
     else:
-        yield value.alias(name)
+        yield name, value
 
 
 def _renamed(data_type: DataType) -> DataType:
@@ -75,7 +73,7 @@ def child_table(parents: DataFrame, list_name: str, carry: Sequence[str] = ()) -
     such as the one that the table is partitioned by.
     """
     elements = parents.select(
-        "row_id", *carry, F.posexplode(named(list_name)).alias("list_idx", "value")
+        "row_id", *carry, F.posexplode(list_name).alias("list_idx", "value")
     )
     fields = "value.*" if isinstance(elements.schema["value"].dataType, StructType) else "value"
     return normalize_columns(

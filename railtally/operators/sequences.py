@@ -15,6 +15,10 @@ from railtally.functions.times import time_slot, within_minutes
 from railtally.operators.joins import look_up
 from railtally.operators.summaries import summarize
 
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+
 
 @dataclass(frozen=True)
 class Running:
@@ -23,7 +27,7 @@ class Running:
     It starts at the group's first row, or at its last if ``backwards``. Nulls are skipped.
     """
 
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[Column | str], Column]
     value: Column
     backwards: bool = False
 
@@ -32,17 +36,21 @@ class Running:
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, which must leave no ties in a group.
 
-    ``slice_by`` is a non-null expression that never decreases along the order, such as the minute
+    ``slice_by`` is a non-null expression that never decreases along the order, such as the hour
     of the ordering time. Every operator first works within the slices. Then one row per slice,
     its head, meets the other heads of its group to learn what lies beyond the slice. So a task
     holds one slice of a group, or one row per slice, and never the group.
 
     Without ``slice_by`` these are plain windows, for groups that are known to be small.
+
+    If ``wanted`` is given, only rows that meet it are returned. The others lend their values and
+    are dropped as early as possible.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_by: Column | None = None
+    wanted: Column | bool = True
 
     def with_previous(self, df: DataFrame, /, **values: Column) -> DataFrame:
         """Add the named values of the row before; they are null in a group's first row."""
@@ -54,44 +62,50 @@ class OrderedGroups:
 
     def with_running(self, df: DataFrame, /, **runs: Running) -> DataFrame:
         """Add the named running aggregates."""
-        if self.slice_by is None:
-            return df.withColumns(
-                {name: self._so_far(run, run.value, self.keys) for name, run in runs.items()}
-            )
-        in_slice = ["_slice", *self.keys]
-        forwards = self._window(in_slice)
-        whole = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = df.withColumn("_slice", self.slice_by).withColumns(
-            {"_head": F.row_number().over(forwards) == 1}
-            | {name: run.aggregate(run.value).over(whole) for name, run in runs.items()}
-        )
-        before = (Window.unboundedPreceding, -1)
-        carried = _heads_apart(totals).withColumns(
-            {
-                name: run.aggregate(F.col(name)).over(self._heads(run.backwards).rowsBetween(*before))
+
+        def so_far(partition: Sequence[str]) -> dict[str, Column]:
+            return {
+                name: run.aggregate(run.value).over(
+                    self._window(partition, run.backwards).rowsBetween(*_UP_TO_HERE)
+                )
                 for name, run in runs.items()
             }
+
+        if self.slice_by is None:
+            return self._finish(df.withColumns(so_far(self.keys)))
+
+        # A carry is first the total of its own slice, then that of all the slices before.
+        carries = {f"_carry_{name}": run for name, run in runs.items()}
+        in_slice = self._window(["_slice", *self.keys])
+        whole = in_slice.rowsBetween(*_ALL_ROWS)
+        local = df.withColumn("_slice", self.slice_by).withColumns(
+            {"_head": F.row_number().over(in_slice) == 1}
+            | {carry: run.aggregate(run.value).over(whole) for carry, run in carries.items()}
+            | so_far(["_slice", *self.keys])
         )
-        finished = carried.withColumns(
+        carried = self._heads_apart(local).withColumns(
             {
-                name: _combine(
-                    run.aggregate,
-                    F.first(name).over(whole),
-                    self._so_far(run, run.value, in_slice),
-                )
-                for name, run in runs.items()
+                carry: run.aggregate(carry).over(self._heads(run.backwards).rowsBetween(*_BEFORE))
+                for carry, run in carries.items()
             }
         )
-        return finished.drop("_slice", "_head", "_apart")
-
-    def _with_neighbour(self, df: DataFrame, values: dict[str, Column], backwards: bool) -> DataFrame:
+        totals = {
+            name: _combine(runs[name].aggregate, F.first(carry).over(whole), F.col(name))
+            for name, carry in zip(runs, carries)
+        }
+        return self._finish(carried.withColumns(totals).drop(*carries))
+
+    def _with_neighbour(
+        self, df: DataFrame, values: dict[str, Column], backwards: bool
+    ) -> DataFrame:
         if self.slice_by is None:
-            shift = F.lead if backwards else F.lag
-            group = self._window(self.keys)
-            return df.withColumns({name: shift(value).over(group) for name, value in values.items()})
+            shift, group = F.lead if backwards else F.lag, self._window(self.keys)
+            shifted = {name: shift(value).over(group) for name, value in values.items()}
+            return self._finish(df.withColumns(shifted))
+
         # A head has no neighbour in its slice, so it carries the slice's far end in that place.
         in_slice = self._window(["_slice", *self.keys], backwards)
-        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        whole = in_slice.rowsBetween(*_ALL_ROWS)
         head = F.row_number().over(in_slice) == 1
         local = df.withColumn("_slice", self.slice_by).withColumns(
             {"_head": head}
@@ -101,13 +115,11 @@ class OrderedGroups:
             }
         )
         heads = self._heads(backwards)
-        stitched = _heads_apart(local).withColumns(
-            {
-                name: F.when(F.col("_head"), F.lag(name).over(heads)).otherwise(F.col(name))
-                for name in values
-            }
-        )
-        return stitched.drop("_slice", "_head", "_apart")
+        stitched = {
+            name: F.when(F.col("_head"), F.lag(name).over(heads)).otherwise(F.col(name))
+            for name in values
+        }
+        return self._finish(self._heads_apart(local).withColumns(stitched))
 
     def _window(self, partition: Sequence[str], backwards: bool = False) -> WindowSpec:
         direction = F.desc if backwards else F.asc
@@ -117,14 +129,13 @@ class OrderedGroups:
         direction = F.desc if backwards else F.asc
         return Window.partitionBy(*self.keys, "_apart").orderBy(direction("_slice"))
 
-    def _so_far(self, run: Running, value: Column, partition: Sequence[str]) -> Column:
-        window = self._window(partition, run.backwards)
-        return run.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
+    def _heads_apart(self, df: DataFrame) -> DataFrame:
+        """Add a partition column that gathers a group's heads and leaves the rest in their slices."""
+        needed = df.where(F.col("_head") | self.wanted)
+        return needed.withColumn("_apart", F.when(~F.col("_head"), F.col("_slice")))
 
-def _heads_apart(df: DataFrame) -> DataFrame:
-    """Add a partition column that gathers a group's heads and leaves other rows in their slices."""
-    return df.withColumn("_apart", F.when(~F.col("_head"), F.col("_slice")))
+    def _finish(self, df: DataFrame) -> DataFrame:
+        return df.where(F.lit(self.wanted)).drop("_slice", "_head", "_apart")
 
 
 def _combine(aggregate: Callable[[Column], Column], a: Column, b: Column) -> Column:

@@ -31,14 +31,16 @@ def announcements_with_all_fields(responses: DataFrame) -> DataFrame:
 
     One pass finds the fields and their types, and a second reads the records with that schema.
     """
-    records = feed.feed_records(responses, feed.ANNOUNCEMENT)
+    records = feed.feed_records(responses, feed.ANNOUNCEMENT_LIST)
     with Scratch(responses.sparkSession) as scratch:
         findings = field_statistics(records, scratch).select("path", "kind").take(MAX_FIELDS + 1)
     if len(findings) > MAX_FIELDS:
         raise ValueError(f"the feed sends more than {MAX_FIELDS} different fields")
     schema = infer_type(findings, T.DataType.fromDDL(schemas.ANNOUNCEMENT_RECORD))
-    typed = feed.read_fields(records, f"struct<{schema.toDDL()}>", schemas.ANNOUNCEMENT_TIMES)
-    return typed.drop("record").where(feed.has_merge_key())
+    announcements = feed.announcements_in(responses, f"struct<{schema.toDDL()}>")
+    if reserved := {"row_id", schemas.DAY}.intersection(announcements.columns):
+        raise ValueError(f"the feed sends fields named like the loader's own: {sorted(reserved)}")
+    return announcements
 
 
 def infer_type(findings: Sequence[Finding], declared: T.DataType | None = None) -> T.DataType:

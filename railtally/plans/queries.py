@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.config import DEFAULT
-from railtally.functions.times import operating_day
 from railtally.operators.filters import ALL_DAYS
 from railtally.plans import checks, marts, reports, staging
-from railtally.schemas import DAY
 from railtally.sources.archive import Archive
 from railtally.sources.lake import DAILY_SUMMARY, PASSAGES, TRAINS
 
@@ -75,8 +73,9 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Station codes, activities and directions in the line's fact that are not accepted."""
-    line = marts.with_timing(stg_train_announcements(spark, folder))
-    return checks.offending_values(line, checks.value_checks())
+    archive = Archive(spark, folder)
+    staged = staging.stage_announcements(archive.announcements(), archive.children(["to_location"]))
+    return checks.offending_values(marts.with_timing(staged), checks.value_checks())
 
 
 def check_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,8 +150,7 @@ def delay_distribution(spark: SparkSession, folder: str, station: str = HOME) ->
 
 def _days(spark: SparkSession, folder: str) -> DataFrame:
     """The operating day of every logged row. It is part of the merge key, so no merge is needed."""
-    log = Archive(spark, folder).log()
-    return log.select(operating_day("advertised_time_at_location").alias(DAY))
+    return staging.with_day(Archive(spark, folder).log())
 
 
 def _station_passages(spark: SparkSession, folder: str, station: str) -> DataFrame:

@@ -1,4 +1,5 @@
 -- Every distinct row of the log in staging form; age 1 is an announcement's newest version.
+-- uses: polls
 SELECT
     load_seq, record_seq, fetched_at,
     advertised_train_ident AS train_ident, location_signature, activity_type,
@@ -16,4 +17,4 @@ SELECT
             advertised_time_at_location
         ORDER BY load_seq DESC, record_seq DESC
     ) AS age
-FROM (SELECT DISTINCT * FROM announcement_log)
+FROM (SELECT DISTINCT * FROM polls)

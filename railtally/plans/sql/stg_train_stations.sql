@@ -1,9 +1,10 @@
+-- uses: raw_stations
 WITH runs AS (
     SELECT
         *,
         regexp_extract_all(geometry__wgs84, 'POINT \(([-0-9.]+) ', 1) AS after_opening,
         regexp_extract_all(geometry__wgs84, ' ([-0-9.]+)\)', 1) AS before_closing
-    FROM train_stations
+    FROM raw_stations
 )
 SELECT
     location_signature, advertised_location_name AS station_name, advertised AS is_advertised,

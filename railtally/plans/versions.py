@@ -62,22 +62,26 @@ def revision_history(log: DataFrame, max_versions: int = MAX_VERSIONS_PER_TASK)
     return _in_version_order(log.select(*MERGE_KEY, *PROVENANCE, *STATE), to_revisions, max_versions)
 
 
-def change_counts(log: DataFrame) -> DataFrame:
+def change_counts(log: DataFrame, max_versions: int = MAX_VERSIONS_PER_TASK) -> DataFrame:
     """Per poll, its records and how many announcements in it were new, changed or the same.
 
-    Each announcement is first reduced to its last state in each poll, so its window holds one row
-    per poll at most.
+    An announcement's last record in a poll is compared with its last in the poll before.
     """
-    states = summarize(
-        log,
-        [*_KEY, "load_seq"],
-        n_records=F.count_distinct("record_seq"),
-        content=F.max_by(_content(log), "record_seq"),
-    )
-    before = F.lag("content").over(Window.partitionBy(*_KEY).orderBy("load_seq"))
-    compared = states.withColumn("is_same", F.col("content") == before)
+
+    def compare_polls(versions: DataFrame, groups: OrderedGroups) -> DataFrame:
+        states = summarize(
+            versions,
+            [*_KEY, "load_seq"],
+            record_seq=F.max("record_seq"),
+            n_records=F.count("*"),
+            content=F.max_by(_content(log), "record_seq"),
+        )
+        compared = groups.with_previous(states, before=F.col("content"))
+        is_same = F.col("content") == F.col("before")
+        return compared.select("load_seq", "n_records", is_same.alias("is_same"))
+
     return summarize(
-        compared,
+        _in_version_order(log, compare_polls, max_versions),
         ["load_seq"],
         n_records=F.sum("n_records"),
         n_new=F.count_if(F.col("is_same").isNull()),

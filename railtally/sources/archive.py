@@ -1,5 +1,6 @@
 """An archive: a folder with a Parquet export, ``<table>.parquet``, of each source table."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,9 @@ class Archive:
         """The raw announcement table as earlier loads left it."""
         return self._read(ANNOUNCEMENTS, schemas.RAW_ANNOUNCEMENTS)
 
-    def children(self) -> dict[str, DataFrame]:
+    def children(self, lists: Iterable[str] = schemas.LISTS) -> dict[str, DataFrame]:
         """The raw table's child tables, by the name of their list."""
-        return {
-            name: self._read(CHILD_PREFIX + name, schema)
-            for name, schema in schemas.RAW_CHILDREN.items()
-        }
+        return {name: self._read(CHILD_PREFIX + name, schemas.RAW_CHILDREN[name]) for name in lists}
 
     def stations(self) -> DataFrame:
         """The raw station table."""

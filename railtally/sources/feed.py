@@ -17,8 +17,11 @@ from railtally.functions.times import parse_instant
 from railtally.operators.nesting import normalize_columns
 
 # The names of the record lists in a result.
-ANNOUNCEMENT = "TrainAnnouncement"
-STATION = "TrainStation"
+ANNOUNCEMENT_LIST = "TrainAnnouncement"
+STATION_LIST = "TrainStation"
+
+# The record type that keeps a record as it came.
+UNTYPED = "variant"
 
 OK = "ok"
 FIRST_HTTP_ERROR = 400
@@ -29,8 +32,8 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["load_seq"])
 
 
-def open_responses(responses: DataFrame, kind: str) -> DataFrame:
-    """Add each response's ``status``, and its ``records`` as an array of variants if it is ok.
+def open_responses(responses: DataFrame, kind: str, record_type: str = UNTYPED) -> DataFrame:
+    """Add each response's ``status`` and, if that is ok, its ``records`` as an array.
 
     The status is the first that applies of ``http_error``, ``malformed`` (not exactly one JSON
     document), ``no_result`` (no object as the first result) and ``ok``. Later results are ignored.
@@ -38,9 +41,9 @@ def open_responses(responses: DataFrame, kind: str) -> DataFrame:
     # Spark's parser stops after one value and overlooks what follows it. So the body is parsed as
     # the first element of an array whose second element, a digest of the body, must come out too.
     seal = F.xxhash64("body")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
     # A generated column is computed once; a plain one would be parsed again for every filter on it.
-    parsed = responses.withColumn("_sealed", F.explode(F.array(sealed)))
+    parsed = responses.withColumn("_sealed", F.explode(F.array(F.try_parse_json(sealed))))
     result = "$[0].RESPONSE.RESULT[0]"
     status = (
         F.when(F.col("http_status") >= FIRST_HTTP_ERROR, "http_error")
@@ -48,7 +51,7 @@ def open_responses(responses: DataFrame, kind: str) -> DataFrame:
         .when(F.try_variant_get("_sealed", result, "struct<>").isNull(), "no_result")
         .otherwise(OK)
     )
-    records = F.try_variant_get("_sealed", f"{result}.{kind}", "array<variant>")
+    records = F.try_variant_get("_sealed", f"{result}.{kind}", f"array<{record_type}>")
     return (
         parsed.withColumn("status", status)
         .withColumn("records", F.when(F.col("status") == OK, records))
@@ -56,24 +59,20 @@ def open_responses(responses: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def feed_records(responses: DataFrame, kind: str) -> DataFrame:
-    """Every record of the usable responses as a variant, with its poll and position from 0."""
-    records = open_responses(responses, kind).select(
-        "load_seq", "fetched_at", F.posexplode("records").alias("record_seq", "record")
+def feed_records(responses: DataFrame, kind: str, record_type: str = UNTYPED) -> DataFrame:
+    """Every ``record`` of the usable responses, with its poll and its position from 0."""
+    # For an inner explode, Spark would build the array once more only to test that it isn't empty.
+    listed = open_responses(responses, kind, record_type).select(
+        "load_seq", "fetched_at", F.posexplode_outer("records").alias("record_seq", "record")
     )
+    records = listed.dropna(subset="record_seq")
     return records.select("load_seq", F.col("record_seq").cast("long"), "fetched_at", "record")
 
 
-def read_fields(records: DataFrame, schema: str, times: Sequence[str] = ()) -> DataFrame:
-    """Add the fields that a schema declares for ``record``, under their column names."""
-    typed = records.withColumn("_typed", F.try_variant_get("record", "$", schema))
-    columns = normalize_columns(typed.select(*records.columns, "_typed.*"))
-    return columns.withColumns({name: parse_instant(F.col(name)) for name in times})
-
-
-def read_announcement_fields(records: DataFrame) -> DataFrame:
-    """Add an announcement's feed columns and its four lists."""
-    return read_fields(records, schemas.ANNOUNCEMENT_RECORD, schemas.ANNOUNCEMENT_TIMES)
+def announcement_columns(records: DataFrame) -> DataFrame:
+    """Replace the typed ``record`` by the announcement's columns and lists."""
+    times = {name: parse_instant(F.col(name)) for name in schemas.ANNOUNCEMENT_TIMES}
+    return _as_columns(records).withColumns(times)
 
 
 def has_merge_key() -> Column:
@@ -81,22 +80,26 @@ def has_merge_key() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in schemas.MERGE_KEY))
 
 
-def announcements_in(responses: DataFrame) -> DataFrame:
+def announcements_in(
+    responses: DataFrame, record_type: str = schemas.ANNOUNCEMENT_RECORD
+) -> DataFrame:
     """The accepted announcements, shaped like the announcement log and not yet merged."""
-    records = read_announcement_fields(feed_records(responses, ANNOUNCEMENT))
-    return records.drop("record").where(has_merge_key())
+    records = feed_records(responses, ANNOUNCEMENT_LIST, record_type)
+    return announcement_columns(records).where(has_merge_key())
 
 
 def stations_in(responses: DataFrame) -> DataFrame:
     """The station records that have a code; ``county_no`` is a list even if sent as a number."""
-    records = read_fields(feed_records(responses, STATION), schemas.STATION_RECORD)
+    records = _as_columns(feed_records(responses, STATION_LIST, schemas.STATION_RECORD))
     counties = F.coalesce(
         F.try_variant_get("county_no", "$", "array<int>"),
         F.array(F.try_variant_get("county_no", "$", "int")),
     )
     given = F.col("county_no").isNotNull() & ~F.is_variant_null("county_no")
-    return (
-        records.drop("record")
-        .withColumn("county_no", F.when(given, counties))
-        .where(F.col("location_signature").isNotNull())
-    )
+    with_code = records.dropna(subset="location_signature")
+    return with_code.withColumn("county_no", F.when(given, counties))
+
+
+def _as_columns(records: DataFrame) -> DataFrame:
+    others = (name for name in records.columns if name != "record")
+    return normalize_columns(records.select(*others, "record.*"))

@@ -27,6 +27,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def any_data_file(self) -> "Location | None":
+        """One file in this folder that Spark would read, without listing all of them."""
+        system, path = self.resolve()
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return self / name
+        return None
+
     def read_text(self) -> str:
         """The content of this file, empty if it doesn't exist."""
         system, path = self.resolve()

@@ -55,7 +55,7 @@ class Lake:
 
     def staging(self, writer: str) -> Staging:
         """The staging folder of one writer; writers of different tables may run side by side."""
-        return Staging(self.folder / "staging" / writer)
+        return Staging(self.folder, writer)
 
     @property
     def folder(self) -> Location:

@@ -4,14 +4,14 @@ Every reader of responses returns the same four columns: ``load_seq`` (the poll,
 ``fetched_at``, ``http_status`` and the ``body`` as text.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from railtally import schemas
 
 _EXACT_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_ROW_GROUP = 100_000
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -22,10 +22,9 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return _complete(spark.read.schema(schemas.RESPONSES).json(path))
 
 
-def stream_responses(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+def stream_responses(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     """``read_responses`` as a stream of the files that appear in a folder."""
-    reader = spark.readStream.schema(schemas.RESPONSES)
-    return _complete(reader.option("maxFilesPerTrigger", files_per_batch).json(path))
+    return _complete(_stream(spark, schemas.RESPONSES, files_per_batch).json(path))
 
 
 def read_documents(spark: SparkSession, path: str, per_line: bool = False) -> DataFrame:
@@ -55,26 +54,37 @@ def read_documents(spark: SparkSession, path: str, per_line: bool = False) -> Da
     )
 
 
-def stream_polls(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+def stream_polls(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     """Typed, unmerged announcement records, as a stream of the Parquet files in a folder."""
-    reader = spark.readStream.schema(schemas.ANNOUNCEMENT_LOG)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _stream(spark, schemas.ANNOUNCEMENT_LOG, files_per_batch).parquet(path)
 
 
-def land_responses(responses: DataFrame, path: str, min_files: int = 1) -> None:
+def land_responses(responses: DataFrame, path: str) -> None:
     """Add archived responses, unchanged, to a landing folder so that they can be loaded again."""
-    writer = responses.write.option("maxRecordsPerFile", _rows_per_file(responses, min_files))
-    writer.option("timeZone", "UTC").json(path, mode="append", timestampFormat=_EXACT_INSTANT)
+    writer = responses.write.option("timeZone", "UTC")
+    writer.json(path, mode="append", timestampFormat=_EXACT_INSTANT)
 
 
-def land_polls(log: DataFrame, path: str, min_files: int = 1) -> None:
+def land_polls(log: DataFrame, path: str) -> None:
     """Add archived polls, unchanged, to a landing folder so that a stream can replay them."""
-    log.write.option("maxRecordsPerFile", _rows_per_file(log, min_files)).parquet(path, mode="append")
+    # Short row groups let many tasks share even a batch of few files.
+    log.write.option("parquet.block.row.count.limit", _ROW_GROUP).parquet(path, mode="append")
+
+
+def deliveries(archived: DataFrame, n: int) -> list[DataFrame]:
+    """Cut archived rows into up to ``n`` parts of similar size, in the order of their polls."""
+    fractions = [part / n for part in range(1, n)]
+    (cuts,) = archived.agg(F.percentile_approx("load_seq", fractions, 100)).first()
+    poll, parts = F.col("load_seq"), []
+    for cut in sorted(set(cuts or ())):
+        parts.append(archived.where(poll <= cut))
+        archived = archived.where(poll > cut)
+    return [*parts, archived]
 
 
-def _rows_per_file(df: DataFrame, min_files: int) -> int:
-    """The file length that gives at least so many files; to Spark, 0 means no limit."""
-    return 0 if min_files == 1 else math.ceil(df.count() / min_files)
+def _stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def _complete(responses: DataFrame) -> DataFrame:

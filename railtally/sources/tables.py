@@ -91,13 +91,13 @@ class Table:
     def replace_days(self, df: DataFrame, days: Sequence[date]) -> None:
         """Replace some days by ``df``, which holds rows of those days only. Others keep their files."""
         self._save_schema(df)
-        old_files = set(self.read_days(days).inputFiles())
+        old_files = {day: self._day_folder(day).any_data_file() for day in self.stored_days(days)}
         self._writer(df).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
         # A dynamic overwrite passes over a day for which there are no rows any more.
-        survivors = old_files and old_files.intersection(self.read_days(days).inputFiles())
-        for name in {file.split("/")[-2] for file in survivors}:
-            nothing = df.drop(self.day_column).limit(0)
-            nothing.write.parquet((self.folder / name).path, mode="overwrite")
+        for day, old_file in old_files.items():
+            if old_file and old_file.exists():
+                nothing = df.drop(self.day_column).limit(0)
+                nothing.write.parquet(self._day_folder(day).path, mode="overwrite")
 
     def _writer(self, df: DataFrame, arranged: bool = False) -> DataFrameWriter:
         partition = [self.day_column] if self.day_column else []
@@ -122,34 +122,43 @@ class Staging:
     """Rewrites tables whose new rows are computed from their old ones.
 
     Overwriting such a table directly would lose rows if the job stopped halfway. So the new rows
-    are first written to this folder, then a note says where they belong, then they are copied into
-    place and the note is cleared. A stop before the note leaves the tables as they were. After
-    it, ``finish`` repeats the copy, and a writer must call that before it reads the tables.
+    are first written to the writer's own folder under ``root``, then a note says where they belong,
+    then they are copied into place and the note is cleared. A stop before the note leaves the
+    tables as they were. After it, ``finish`` repeats the copy, and a writer must call that before
+    it reads the tables.
     """
 
-    folder: Location
+    root: Location
+    writer: str
 
     def merge(
-        self, table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[date]:
-        """Replace the days that a batch mentions by ``combine(stored, batch)``, and return them."""
+        self,
+        table: Table,
+        batch: DataFrame,
+        days: Sequence[date],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Replace some days, which include all of the batch's, by ``combine(stored, batch)``."""
         self.finish()
-        days = days_of(batch, table.day_column)
         merged = combine(table.create_like(batch).read_days(days), batch)
         if table.stored_days(days):
             self.rewrite({table: merged}, days)
         else:
             table.replace_days(merged, days)
-        return days
 
-    def rewrite(self, frames: Mapping[Table, DataFrame], days: Sequence[date] | None = None) -> None:
-        """Replace the given days of each table, or the whole tables, all or none of them."""
+    def rewrite(
+        self, frames: Mapping[Table, DataFrame], days: Sequence[date] | None = None
+    ) -> None:
+        """Replace the given days of tables under the root, or the whole tables: all or none."""
         concurrently(
-            self.folder.spark,
+            self.root.spark,
             (partial(self._slot(number).replace, df) for number, df in enumerate(frames.values())),
         )
         note = {
-            "tables": [[table.folder.path, table.day_column] for table in frames],
+            "tables": [
+                [table.folder.path.removeprefix(self.root.path).lstrip("/"), table.day_column]
+                for table in frames
+            ],
             "days": None if days is None else [day.isoformat() for day in days],
         }
         self._note.write_text(json.dumps(note))
@@ -161,21 +170,21 @@ class Staging:
             note = json.loads(self._note.read_text())
         except json.JSONDecodeError:
             return
-        spark = self.folder.spark
 
-        def copy(number: int, path: str, day_column: str | None) -> None:
-            table, rows = Table(Location(spark, path), day_column), self._slot(number).read()
+        def copy(number: int, name: str, day_column: str | None) -> None:
+            table, rows = Table(self.root / name, day_column), self._slot(number).read()
             if note["days"] is None:
                 table.replace(rows)
             else:
                 table.replace_days(rows, [date.fromisoformat(day) for day in note["days"]])
 
-        concurrently(spark, (partial(copy, n, *target) for n, target in enumerate(note["tables"])))
+        copies = (partial(copy, number, *target) for number, target in enumerate(note["tables"]))
+        concurrently(self.root.spark, copies)
         self._note.write_text("")
 
     @property
     def _note(self) -> Location:
-        return self.folder / "pending.json"
+        return self.root / "staging" / self.writer / "pending.json"
 
     def _slot(self, number: int) -> Table:
-        return Table(self.folder / f"table-{number}")
+        return Table(self.root / "staging" / self.writer / f"table-{number}")

@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect, over the archive's tables. The
 tests hold every query to its statement. A statement may read others as if they were tables, by
-naming them in a line ``-- uses: first, second``.
+naming them in a line ``-- uses: first, second``. With ``first as other``, the first stands in for
+that other statement wherever the later ones use it.
 """
 
 import re
@@ -20,15 +21,15 @@ def statement(name: str) -> str:
     """The named statement, made self-contained by putting what it uses in a WITH clause."""
     parts: dict[str, str] = {}
 
-    def gather(wanted: str) -> None:
+    def gather(wanted: str, known_as: str) -> None:
         (file,) = _PACKAGE.glob(f"*/sql/{wanted}.sql")
         text = file.read_text(encoding="utf-8")
-        for line in _USES.findall(text):
-            for used in line.split(", "):
-                if used not in parts:
-                    gather(used)
-        parts[wanted] = text
+        for used in (entry for line in _USES.findall(text) for entry in line.split(", ")):
+            source, _, alias = used.partition(" as ")
+            if (alias or source) not in parts:
+                gather(source, alias or source)
+        parts[known_as] = text
 
-    gather(name)
+    gather(name, name)
     clauses = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
     return f"WITH {clauses}\nSELECT * FROM {name}"

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railtally.operators.merge import upsert
-from railtally.plans.staging import flatten_lists, with_day
+from railtally.plans.marts import with_timing
+from railtally.plans.staging import flatten_lists, stage_versions, with_day
 from railtally.schemas import DAY, MERGE_KEY
 from railtally.sources import feed, landing
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import Scratch
-from railtally.sources.tables import Table
+from railtally.sources.tables import Table, days_of
 from railtally.streaming.views import LiveView, PollBatch
 
 
@@ -22,12 +23,12 @@ class Pace:
     """How a stream takes its files.
 
     Attributes:
-        files_per_batch: The most files that one batch takes.
+        files_per_batch: The most files that one batch takes; without it, all that are new.
         interval: How often to look for new files, such as "5 minutes". Without it, the stream
             works through what has landed and then stops, as suits a scheduled run.
     """
 
-    files_per_batch: int = 1_000
+    files_per_batch: int | None = None
     interval: str | None = None
 
 
@@ -46,7 +47,8 @@ def follow_responses(lake: Lake, landing_folder: str, pace: Pace = Pace()) -> St
     def merge(responses: DataFrame) -> None:
         with Scratch(lake.spark) as scratch:
             records = scratch.keep(records_of(responses))
-            lake.staging("responses").merge(table, records, partial(upsert, key=MERGE_KEY))
+            newest_wins = partial(upsert, key=MERGE_KEY)
+            lake.staging("responses").merge(table, records, days_of(records), newest_wins)
 
     stream = landing.stream_responses(lake.spark, landing_folder, pace.files_per_batch)
     table.create_like(records_of(stream))
@@ -62,15 +64,34 @@ def follow_polls(
     there for, so restart a lake's stream with the same views.
     """
 
-    def update(polls: DataFrame) -> None:
-        batch = PollBatch(lake, polls)
+    def update(versions: DataFrame) -> None:
+        batch = PollBatch(lake, versions)
         for view in views:
             view.update(batch)
 
-    stream = landing.stream_polls(lake.spark, landing_folder, pace.files_per_batch)
+    polls = landing.stream_polls(lake.spark, landing_folder, pace.files_per_batch)
+    # Spark doesn't prune columns through foreachBatch, so the stream itself must select them.
+    used = dict.fromkeys(name for view in views for name in view.reads)
+    stream = with_timing(stage_versions(polls), lake.config).select(*used)
     return _start(lake, "polls", stream, update, pace)
 
 
+def replay_responses(lake: Lake, responses: DataFrame, runs: int = 3) -> None:
+    """Fill a lake from archived responses: land a part, let the stream take it, and so on."""
+    folder = (lake.folder / "landing" / "responses").path
+    for delivery in landing.deliveries(responses, runs):
+        landing.land_responses(delivery, folder)
+        follow_responses(lake, folder).awaitTermination()
+
+
+def replay_polls(lake: Lake, log: DataFrame, views: Sequence[LiveView], runs: int = 3) -> None:
+    """Fill live views from an archived log: land a part, let the stream take it, and so on."""
+    folder = (lake.folder / "landing" / "polls").path
+    for delivery in landing.deliveries(log, runs):
+        landing.land_polls(delivery, folder)
+        follow_polls(lake, folder, views).awaitTermination()
+
+
 def _start(
     lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame], None], pace: Pace
 ) -> StreamingQuery:

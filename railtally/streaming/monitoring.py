@@ -16,21 +16,21 @@ from railtally.functions.times import (
     within_minutes,
 )
 from railtally.operators.summaries import summarize
-from railtally.schemas import PROVENANCE
+from railtally.schemas import PROVENANCE, STATION
 from railtally.sources.lake import Lake
-from railtally.sources.tables import Table, days_of
+from railtally.sources.tables import days_of
 from railtally.streaming.views import LiveView, PollBatch
 
-STATION = "location_signature"
 POLL_DAY = "poll_day"
 
 
 class FeedVolume(LiveView):
     """The records received per station and UTC hour. A redelivered record counts once."""
 
-    @property
-    def table(self) -> Table:
-        return self.lake.table("live", "feed_volume", POLL_DAY)
+    name = "feed_volume"
+    day_column = POLL_DAY
+    reads = (*PROVENANCE, STATION, "estimated_time", "actual_time", "canceled")
+    hidden = (POLL_DAY,)
 
     def update(self, batch: PollBatch) -> None:
         flags = {
@@ -48,9 +48,6 @@ class FeedVolume(LiveView):
         )
         self.table.replace_days(hourly, days)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop(POLL_DAY)
-
 
 @dataclass
 class StationSilences(LiveView):
@@ -59,14 +56,15 @@ class StationSilences(LiveView):
     A poll that arrives late shortens, splits or removes a silence reported before.
     """
 
-    longer_than_minutes: int = 60
+    name = "station_silences"
+    day_column = POLL_DAY
+    reads = (STATION, "fetched_at")
+    hidden = (POLL_DAY,)
 
-    @property
-    def table(self) -> Table:
-        return self.lake.table("live", "station_silences", POLL_DAY)
+    longer_than_minutes: int = 60
 
     def update(self, batch: PollBatch) -> None:
-        contacts = batch.polls.select(STATION, "fetched_at")
+        contacts = batch.versions.select(*self.reads)
         heard, days = _remember(self.lake, "station_contacts", contacts, self.lake.config.time_zone)
         # A station has one row per poll here, so a window holds a day's polls at most.
         in_order = Window.partitionBy(STATION, POLL_DAY).orderBy("fetched_at")
@@ -80,9 +78,6 @@ class StationSilences(LiveView):
         silences = gaps.where(~within_minutes("silent_from", "silent_until", self.longer_than_minutes))
         self.table.replace_days(silences.withColumn("silent_minutes", minutes), days)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop(POLL_DAY)
-
 
 def _remember(lake: Lake, name: str, rows: DataFrame, tz: str = "UTC") -> tuple[DataFrame, list[date]]:
     """Add rows without nulls to a stored set, divided by the day that they were fetched on.

@@ -4,28 +4,20 @@ Each function lands the archived rows as files, lets the real stream work throug
 batches on a temporary lake, and returns the table that it left.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.plans.queries import stg_train_stations
 from railtally.schemas import DAY
-from railtally.sources import landing
 from railtally.sources.archive import Archive
-from railtally.sources.files import Location
 from railtally.sources.lake import Lake
 from railtally.streaming import ingest, monitoring, traffic
 from railtally.streaming.views import LiveView
 
-REPLAY_BATCHES = 3
-
 
 def stream_ingest_announcements(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of every announcement, kept from a stream of saved responses."""
     lake = Lake.temporary(spark)
-    files = lake.folder / "landing"
-    landing.land_responses(Archive(spark, folder).announcement_responses(), files.path, REPLAY_BATCHES)
-    ingest.follow_responses(lake, files.path, _pace(files)).awaitTermination()
+    ingest.replay_responses(lake, Archive(spark, folder).announcement_responses())
     return ingest.streamed_announcements(lake).read().drop(DAY)
 
 
@@ -65,12 +57,5 @@ def stream_station_silences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay(folder: str, view: LiveView) -> DataFrame:
-    files = view.lake.folder / "landing"
-    landing.land_polls(Archive(view.lake.spark, folder).log(), files.path, REPLAY_BATCHES)
-    ingest.follow_polls(view.lake, files.path, [view], _pace(files)).awaitTermination()
+    ingest.replay_polls(view.lake, Archive(view.lake.spark, folder).log(), [view])
     return view.read()
-
-
-def _pace(files: Location) -> ingest.Pace:
-    n_files = sum(not name.startswith(("_", ".")) for name in files.names())
-    return ingest.Pace(files_per_batch=max(1, math.floor(n_files / REPLAY_BATCHES + 0.5)))

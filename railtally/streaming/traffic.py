@@ -10,37 +10,30 @@ from railtally.config import DEPARTURE
 from railtally.functions import measures
 from railtally.functions.times import operating_day, slot_start, time_slot
 from railtally.operators.filters import measured
-from railtally.operators.joins import with_station_names
+from railtally.operators.joins import with_station_names, with_train_attributes
 from railtally.operators.merge import newest, union_evolving
 from railtally.operators.summaries import summarize, top_per_group
 from railtally.plans import marts
-from railtally.schemas import DAY, RUNNING_ORDER, TRAIN_DAY, VERSION
-from railtally.sources.lake import DAILY_SUMMARY
-from railtally.sources.tables import Table, days_of
-from railtally.streaming.views import LiveView, PollBatch
-
-STATION = "location_signature"
+from railtally.schemas import DAY, RUNNING_ORDER, STATION, TRAIN_DAY, VERSION
+from railtally.streaming.views import MERGE_COLUMNS, LiveView, PollBatch
 
 
 @dataclass
 class DailySummary(LiveView):
-    """The daily summary. A revision can move passages to another group, so whole days are redone."""
+    """The daily summary. A revision can move passages between groups, so whole days are redone."""
 
-    stations: DataFrame
+    name = "daily_summary"
+    day_column = DAY
+    reads = (*MERGE_COLUMNS, *marts.TRAIN_ATTRIBUTES, "direction", "delay_minutes", "canceled")
 
-    @property
-    def table(self) -> Table:
-        return self.lake.table("live", DAILY_SUMMARY, DAY)
+    stations: DataFrame
 
     def update(self, batch: PollBatch) -> None:
-        config = self.lake.config
-        trains = marts.train_dimension(batch.current, config)
-        fact = marts.passages(batch.current, self.stations, trains, config)
+        config, current = self.lake.config, batch.current()
+        typed = with_train_attributes(current, marts.train_dimension(current, config))
+        fact = with_station_names(typed, self.stations, station_name=STATION)
         self.table.replace_days(marts.daily_summary(fact, config), batch.days)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass
 class DepartureBoards(LiveView):
@@ -50,47 +43,50 @@ class DepartureBoards(LiveView):
     view therefore keeps just the departures still ahead, and never reads the history.
     """
 
+    name = "departure_boards"
+    reads = (
+        *MERGE_COLUMNS,
+        "fetched_at",
+        "estimated_time",
+        "actual_time",
+        "to_signature",
+        "track",
+        "canceled",
+    )
+
     stations: DataFrame
     length: int = 10
 
-    @property
-    def table(self) -> Table:
-        return self.lake.table("live", "departure_boards")
-
     def update(self, batch: PollBatch) -> None:
-        staging = self.lake.staging("departure_boards")
-        staging.finish()
-        waiting = batch.current.where(
-            (F.col("activity_type") == DEPARTURE) & F.col("actual_time").isNull()
-        ).select(
-            DAY,
-            STATION,
-            "train_ident",
-            "advertised_time",
-            F.coalesce("estimated_time", "advertised_time").alias("expected_time"),
-            "to_signature",
-            "track",
-            "canceled",
+        order = ["expected_time", "train_ident", "advertised_time"]
+        boards = top_per_group(self._departures_ahead(batch), [STATION], order, self.length)
+        self.table.replace(
+            with_station_names(boards, self.stations, to_name="to_signature").select(
+                STATION,
+                "place",
+                "train_ident",
+                "advertised_time",
+                "expected_time",
+                "to_name",
+                "track",
+                "canceled",
+            )
         )
-        polled = batch.polls.select("fetched_at")
+
+    def _departures_ahead(self, batch: PollBatch) -> DataFrame:
+        staging = self.lake.staging(self.name)
+        staging.finish()
+        has_not_left = (F.col("activity_type") == DEPARTURE) & F.col("actual_time").isNull()
+        expected = F.coalesce("estimated_time", "advertised_time")
+        waiting = batch.current().where(has_not_left).withColumn("expected_time", expected)
+        polled = batch.versions.select("fetched_at")
         ahead = self.lake.table("live", "departures_ahead").create_like(waiting)
         clock = self.lake.table("live", "latest_poll").create_like(polled)
 
         now = summarize(clock.read().union(polled), [], fetched_at=F.max("fetched_at"))
         known = union_evolving(ahead.read().where(~F.col(DAY).isin(batch.days)), waiting)
         staging.rewrite({clock: now, ahead: known.where(F.col("expected_time") >= now.scalar())})
-
-        order = ["expected_time", "train_ident", "advertised_time"]
-        boards = top_per_group(ahead.read(), [STATION], order, self.length)
-        named = with_station_names(boards, self.stations, to_name="to_signature")
-        self.table.replace(
-            named.select(
-                STATION, "place", "train_ident", "advertised_time", "expected_time", "to_name", "track", "canceled"
-            )
-        )
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return ahead.read()
 
 
 class DelayAlerts(LiveView):
@@ -100,24 +96,21 @@ class DelayAlerts(LiveView):
     but stays active only while a current announcement of the train-day bears it out.
     """
 
-    _KEY = [*TRAIN_DAY, "kind"]
-
-    @property
-    def table(self) -> Table:
-        return self.lake.table("live", "delay_alerts", DAY)
+    name = "delay_alerts"
+    day_column = DAY
+    reads = (*MERGE_COLUMNS, "fetched_at", "delay_minutes", "canceled")
+    hidden = VERSION
 
     def update(self, batch: PollBatch) -> None:
-        active = self._reports(batch.current).select(*self._KEY, F.lit(True).alias("still_active"))
+        key = [*TRAIN_DAY, "kind"]
+        active = summarize(self._reports(batch.current()), key, still_active=F.lit(True))
 
         def combine(stored: DataFrame, reports: DataFrame) -> DataFrame:
-            first = top_per_group(stored.select(*reports.columns).union(reports), self._KEY, VERSION, 1)
-            alerts = first.drop("place").join(active.distinct(), self._KEY, "left")
-            return alerts.fillna(False, ["still_active"])
+            first = top_per_group(stored.select(*reports.columns).union(reports), key, VERSION, 1)
+            return first.drop("place").join(active, key, "left").fillna(False, ["still_active"])
 
-        self.lake.staging("delay_alerts").merge(self.table, self._reports(batch.versions), combine)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(*VERSION)
+        reports = self._reports(batch.versions)
+        self.lake.staging(self.name).merge(self.table, reports, batch.days, combine)
 
     def _reports(self, rows: DataFrame) -> DataFrame:
         kinds = F.array(
@@ -142,62 +135,59 @@ class TrainPositions(LiveView):
     earlier day when the feed takes an actual time back.
     """
 
-    stations: DataFrame
+    name = "train_positions"
+    reads = (*MERGE_COLUMNS, "actual_time", "delay_minutes")
 
-    @property
-    def table(self) -> Table:
-        return self.lake.table("live", "train_positions")
+    stations: DataFrame
 
     def update(self, batch: PollBatch) -> None:
         order = ["actual_time", *RUNNING_ORDER]
-        seen = batch.current.dropna(subset="actual_time").select(*TRAIN_DAY, *order, "delay_minutes")
+        seen = batch.current().dropna(subset="actual_time")
+        last_of_day = newest(seen, [DAY, "train_ident"], order)
         sightings = self.lake.table("live", "last_sightings", DAY)
-        sightings.replace_days(newest(seen, [DAY, "train_ident"], order), batch.days)
+        sightings.replace_days(last_of_day.select(*TRAIN_DAY, *order, "delay_minutes"), batch.days)
 
         latest = newest(sightings.read(), ["train_ident"], order)
         named = with_station_names(latest, self.stations, station_name=STATION)
-        self.table.replace(
-            named.select("train_ident", STATION, "station_name", "activity_type", "actual_time", "delay_minutes")
-        )
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        shown = ["station_name", "activity_type", "actual_time", "delay_minutes"]
+        self.table.replace(named.select("train_ident", STATION, *shown))
 
 
 @dataclass
 class SlidingPunctuality(LiveView):
     """Punctuality per station over windows of advertised time that overlap.
 
-    A window is ``steps`` steps long, a day at most, and one starts at every step. It is stored
+    A window is ``steps`` steps long, less than a day, and one starts at every step. It is stored
     under the day that it starts on, and may hold passages of the next.
     """
 
+    name = "sliding_punctuality"
+    day_column = "start_day"
+    reads = (*MERGE_COLUMNS, "delay_minutes")
+    hidden = (day_column,)
+
     step_minutes: int = 15
     steps: int = 4
 
-    @property
-    def table(self) -> Table:
-        return self.lake.table("live", "sliding_punctuality", "start_day")
-
     def update(self, batch: PollBatch) -> None:
         config, one_day = self.lake.config, timedelta(days=1)
         affected = sorted({*batch.days, *(day - one_day for day in batch.days)})
         needed = sorted({*affected, *(day + one_day for day in affected)})
-        passages = measured(marts.with_timing(self.lake.current.read_days(needed), config))
 
         # Each step is summed once, and only the sums are repeated for the windows that hold it.
-        step = time_slot("advertised_time", self.step_minutes).alias("step")
-        per_step = summarize(passages, [STATION, step], **measures.subtotals(config.on_time_minutes))
+        per_step = summarize(
+            measured(batch.current(needed)),
+            [STATION, time_slot("advertised_time", self.step_minutes).alias("step")],
+            n_measured=measures.n_measured(),
+            n_on_time=measures.n_on_time(config.on_time_minutes),
+            worst_delay=measures.worst_delay(),
+        )
         first_steps = F.explode(F.sequence(F.col("step") - (self.steps - 1), F.col("step")))
-        start = slot_start(F.col("first_step"), self.step_minutes)
         windows = summarize(
             per_step.withColumn("first_step", first_steps),
-            [STATION, start.alias("window_start"), operating_day(start, config.time_zone).alias("start_day")],
+            [STATION, slot_start(F.col("first_step"), self.step_minutes).alias("window_start")],
             n_measured=F.sum("n_measured"),
             n_on_time=F.sum("n_on_time"),
             worst_delay=F.max("worst_delay"),
-        )
-        self.table.replace_days(windows.where(F.col("start_day").isin(affected)), affected)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("start_day")
+        ).withColumn(self.day_column, operating_day("window_start", config.time_zone))
+        self.table.replace_days(windows.where(F.col(self.day_column).isin(affected)), affected)

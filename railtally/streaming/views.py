@@ -1,51 +1,75 @@
 """What a live view is, and what it is given for each batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from railtally.jobs.building import merge_polls
-from railtally.plans.marts import with_timing
-from railtally.plans.staging import stage_versions
+from railtally.operators.merge import upsert
+from railtally.schemas import DAY, PASSAGE_KEY, VERSION
 from railtally.sources.lake import Lake
+from railtally.sources.tables import Table, days_of
+
+# What a view must read if it asks for the current announcements.
+MERGE_COLUMNS = (*PASSAGE_KEY, *VERSION, DAY)
 
 
 @dataclass
 class PollBatch:
-    """One batch of polls. It is merged into the lake once, when the first view needs that."""
+    """One batch of polls. It is merged into the lake once, when the first view needs that.
 
-    lake: Lake
-    polls: DataFrame
+    Attributes:
+        lake: The lake of the stream.
+        versions: The batch's own rows in staging form, not merged.
+    """
 
-    @cached_property
-    def versions(self) -> DataFrame:
-        """The batch's own rows in staging form, with their day and delay."""
-        return with_timing(stage_versions(self.polls), self.lake.config)
+    lake: Lake
+    versions: DataFrame
 
     @cached_property
     def days(self) -> list[date]:
-        """The operating days that the batch mentions, after merging it into them."""
-        return merge_polls(self.lake, self.polls)
+        """The operating days that the batch mentions."""
+        return days_of(self.versions)
+
+    def current(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The newest versions so far, this batch included, on its own days or on others."""
+        return self._merged.read_days(self.days if days is None else days)
 
     @cached_property
-    def current(self) -> DataFrame:
-        """All current announcements of those days, with their delay."""
-        return with_timing(self.lake.current.read_days(self.days), self.lake.config)
+    def _merged(self) -> Table:
+        table = self.lake.table("live", "current_announcements", DAY)
+        newest_wins = partial(upsert, key=PASSAGE_KEY)
+        self.lake.staging("polls").merge(table, self.versions, self.days, newest_wins)
+        return table
 
 
 @dataclass
 class LiveView(ABC):
     """A stored result that follows the polls, whatever their order and however often they come."""
 
+    # The table under ``live`` that holds the result, and the date column that divides it, if any.
+    name: ClassVar[str]
+    day_column: ClassVar[str | None] = None
+
+    # The columns of the timed staging rows that the view uses. A stream reads and keeps no others.
+    reads: ClassVar[tuple[str, ...]]
+
+    # Stored columns that are no part of the result.
+    hidden: ClassVar[tuple[str, ...]] = ()
+
     lake: Lake
 
-    @abstractmethod
-    def update(self, batch: PollBatch) -> None:
-        """Bring the stored result up to date. Applying a batch twice must equal applying it once."""
+    @property
+    def table(self) -> Table:
+        return self.lake.table("live", self.name, self.day_column)
 
-    @abstractmethod
     def read(self) -> DataFrame:
-        """The stored result."""
+        return self.table.read().drop(*self.hidden)
+
+    @abstractmethod
+    def update(self, batch: PollBatch) -> None:
+        """Bring the table up to date. Applying a batch twice must equal applying it once."""
