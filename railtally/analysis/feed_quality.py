@@ -41,7 +41,9 @@ def estimate_accuracy(versions: DataFrame) -> DataFrame:
         .select(*PASSAGE_KEY, *PROVENANCE, "estimated_time")
         .distinct()
     )
-    forecasts = look_up(estimates, truths, PASSAGE_KEY, "inner").where(F.col("truth") > F.col("fetched_at"))
+    forecasts = look_up(estimates, truths, PASSAGE_KEY, "inner").where(
+        F.col("truth") > F.col("fetched_at")
+    )
     lead, error = seconds_between("fetched_at", "truth"), seconds_between("truth", "estimated_time")
     lead_class = F.greatest(*(F.when(lead >= 60 * minutes, minutes) for minutes in LEAD_MINUTES))
     return summarize(
@@ -64,7 +66,9 @@ def track_changes(versions: DataFrame) -> DataFrame:
     )
     moves = summarize(tracks, [STATION, "planned_track", "final_track"], n_changed=F.count("*"))
     planned = F.sum("n_changed").over(Window.partitionBy(STATION, "planned_track"))
-    return moves.withColumn("n_planned", planned).where(F.col("planned_track") != F.col("final_track"))
+    return moves.withColumn("n_planned", planned).where(
+        F.col("planned_track") != F.col("final_track")
+    )
 
 
 def retimed_announcements(versions: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -88,13 +92,21 @@ def retimed_announcements(versions: DataFrame, config: Config = DEFAULT) -> Data
     pending = keys.where("is_pending").select(
         *PASSAGE_KEY, "last_load", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
     )
-    others = keys.select(*call, slot.alias("slot"), F.col("advertised_time").alias("new_time"), "first_load")
+    others = keys.select(
+        *call, slot.alias("slot"), F.col("advertised_time").alias("new_time"), "first_load"
+    )
     distance = F.abs(micros_between("advertised_time", "new_time"))
     successors = pending.join(others, ["slot", *call]).where(
         (F.col("first_load") > F.col("last_load")) & (distance <= reach * MINUTE_MICROS)
     )
-    nearest = summarize(successors, PASSAGE_KEY, new_advertised_time=F.min_by("new_time", F.struct(distance, "new_time")))
-    shifted = nearest.withColumn("shift_minutes", delay_minutes("advertised_time", "new_advertised_time"))
+    nearest = summarize(
+        successors,
+        PASSAGE_KEY,
+        new_advertised_time=F.min_by("new_time", F.struct(distance, "new_time")),
+    )
+    shifted = nearest.withColumn(
+        "shift_minutes", delay_minutes("advertised_time", "new_advertised_time")
+    )
     return shifted.withColumnsRenamed(dict(zip(PASSAGE_KEY, MERGE_KEY)))
 
 
@@ -126,14 +138,26 @@ def station_reporting_quality(versions: DataFrame) -> DataFrame:
         **{name: F.count_if(F.col("newest")[name]) for name in given},
     )
     is_sparse = F.greatest("n_with_destination", "n_with_metadata", "n_with_estimate") == 0
-    return stations.select(STATION, "n_announcements", *given, is_sparse.alias("is_sparse"), "median_lag_s")
+    return stations.select(
+        STATION, "n_announcements", *given, is_sparse.alias("is_sparse"), "median_lag_s"
+    )
 
 
 def conflicting_train_attributes(staged: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Train-days whose stations disagree on an attribute: the value chosen and the commonest."""
-    descriptions = summarize(described_rows(staged, config), [*TRAIN_DAY, *TRAIN_ATTRIBUTES], n=F.count("*"))
-    named = to_long(descriptions, [*TRAIN_DAY, "n"], {name: name for name in TRAIN_ATTRIBUTES}, "attribute", "value")
-    values = summarize(named.dropna(subset="value"), [*TRAIN_DAY, "attribute", "value"], n=F.sum("n"))
+    descriptions = summarize(
+        described_rows(staged, config), [*TRAIN_DAY, *TRAIN_ATTRIBUTES], n=F.count("*")
+    )
+    named = to_long(
+        descriptions,
+        [*TRAIN_DAY, "n"],
+        {name: name for name in TRAIN_ATTRIBUTES},
+        "attribute",
+        "value",
+    )
+    values = summarize(
+        named.dropna(subset="value"), [*TRAIN_DAY, "attribute", "value"], n=F.sum("n")
+    )
     return summarize(
         values,
         [*TRAIN_DAY, "attribute"],

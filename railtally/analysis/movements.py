@@ -95,7 +95,12 @@ def segment_delay_gain(legs: DataFrame) -> DataFrame:
     )
     mean_gain = (F.col("minutes_lost") - F.col("minutes_recovered")) / F.col("n_legs")
     return totals.select(
-        *segment, "n_legs", mean_gain.alias("mean_gain"), "minutes_lost", "minutes_recovered", "median_run_seconds"
+        *segment,
+        "n_legs",
+        mean_gain.alias("mean_gain"),
+        "minutes_lost",
+        "minutes_recovered",
+        "median_run_seconds",
     )
 
 
@@ -126,7 +131,10 @@ def peak_occupancy(stops: DataFrame, config: Config = DEFAULT) -> DataFrame:
         STATION, F.inline(F.array(event("arrived_at", 1), event("departed_at", -1)))
     )
     instants = summarize(
-        events, [STATION, "instant"], net=F.sum("change"), n_arrivals=F.count_if(F.col("change") > 0)
+        events,
+        [STATION, "instant"],
+        net=F.sum("change"),
+        n_arrivals=F.count_if(F.col("change") > 0),
     )
     timeline = OrderedGroups([STATION], ["instant"], slice_by=time_slot("instant", 60))
     occupied = timeline.with_running(instants, standing=Running(F.sum, F.col("net")))
@@ -148,7 +156,9 @@ def spot_passing_times(legs: DataFrame, between: tuple[str, str]) -> DataFrame:
     def midpoint(start: str, end: str) -> Column:
         return F.floor((F.unix_seconds(start) + F.unix_seconds(end)) / 2)
 
-    planned, passed = midpoint("dep_advertised", "arr_advertised"), midpoint("dep_actual", "arr_actual")
+    planned, passed = midpoint("dep_advertised", "arr_advertised"), midpoint(
+        "dep_actual", "arr_actual"
+    )
     across = F.col("dep_signature").isin(*between) & F.col("arr_signature").isin(*between)
     return legs.where(across & (F.col("run_seconds") > 0)).select(
         "train_ident",
@@ -164,7 +174,9 @@ def spot_passing_times(legs: DataFrame, between: tuple[str, str]) -> DataFrame:
 def _with_next_observation(passages: DataFrame, activity: str, config: Config) -> DataFrame:
     """The arrivals or departures that really happened, each with the next passage of its run."""
     observed = passages.where(
-        F.col("actual_time").isNotNull() & ~is_cancelled() & F.col("activity_type").isin(ARRIVAL, DEPARTURE)
+        F.col("actual_time").isNotNull()
+        & ~is_cancelled()
+        & F.col("activity_type").isin(ARRIVAL, DEPARTURE)
     )
     runs = OrderedGroups(
         ["train_ident"],
@@ -179,4 +191,6 @@ def _with_next_observation(passages: DataFrame, activity: str, config: Config) -
         next_advertised=F.col("advertised_time"),
         next_actual=F.col("actual_time"),
     )
-    return paired.where(within_minutes("advertised_time", "next_advertised", config.run_gap_minutes))
+    return paired.where(
+        within_minutes("advertised_time", "next_advertised", config.run_gap_minutes)
+    )

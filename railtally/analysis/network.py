@@ -26,11 +26,14 @@ def fastest_routes(legs: DataFrame, origin: str = DEFAULT.home_signature) -> Dat
     """
     minutes = delay_minutes("dep_advertised", "arr_advertised")
     links = summarize(
-        legs.withColumnsRenamed(_ENDS).where(minutes > 0), ["source", "target"], minutes=F.min(minutes)
+        legs.withColumnsRenamed(_ENDS).where(minutes > 0),
+        ["source", "target"],
+        minutes=F.min(minutes),
     )
     zero = F.lit(0).cast("long")
     start = legs.sparkSession.range(1).select(
-        F.lit(origin).alias("node"), F.struct(zero.alias("ride_minutes"), zero.alias("n_links")).alias("label")
+        F.lit(origin).alias("node"),
+        F.struct(zero.alias("ride_minutes"), zero.alias("n_links")).alias("label"),
     )
     one_more = F.struct(
         (F.col("label.ride_minutes") + F.col("minutes")).alias("ride_minutes"),
@@ -41,7 +44,9 @@ def fastest_routes(legs: DataFrame, origin: str = DEFAULT.home_signature) -> Dat
     return reached.select(F.col("node").alias(STATION), "label.*")
 
 
-def earliest_arrivals(legs: DataFrame, leave_at: time = time(6), config: Config = DEFAULT) -> DataFrame:
+def earliest_arrivals(
+    legs: DataFrame, leave_at: time = time(6), config: Config = DEFAULT
+) -> DataFrame:
     """For each day, how early a traveller from the home station could really be at every other.
 
     The traveller uses that day's passenger trains as they actually ran, and changes in no time.
@@ -52,7 +57,9 @@ def earliest_arrivals(legs: DataFrame, leave_at: time = time(6), config: Config
         & ~F.col("train_type").eqNullSafe(FREIGHT)
     )
     scratch = Scratch(legs.sparkSession)
-    fastest = scratch.keep(summarize(rides, [DAY, "source", "target", "dep_actual"], arr_actual=F.min("arr_actual")))
+    fastest = scratch.keep(
+        summarize(rides, [DAY, "source", "target", "dep_actual"], arr_actual=F.min("arr_actual"))
+    )
     start = fastest.select(
         DAY,
         F.lit(config.home_signature).alias("node"),
@@ -61,11 +68,13 @@ def earliest_arrivals(legs: DataFrame, leave_at: time = time(6), config: Config
     if_caught = F.when(F.col("dep_actual") >= F.col("label"), F.col("arr_actual"))
     reached = smallest_labels(start, fastest, if_caught, scratch, [DAY])
     elsewhere = reached.where(F.col("node") != config.home_signature)
-    return elsewhere.select(DAY, F.col("node").alias(STATION), F.col("label").alias("earliest_arrival"))
+    return elsewhere.select(
+        DAY, F.col("node").alias(STATION), F.col("label").alias("earliest_arrival")
+    )
 
 
 def daily_components(legs: DataFrame) -> DataFrame:
-    """For each day, the groups of stations that trains really connected, named by their least code."""
+    """Per day, the groups of stations that trains really connected, named by their least code."""
     scratch = Scratch(legs.sparkSession)
     members = connected_components(legs.withColumnsRenamed(_ENDS), scratch, [DAY])
     sizes = summarize(members, [DAY, "component"], n_stations=F.count("*"))
@@ -73,7 +82,9 @@ def daily_components(legs: DataFrame) -> DataFrame:
     return sized.select(DAY, F.col("node").alias(STATION), "component", "n_stations")
 
 
-def knock_on_chains(passages: DataFrame, follow_minutes: int = 20, config: Config = DEFAULT) -> DataFrame:
+def knock_on_chains(
+    passages: DataFrame, follow_minutes: int = 20, config: Config = DEFAULT
+) -> DataFrame:
     """Trace every late train-day back to the one that started its chain of delays.
 
     A train-day's delay sets in at its first late departure. It is blamed on the departure just
@@ -84,7 +95,9 @@ def knock_on_chains(passages: DataFrame, follow_minutes: int = 20, config: Confi
         subset=["actual_time", "track"]
     )
     is_late = F.col("delay_minutes") > config.on_time_minutes
-    on_track = Window.partitionBy("block", STATION, "track").orderBy("actual_time", "train_ident", "advertised_time")
+    on_track = Window.partitionBy("block", STATION, "track").orderBy(
+        "actual_time", "train_ident", "advertised_time"
+    )
     queued = in_time_blocks(departures, "actual_time", look_back=follow_minutes).withColumns(
         {
             "late_ahead": F.lag(F.when(is_late, F.struct(*TRAIN_DAY))).over(on_track),
@@ -92,7 +105,10 @@ def knock_on_chains(passages: DataFrame, follow_minutes: int = 20, config: Confi
         }
     )
     onsets = top_per_group(
-        queued.where(is_late & ~F.col("is_copy")), TRAIN_DAY, ["actual_time", STATION, "advertised_time"], 1
+        queued.where(is_late & ~F.col("is_copy")),
+        TRAIN_DAY,
+        ["actual_time", STATION, "advertised_time"],
+        1,
     )
     is_held_up = (
         (F.col("late_ahead.train_ident") != F.col("train_ident"))

@@ -24,7 +24,9 @@ def network_punctuality(passages: DataFrame, config: Config = DEFAULT) -> DataFr
 
     Train counts are exact at each ``grain``, and therefore don't add up across rows.
     """
-    per_train = summarize(passages, [STATION, DAY, "train_ident"], **measures.subtotals(config.on_time_minutes))
+    per_train = summarize(
+        passages, [STATION, DAY, "train_ident"], **measures.subtotals(config.on_time_minutes)
+    )
     # A cube of nothing has no rows; a row of zeros makes sure that the network total exists.
     counts = ("n_passages", "n_cancelled_passages", "n_measured")
     zeros = passages.sparkSession.range(1).select(*(F.col("id").alias(name) for name in counts))
@@ -51,9 +53,14 @@ def operator_weekly_ranking(passages: DataFrame, config: Config = DEFAULT) -> Da
         on_time_share=measures.on_time_share(config.on_time_minutes),
     )
     best_first = Window.partitionBy("week_start").orderBy(F.desc("on_time_share"))
-    week_before = Window.partitionBy("operator").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    week_before = Window.partitionBy("operator").orderBy(
+        F.unix_date("week_start")
+    ).rangeBetween(-7, -7)
     return weekly.withColumns(
-        {"place": F.rank().over(best_first), "previous_share": F.max("on_time_share").over(week_before)}
+        {
+            "place": F.rank().over(best_first),
+            "previous_share": F.max("on_time_share").over(week_before),
+        }
     )
 
 
@@ -102,8 +109,10 @@ def rolling_punctuality(passages: DataFrame, days: int = 7, config: Config = DEF
     return periods.where("has_traffic").drop("has_traffic")
 
 
-def worst_delays_per_station(fact: DataFrame, limit: int = 10, config: Config = DEFAULT) -> DataFrame:
-    """The most delayed train-days at every station. A train's arrival and departure share a place."""
+def worst_delays_per_station(
+    fact: DataFrame, limit: int = 10, config: Config = DEFAULT
+) -> DataFrame:
+    """The most delayed train-days at every station; arrival and departure share a place."""
     late = summarize(
         fact.where(F.col("delay_minutes") > config.on_time_minutes),
         [STATION, "station_name", *TRAIN_DAY, "train_type"],
@@ -118,11 +127,15 @@ def route_delay_summary(passages: DataFrame, stations: DataFrame) -> DataFrame:
     route = ["from_signature", "to_signature"]
     routed = passages.dropna(subset=route)
     traffic = summarize(routed, route, n_train_days=F.count_distinct(*TRAIN_DAY))
-    delays = exact_percentiles(routed, route, "delay_minutes", DELAY_PERCENTILES, n_measured=measures.n_measured())
+    delays = exact_percentiles(
+        routed, route, "delay_minutes", DELAY_PERCENTILES, n_measured=measures.n_measured()
+    )
     named = with_station_names(
         traffic.join(delays, route), stations, from_name="from_signature", to_name="to_signature"
     )
-    return named.select(*route, "from_name", "to_name", "n_train_days", "n_measured", *DELAY_PERCENTILES)
+    return named.select(
+        *route, "from_name", "to_name", "n_train_days", "n_measured", *DELAY_PERCENTILES
+    )
 
 
 def cancelled_train_days(passages: DataFrame) -> DataFrame:
@@ -133,7 +146,9 @@ def cancelled_train_days(passages: DataFrame) -> DataFrame:
         [*TRAIN_DAY, "train_type"],
         n_passages=measures.n_passages(),
         n_cancelled_passages=F.count_if("canceled"),
-        extent=F.when(F.count_if("canceled") == measures.n_passages(), "whole").otherwise("partial"),
+        extent=F.when(
+            F.count_if("canceled") == measures.n_passages(), "whole"
+        ).otherwise("partial"),
         first_signature=F.min(position)[STATION],
         last_signature=F.max(position)[STATION],
     )
@@ -141,7 +156,7 @@ def cancelled_train_days(passages: DataFrame) -> DataFrame:
 
 
 def late_streaks(passages: DataFrame, min_days: int = 3, config: Config = DEFAULT) -> DataFrame:
-    """Runs of days on which a train was late somewhere. Unmeasured days neither count nor break one."""
+    """Runs of days on which a train was late somewhere; unmeasured days are passed over."""
     days = summarize(measured(passages), TRAIN_DAY, delay_minutes=measures.worst_delay())
     is_late = F.col("delay_minutes") > config.on_time_minutes
     # Late days belong to one streak exactly when the same number of punctual days precede them.
@@ -160,7 +175,7 @@ def late_streaks(passages: DataFrame, min_days: int = 3, config: Config = DEFAUL
 def disruption_episodes(
     passages: DataFrame, late_minutes: int = 10, gap_minutes: int = 30, min_trains: int = 3
 ) -> DataFrame:
-    """Periods in which badly late trains kept passing a station, with no long pause between them."""
+    """Periods in which badly late trains kept passing a station without a long pause."""
     late = passages.where(F.col("delay_minutes") > late_minutes)
     episodes = summarize(
         with_sessions(late, [STATION], "effective_time", gap_minutes),

@@ -102,7 +102,9 @@ def worst_delays_per_station(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic and exact delay percentiles per origin and destination."""
-    return punctuality.route_delay_summary(timed_announcements(spark, folder), stg_train_stations(spark, folder))
+    return punctuality.route_delay_summary(
+        timed_announcements(spark, folder), stg_train_stations(spark, folder)
+    )
 
 
 def cancelled_train_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +161,9 @@ def fill_sparse_directions(spark: SparkSession, folder: str) -> DataFrame:
 
 def proxy_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest passenger station that can stand in for each place without figures."""
-    return sparse_stations.proxy_stations(timed_announcements(spark, folder), stg_train_stations(spark, folder))
+    return sparse_stations.proxy_stations(
+        timed_announcements(spark, folder), stg_train_stations(spark, folder)
+    )
 
 
 def fastest_routes(spark: SparkSession, folder: str) -> DataFrame:

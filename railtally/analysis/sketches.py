@@ -46,7 +46,7 @@ def distinct_trains(sketches: DataFrame) -> DataFrame:
 
 
 def delay_percentiles(passages: DataFrame) -> DataFrame:
-    """Estimated median and tail delays per station and train type; each is a delay that occurred."""
+    """Estimated median and tail delays per station and train type; each really occurred."""
     fractions = [percent / 100 for percent in DELAY_PERCENTILES.values()]
     estimates = F.percentile_approx("delay_minutes", fractions, PERCENTILE_ACCURACY)
     return summarize(

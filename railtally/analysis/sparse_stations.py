@@ -22,7 +22,9 @@ def fill_directions(passages: DataFrame, config: Config = DEFAULT) -> DataFrame:
     Ties go to the earlier passage, then to the smallest code. The nearest on either side is found
     by a running minimum along the train's passages, so no passages are paired.
     """
-    rows = passages.select(*PASSAGE_KEY, "to_signature", F.col("to_signature").isNull().alias("lacks"))
+    rows = passages.select(
+        *PASSAGE_KEY, "to_signature", F.col("to_signature").isNull().alias("lacks")
+    )
     now = F.unix_micros("advertised_time")
 
     def donor(sign: int) -> Running:
@@ -51,11 +53,13 @@ def fill_directions(passages: DataFrame, config: Config = DEFAULT) -> DataFrame:
 
 
 def proxy_stations(passages: DataFrame, stations: DataFrame) -> DataFrame:
-    """For each place without usable figures, the nearest passenger station that has measured delays."""
+    """For each place without usable figures, the nearest passenger station that has some."""
     counts = summarize(measured(passages), [STATION], n_measured=measures.n_measured())
     on_globe = stations.where((F.abs("longitude") <= 180) & (F.abs("latitude") <= 90))
     located = Scratch(stations.sparkSession).keep(
-        on_globe.join(counts, STATION, "left").withColumn("position", unit_vector("longitude", "latitude"))
+        on_globe.join(counts, STATION, "left").withColumn(
+            "position", unit_vector("longitude", "latitude")
+        )
     )
     is_usable = F.col("is_advertised").eqNullSafe(True) & F.col("n_measured").isNotNull()
     candidates = located.where(is_usable).withColumnRenamed(STATION, "candidate")

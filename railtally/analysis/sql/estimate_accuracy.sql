@@ -1,11 +1,11 @@
--- uses: logged_versions
+-- uses: ranked_versions
 WITH forecasts AS (
     SELECT
         v.location_signature,
         epoch_us(t.actual_time) // 1000000 - epoch_us(v.fetched_at) // 1000000 AS lead_s,
         epoch_us(v.estimated_time) // 1000000 - epoch_us(t.actual_time) // 1000000 AS error_s
-    FROM logged_versions v
-    JOIN logged_versions t USING (train_ident, location_signature, activity_type, advertised_time)
+    FROM ranked_versions v
+    JOIN ranked_versions t USING (train_ident, location_signature, activity_type, advertised_time)
     WHERE t.age = 1 AND t.actual_time > v.fetched_at
         AND v.estimated_time IS NOT NULL AND v.actual_time IS NULL
 )

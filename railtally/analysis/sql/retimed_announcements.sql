@@ -1,4 +1,4 @@
--- uses: logged_versions
+-- uses: ranked_versions
 WITH seen AS (
     SELECT
         train_ident, location_signature, activity_type, advertised_time,
@@ -6,7 +6,7 @@ WITH seen AS (
         min(load_seq) AS first_load,
         max(load_seq) AS last_load,
         bool_or(age = 1 AND actual_time IS NULL AND canceled IS NOT TRUE) AS is_pending
-    FROM logged_versions
+    FROM ranked_versions
     GROUP BY ALL
 )
 SELECT

@@ -1,9 +1,9 @@
--- uses: logged_versions, current_announcements
+-- uses: ranked_versions, current_announcements
 WITH lags AS (
     SELECT
         location_signature,
         arg_max(epoch_us(fetched_at) // 1000000 - epoch_us(actual_time) // 1000000, age) AS lag_s
-    FROM logged_versions
+    FROM ranked_versions
     WHERE actual_time IS NOT NULL
     GROUP BY train_ident, location_signature, activity_type, advertised_time
 ), medians AS (

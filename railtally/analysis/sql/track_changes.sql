@@ -1,7 +1,7 @@
--- uses: logged_versions
+-- uses: ranked_versions
 WITH tracks AS (
     SELECT location_signature, arg_max(track, age) AS planned_track, arg_min(track, age) AS final_track
-    FROM logged_versions
+    FROM ranked_versions
     WHERE track IS NOT NULL
     GROUP BY train_ident, location_signature, activity_type, advertised_time
 )

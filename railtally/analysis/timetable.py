@@ -43,7 +43,13 @@ def weekly_changes(announcements: DataFrame, config: Config = DEFAULT) -> DataFr
         before=F.bool_or(F.col("age") > 0),
         after=F.bool_or(F.col("age") == 0),
     )
-    calls = summarize(times, call, n_before=F.count_if("before"), n_after=F.count_if("after"), n_either=F.count("*"))
+    calls = summarize(
+        times,
+        call,
+        n_before=F.count_if("before"),
+        n_after=F.count_if("after"),
+        n_either=F.count("*"),
+    )
     plans = summarize(
         calls,
         [DAY, "train_ident"],
@@ -101,9 +107,15 @@ def missed_connections(
     of being paired, so the work stays linear however busy the station is.
     """
     is_departure = F.col("activity_type") == DEPARTURE
-    is_arrival = (F.col("activity_type") == ARRIVAL) & F.col("actual_time").isNotNull() & ~is_cancelled()
-    ready = F.when(is_departure, F.col("advertised_time")).otherwise(minutes_after("advertised_time", min_wait))
-    events = passages.where(F.col("is_advertised") & (is_departure | is_arrival)).withColumn("ready", ready)
+    is_arrival = (
+        (F.col("activity_type") == ARRIVAL) & F.col("actual_time").isNotNull() & ~is_cancelled()
+    )
+    ready = F.when(is_departure, F.col("advertised_time")).otherwise(
+        minutes_after("advertised_time", min_wait)
+    )
+    events = passages.where(
+        F.col("is_advertised") & (is_departure | is_arrival)
+    ).withColumn("ready", ready)
 
     # Walking backwards in time, each row sees the next departure after it.
     later_rows = (

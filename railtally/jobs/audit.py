@@ -50,7 +50,9 @@ def audit_responses(lake: Lake, responses: DataFrame) -> DataFrame:
         )
     )
     quarantine = {
-        "responses": findings.where(unusable).select("load_seq", "fetched_at", "http_status", "status", "body"),
+        "responses": findings.where(unusable).select(
+            "load_seq", "fetched_at", "http_status", "status", "body"
+        ),
         "records": findings.dropna(subset="record").select("load_seq", "record_seq", "record"),
     }
     concurrently(

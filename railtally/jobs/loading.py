@@ -59,7 +59,9 @@ def load_announcements(
     Failed responses and records without a full key load nothing. With ``all_fields``, fields that
     the declared schema doesn't know are stored too. Returns what ``merge_announcements`` does.
     """
-    records = announcements_with_all_fields(responses) if all_fields else feed.announcements_in(responses)
+    records = (
+        announcements_with_all_fields(responses) if all_fields else feed.announcements_in(responses)
+    )
     watched = filters.at_stations(records, lake.config.stations)
     return merge_announcements(lake, window.select(watched, lake.config.time_zone))
 
@@ -84,10 +86,16 @@ def run_requests(
 
     watched = filters.at_stations(feed.announcements_in(announcement_responses), config.stations)
     bounds = outcomes.where("loads_announcements").select("load_seq", "window_start", "window_end")
-    in_window = filters.in_window(watched.join(bounds, "load_seq"), F.col("window_start"), F.col("window_end"))
+    in_window = filters.in_window(
+        watched.join(bounds, "load_seq"), F.col("window_start"), F.col("window_end")
+    )
     announcements = scratch.keep(in_window.select(*watched.columns))
-    in_county = filters.in_county(feed.stations_in(station_responses), config.county).drop("county_no")
-    stations = scratch.keep(in_county.join(outcomes.where("loads_stations"), "load_seq", "left_semi"))
+    in_county = filters.in_county(
+        feed.stations_in(station_responses), config.county
+    ).drop("county_no")
+    stations = scratch.keep(
+        in_county.join(outcomes.where("loads_stations"), "load_seq", "left_semi")
+    )
 
     merge_announcements(lake, announcements)
     merge_stations(lake, stations)

@@ -25,7 +25,9 @@ def compact_log(lake: Lake, log: DataFrame) -> DataFrame:
     table = lake.table("log", "compacted", DAY)
     table.replace(with_day(versions.changed_versions(log), lake.config))
     before = summarize(with_day(log, lake.config), [DAY], n_rows_before=F.count("*"))
-    after = summarize(table.read(), [DAY], n_rows_after=F.count("*"), n_keys=F.count_distinct(*MERGE_KEY))
+    after = summarize(
+        table.read(), [DAY], n_rows_after=F.count("*"), n_keys=F.count_distinct(*MERGE_KEY)
+    )
     return before.join(after, DAY)
 
 
@@ -46,9 +48,14 @@ def normalize_log(lake: Lake, log: DataFrame) -> tuple[DataFrame, dict[str, Data
         # Arranged by day once, the rows go to all five tables without another shuffle.
         arranged = scratch.keep(with_row_id(current, MERGE_KEY))
         parents, children = split_lists(arranged, carry=[DAY])
-        frames = {ANNOUNCEMENTS: parents} | {CHILD_PREFIX + name: df for name, df in children.items()}
+        frames = (
+            {ANNOUNCEMENTS: parents} | {CHILD_PREFIX + name: df for name, df in children.items()}
+        )
         tables = {name: lake.table("log", name, DAY) for name in frames}
         concurrently(
-            lake.spark, (partial(tables[name].replace, df, arranged=True) for name, df in frames.items())
+            lake.spark,
+            (partial(tables[name].replace, df, arranged=True) for name, df in frames.items()),
         )
-    return tables[ANNOUNCEMENTS].read(), {name: tables[CHILD_PREFIX + name].read() for name in children}
+    return tables[ANNOUNCEMENTS].read(), {
+        name: tables[CHILD_PREFIX + name].read() for name in children
+    }

@@ -36,7 +36,9 @@ def read_announcement_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The five earliest records of the feed and the number of all, without loading anything."""
-    return feed_profile.preview(feed.announcements_in(Archive(spark, folder).announcement_responses()))
+    return feed_profile.preview(
+        feed.announcements_in(Archive(spark, folder).announcement_responses())
+    )
 
 
 def discover_feed_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +50,9 @@ def discover_feed_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_feed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Status and record counts of every saved response; what can't be loaded is quarantined."""
-    return audit.audit_responses(Lake.temporary(spark), Archive(spark, folder).announcement_responses())
+    return audit.audit_responses(
+        Lake.temporary(spark), Archive(spark, folder).announcement_responses()
+    )
 
 
 def resolve_load_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +65,9 @@ def day_load_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often each day was covered by a successful load, and whether it needs a catch-up."""
     archive = Archive(spark, folder)
     windows = load_runs.resolve_windows(archive.load_runs())
-    outcomes = load_runs.run_outcomes(windows, archive.announcement_responses(), archive.station_responses())
+    outcomes = load_runs.run_outcomes(
+        windows, archive.announcement_responses(), archive.station_responses()
+    )
     return load_runs.day_coverage(outcomes, windows)
 
 
@@ -193,7 +199,9 @@ def refresh_dashboard(
     """The row counts of the nine reports as written from the network's published fact."""
     scratch = Scratch(spark)
     published = scratch.path("serving")
-    serving.served_table(spark, published, PASSAGES).replace(models.fct_train_passages(spark, folder))
+    serving.served_table(spark, published, PASSAGES).replace(
+        models.fct_train_passages(spark, folder)
+    )
     return serving.refresh_dashboard(spark, published, scratch.path("reports"), station, days)
 
 
@@ -209,7 +217,9 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_child_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every list element of the network's current announcements, from the written child tables."""
-    return _elements_with_keys(*log_upkeep.normalize_log(Lake.temporary(spark), Archive(spark, folder).log()))
+    return _elements_with_keys(
+        *log_upkeep.normalize_log(Lake.temporary(spark), Archive(spark, folder).log())
+    )
 
 
 def compact_announcement_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +237,9 @@ def load_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     return versions.change_counts(Archive(spark, folder).log())
 
 
-def _before_load(spark: SparkSession, folder: str, config: Config = DEFAULT) -> tuple[Lake, DataFrame]:
+def _before_load(
+    spark: SparkSession, folder: str, config: Config = DEFAULT
+) -> tuple[Lake, DataFrame]:
     """A lake that holds the archive's raw announcements, and the responses waiting to be loaded."""
     archive, lake = Archive(spark, folder), Lake.temporary(spark, config)
     raw_tables.import_announcements(lake, archive.announcements(), archive.children())
@@ -246,7 +258,9 @@ def _stored_children(lake: Lake) -> dict[str, DataFrame]:
 
 
 def _stacked(children: Mapping[str, DataFrame]) -> DataFrame:
-    return union_evolving(*(df.withColumn("list_name", F.lit(name)) for name, df in children.items()))
+    return union_evolving(
+        *(df.withColumn("list_name", F.lit(name)) for name, df in children.items())
+    )
 
 
 def _elements_with_keys(parents: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:

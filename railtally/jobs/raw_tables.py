@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railtally.operators.merge import conform, newest, union_evolving, upsert, upsert_children
 from railtally.operators.nesting import split_lists, with_row_id
 from railtally.plans.staging import with_day
-from railtally.schemas import DAY, MERGE_KEY, STATION_COLUMNS, VERSION
+from railtally.schemas import DAY, MERGE_KEY, PROVENANCE, STATION, STATION_COLUMNS, VERSION
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import Scratch
 from railtally.sources.tables import concurrently, days_of
@@ -62,7 +62,8 @@ def merge_announcements(lake: Lake, records: DataFrame) -> DataFrame:
     scratch = Scratch(lake.spark)
     batch = scratch.keep(with_day(with_row_id(newest(records, MERGE_KEY), MERGE_KEY), lake.config))
     days = days_of(batch)
-    stored = lake.announcements.create_like(split_lists(batch)[0]).read_days(days)
+    _create_tables(lake, batch)
+    stored = lake.announcements.read_days(days)
 
     rivals = scratch.keep(_rivals(stored, batch))
     replaced = rivals.where("wins").select(F.col("stored_id").alias("parent_id"))
@@ -71,13 +72,12 @@ def merge_announcements(lake: Lake, records: DataFrame) -> DataFrame:
 
     survivors = stored.join(replaced.toDF("row_id"), "row_id", "left_anti")
     merged = {lake.announcements: union_evolving(survivors, conform(parents, stored.schema))}
-    for name, rows in children.items():
-        lake.child(name).create_like(rows)
     for name, table in lake.children().items():
         old = table.read_days(days)
         new = conform(children[name], old.schema) if name in children else old.limit(0)
         merged[table] = upsert_children(old, new, replaced)
-    lake.staging(_WRITER).rewrite(merged, days)
+    if days:
+        lake.staging(_WRITER).rewrite(merged, days)
 
     outcome = F.when(F.col("wins"), "replaced").otherwise("inserted")
     matched = accepted.join(rivals.select("row_id", "wins").distinct(), "row_id", "left")
@@ -87,17 +87,29 @@ def merge_announcements(lake: Lake, records: DataFrame) -> DataFrame:
 def merge_stations(lake: Lake, records: DataFrame) -> None:
     """Merge station records into the raw station table. Stations that they leave out stay."""
     finish_stopped_merge(lake)
-    batch = records.select(*STATION_COLUMNS, *VERSION)
+    batch = records.select(*STATION_COLUMNS, *PROVENANCE)
     stored = lake.stations.create_like(batch).read()
-    lake.staging(_WRITER).rewrite({lake.stations: upsert(stored, batch, ["location_signature"])})
+    if not batch.isEmpty():
+        lake.staging(_WRITER).rewrite({lake.stations: upsert(stored, batch, [STATION])})
+
+
+def _create_tables(lake: Lake, batch: DataFrame) -> None:
+    """Create, empty, whichever of the batch's tables the lake doesn't have yet."""
+    parents, children = split_lists(batch, carry=[DAY])
+    for name, rows in children.items():
+        lake.child(name).create_like(rows)
+    lake.announcements.create_like(parents)
 
 
 def _rivals(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Each stored row that has a record of its key in the batch, and whether that record wins."""
-    old = stored.select(*MERGE_KEY, F.col("row_id").alias("stored_id"), F.struct(*VERSION).alias("old"))
+    old = stored.select(
+        *MERGE_KEY, F.col("row_id").alias("stored_id"), F.struct(*VERSION).alias("old")
+    )
     wins = F.struct(*VERSION) >= F.col("old")
     return batch.join(old, list(MERGE_KEY)).select("row_id", "stored_id", wins.alias("wins"))
 
 
 def _unversioned(df: DataFrame) -> DataFrame:
-    return df.withColumns({name: F.lit(None).cast("long") for name in VERSION})
+    types = ("long", "long", "timestamp")
+    return df.withColumns({name: F.lit(None).cast(kind) for name, kind in zip(PROVENANCE, types)})

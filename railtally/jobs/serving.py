@@ -55,7 +55,9 @@ def refresh_dashboard(
 def _write_and_count(
     spark: SparkSession, frames: Mapping[str, DataFrame], tables: Mapping[str, Table], label: str
 ) -> DataFrame:
-    concurrently(spark, (partial(tables[name].replace, df, arranged=True) for name, df in frames.items()))
+    concurrently(
+        spark, (partial(tables[name].replace, df, arranged=True) for name, df in frames.items())
+    )
     return union_evolving(
         *(
             table.read().agg(F.lit(name).alias(label), F.count("*").alias("n_rows"))

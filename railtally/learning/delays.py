@@ -42,9 +42,13 @@ def predict_arrival_delays(legs: DataFrame, cutoff: date) -> DataFrame:
     gain_s = F.col("run_seconds") - planned_s
 
     ordinary = legs.where((F.col(DAY) < cutoff) & (F.abs(gain_s) <= INCIDENT_SECONDS))
-    pieces = [clamp(late_s / 60, low, high) for low, high in ((-20, 0), (0, 10), (10, 30), (30, 60))]
+    pieces = [
+        clamp(late_s / 60, low, high) for low, high in ((-20, 0), (0, 10), (10, 30), (30, 60))
+    ]
     trend = fit_linear(ordinary, [*pieces, clamp(planned_s / 60, 0, 30)], gain_s)
-    peculiar = summarize(ordinary, segment, extra_s=F.sum(gain_s - trend) / (F.count("*") + SEGMENT_PRIOR))
+    peculiar = summarize(
+        ordinary, segment, extra_s=F.sum(gain_s - trend) / (F.count("*") + SEGMENT_PRIOR)
+    )
 
     expected_s = late_s + trend + F.zeroifnull("extra_s")
     return look_up(legs.where(F.col(DAY) >= cutoff), peculiar, segment).select(
@@ -58,7 +62,9 @@ def predict_arrival_delays(legs: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def predict_late_departures(passages: DataFrame, cutoff: date, config: Config = DEFAULT) -> DataFrame:
+def predict_late_departures(
+    passages: DataFrame, cutoff: date, config: Config = DEFAULT
+) -> DataFrame:
     """For each departure from the cutoff on, the risk of being late as known the day before.
 
     A logistic regression weighs how often the train, the station and the hour were late before
@@ -89,7 +95,11 @@ def predict_late_departures(passages: DataFrame, cutoff: date, config: Config =
     features = [*(F.col(f"{trait}_odds") for trait in traits), hours_out, F.sqrt(hours_out)]
     risk = fit_probability(described.dropna(subset="was_late"), features, F.col("was_late"))
     return described.where(F.col(DAY) >= cutoff).select(
-        "train_ident", "location_signature", "advertised_time", "is_late", risk.alias("late_probability")
+        "train_ident",
+        "location_signature",
+        "advertised_time",
+        "is_late",
+        risk.alias("late_probability"),
     )
 
 
@@ -98,7 +108,9 @@ def delay_patterns(passages: DataFrame, k: int = 5) -> DataFrame:
 
     Clusters are numbered by their typical first delay.
     """
-    limited = measured(passages).withColumn("delay_minutes", clamp(F.col("delay_minutes"), *PATTERN_RANGE))
+    limited = measured(passages).withColumn(
+        "delay_minutes", clamp(F.col("delay_minutes"), *PATTERN_RANGE)
+    )
     shape = {
         "first_delay": F.min_by("delay_minutes", F.struct(*RUNNING_ORDER)),
         "last_delay": F.max_by("delay_minutes", F.struct(*RUNNING_ORDER)),
@@ -115,7 +127,11 @@ def _late_odds(departures: DataFrame, trait: str, base_rate: float) -> DataFrame
     A day's own outcomes are left out. Otherwise a late train would predict its own lateness, and
     the regression would trust the trait far too much.
     """
-    daily = summarize(departures, [trait, DAY], late=F.count_if("was_late"), known=F.count("was_late"))
-    late, known = (F.sum(name).over(Window.partitionBy(trait)) - F.col(name) for name in ("late", "known"))
+    daily = summarize(
+        departures, [trait, DAY], late=F.count_if("was_late"), known=F.count("was_late")
+    )
+    late, known = (
+        F.sum(name).over(Window.partitionBy(trait)) - F.col(name) for name in ("late", "known")
+    )
     rate = (late + LATE_RATE_PRIOR * base_rate) / (known + LATE_RATE_PRIOR)
     return daily.select(trait, DAY, F.log(rate / (1 - rate)).alias(f"{trait}_odds"))

@@ -55,15 +55,21 @@ def fit_clusters(rows: DataFrame, columns: Sequence[str], k: int) -> Column:
         clusters = summarize(
             points.withColumn("own", own),
             ["own.number"],
-            mean=F.array(*(F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in columns)),
-            worst=F.max(F.struct("own.distance", F.array(*columns).cast("array<double>").alias("point"))),
+            mean=F.array(
+                *(F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in columns)
+            ),
+            worst=F.max(
+                F.struct("own.distance", F.array(*columns).cast("array<double>").alias("point"))
+            ),
         ).collect()
         worst = max(cluster.worst for cluster in clusters)
         is_short = len(clusters) < k and worst.distance > 1e-12
         has_moved = any(math.dist(c.mean, centres[c.number]) > _CENTRE_TOLERANCE for c in clusters)
         if not (is_short or has_moved):
             return own["number"]
-        centres = sorted([cluster.mean for cluster in clusters] + ([worst.point] if is_short else []))
+        centres = sorted(
+            [cluster.mean for cluster in clusters] + ([worst.point] if is_short else [])
+        )
 
 
 def _vectors(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:

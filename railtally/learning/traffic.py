@@ -20,7 +20,9 @@ OTHER_DAY_WEIGHT = 0.001
 HALF_LIFE_DAYS = 14
 
 
-def detect_freight(passages: DataFrame, trains: DataFrame, cutoff: date, config: Config = DEFAULT) -> DataFrame:
+def detect_freight(
+    passages: DataFrame, trains: DataFrame, cutoff: date, config: Config = DEFAULT
+) -> DataFrame:
     """The probability of being freight for each train-day that is untyped or from the cutoff on.
 
     The model sees only how a train runs, such as unadvertised, at night or ahead of its time, and
@@ -48,15 +50,20 @@ def detect_freight(passages: DataFrame, trains: DataFrame, cutoff: date, config:
     is_example = (F.col(DAY) < cutoff) & F.col("is_freight").isNotNull()
     features = [*map(F.col, conduct), _is_weekend(F.col(DAY))]
     probability = fit_probability(train_days.where(is_example), features, F.col("is_freight"))
-    return train_days.where(~is_example).select(*TRAIN_DAY, "is_freight", probability.alias("freight_probability"))
+    return train_days.where(~is_example).select(
+        *TRAIN_DAY, "is_freight", probability.alias("freight_probability")
+    )
 
 
-def forecast_trains(announcements: DataFrame, cutoff: date, days: int = 7, config: Config = DEFAULT) -> DataFrame:
-    """Forecast each known station's distinct trains for the days from the cutoff, next to the truth.
+def forecast_trains(
+    announcements: DataFrame, cutoff: date, days: int = 7, config: Config = DEFAULT
+) -> DataFrame:
+    """Forecast each known station's daily trains from the cutoff on, next to the truth.
 
     A timetable repeats weekly and changes slowly, so the forecast is a weighted mean of the days
-    before the cutoff: most for the same weekday, and more the more recent. A day on which only other
-    stations had traffic counts as zero. Only the key is read, so no merge is needed first.
+    before the cutoff, in whole trains: most for the same weekday, and more the more recent. A day
+    on which only other stations had traffic counts as zero. Only the key is read, so no merge is
+    needed first.
     """
     day = operating_day("advertised_time", config.time_zone).alias(DAY)
     counts = Scratch(announcements.sparkSession).keep(
@@ -71,7 +78,9 @@ def forecast_trains(announcements: DataFrame, cutoff: date, days: int = 7, confi
     )
     weight = F.when(is_past, likeness * 0.5 ** (F.datediff(F.lit(cutoff), DAY) / HALF_LIFE_DAYS))
 
-    totals = summarize(counts.select(DAY).distinct().withColumn("target", horizon), ["target"], total=F.sum(weight))
+    totals = summarize(
+        counts.select(DAY).distinct().withColumn("target", horizon), ["target"], total=F.sum(weight)
+    )
     stations = summarize(
         counts.withColumn("target", horizon),
         ["location_signature", "target"],
@@ -85,7 +94,7 @@ def forecast_trains(announcements: DataFrame, cutoff: date, days: int = 7, confi
             "location_signature",
             target.alias(DAY),
             "n_trains",
-            F.zeroifnull(F.try_divide("weighted", "total")).alias("predicted_trains"),
+            F.round(F.zeroifnull(F.try_divide("weighted", "total"))).alias("predicted_trains"),
         )
     )
 

@@ -33,7 +33,9 @@ def in_date_range(
     df: DataFrame, from_date: date, to_date: date, tz: str = DEFAULT.time_zone
 ) -> DataFrame:
     """Announcements advertised on the local days from one date through the other."""
-    return in_window(df, local_midnight(F.lit(from_date), 0, tz), local_midnight(F.lit(to_date), 1, tz))
+    return in_window(
+        df, local_midnight(F.lit(from_date), 0, tz), local_midnight(F.lit(to_date), 1, tz)
+    )
 
 
 def in_days_back(

@@ -32,8 +32,12 @@ def smallest_labels(
     # A loop at every node carries its label into the next hop. A union would do that too, but
     # would name the labels twice and so double the plan with each hop.
     nodes = edges.select(*scope, F.col("target").alias("node")).union(seeds.select(*scope, "node"))
-    loops = nodes.distinct().select(*scope, F.col("node").alias("source"), F.col("node").alias("target"))
-    steps = edges.unionByName(scratch.keep(loops), allowMissingColumns=True).withColumnRenamed("source", "node")
+    loops = nodes.distinct().select(
+        *scope, F.col("node").alias("source"), F.col("node").alias("target")
+    )
+    steps = edges.unionByName(
+        scratch.keep(loops), allowMissingColumns=True
+    ).withColumnRenamed("source", "node")
 
     labels, hop = seeds.withColumn("hop", F.lit(0)), 0
     while True:
@@ -45,12 +49,16 @@ def smallest_labels(
                 (F.col("hop") == hop) & offer.isNotNull(),
                 F.struct(offer.alias("label"), (F.col("hop") + 1).alias("hop")),
             )
-            offers = steps.join(labels, [*scope, "node"]).select(*scope, "target", offered.alias("best"))
+            offers = steps.join(labels, [*scope, "node"]).select(
+                *scope, "target", offered.alias("best")
+            )
             best = summarize(offers.dropna(subset="best"), [*scope, "target"], best=F.min("best"))
             labels, hop = best.select(*scope, F.col("target").alias("node"), "best.*"), hop + 1
 
 
-def connected_components(edges: DataFrame, scratch: Scratch, scope: Sequence[str] = ()) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scratch: Scratch, scope: Sequence[str] = ()
+) -> DataFrame:
     """Give every ``node`` on an edge the smallest node connected to it, as ``component``.
 
     Edges join two different nodes, ``source`` and ``target``, in both directions. They are rewired
@@ -64,22 +72,30 @@ def connected_components(edges: DataFrame, scratch: Scratch, scope: Sequence[str
         return links.union(links.select(*scope, other, node))
 
     def with_least(links: DataFrame) -> DataFrame:
-        return look_up(links, summarize(links, key, least=F.min(F.least(node, other))), key, "inner")
+        return look_up(
+            links, summarize(links, key, least=F.min(F.least(node, other))), key, "inner"
+        )
 
     # A link always points from the greater node to the smaller.
     links = edges.select(
-        *scope, F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")
+        *scope,
+        F.greatest("source", "target").alias("node"),
+        F.least("source", "target").alias("other"),
     )
     while True:
         links = scratch.keep(links.distinct())
-        roles = summarize(both_ways(links), key, is_inner=(F.count("*") > 1) & F.bool_or(other < node))
+        roles = summarize(
+            both_ways(links), key, is_inner=(F.count("*") > 1) & F.bool_or(other < node)
+        )
         if roles.where("is_inner").isEmpty():
             centres = links.select(*scope, other, other).distinct()
             return links.union(centres).withColumnRenamed("other", "component")
         greater = with_least(both_ways(links)).where(other > node)
         links = greater.select(*scope, other.alias("node"), least.alias("other"))
         links = with_least(links).select(
-            *scope, F.when(other == least, node).otherwise(other).alias("node"), least.alias("other")
+            *scope,
+            F.when(other == least, node).otherwise(other).alias("node"),
+            least.alias("other"),
         )
 
 
@@ -107,7 +123,11 @@ def follow_to_roots(forest: DataFrame, scratch: Scratch) -> DataFrame:
         finished = finished.unionByName(pending.where("done"))
         pending = scratch.keep(
             jumped.withColumns(
-                {"root": F.col("up.root"), "depth": F.col("depth") + F.col("up.depth"), "done": F.col("up.done")}
+                {
+                    "root": F.col("up.root"),
+                    "depth": F.col("depth") + F.col("up.depth"),
+                    "done": F.col("up.done"),
+                }
             ).drop("up")
         )
     return finished.unionByName(pending).drop("done")

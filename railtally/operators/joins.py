@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from railtally.schemas import LISTS, TRAIN_DAY
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join rows to a summary that was itself just grouped by ``keys``.
 
     Adaptive execution splits a skewed partition only when both sides of the join come straight
@@ -62,5 +64,5 @@ def join_first_children(parents: DataFrame, children: Mapping[str, DataFrame]) -
 
 
 def missing_keys(used: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null key the dimension lacks. Unlike NOT IN, a null there hides nothing."""
+    """Rows whose non-null key the dimension lacks. Unlike NOT IN, a null there hides nothing."""
     return used.where(F.col(key).isNotNull()).join(dimension.select(key), key, "left_anti")

@@ -47,7 +47,9 @@ def _renamed(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_renamed(data_type.elementType))
     if isinstance(data_type, StructType):
-        return StructType([StructField(column_name(f.name), _renamed(f.dataType)) for f in data_type])
+        return StructType(
+            [StructField(column_name(f.name), _renamed(f.dataType)) for f in data_type]
+        )
     return data_type
 
 
@@ -77,7 +79,9 @@ def child_table(parents: DataFrame, list_name: str, carry: Sequence[str] = ()) -
     )
     fields = "value.*" if isinstance(elements.schema["value"].dataType, StructType) else "value"
     return normalize_columns(
-        elements.select(F.col("row_id").alias("parent_id"), F.col("list_idx").cast("long"), fields, *carry)
+        elements.select(
+            F.col("row_id").alias("parent_id"), F.col("list_idx").cast("long"), fields, *carry
+        )
     )
 
 

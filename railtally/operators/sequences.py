@@ -130,7 +130,7 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys, "_apart").orderBy(direction("_slice"))
 
     def _heads_apart(self, df: DataFrame) -> DataFrame:
-        """Add a partition column that gathers a group's heads and leaves the rest in their slices."""
+        """Add a partition column that gathers a group's heads; other rows stay in their slice."""
         needed = df.where(F.col("_head") | self.wanted)
         return needed.withColumn("_apart", F.when(~F.col("_head"), F.col("_slice")))
 
@@ -145,7 +145,9 @@ def _combine(aggregate: Callable[[Column], Column], a: Column, b: Column) -> Col
     return {F.min: F.least, F.max: F.greatest}[aggregate](a, b)
 
 
-def in_time_blocks(df: DataFrame, time: str, *, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
+def in_time_blocks(
+    df: DataFrame, time: str, *, look_back: int = 0, look_ahead: int = 0
+) -> DataFrame:
     """Cut rows into blocks of time for a window that only looks a few minutes back or ahead.
 
     Adds ``block`` and ``is_copy``. A row near a border is also copied into the block whose rows
@@ -154,7 +156,9 @@ def in_time_blocks(df: DataFrame, time: str, *, look_back: int = 0, look_ahead:
     """
     width = max(1, 2 * (look_back + look_ahead))
     minute = time_slot(time)
-    blocks = F.sequence(F.floor((minute - look_ahead) / width), F.floor((minute + look_back) / width))
+    blocks = F.sequence(
+        F.floor((minute - look_ahead) / width), F.floor((minute + look_back) / width)
+    )
     return df.withColumn("block", F.explode(blocks)).withColumn(
         "is_copy", F.col("block") != F.floor(minute / width)
     )

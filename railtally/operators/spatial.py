@@ -41,7 +41,9 @@ def nearest(places: DataFrame, candidates: DataFrame) -> DataFrame:
     pairs = search.join(spots.withColumn("cube", _cube("spot", _CUBE_SIZES[-1])), "cube")
     distance_km = great_circle_km(F.col("position"), F.col("spot"))
     ranked = F.struct(F.round(distance_km * 1000), "candidate", distance_km.alias("distance_km"))
-    return summarize(pairs, ["place"], best=F.min(ranked)).select("place", "best.candidate", "best.distance_km")
+    return summarize(pairs, ["place"], best=F.min(ranked)).select(
+        "place", "best.candidate", "best.distance_km"
+    )
 
 
 def _cube(position: str, size: float) -> Column:

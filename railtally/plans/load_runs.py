@@ -75,9 +75,13 @@ def run_outcomes(
         return usable.select("load_seq", F.lit(True).alias(flag)).distinct()
 
     runs = windows.join(
-        answered(announcement_responses, feed.ANNOUNCEMENT_LIST, "got_announcements"), "load_seq", "left"
+        answered(announcement_responses, feed.ANNOUNCEMENT_LIST, "got_announcements"),
+        "load_seq",
+        "left",
     ).join(answered(station_responses, feed.STATION_LIST, "got_stations"), "load_seq", "left")
-    wants_announcements, wants_stations = F.col("feeds") != "stations", F.col("feeds") != "announcements"
+    wants_announcements, wants_stations = F.col(
+        "feeds"
+    ) != "stations", F.col("feeds") != "announcements"
     outcome = (
         F.when(F.col("status") != "ok", "rejected")
         .when(wants_announcements & F.col("got_announcements").isNull(), "failed")

@@ -68,7 +68,9 @@ def train_dimension(staged: DataFrame, config: Config = DEFAULT) -> DataFrame:
     and an operator reported at another both count.
     """
     trains = collapse_attributes(described_rows(staged, config), TRAIN_DAY, TRAIN_ATTRIBUTES)
-    kind = train_type(F.col("product_name"), F.col("traffic_type"), F.col("operator"), config.type_rules)
+    kind = train_type(
+        F.col("product_name"), F.col("traffic_type"), F.col("operator"), config.type_rules
+    )
     return trains.withColumn("train_type", kind)
 
 

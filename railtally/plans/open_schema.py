@@ -58,7 +58,9 @@ def infer_type(findings: Sequence[Finding], declared: T.DataType | None = None)
         else:
             fields[path[0]].append((path[1:], kind))
 
-    if isinstance(declared, T.StructType) or (declared is None and fields and not (kinds or elements)):
+    if isinstance(declared, T.StructType) or (
+        declared is None and fields and not (kinds or elements)
+    ):
         known = {field.name: field.dataType for field in declared or ()}
         names = [*known, *sorted(fields.keys() - known.keys())]
         return T.StructType([T.StructField(n, infer_type(fields[n], known.get(n))) for n in names])

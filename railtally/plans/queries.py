@@ -63,7 +63,11 @@ def agg_passages_daily(spark: SparkSession, folder: str) -> DataFrame:
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in the marts' required columns, and passages without a train type."""
     fact = fct_train_passages(spark, folder)
-    models = {PASSAGES: fact, TRAINS: dim_trains(spark, folder), DAILY_SUMMARY: marts.daily_summary(fact)}
+    models = {
+        PASSAGES: fact,
+        TRAINS: dim_trains(spark, folder),
+        DAILY_SUMMARY: marts.daily_summary(fact),
+    }
     counts = checks.count_offenders(models, [*checks.REQUIRED_COLUMNS, checks.TYPED_PASSAGES])
     n_null = F.col("n_offending")
     return counts.select(
@@ -80,7 +84,9 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Codes used as station, origin or destination that are not among the live stations."""
-    return checks.unknown_stations(current_announcements(spark, folder), stg_train_stations(spark, folder))
+    return checks.unknown_stations(
+        current_announcements(spark, folder), stg_train_stations(spark, folder)
+    )
 
 
 def check_child_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +100,9 @@ def operating_days(spark: SparkSession, folder: str) -> DataFrame:
     return reports.operating_days(_days(spark, folder))
 
 
-def train_counts(spark: SparkSession, folder: str, station: str = HOME, days: str = ALL_DAYS) -> DataFrame:
+def train_counts(
+    spark: SparkSession, folder: str, station: str = HOME, days: str = ALL_DAYS
+) -> DataFrame:
     """Distinct trains at a station, once for a day pattern and once for the newest day."""
     fact = _station_passages(spark, folder, station)
     latest = reports.latest_day(_days(spark, folder))
@@ -160,5 +168,7 @@ def _station_passages(spark: SparkSession, folder: str, station: str) -> DataFra
     Train attributes come from the whole network, and Spark skips them for reports that show none.
     """
     log, stations = Archive(spark, folder).log(), stg_train_stations(spark, folder)
-    own = log.join(stations.where(F.col("station_name") == station), "location_signature", "left_semi")
+    own = log.join(
+        stations.where(F.col("station_name") == station), "location_signature", "left_semi"
+    )
     return marts.passages(staging.stage_log(own), stations, dim_trains(spark, folder))

@@ -75,7 +75,10 @@ def punctuality_per_day(fact: DataFrame, station: str, config: Config = DEFAULT)
 def punctuality_overall(fact: DataFrame, station: str, config: Config = DEFAULT) -> DataFrame:
     """One row: a station's mean delay, on-time share and worst delay over all its passages."""
     return summarize(
-        at_station(fact, station), [], **_punctuality(config), varsta_forsening=measures.worst_delay()
+        at_station(fact, station),
+        [],
+        **_punctuality(config),
+        varsta_forsening=measures.worst_delay(),
     )
 
 

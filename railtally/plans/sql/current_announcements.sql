@@ -1,4 +1,4 @@
--- uses: logged_versions
+-- uses: ranked_versions
 SELECT * EXCLUDE (load_seq, record_seq, fetched_at, age)
-FROM logged_versions
+FROM ranked_versions
 WHERE age = 1

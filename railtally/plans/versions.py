@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators.sequences import OrderedGroups, Running
@@ -59,7 +59,9 @@ def revision_history(log: DataFrame, max_versions: int = MAX_VERSIONS_PER_TASK)
             "valid_to",
         )
 
-    return _in_version_order(log.select(*MERGE_KEY, *PROVENANCE, *STATE), to_revisions, max_versions)
+    return _in_version_order(
+        log.select(*MERGE_KEY, *PROVENANCE, *STATE), to_revisions, max_versions
+    )
 
 
 def change_counts(log: DataFrame, max_versions: int = MAX_VERSIONS_PER_TASK) -> DataFrame:

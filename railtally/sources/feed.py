@@ -5,7 +5,6 @@ Spark's VARIANT type, and each record is then read against a declared schema. So
 value becomes null and costs neither its record nor the rest of the response.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 

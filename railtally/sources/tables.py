@@ -65,8 +65,12 @@ class Table:
         spark = self.folder.spark
         paths = [self._day_folder(day).path for day in self.stored_days(days)]
         if not paths:
-            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).to(schema)
+            return spark.range(0).select(
+                *(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
+            )
+        return spark.read.schema(schema).option(
+            "basePath", self.folder.path
+        ).parquet(*paths).to(schema)
 
     def stored_days(self, days: Sequence[date]) -> list[date]:
         """Those of the days that have a folder."""
@@ -80,7 +84,7 @@ class Table:
         return self
 
     def replace(self, df: DataFrame, arranged: bool = False) -> None:
-        """Replace the whole table. Rows ``arranged`` by day already, as in a copy, need no shuffle."""
+        """Replace the whole table. Rows that are ``arranged`` by day already need no shuffle."""
         self._writer(df, arranged).option("partitionOverwriteMode", "static").save(mode="overwrite")
         self._save_schema(df)
 
@@ -89,7 +93,7 @@ class Table:
         self._writer(df).save(mode="append")
 
     def replace_days(self, df: DataFrame, days: Sequence[date]) -> None:
-        """Replace some days by ``df``, which holds rows of those days only. Others keep their files."""
+        """Replace some days by ``df``, which has rows of those days only. Others are spared."""
         self._save_schema(df)
         old_files = {day: self._day_folder(day).any_data_file() for day in self.stored_days(days)}
         self._writer(df).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")

@@ -75,11 +75,15 @@ class StationSilences(LiveView):
             POLL_DAY,
         )
         minutes = F.floor(micros_between("silent_from", "silent_until") / MINUTE_MICROS)
-        silences = gaps.where(~within_minutes("silent_from", "silent_until", self.longer_than_minutes))
+        silences = gaps.where(
+            ~within_minutes("silent_from", "silent_until", self.longer_than_minutes)
+        )
         self.table.replace_days(silences.withColumn("silent_minutes", minutes), days)
 
 
-def _remember(lake: Lake, name: str, rows: DataFrame, tz: str = "UTC") -> tuple[DataFrame, list[date]]:
+def _remember(
+    lake: Lake, name: str, rows: DataFrame, tz: str = "UTC"
+) -> tuple[DataFrame, list[date]]:
     """Add rows without nulls to a stored set, divided by the day that they were fetched on.
 
     Only unseen rows are appended, so nothing is rewritten and a repeated batch adds nothing.
@@ -88,7 +92,9 @@ def _remember(lake: Lake, name: str, rows: DataFrame, tz: str = "UTC") -> tuple[
     dated = rows.withColumn(POLL_DAY, operating_day("fetched_at", tz))
     table = lake.table("live", name, POLL_DAY).create_like(dated)
     days = days_of(dated, POLL_DAY)
-    stacked = dated.withColumn("seen", F.lit(False)).union(table.read_days(days).withColumn("seen", F.lit(True)))
+    stacked = dated.withColumn("seen", F.lit(False)).union(
+        table.read_days(days).withColumn("seen", F.lit(True))
+    )
     unseen = summarize(stacked, dated.columns, seen=F.bool_or("seen")).where(~F.col("seen"))
     table.append(unseen.drop("seen"))
     return table.read_days(days), days

@@ -23,12 +23,16 @@ def stream_ingest_announcements(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary, kept current while polls arrive and revise earlier days."""
-    return _replay(folder, traffic.DailySummary(Lake.temporary(spark), stg_train_stations(spark, folder)))
+    return _replay(
+        folder, traffic.DailySummary(Lake.temporary(spark), stg_train_stations(spark, folder))
+    )
 
 
 def stream_departure_boards(spark: SparkSession, folder: str) -> DataFrame:
     """A live board of the next ten departures at every station."""
-    return _replay(folder, traffic.DepartureBoards(Lake.temporary(spark), stg_train_stations(spark, folder)))
+    return _replay(
+        folder, traffic.DepartureBoards(Lake.temporary(spark), stg_train_stations(spark, folder))
+    )
 
 
 def stream_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +42,9 @@ def stream_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_train_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every train's last known position and delay."""
-    return _replay(folder, traffic.TrainPositions(Lake.temporary(spark), stg_train_stations(spark, folder)))
+    return _replay(
+        folder, traffic.TrainPositions(Lake.temporary(spark), stg_train_stations(spark, folder))
+    )
 
 
 def stream_sliding_punctuality(spark: SparkSession, folder: str) -> DataFrame:

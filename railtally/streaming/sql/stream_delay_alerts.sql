@@ -1,10 +1,10 @@
--- uses: logged_versions
+-- uses: ranked_versions
 WITH delayed AS (
     SELECT
         *,
         epoch_us(coalesce(actual_time, estimated_time)) // 60000000
             - epoch_us(advertised_time) // 60000000 AS delay
-    FROM logged_versions
+    FROM ranked_versions
 ), reports AS (
     SELECT *, 'late' AS kind FROM delayed WHERE delay > 5
     UNION ALL
