@@ -9,18 +9,29 @@ from pyspark.sql import functions as F
 from railtally.config import DEFAULT, Config
 from railtally.functions.labels import is_cancelled
 from railtally.functions.times import (
-    MINUTE_MICROS,
     delay_minutes,
-    micros_between,
+    operating_day,
     seconds_between,
     time_slot,
+    within_minutes,
 )
 from railtally.operators.filters import has_metadata
 from railtally.operators.joins import look_up
 from railtally.operators.merge import newest
+from railtally.operators.sequences import OrderedGroups, nearest_higher
 from railtally.operators.summaries import exact_percentiles, summarize, to_long
 from railtally.plans.marts import TRAIN_ATTRIBUTES, described_rows
-from railtally.schemas import MERGE_KEY, PASSAGE_KEY, PROVENANCE, STATION, TRAIN_DAY, VERSION
+from railtally.plans.staging import with_day
+from railtally.schemas import (
+    DAY,
+    MERGE_KEY,
+    PASSAGE_KEY,
+    PROVENANCE,
+    RUNNING_ORDER,
+    STATION,
+    TRAIN_DAY,
+    VERSION,
+)
 
 # Forecasts are grouped by the most of these minutes that they were given ahead.
 LEAD_MINUTES = (0, 10, 30, 60)
@@ -76,38 +87,79 @@ def retimed_announcements(versions: DataFrame, config: Config = DEFAULT) -> Data
 
     The advertised time is part of the key, so a retimed train gets new rows and the old ones stay.
     A row is stale if it never ran nor was cancelled, and a row for the same call, near in time,
-    first appeared after it was last seen. Only rows of one train, station and activity in
-    neighbouring slots of time meet, and a timetable has at most one such row per minute.
+    first appeared after it was last seen.
     """
-    call = ["train_ident", STATION, "activity_type"]
-    reach = config.run_gap_minutes
-    keys = summarize(
+    announcements = summarize(
         versions,
         _KEY,
         first_load=F.min("load_seq"),
         last_load=F.max("load_seq"),
         is_pending=F.max_by(F.col("actual_time").isNull() & ~is_cancelled(), F.struct(*VERSION)),
     )
-    slot = time_slot("advertised_time", reach)
-    pending = keys.where("is_pending").select(
-        *PASSAGE_KEY, "last_load", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
+    replaced = nearest_higher(
+        announcements,
+        ["train_ident", STATION, "activity_type"],
+        "advertised_time",
+        rank=F.col("first_load"),
+        above=F.when(F.col("is_pending"), F.col("last_load")),
+        minutes=config.run_gap_minutes,
     )
-    others = keys.select(
-        *call, slot.alias("slot"), F.col("advertised_time").alias("new_time"), "first_load"
+    return replaced.select(
+        *(F.col(staged).alias(raw) for staged, raw in zip(PASSAGE_KEY, MERGE_KEY)),
+        F.col("nearest").alias("new_advertised_time"),
+        delay_minutes("advertised_time", "nearest").alias("shift_minutes"),
     )
-    distance = F.abs(micros_between("advertised_time", "new_time"))
-    successors = pending.join(others, ["slot", *call]).where(
-        (F.col("first_load") > F.col("last_load")) & (distance <= reach * MINUTE_MICROS)
+
+
+def suspect_actual_times(
+    passages: DataFrame, jump_minutes: int = 45, config: Config = DEFAULT
+) -> DataFrame:
+    """Actual times that are probably misreported, as by a clock that is an hour or a day off.
+
+    A real delay stays with a train. A passage is suspect if its delay jumps away from that of the
+    observation before it and jumps back at the one after. The marts keep such times, and a single
+    one can become a station's worst delay, so these are the rows to look at first.
+    """
+    observed = passages.dropna(subset="actual_time").select(
+        *PASSAGE_KEY, "actual_time", "delay_minutes"
     )
-    nearest = summarize(
-        successors,
-        PASSAGE_KEY,
-        new_advertised_time=F.min_by("new_time", F.struct(distance, "new_time")),
+    reach = config.run_gap_minutes
+    run = OrderedGroups(["train_ident"], RUNNING_ORDER, slice_by=time_slot("advertised_time", 60))
+    time, delay = F.col("advertised_time"), F.col("delay_minutes")
+    between = run.with_next(
+        run.with_previous(observed, time_before=time, delay_before=delay),
+        time_after=time,
+        delay_after=delay,
+    )
+    in_one_run = (
+        within_minutes("time_before", time, reach) & within_minutes(time, "time_after", reach)
     )
-    shifted = nearest.withColumn(
-        "shift_minutes", delay_minutes("advertised_time", "new_advertised_time")
+    stands_out = F.greatest(
+        delay - F.greatest("delay_before", "delay_after"),
+        F.least("delay_before", "delay_after") - delay,
     )
-    return shifted.withColumnsRenamed(dict(zip(PASSAGE_KEY, MERGE_KEY)))
+    return between.where(in_one_run & (stands_out >= jump_minutes)).drop(
+        "time_before", "time_after"
+    )
+
+
+def revision_ages(history: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """For each operating day, how many days before or after it its announcements still changed.
+
+    ``settled_share`` is the fraction of the day's announcements whose last change had come by
+    then. It tells how many days back a load must reach to end up with the final figures.
+    """
+    age = F.datediff(operating_day("valid_from", config.time_zone), DAY)
+    ages = summarize(
+        with_day(history, config),
+        [DAY, age.alias("days_after")],
+        n_first_seen=F.count_if(F.col("revision") == 1),
+        n_revised=F.count_if(F.col("revision") > 1),
+        n_settled=F.count_if(F.col("valid_to").isNull()),
+    )
+    day = Window.partitionBy(DAY)
+    share = F.sum("n_settled").over(day.orderBy("days_after")) / F.sum("n_settled").over(day)
+    return ages.withColumn("settled_share", share)
 
 
 def station_reporting_quality(versions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from railtally.analysis import (
     sparse_stations,
     timetable,
 )
-from railtally.plans import marts, staging
+from railtally.plans import marts, staging, versions
 from railtally.plans.queries import (
     current_announcements,
     fct_train_passages,
@@ -50,6 +50,16 @@ def retimed_announcements(spark: SparkSession, folder: str) -> DataFrame:
     return feed_quality.retimed_announcements(logged_versions(spark, folder))
 
 
+def suspect_actual_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual times whose delay jumps away from the train's at the stations before and after."""
+    return feed_quality.suspect_actual_times(timed_announcements(spark, folder))
+
+
+def revision_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each day's announcements kept changing, and so how far back loads must reach."""
+    return feed_quality.revision_ages(versions.revision_history(Archive(spark, folder).log()))
+
+
 def station_reporting_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How completely and how promptly each station reports."""
     return feed_quality.station_reporting_quality(logged_versions(spark, folder))

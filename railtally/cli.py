@@ -119,6 +119,12 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     _show(serving.refresh_dashboard(spark, args.serving, args.reports, *selection))
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run Spark SQL over the published tables."""
+    serving.register_served_views(spark, args.serving)
+    _show(spark.sql(args.statement))
+
+
 def _follow_responses(spark: SparkSession, args: Arguments) -> None:
     """Keep a current announcement table from the responses that land in a folder."""
     pace = ingest.Pace(args.files_per_batch, args.interval)
@@ -215,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--reports", required=True, help="folder for the reports")
     dashboard.add_argument("--station", default=DEFAULT.home_name, help="the station's name")
     dashboard.add_argument("--days", default=ALL_DAYS, help="a LIKE pattern for YYYY-MM-DD")
+    command("sql", _sql, served).add_argument("statement")
     command("follow-responses", _follow_responses, line, lake, stream)
     follow = command("follow-polls", _follow_polls, line, lake, stream)
     follow.add_argument("--views", nargs="+", choices=VIEWS, default=list(VIEWS))

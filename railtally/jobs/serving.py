@@ -16,7 +16,14 @@ from railtally.operators.merge import union_evolving
 from railtally.plans import reports
 from railtally.schemas import DAY
 from railtally.sources.files import Location
-from railtally.sources.lake import MARTS, PASSAGES, STAGED_STATIONS, Lake
+from railtally.sources.lake import (
+    DAILY_SUMMARY,
+    MARTS,
+    PASSAGES,
+    STAGED_STATIONS,
+    Lake,
+    register_views,
+)
 from railtally.sources.tables import Table, concurrently
 
 
@@ -25,6 +32,12 @@ def served_table(spark: SparkSession, serving: str, name: str) -> Table:
     return Table(Location(spark, serving) / name, DAY if name in MARTS else None)
 
 
+def register_served_views(spark: SparkSession, serving: str) -> None:
+    """Offer the published tables to ``spark.sql``; two also as ``passages`` and ``daily``."""
+    views = {name: served_table(spark, serving, name).read() for name in (*MARTS, STAGED_STATIONS)}
+    register_views(views | {"passages": views[PASSAGES], "daily": views[DAILY_SUMMARY]})
+
+
 def publish(lake: Lake, stations: DataFrame, serving: str) -> DataFrame:
     """Replace the serving copies of the three marts and the live stations.
 
@@ -32,6 +45,8 @@ def publish(lake: Lake, stations: DataFrame, serving: str) -> DataFrame:
     """
     frames = {name: lake.mart(name).read() for name in MARTS} | {STAGED_STATIONS: stations}
     tables = {name: served_table(lake.spark, serving, name) for name in frames}
+    if tables[PASSAGES].folder.is_same(lake.mart(PASSAGES).folder):
+        raise ValueError("the serving folder must not be the folder of the marts")
     return _write_and_count(lake.spark, frames, tables, "table_name")
 
 

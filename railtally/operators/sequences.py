@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from railtally.functions.times import time_slot, within_minutes
+from railtally.functions.times import MINUTE_MICROS, time_slot, within_minutes
 from railtally.operators.joins import look_up
 from railtally.operators.summaries import summarize
 
@@ -178,3 +178,53 @@ def with_sessions(df: DataFrame, keys: Sequence[str], time: str, gap_minutes: in
         *keys, "_slot", F.count_if("_pause").over(in_order).alias("session")
     )
     return look_up(slotted, numbered, [*keys, "_slot"], "inner").drop("_slot")
+
+
+def nearest_higher(
+    df: DataFrame, keys: Sequence[str], time: str, rank: Column, above: Column, minutes: int
+) -> DataFrame:
+    """For each row, the ``nearest`` time in its group at which a row's rank exceeds its ``above``.
+
+    Times are distinct within a group, and only those at most ``minutes`` away count, the earlier on
+    a tie. Returns the keys and time of the rows that have such a neighbour; a null ``above`` asks
+    for none.
+
+    No rows are paired. Time is halved again and again, and any two rows fall into opposite halves
+    of exactly one stretch. Walking a stretch by falling rank, a running minimum and maximum give
+    each row the nearest higher one in the other half. A row takes part only in stretches longer
+    than the gap to its closest neighbour, so the work is n log n at worst and usually far less.
+    """
+    now, reach = F.unix_micros(time), minutes * MINUTE_MICROS
+    in_block = Window.partitionBy("block", *keys).orderBy(time)
+    gap = F.least(now - F.lag(now).over(in_block), F.lead(now).over(in_block) - now)
+    crowded = (
+        in_time_blocks(df, time, look_back=minutes, look_ahead=minutes)
+        .withColumns(
+            {"_gap": gap, "_offset": now - F.first(now).over(in_block.rowsBetween(*_UP_TO_HERE))}
+        )
+        .where(F.col("_gap") <= reach)
+    )
+
+    # A block with its copies spans six times the reach. Bit b of an offset picks a half.
+    bits = F.sequence(F.length(F.bin("_gap")) - 1, F.lit((6 * reach).bit_length() - 1))
+    roles = F.create_map(F.lit(False), rank, F.lit(True), F.when(~F.col("is_copy"), above))
+    entries = (
+        crowded.withColumn("_bit", F.explode(bits))
+        .select("*", F.explode(roles).alias("_asks", "_rank"))
+        .dropna(subset="_rank")
+    )
+    stretch = F.expr("shiftright(_offset, _bit + 1)")
+    higher = (
+        Window.partitionBy("block", *keys, "_bit", stretch)
+        .orderBy(F.desc("_rank"), F.desc("_asks"))
+        .rowsBetween(*_UP_TO_HERE)
+    )
+    is_late, offered = F.getbit("_offset", "_bit") == 1, F.when(~F.col("_asks"), F.col(time))
+    opposite = F.when(is_late, F.max(F.when(~is_late, offered)).over(higher)).otherwise(
+        F.min(F.when(is_late, offered)).over(higher)
+    )
+    distance = F.abs(F.unix_micros("nearest") - now)
+    found = entries.withColumn("nearest", opposite).where(F.col("_asks") & (distance <= reach))
+    return summarize(
+        found, [*keys, time], nearest=F.min_by("nearest", F.struct(distance, "nearest"))
+    )

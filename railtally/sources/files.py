@@ -20,6 +20,11 @@ class Location:
         system, path = self.resolve()
         return system.exists(path)
 
+    def is_same(self, other: "Location") -> bool:
+        """Whether both name one place, however they are spelled."""
+        (system, path), (other_system, other_path) = self.resolve(), other.resolve()
+        return system.makeQualified(path).equals(other_system.makeQualified(other_path))
+
     def names(self) -> list[str]:
         """The names in this folder, none if it doesn't exist."""
         system, path = self.resolve()

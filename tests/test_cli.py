@@ -28,6 +28,8 @@ def test_from_landing_folder_to_dashboard(spark, tmp_path, capsys):
     run(f"dashboard {serving} --reports {tmp_path}/reports --station Ystad")
     assert rows(spark.read.parquet(f"{tmp_path}/reports/punctuality_overall")) == [(9.0, 0.0, 9)]
     assert "false" not in capsys.readouterr().out
+    main(["sql", *serving.split(), "SELECT max(delay_minutes) * 111 FROM passages"])
+    assert "999" in capsys.readouterr().out
 
     polls = log_frame(spark, [logged("7", "Y", "Ankomst", "14 09:00", actual="14 09:01")])
     landing.land_polls(polls, f"{tmp_path}/polls")

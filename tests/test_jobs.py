@@ -90,6 +90,9 @@ def test_published_copies_stand_alone_and_replace_older_ones(spark, lake, statio
         mart = lake.mart(name).read()
         assert_same_rows(spark.read.parquet(f"{served}/{name}").select(*mart.columns), mart)
 
+    with pytest.raises(ValueError):
+        serving.publish(lake, stations, f"file://{lake.root}/mart/")
+
     build([])
     for days, departures in (("%", 1), (str(MONDAY), 0)):
         counts = dict(rows(serving.refresh_dashboard(spark, served, reports, "Skurup", days)))

@@ -9,7 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from railtally.functions.times import within_minutes
-from railtally.operators.sequences import OrderedGroups, Running, in_time_blocks, with_sessions
+from railtally.operators.sequences import (
+    OrderedGroups,
+    Running,
+    in_time_blocks,
+    nearest_higher,
+    with_sessions,
+)
 from railtally.plans import versions
 from railtally.sources.archive import Archive
 from tests.comparing import assert_same_rows
@@ -117,6 +123,29 @@ def test_time_blocks_hold_all_neighbours_within_reach(moments):
     assert_same_rows(blocked.where(~F.col("is_copy")).drop("block", "is_copy"), neighbours(df, "k"))
 
 
+@pytest.mark.parametrize(
+    "step", [timedelta(microseconds=1), timedelta(seconds=30), timedelta(seconds=7.3)]
+)
+def test_nearest_higher_equals_trying_every_pair(spark, step):
+    chance = random.Random(2)
+    data = [
+        (key, at("14 08:00") + step * n, chance.randrange(12), chance.choice([None, 3, 9, 10, 11]))
+        for key in "ab"
+        for n in chance.sample(range(-150, 150), 120)
+    ]
+    expected = set()
+    for key, time, _, above in data:
+        options = [
+            (abs(other - time), other)
+            for group, other, rank, _ in data
+            if group == key and other != time and above is not None and rank > above
+        ]
+        if options and min(options)[0] <= timedelta(minutes=3):
+            expected.add((key, time, min(options)[1]))
+    df = frame(spark, data, "k string, t timestamp, rank long, above long")
+    assert row_set(nearest_higher(df, ["k"], "t", F.col("rank"), F.col("above"), 3)) == expected
+
+
 @pytest.mark.parametrize(
     "work", [versions.changed_versions, versions.revision_history, versions.change_counts]
 )
