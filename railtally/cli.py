@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -170,8 +170,8 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
 def _responses(spark: SparkSession, args: Arguments, name: str) -> DataFrame:
     path = f"{args.landing}/{name}"
     if args.layout == "envelopes":
-        return landing.read_responses(spark, path)
-    return landing.read_documents(spark, path, per_line=args.layout == "lines")
+        return landing.read_responses(spark, path, args.since)
+    return landing.read_documents(spark, path, args.layout == "lines", args.since)
 
 
 def _show(df: DataFrame) -> None:
@@ -193,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         default=LAYOUTS[0],
         help="a response with its status per line, or a bare body per file or per line",
     )
+    saved.add_argument("--since", type=datetime.fromisoformat, help="skip files saved before then")
     window.add_argument("--from", dest="from_date", type=date.fromisoformat, help="first day")
     window.add_argument("--to", dest="to_date", type=date.fromisoformat, help="last day, inclusive")
     window.add_argument("--days-back", type=int, help="catch up on so many days, not just one")

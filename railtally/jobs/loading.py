@@ -90,9 +90,7 @@ def run_requests(
         watched.join(bounds, "load_seq"), F.col("window_start"), F.col("window_end")
     )
     announcements = scratch.keep(in_window.select(*watched.columns))
-    in_county = filters.in_county(
-        feed.stations_in(station_responses), config.county
-    ).drop("county_no")
+    in_county = filters.in_county(feed.stations_in(station_responses), config.county)
     stations = scratch.keep(
         in_county.join(outcomes.where("loads_stations"), "load_seq", "left_semi")
     )

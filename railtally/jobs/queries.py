@@ -91,9 +91,11 @@ def upsert_child_tables(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_date_range(
     spark: SparkSession,
     folder: str,
-    window: LoadWindow = LoadWindow(date(2026, 10, 21), date(2026, 10, 25)),
+    from_date: date = date(2026, 10, 21),
+    to_date: date = date(2026, 10, 25),
 ) -> DataFrame:
     """The raw table after reloading a range of days; each row was inserted, replaced or kept."""
+    window = LoadWindow(from_date, to_date)
     lake, responses = _before_load(spark, folder)
     outcomes = loading.load_announcements(lake, responses, window)
     merged = lake.announcements.read().join(outcomes, "row_id", "left")

@@ -21,20 +21,15 @@ def import_announcements(lake: Lake, parents: DataFrame, children: Mapping[str,
     """Start a lake from a raw table and its child tables that were kept elsewhere.
 
     The rows keep their ids, and count as older than every poll. Child rows are stored under their
-    parent's day. A lake that already has announcements is left as it is.
+    parent's day. A table that the lake already has is left as it is.
     """
-    if lake.announcements.exists():
-        return
     dated = with_day(_unversioned(parents), lake.config)
     days = dated.select(F.col("row_id").alias("parent_id"), DAY)
-    concurrently(
-        lake.spark,
-        (
-            partial(lake.child(name).replace, rows.join(days, "parent_id", "left"))
-            for name, rows in children.items()
-        ),
-    )
-    lake.announcements.replace(dated)
+    frames = {lake.announcements: dated} | {
+        lake.child(name): rows.join(days, "parent_id", "left") for name, rows in children.items()
+    }
+    missing = (partial(table.replace, df) for table, df in frames.items() if not table.exists())
+    concurrently(lake.spark, missing)
 
 
 def import_stations(lake: Lake, stations: DataFrame) -> None:

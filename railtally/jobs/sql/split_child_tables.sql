@@ -17,7 +17,7 @@ SELECT
     sha256(CAST(to_json([
         advertised_train_ident, location_signature, activity_type,
         CAST(epoch_us(advertised_time_at_location) AS TEXT)
-    ]) AS TEXT)) AS parent_id,
+    ]) AS TEXT))[:32] AS parent_id,
     advertised_train_ident, location_signature, activity_type, advertised_time_at_location,
     list_name, list_idx, place.location_name, place.priority, place.order_no, item.description
 FROM (

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators.joins import look_up
+from railtally.operators.merge import union_evolving
 from railtally.operators.summaries import summarize
 from railtally.sources.scratch import Scratch
 
@@ -35,9 +36,7 @@ def smallest_labels(
     loops = nodes.distinct().select(
         *scope, F.col("node").alias("source"), F.col("node").alias("target")
     )
-    steps = edges.unionByName(
-        scratch.keep(loops), allowMissingColumns=True
-    ).withColumnRenamed("source", "node")
+    steps = union_evolving(edges, scratch.keep(loops)).withColumnRenamed("source", "node")
 
     labels, hop = seeds.withColumn("hop", F.lit(0)), 0
     while True:
@@ -84,12 +83,14 @@ def connected_components(
     )
     while True:
         links = scratch.keep(links.distinct())
+        # In a star, no node with a smaller neighbour has any other.
         roles = summarize(
             both_ways(links), key, is_inner=(F.count("*") > 1) & F.bool_or(other < node)
         )
         if roles.where("is_inner").isEmpty():
             centres = links.select(*scope, other, other).distinct()
             return links.union(centres).withColumnRenamed("other", "component")
+        # Each node hands its greater neighbours to its least one, and then its smaller ones.
         greater = with_least(both_ways(links)).where(other > node)
         links = greater.select(*scope, other.alias("node"), least.alias("other"))
         links = with_least(links).select(

@@ -54,7 +54,7 @@ def _renamed(data_type: DataType) -> DataType:
 
 
 def with_row_id(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``row_id``, a SHA-256 of the key, so that a record gets the same id on every load.
+    """Add ``row_id``, a 128-bit hash of the key, so that a record gets the same id on every load.
 
     The key is hashed as a JSON array, which keeps ("1", "23") apart from ("12", "3"), with times
     as epoch microseconds, which keeps the session's zone out of it.
@@ -64,7 +64,7 @@ def with_row_id(df: DataFrame, key: Sequence[str]) -> DataFrame:
         for name in key
     ]
     text = F.to_json(F.array(*(part.cast("string") for part in parts)))
-    return df.withColumn("row_id", F.sha2(text, 256))
+    return df.withColumn("row_id", F.substring(F.sha2(text, 256), 1, 32))
 
 
 def child_table(parents: DataFrame, list_name: str, carry: Sequence[str] = ()) -> DataFrame:

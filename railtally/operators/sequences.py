@@ -145,6 +145,25 @@ def _combine(aggregate: Callable[[Column], Column], a: Column, b: Column) -> Col
     return {F.min: F.least, F.max: F.greatest}[aggregate](a, b)
 
 
+def sampled_slices(sample: DataFrame, order: Sequence[str], bits: int = 11) -> Column:
+    """A ``slice_by`` for an order of whole numbers that has no natural unit, such as an hour.
+
+    Up to ``2**bits`` positions are drawn from a sample of the rows, and a row's slice is the number
+    of those at or before it, found by bisection. So slices are of similar size however unevenly the
+    numbers are spread.
+    """
+    drawn = sample.select(*order).distinct().orderBy(F.xxhash64(*order)).take(2**bits - 1)
+    if not drawn:
+        return F.lit(0)
+    literals = (f"array({', '.join(f'{number}L' for number in row)})" for row in sorted(drawn))
+    cuts = F.expr(f"array({', '.join(literals)})")
+    return F.aggregate(
+        F.lit([2**bit for bit in reversed(range(bits))]),
+        F.lit(0),
+        lambda n, step: F.when(F.get(cuts, n + step - 1) <= F.array(*order), n + step).otherwise(n),
+    )
+
+
 def in_time_blocks(
     df: DataFrame, time: str, *, look_back: int = 0, look_ahead: int = 0
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.operators.sequences import OrderedGroups, Running
+from railtally.operators.sequences import OrderedGroups, Running, sampled_slices
 from railtally.operators.summaries import summarize
 from railtally.schemas import MERGE_KEY, PROVENANCE, VERSION
 from railtally.sources.scratch import Scratch
@@ -18,7 +18,7 @@ MAX_VERSIONS_PER_TASK = 50_000
 _SAMPLED_PER_CROWD = 25
 
 # The time leads, since Spark sorts fastest on a selective first column.
-_KEY = MERGE_KEY[::-1]
+_KEY = list(reversed(MERGE_KEY))
 
 
 def changed_versions(log: DataFrame, max_versions: int = MAX_VERSIONS_PER_TASK) -> DataFrame:
@@ -44,11 +44,12 @@ def revision_history(log: DataFrame, max_versions: int = MAX_VERSIONS_PER_TASK)
         numbered = groups.with_running(
             groups.with_previous(versions, before=state), revision=Running(F.sum, is_change)
         )
+        opening = (*groups.order, "fetched_at")
         revisions = summarize(
             numbered,
             [*_KEY, "revision", *STATE],
             n_versions=F.count("*"),
-            **{name: F.max(F.when(is_change == 1, F.col(name))) for name in PROVENANCE},
+            **{name: F.max(F.when(is_change == 1, F.col(name))) for name in opening},
         )
         return groups.with_next(revisions, valid_to=F.col("fetched_at")).select(
             *MERGE_KEY,
@@ -74,7 +75,7 @@ def change_counts(log: DataFrame, max_versions: int = MAX_VERSIONS_PER_TASK) ->
         states = summarize(
             versions,
             [*_KEY, "load_seq"],
-            record_seq=F.max("record_seq"),
+            **{name: F.max(name) for name in groups.order if name != "load_seq"},
             n_records=F.count("*"),
             content=F.max_by(_content(log), "record_seq"),
         )
@@ -106,24 +107,20 @@ def _in_version_order(
     Slicing costs several, so it is kept for the crowded announcements that a sample reveals. Both
     ways give the same rows, so the sample affects only the speed.
     """
-    sample = log.select(*_KEY).sample(min(1.0, _SAMPLED_PER_CROWD / max_versions), seed=0)
+    scratch = Scratch(log.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_CROWD / max_versions)
+    sample = log.select(*_KEY, *VERSION).sample(fraction, seed=0)
     counts = sample.groupBy(*_KEY).count()
-    crowded = Scratch(log.sparkSession).keep(
-        counts.where(F.col("count") >= min(_SAMPLED_PER_CROWD, max_versions))
-    )
+    crowded = scratch.keep(counts.where(F.col("count") >= fraction * max_versions))
 
     def whole(rows: DataFrame) -> DataFrame:
-        groups = OrderedGroups(_KEY, VERSION)
-        paired = groups.with_previous(rows, _before=F.struct(*VERSION))
-        distinct = paired.where(~F.struct(*VERSION).eqNullSafe(F.col("_before"))).drop("_before")
-        return work(distinct, groups)
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        part_of_poll = F.struct("load_seq", F.floor(F.col("record_seq") / max_versions))
-        return work(rows.distinct(), OrderedGroups(_KEY, VERSION, part_of_poll))
+        groups, version = OrderedGroups(_KEY, VERSION), F.struct(*VERSION)
+        paired = groups.with_previous(rows, _before=version)
+        return work(paired.where(~version.eqNullSafe(F.col("_before"))).drop("_before"), groups)
 
     if crowded.isEmpty():
         return whole(log)
-    return whole(log.join(crowded, list(_KEY), "left_anti")).unionByName(
-        sliced(log.join(crowded, list(_KEY), "left_semi"))
-    )
+    slices = sampled_slices(sample.join(crowded, _KEY, "left_semi"), VERSION)
+    crowds = log.join(crowded, _KEY, "left_semi").distinct().withColumn("_part", slices)
+    in_parts = OrderedGroups(_KEY, ["_part", *VERSION], slice_by=F.col("_part"))
+    return whole(log.join(crowded, _KEY, "left_anti")).unionByName(work(crowds, in_parts))

@@ -1,10 +1,13 @@
 """Landing folders, where whoever polls the feed leaves what it got.
 
 Every reader of responses returns the same four columns: ``load_seq`` (the poll, higher is later),
-``fetched_at``, ``http_status`` and the ``body`` as text.
+``fetched_at``, ``http_status`` and the ``body`` as text. With ``since``, it opens only the files
+that were written after that moment, so that a daily load needn't read the whole folder again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,12 +17,12 @@ _EXACT_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _ROW_GROUP = 100_000
 
 
-def read_responses(spark: SparkSession, path: str) -> DataFrame:
+def read_responses(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
     """Read JSON Lines files with one saved response, all four fields, per line.
 
     Spark can split such files, so this is the layout for large volumes.
     """
-    return _complete(spark.read.schema(schemas.RESPONSES).json(path))
+    return _complete(_reader(spark, since).schema(schemas.RESPONSES).json(path))
 
 
 def stream_responses(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
@@ -27,7 +30,9 @@ def stream_responses(spark: SparkSession, path: str, files_per_batch: int | None
     return _complete(_stream(spark, schemas.RESPONSES, files_per_batch).json(path))
 
 
-def read_documents(spark: SparkSession, path: str, per_line: bool = False) -> DataFrame:
+def read_documents(
+    spark: SparkSession, path: str, per_line: bool = False, since: datetime | None = None
+) -> DataFrame:
     """Read bare response bodies, one per file or one per line, as successful responses.
 
     The first number in a file's name is its ``load_seq``, as in ``poll-1700.json``; further lines
@@ -39,7 +44,7 @@ def read_documents(spark: SparkSession, path: str, per_line: bool = False) -> Da
         F.raise_error(F.concat(F.lit("no poll number in the file name "), name)),
     )
     bodies = F.split("value", r"\r?\n") if per_line else F.array("value")
-    documents = spark.read.text(path, wholetext=True).select(
+    documents = _reader(spark, since).text(path, wholetext=True).select(
         number.alias("number"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.posexplode(bodies).alias("line", "body"),
@@ -82,6 +87,13 @@ def deliveries(archived: DataFrame, n: int) -> list[DataFrame]:
     return [*parts, archived]
 
 
+def _reader(spark: SparkSession, since: datetime | None) -> DataFrameReader:
+    if since is None:
+        return spark.read
+    moment = since.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S")
+    return spark.read.options(modifiedAfter=moment, timeZone="UTC")
+
+
 def _stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -77,19 +77,34 @@ def follow_polls(
 
 
 def replay_responses(lake: Lake, responses: DataFrame, runs: int = 3) -> None:
-    """Fill a lake from archived responses: land a part, let the stream take it, and so on."""
+    """Fill a lake from archived responses, which the stream takes in several runs."""
     folder = (lake.folder / "landing" / "responses").path
-    for delivery in landing.deliveries(responses, runs):
-        landing.land_responses(delivery, folder)
-        follow_responses(lake, folder).awaitTermination()
+    land = partial(landing.land_responses, path=folder)
+    _replay(landing.deliveries(responses, runs), land, partial(follow_responses, lake, folder))
 
 
 def replay_polls(lake: Lake, log: DataFrame, views: Sequence[LiveView], runs: int = 3) -> None:
-    """Fill live views from an archived log: land a part, let the stream take it, and so on."""
+    """Fill live views from an archived log, which the stream takes in several runs."""
     folder = (lake.folder / "landing" / "polls").path
-    for delivery in landing.deliveries(log, runs):
-        landing.land_polls(delivery, folder)
-        follow_polls(lake, folder, views).awaitTermination()
+    land = partial(landing.land_polls, path=folder)
+    _replay(landing.deliveries(log, runs), land, partial(follow_polls, lake, folder, views))
+
+
+def _replay(
+    deliveries: Sequence[DataFrame],
+    land: Callable[[DataFrame], None],
+    resume: Callable[[], StreamingQuery],
+) -> None:
+    """Resume a stream once for each delivery, and land the next while it works."""
+    first, *later = deliveries
+    land(first)
+    for delivery in later:
+        running = resume()
+        try:
+            land(delivery)
+        finally:
+            running.awaitTermination()
+    resume().awaitTermination()
 
 
 def _start(

@@ -14,6 +14,7 @@ from railtally.operators.sequences import (
     Running,
     in_time_blocks,
     nearest_higher,
+    sampled_slices,
     with_sessions,
 )
 from railtally.plans import versions
@@ -83,6 +84,16 @@ def test_running_aggregates(numbers, width):
     assert row_set(found) == expected
 
 
+def test_sampled_slices_follow_the_order_and_split_uneven_numbers(spark):
+    one_huge_poll = F.when(F.col("id") < 10_000, -7).otherwise(F.col("id") * F.col("id"))
+    df = spark.range(20_000).select(one_huge_poll.alias("poll"), "id")
+    slices = sampled_slices(df.sample(0.05, seed=1), ["poll", "id"], bits=6)
+    found = [number for _, number in sorted(row_set(df, "id", slices))]
+    assert found == sorted(found)
+    assert len(set(found)) == 64
+    assert max(map(found.count, set(found))) < 2_000
+
+
 @pytest.fixture(scope="module")
 def moments(spark):
     """The groups as instants half a minute apart, so that gaps of exactly the limit are common."""

@@ -1,6 +1,7 @@
 """Reading saved responses and keeping tables. The broken bodies are made up for the tests."""
 
 import json
+import os
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from railtally.operators.filters import in_county
 from railtally.sources import feed, landing
 from railtally.sources.scratch import Scratch, shared_folder
-from tests.making import body, data_files, frame, response, responses, row_set, rows, sent
+from tests.making import at, body, data_files, frame, response, responses, row_set, rows, sent
 
 MONDAY, TUESDAY = date(2026, 7, 13), date(2026, 7, 14)
 DAILY = "operating_day date, v int"
@@ -102,6 +103,15 @@ def test_all_landing_layouts_give_the_same_records(spark, tmp_path):
         assert found == {(70, 0, "1"), (70, 1, "Å\n2"), (71, 0, "3")}
 
 
+def test_files_saved_before_a_moment_are_skipped(spark, tmp_path):
+    for number, saved_at in enumerate([at("14 07:59"), at("14 08:01")]):
+        file = tmp_path / f"{number}.json"
+        file.write_text(body([sent()]))
+        os.utime(file, (saved_at.timestamp(),) * 2)
+    found = landing.read_documents(spark, str(tmp_path), since=at("14 08:00"))
+    assert rows(found, "load_seq", "fetched_at") == [(1, at("14 08:01"))]
+
+
 def test_deliveries_hold_every_row_once(spark):
     archived = spark.range(100).select(F.least("id", F.lit(80)).alias("load_seq"), "id")
     parts = [row_set(part, "id") for part in landing.deliveries(archived, 3)]
