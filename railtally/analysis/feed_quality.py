@@ -70,7 +70,7 @@ def estimate_accuracy(versions: DataFrame) -> DataFrame:
 def track_changes(versions: DataFrame) -> DataFrame:
     """Per station, how often announcements ended on another track than the one first given."""
     tracks = summarize(
-        versions.dropna(subset="track"),
+        versions.where(F.col("track").isNotNull()),
         _KEY,
         planned_track=F.min_by("track", F.struct(*VERSION)),
         final_track=F.max_by("track", F.struct(*VERSION)),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railtally.config import DEFAULT, Config
 from railtally.functions import measures
+from railtally.functions.labels import is_cancelled
 from railtally.functions.times import local_hour, week_start
 from railtally.operators.filters import measured
 from railtally.operators.joins import with_station_names
@@ -53,13 +54,11 @@ def operator_weekly_ranking(passages: DataFrame, config: Config = DEFAULT) -> Da
         on_time_share=measures.on_time_share(config.on_time_minutes),
     )
     best_first = Window.partitionBy("week_start").orderBy(F.desc("on_time_share"))
-    week_before = Window.partitionBy("operator").orderBy(
-        F.unix_date("week_start")
-    ).rangeBetween(-7, -7)
+    by_week = Window.partitionBy("operator").orderBy(F.unix_date("week_start"))
     return weekly.withColumns(
         {
             "place": F.rank().over(best_first),
-            "previous_share": F.max("on_time_share").over(week_before),
+            "previous_share": F.max("on_time_share").over(by_week.rangeBetween(-7, -7)),
         }
     )
 
@@ -146,9 +145,7 @@ def cancelled_train_days(passages: DataFrame) -> DataFrame:
         [*TRAIN_DAY, "train_type"],
         n_passages=measures.n_passages(),
         n_cancelled_passages=F.count_if("canceled"),
-        extent=F.when(
-            F.count_if("canceled") == measures.n_passages(), "whole"
-        ).otherwise("partial"),
+        extent=F.when(F.bool_and(is_cancelled()), "whole").otherwise("partial"),
         first_signature=F.min(position)[STATION],
         last_signature=F.max(position)[STATION],
     )

@@ -113,9 +113,8 @@ def missed_connections(
     ready = F.when(is_departure, F.col("advertised_time")).otherwise(
         minutes_after("advertised_time", min_wait)
     )
-    events = passages.where(
-        F.col("is_advertised") & (is_departure | is_arrival)
-    ).withColumn("ready", ready)
+    public = passages.where(F.col("is_advertised") & (is_departure | is_arrival))
+    events = public.withColumn("ready", ready)
 
     # Walking backwards in time, each row sees the next departure after it.
     later_rows = (

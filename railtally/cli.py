@@ -108,7 +108,9 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Load both feeds, build, check and publish."""
     responses = (_responses(spark, args, name) for name in ("announcements", "stations"))
-    report = daily.daily_refresh(_lake(spark, args), *responses, args.serving, args.window)
+    report = daily.daily_refresh(
+        _lake(spark, args), *responses, args.serving, args.window, args.all_fields
+    )
     _show(report.checks)
     _show(report.published)
 
@@ -197,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     window.add_argument("--from", dest="from_date", type=date.fromisoformat, help="first day")
     window.add_argument("--to", dest="to_date", type=date.fromisoformat, help="last day, inclusive")
     window.add_argument("--days-back", type=int, help="catch up on so many days, not just one")
+    window.add_argument("--all-fields", action="store_true", help="store undeclared fields too")
     served.add_argument("--serving", required=True, help="folder of the published tables")
     stream.add_argument("folder", help="the folder to watch")
     stream.add_argument("--interval", help="keep running and look this often, as in '5 minutes'")
@@ -213,7 +216,6 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import, line, lake).add_argument("archive")
     load = command("load", _load, line, lake, saved, window)
     load.add_argument("feeds", nargs="?", choices=FEEDS, default=FEEDS[0])
-    load.add_argument("--all-fields", action="store_true", help="store undeclared fields too")
     command("audit", _audit, line, lake, saved)
     command("build", _build, line, lake)
     command("publish", _publish, line, lake, served)

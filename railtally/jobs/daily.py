@@ -25,13 +25,14 @@ def daily_refresh(
     station_responses: DataFrame,
     serving: str,
     window: LoadWindow = REGULAR,
+    all_fields: bool = False,
 ) -> RefreshReport:
     """Load both feeds, rebuild and check the marts, and publish them.
 
     The stages share only stored tables and each can be repeated, so after a stop at any point the
     way to recover is to run the flow again.
     """
-    load_announcements(lake, announcement_responses, window)
+    load_announcements(lake, announcement_responses, window, all_fields)
     load_stations(lake, station_responses)
     raw = lake.raw()
     checks = build_marts(lake, raw)

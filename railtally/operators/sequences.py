@@ -146,7 +146,7 @@ def _combine(aggregate: Callable[[Column], Column], a: Column, b: Column) -> Col
 
 
 def sampled_slices(sample: DataFrame, order: Sequence[str], bits: int = 11) -> Column:
-    """A ``slice_by`` for an order of whole numbers that has no natural unit, such as an hour.
+    """A ``slice_by`` for an order of whole numbers that, unlike time, has no natural unit.
 
     Up to ``2**bits`` positions are drawn from a sample of the rows, and a row's slice is the number
     of those at or before it, found by bisection. So slices are of similar size however unevenly the

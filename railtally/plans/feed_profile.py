@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.naming import NESTING_SEPARATOR, snake_case_column
-from railtally.functions.times import parse_instant
+from railtally.functions.times import ISO_INSTANT
 from railtally.operators.summaries import summarize
 from railtally.schemas import MERGE_KEY, VERSION
 from railtally.sources.scratch import Scratch
@@ -94,9 +94,9 @@ def _leaves(records: DataFrame, depth: int) -> DataFrame:
 
 def _kind(value: Column, variant_type: Column) -> Column:
     """The kind of a value; null for what holds no value, such as a JSON null or an empty list."""
-    text = F.when(parse_instant(value.cast("string")).isNull(), "text").otherwise("instant")
+    is_instant = value.cast("string").rlike(ISO_INSTANT) & value.try_cast("timestamp").isNotNull()
     return (
-        F.when(variant_type == "STRING", text)
+        F.when(variant_type == "STRING", F.when(is_instant, "instant").otherwise("text"))
         .when(variant_type == "BIGINT", "integer")
         .when(variant_type == "BOOLEAN", "boolean")
         .when(~variant_type.contains("<") & (variant_type != "VOID"), "decimal")

@@ -69,19 +69,15 @@ def run_outcomes(
     A run with bad arguments is ``rejected``. One that lacks a usable response for any feed that it
     asked for has ``failed``, and loads not even its other feed. The rest are ``loaded``.
     """
-
-    def answered(responses: DataFrame, kind: str, flag: str) -> DataFrame:
+    runs = windows
+    for flag, responses, kind in (
+        ("got_announcements", announcement_responses, feed.ANNOUNCEMENT_LIST),
+        ("got_stations", station_responses, feed.STATION_LIST),
+    ):
         usable = feed.open_responses(responses, kind).where(F.col("status") == feed.OK)
-        return usable.select("load_seq", F.lit(True).alias(flag)).distinct()
-
-    runs = windows.join(
-        answered(announcement_responses, feed.ANNOUNCEMENT_LIST, "got_announcements"),
-        "load_seq",
-        "left",
-    ).join(answered(station_responses, feed.STATION_LIST, "got_stations"), "load_seq", "left")
-    wants_announcements, wants_stations = F.col(
-        "feeds"
-    ) != "stations", F.col("feeds") != "announcements"
+        runs = runs.join(summarize(usable, ["load_seq"], **{flag: F.lit(True)}), "load_seq", "left")
+    wants_announcements = F.col("feeds") != "stations"
+    wants_stations = F.col("feeds") != "announcements"
     outcome = (
         F.when(F.col("status") != "ok", "rejected")
         .when(wants_announcements & F.col("got_announcements").isNull(), "failed")

@@ -55,8 +55,19 @@ class Lake:
 
     def staging(self, writer: str) -> Staging:
         """The staging folder of one writer; writers of different tables may run side by side."""
+        # A merge looks for a key only under its day, so the days' borders must never move.
+        self.pin("time_zone", self.config.time_zone)
         return Staging(self.folder, writer)
 
+    def pin(self, name: str, value: str) -> None:
+        """Record a setting that the stored tables depend on, and refuse any other value later."""
+        file = self.folder / "settings" / name
+        pinned = file.read_text()
+        if not pinned:
+            file.write_text(value)
+        elif pinned != value:
+            raise ValueError(f"this lake was built with {name} {pinned}, not {value}")
+
     @property
     def folder(self) -> Location:
         return Location(self.spark, self.root)

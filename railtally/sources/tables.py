@@ -68,9 +68,8 @@ class Table:
             return spark.range(0).select(
                 *(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
             )
-        return spark.read.schema(schema).option(
-            "basePath", self.folder.path
-        ).parquet(*paths).to(schema)
+        reader = spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).to(schema)
 
     def stored_days(self, days: Sequence[date]) -> list[date]:
         """Those of the days that have a folder."""

@@ -61,8 +61,9 @@ def follow_polls(
     """Keep live views current from the polls that land as Parquet files.
 
     All views share one stream and one merge per batch. A view knows only the batches that it was
-    there for, so restart a lake's stream with the same views.
+    there for, so a lake's stream refuses to resume with other views.
     """
+    lake.pin("views", ", ".join(sorted(view.name for view in views)))
 
     def update(versions: DataFrame) -> None:
         batch = PollBatch(lake, versions)

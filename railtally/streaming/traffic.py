@@ -142,7 +142,7 @@ class TrainPositions(LiveView):
 
     def update(self, batch: PollBatch) -> None:
         order = ["actual_time", *RUNNING_ORDER]
-        seen = batch.current().dropna(subset="actual_time")
+        seen = batch.current().where(F.col("actual_time").isNotNull())
         last_of_day = newest(seen, [DAY, "train_ident"], order)
         sightings = self.lake.table("live", "last_sightings", DAY)
         sightings.replace_days(last_of_day.select(*TRAIN_DAY, *order, "delay_minutes"), batch.days)

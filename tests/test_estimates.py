@@ -69,9 +69,8 @@ def test_percentile_estimates_are_delays_of_about_the_right_rank(spark, archive)
         assert n == len(values)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in values
-            assert (values < estimate).mean() - 0.005 <= quantile <= (
-                values <= estimate
-            ).mean() + 0.005
+            assert (values < estimate).mean() <= quantile + 0.005
+            assert (values <= estimate).mean() >= quantile - 0.005
 
 
 def test_next_stop_delays(spark, archive, sample_archive):

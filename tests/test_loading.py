@@ -105,6 +105,12 @@ def test_half_and_conflicting_windows_are_refused(arguments):
         LoadWindow(*arguments)
 
 
+def test_a_lake_refuses_another_time_zone(lake):
+    load(lake, FIRST)
+    with pytest.raises(ValueError, match="Europe/Stockholm"):
+        load(replace(lake, config=replace(DEFAULT, time_zone="UTC")), SECOND)
+
+
 def test_a_stop_while_staging_changes_nothing(lake):
     load(lake, FIRST)
     before = data_files(f"{lake.root}/raw")

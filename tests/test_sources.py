@@ -3,7 +3,9 @@
 import json
 import os
 from datetime import date
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from railtally.operators.filters import in_county
@@ -154,3 +156,11 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
             assert inner.folder.path.startswith(shared_folder(spark))
         assert not inner.folder.exists()
         assert kept.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)

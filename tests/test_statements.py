@@ -1,5 +1,7 @@
 """Every query with an exact result gives the same rows as its SQL statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from railtally.cli import named_queries
@@ -7,16 +9,35 @@ from railtally.statements import statement, statement_names
 from tests.comparing import assert_same_rows, open_archive
 
 QUERIES = named_queries()
-STATED = [name for name in QUERIES if name in statement_names()]
+STATED = sorted(QUERIES.keys() & statement_names())
+ARCHIVES = ("sample_archive", "awkward_archive", "empty_archive")
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("archive", ["sample_archive", "awkward_archive", "empty_archive"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_statement(spark, request, name, archive):
-    folder = request.getfixturevalue(archive)
-    result = QUERIES[name](spark, folder)
-    assert_same_rows(result, open_archive(folder).sql(statement(name)).to_arrow_table())
-    plan = result._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture(scope="module", params=STATED)
+def name(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def answers(spark, request, name):
+    """A query's rows and plan for each archive. Small runs mostly wait, so they go side by side."""
+
+    def answer(folder):
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    with ThreadPoolExecutor() as pool:
+        return {
+            archive: pool.submit(answer, request.getfixturevalue(archive)) for archive in ARCHIVES
+        }
+
+
+@pytest.mark.parametrize("archive", ARCHIVES)
+def test_query_agrees_with_its_statement(request, name, answers, archive):
+    rows, plan = answers[archive].result()
+    database = open_archive(request.getfixturevalue(archive))
+    assert_same_rows(rows, database.sql(statement(name)).to_arrow_table())
+    assert rows.num_rows > 0 or archive == "empty_archive"
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]

@@ -99,3 +99,6 @@ def test_a_revision_takes_back_what_was_shown(spark, lake):
     assert rows(positions.read(), "location_signature") == [("Sea",)]
     assert set(rows(windows.read(), "location_signature")) == {("Sea",)}
     assert rows(silences.read()) == []
+
+    with pytest.raises(ValueError, match="views"):
+        ingest.replay_polls(lake, log_frame(spark, []), [alerts, monitoring.FeedVolume(lake)])
