@@ -8,6 +8,7 @@ from dataclasses import fields, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally.analysis import queries as analysis_queries
 from railtally.config import DEFAULT, Config
@@ -15,6 +16,7 @@ from railtally.jobs import audit, building, daily, loading, raw_tables, serving
 from railtally.jobs import queries as job_queries
 from railtally.learning import queries as learning_queries
 from railtally.operators.filters import ALL_DAYS
+from railtally.operators.summaries import summarize
 from railtally.plans import queries as plan_queries
 from railtally.plans.load_runs import FEEDS
 from railtally.plans.staging import stage_stations
@@ -89,7 +91,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Classify the saved announcement responses and quarantine what can't be loaded."""
     polls = audit.audit_responses(_lake(spark, args), _responses(spark, args, "announcements"))
-    _show(polls.groupBy("status").agg({"*": "count", "n_records": "sum", "n_rejected": "sum"}))
+    totals = {name: F.sum(name) for name in ("n_records", "n_rejected")}
+    _show(summarize(polls, ["status"], n_responses=F.count("*"), **totals))
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:

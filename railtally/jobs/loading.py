@@ -63,7 +63,8 @@ def load_announcements(
         announcements_with_all_fields(responses) if all_fields else feed.announcements_in(responses)
     )
     watched = filters.at_stations(records, lake.config.stations)
-    return merge_announcements(lake, window.select(watched, lake.config.time_zone))
+    taken = window.select(watched, lake.config.time_zone)
+    return merge_announcements(lake, taken, reread=all_fields)
 
 
 def load_stations(lake: Lake, responses: DataFrame) -> None:

@@ -45,35 +45,23 @@ def finish_stopped_merge(lake: Lake) -> None:
     lake.staging(_WRITER).finish()
 
 
-def merge_announcements(lake: Lake, records: DataFrame) -> DataFrame:
+def merge_announcements(lake: Lake, records: DataFrame, reread: bool = False) -> DataFrame:
     """Merge nested records into the raw table and its child tables, all of them or none.
 
-    The newest record of a key replaces the stored row and all its child rows, unless that row came
-    from a later poll still. Only the days that the records mention are read and rewritten. Columns
-    and lists that the tables lack are added.
+    The newest record of a key replaces an older stored row and all its child rows. A record that
+    is stored already changes nothing, unless it is ``reread`` for fields that were left out before.
+    Only days with a change are rewritten. Columns and lists that the tables lack are added.
 
     Returns ``row_id`` and ``outcome``, ``inserted`` or ``replaced``, of the rows written.
     """
     finish_stopped_merge(lake)
     scratch = Scratch(lake.spark)
     batch = scratch.keep(with_day(with_row_id(newest(records, MERGE_KEY), MERGE_KEY), lake.config))
-    days = days_of(batch)
     _create_tables(lake, batch)
-    stored = lake.announcements.read_days(days)
 
-    rivals = scratch.keep(_rivals(stored, batch))
-    replaced = rivals.where("wins").select(F.col("stored_id").alias("parent_id"))
+    rivals = scratch.keep(_rivals(lake.announcements.read_days(days_of(batch)), batch, reread))
     accepted = batch.join(rivals.where(~F.col("wins")), "row_id", "left_anti")
-    parents, children = split_lists(accepted, carry=[DAY])
-
-    survivors = stored.join(replaced.toDF("row_id"), "row_id", "left_anti")
-    merged = {lake.announcements: union_evolving(survivors, conform(parents, stored.schema))}
-    for name, table in lake.children().items():
-        old = table.read_days(days)
-        new = conform(children[name], old.schema) if name in children else old.limit(0)
-        merged[table] = upsert_children(old, new, replaced)
-    if days:
-        lake.staging(_WRITER).rewrite(merged, days)
+    _replace_rows(lake, accepted, rivals.where("wins").select("stored_id"))
 
     outcome = F.when(F.col("wins"), "replaced").otherwise("inserted")
     matched = accepted.join(rivals.select("row_id", "wins").distinct(), "row_id", "left")
@@ -97,15 +85,30 @@ def _create_tables(lake: Lake, batch: DataFrame) -> None:
     lake.announcements.create_like(parents)
 
 
-def _rivals(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _rivals(stored: DataFrame, batch: DataFrame, ties_win: bool) -> DataFrame:
     """Each stored row that has a record of its key in the batch, and whether that record wins."""
-    old = stored.select(
-        *MERGE_KEY, F.col("row_id").alias("stored_id"), F.struct(*VERSION).alias("old")
-    )
-    wins = F.struct(*VERSION) >= F.col("old")
+    version = F.struct(*VERSION)
+    old = stored.select(*MERGE_KEY, F.col("row_id").alias("stored_id"), version.alias("old"))
+    wins = version >= F.col("old") if ties_win else version > F.col("old")
     return batch.join(old, list(MERGE_KEY)).select("row_id", "stored_id", wins.alias("wins"))
 
 
+def _replace_rows(lake: Lake, records: DataFrame, outdated_ids: DataFrame) -> None:
+    """Rewrite the records' days of every table, with the records and without the outdated rows."""
+    days = days_of(records)
+    if not days:
+        return
+    parents, children = split_lists(records, carry=[DAY])
+    stored = lake.announcements.read_days(days)
+    survivors = stored.join(outdated_ids.toDF("row_id"), "row_id", "left_anti")
+    merged = {lake.announcements: union_evolving(survivors, conform(parents, stored.schema))}
+    for name, table in lake.children().items():
+        old = table.read_days(days)
+        new = conform(children[name], old.schema) if name in children else old.limit(0)
+        merged[table] = upsert_children(old, new, outdated_ids.toDF("parent_id"))
+    lake.staging(_WRITER).rewrite(merged, days)
+
+
 def _unversioned(df: DataFrame) -> DataFrame:
     types = ("long", "long", "timestamp")
     return df.withColumns({name: F.lit(None).cast(kind) for name, kind in zip(PROVENANCE, types)})

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Skewed joins are split even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side measures under this in every partition skips sorting the larger.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A response that names a field twice is read, the last value winning, not quarantined.

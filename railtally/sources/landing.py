@@ -7,21 +7,19 @@ that were written after that moment, so that a daily load needn't read the whole
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from railtally import schemas
+from railtally.operators.summaries import summarize
 
 _EXACT_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _ROW_GROUP = 100_000
 
 
 def read_responses(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
-    """Read JSON Lines files with one saved response, all four fields, per line.
-
-    Spark can split such files, so this is the layout for large volumes.
-    """
+    """Read JSON Lines files with one saved response, all four fields, per line."""
     return _complete(_reader(spark, since).schema(schemas.RESPONSES).json(path))
 
 
@@ -43,20 +41,18 @@ def read_documents(
         F.regexp_extract(name, r"\d+", 0).try_cast("long"),
         F.raise_error(F.concat(F.lit("no poll number in the file name "), name)),
     )
-    bodies = F.split("value", r"\r?\n") if per_line else F.array("value")
-    documents = _reader(spark, since).text(path, wholetext=True).select(
-        number.alias("number"),
+    documents = _reader(spark, since).text(path, wholetext=not per_line)
+    responses = documents.select(
+        number.alias("load_seq"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.posexplode(bodies).alias("line", "body"),
-    )
-    if per_line:
-        documents = documents.where(F.trim("body") != "")
-    return documents.select(
-        (F.col("number") + F.col("line")).alias("load_seq"),
-        "fetched_at",
         F.lit(200).alias("http_status"),
-        "body",
+        F.col("value").alias("body"),
     )
+    if not per_line:
+        return responses
+    lines = _with_line_numbers(responses).where(F.trim("body") != "")
+    numbered = lines.withColumn("load_seq", F.col("load_seq") + F.col("line"))
+    return numbered.select(*responses.columns)
 
 
 def stream_polls(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
@@ -87,6 +83,18 @@ def deliveries(archived: DataFrame, n: int) -> list[DataFrame]:
     return [*parts, archived]
 
 
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add each row's ``line`` in its text file, from 0, although many tasks read that file."""
+    split = ["file_path", "file_block_start"]
+    marked = lines.select(
+        "*", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("id")
+    )
+    splits = summarize(marked, split, first_id=F.min("id"), n=F.count("*"))
+    up_to_here = F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = splits.select(*split, (up_to_here - F.col("n") - F.col("first_id")).alias("shift"))
+    return marked.join(shifts, split).withColumn("line", F.col("id") + F.col("shift"))
+
+
 def _reader(spark: SparkSession, since: datetime | None) -> DataFrameReader:
     if since is None:
         return spark.read

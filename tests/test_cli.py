@@ -23,6 +23,7 @@ def test_from_landing_folder_to_dashboard(spark, tmp_path, capsys):
     lake, serving = f"--lake {tmp_path}/lake --watch Y", f"--serving {tmp_path}/serving"
 
     run(f"load all --landing {tmp_path} --layout files --from 2026-07-14 --to 2026-07-14 {lake}")
+    run(f"audit --landing {tmp_path} --layout files {lake}")
     run(f"build {lake}")
     run(f"publish {serving} {lake}")
     run(f"dashboard {serving} --reports {tmp_path}/reports --station Ystad")

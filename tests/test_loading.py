@@ -64,6 +64,16 @@ def test_order_and_repeats_of_loads_do_not_matter(lake):
     assert children(lake) == CHILDREN_AFTER_BOTH
 
 
+def test_a_repeated_load_writes_nothing_unless_it_reads_more_fields(lake):
+    saved = response(1, [sent("1", Zone="A")])
+    load(lake, saved)
+    load(lake, saved, all_fields=True)
+    before = data_files(lake.root)
+    assert load(lake, saved).isEmpty()
+    assert data_files(lake.root) == before
+    assert stored(lake, "zone") == {("1", "A")}
+
+
 def test_the_last_child_of_a_day_can_go(lake):
     load(lake, response(1, [sent("1", ToLocation=to("Y"))]))
     load(lake, response(2, [sent("1"), sent("1", advertised="14 08:10")]))

@@ -105,6 +105,14 @@ def test_all_landing_layouts_give_the_same_records(spark, tmp_path):
         assert found == {(70, 0, "1"), (70, 1, "Å\n2"), (71, 0, "3")}
 
 
+def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"})
+    for first in (1000, 2000):
+        (tmp_path / f"{first}.jsonl").write_text("\n".join(map(str, range(first, first + 130))))
+    found = row_set(landing.read_documents(spark, str(tmp_path), per_line=True), "load_seq", "body")
+    assert len(found) == 260 and all(str(number) == text for number, text in found)
+
+
 def test_files_saved_before_a_moment_are_skipped(spark, tmp_path):
     for number, saved_at in enumerate([at("14 07:59"), at("14 08:01")]):
         file = tmp_path / f"{number}.json"
