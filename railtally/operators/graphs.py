@@ -38,21 +38,24 @@ def smallest_labels(
     )
     steps = union_evolving(edges, scratch.keep(loops)).withColumnRenamed("source", "node")
 
-    labels, hop = seeds.withColumn("hop", F.lit(0)), 0
-    while True:
-        labels = scratch.keep(labels)
-        if labels.where(F.col("hop") == hop).isEmpty():
-            return labels.drop("hop")
+    # Of equal labels the kept one sorts first, so a node is new only if it really improved.
+    kept = F.struct("label", F.lit(False).alias("is_new"))
+    offered = F.struct(offer.alias("label"), F.lit(True).alias("is_new"))
+    option = F.when(F.col("node") == F.col("target"), kept).when(
+        F.col("is_new") & offer.isNotNull(), offered
+    )
+
+    def hop(labels: DataFrame) -> DataFrame:
+        options = steps.join(labels, [*scope, "node"]).where(option.isNotNull())
+        best = summarize(options, [*scope, F.col("target").alias("node")], best=F.min(option))
+        return best.select(*scope, "node", "best.*")
+
+    labels = scratch.keep(seeds.withColumn("is_new", F.lit(True)))
+    while not labels.where("is_new").isEmpty():
         for _ in range(_HOPS_PER_PASS):
-            offered = F.when(F.col("node") == F.col("target"), F.struct("label", "hop")).when(
-                (F.col("hop") == hop) & offer.isNotNull(),
-                F.struct(offer.alias("label"), (F.col("hop") + 1).alias("hop")),
-            )
-            offers = steps.join(labels, [*scope, "node"]).select(
-                *scope, "target", offered.alias("best")
-            )
-            best = summarize(offers.dropna(subset="best"), [*scope, "target"], best=F.min("best"))
-            labels, hop = best.select(*scope, F.col("target").alias("node"), "best.*"), hop + 1
+            labels = hop(labels)
+        labels = scratch.keep(labels)
+    return labels.drop("is_new")
 
 
 def connected_components(
