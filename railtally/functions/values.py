@@ -1,5 +1,7 @@
 """Small expressions on numbers and lists."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,6 @@ def first_element(elements: Column | str, field: str) -> Column:
     return F.get(elements, 0)[field]
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
+def clamp(value: Column, low: float | date, high: float | date) -> Column:
     """The value, moved to the nearest bound if it lies outside them; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

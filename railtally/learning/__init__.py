@@ -1 +1 @@
-"""Models that learn from the days before a cutoff and are judged on the days from it on."""
+"""Models that learn from the days before a cutoff and are scored on the days from it on."""

@@ -23,7 +23,7 @@ def predict_late_departures(spark: SparkSession, folder: str, cutoff: date = CUT
 
 
 def detect_freight_trains(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The probability that a train-day is freight, judged only by how the train runs."""
+    """The probability that a train-day is freight, going only by how the train runs."""
     return traffic.detect_freight(
         timed_announcements(spark, folder), dim_trains(spark, folder), cutoff
     )

@@ -103,7 +103,8 @@ def _reader(spark: SparkSession, since: datetime | None) -> DataFrameReader:
 
 
 def _stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -41,6 +41,9 @@ class Table:
 
     The schema is saved beside the data. So an empty table is readable, and after a load adds a
     column, older files read it as null without anyone opening all their footers.
+
+    A table starts only in a new or empty folder. So a mistyped path raises ``FileExistsError``
+    instead of overwriting someone else's files.
     """
 
     folder: Location
@@ -102,7 +105,17 @@ class Table:
                 nothing = df.drop(self.day_column).limit(0)
                 nothing.write.parquet(self._day_folder(day).path, mode="overwrite")
 
+    def _claim_folder(self) -> None:
+        # The mark lies beside the folder, where an interrupted overwrite can't take it along.
+        parent, _, name = self.folder.path.rpartition("/")
+        mark = Location(self.folder.spark, parent) / f"_{name}.table"
+        if not mark.exists():
+            if self.folder.names():
+                raise FileExistsError(f"{self.folder.path} holds files that railtally didn't write")
+            mark.write_text("")
+
     def _writer(self, df: DataFrame, arranged: bool = False) -> DataFrameWriter:
+        self._claim_folder()
         partition = [self.day_column] if self.day_column else []
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         rows = df.hint("rebalance", *partition) if partition and not arranged else df
@@ -111,6 +124,7 @@ class Table:
     def _save_schema(self, df: DataFrame) -> None:
         file, text = self.folder / SCHEMA_FILE, df.schema.toNullable().json()
         if file.read_text() != text:
+            self._claim_folder()
             file.write_text(text)
 
     def _day_name(self, day: date) -> str:

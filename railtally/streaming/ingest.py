@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railtally.functions.values import clamp
 from railtally.operators.merge import upsert
 from railtally.plans.marts import with_timing
 from railtally.plans.staging import flatten_lists, stage_versions, with_day
@@ -42,7 +45,9 @@ def follow_responses(lake: Lake, landing_folder: str, pace: Pace = Pace()) -> St
     table = streamed_announcements(lake)
 
     def records_of(responses: DataFrame) -> DataFrame:
-        return with_day(flatten_lists(feed.announcements_in(responses)), lake.config)
+        records = with_day(flatten_lists(feed.announcements_in(responses)), lake.config)
+        # No window filters this feed, and a placeholder time can lie just outside the calendar.
+        return records.withColumn(DAY, clamp(F.col(DAY), date(1900, 1, 1), date.max))
 
     def merge(responses: DataFrame) -> None:
         with Scratch(lake.spark) as scratch:

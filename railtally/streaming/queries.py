@@ -1,7 +1,7 @@
 """The streams as replays of an archive folder.
 
-Each function lands the archived rows as files, lets the real stream work through them in several
-batches on a temporary lake, and returns the table that it left.
+Each function lands the archived rows as files in several deliveries, stops and resumes the real
+stream on a temporary lake for each, and returns the table that it left.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -11,6 +11,7 @@ from railtally.jobs import queries, raw_tables
 from railtally.jobs.audit import audit_responses
 from railtally.jobs.loading import LoadWindow, load_announcements, load_stations, run_requests
 from railtally.plans import open_schema
+from railtally.plans.load_runs import resolve_windows
 from railtally.plans.queries import check_child_tables
 from tests.making import at, data_files, frame, response, responses, row_set, rows, sent
 from tests.stopping import Stopped, stop_after
@@ -115,6 +116,27 @@ def test_half_and_conflicting_windows_are_refused(arguments):
         LoadWindow(*arguments)
 
 
+def test_run_arguments_resolve_to_whole_local_days(spark):
+    cases = [
+        ({}, "ok", 73),
+        ({"days_back": 0}, "ok", 49),
+        ({"days_back": -3, "from_date": "", "to_date": ""}, "ok", -24),
+        ({"from_date": "2026-03-29", "to_date": "2026-03-29"}, "ok", 23),
+        ({"feeds": "All", "to_date": "x"}, "bad_feeds", None),
+        ({"to_date": "x", "days_back": 1}, "half_range", None),
+        ({"from_date": "x", "to_date": "x", "days_back": 1}, "conflict", None),
+        ({"from_date": "2026-10-5", "to_date": "2026-10-06"}, "bad_date", None),
+        ({"from_date": "2026-10-05", "to_date": "2026-10-06\n"}, "bad_date", None),
+        ({"from_date": "0001-01-01", "to_date": "2026-10-06"}, "bad_date", None),
+        ({"from_date": "2026-10-05", "to_date": "9999-12-31"}, "bad_date", None),
+        ({"days_back": -(2**31)}, "bad_date", None),
+    ]
+    started = at("2026-10-25 00:30+02:00")
+    runs = [{"load_seq": 1, "started_at": started, **arguments} for arguments, *_ in cases]
+    windows = resolve_windows(frame(spark, runs, schemas.LOAD_RUNS))
+    assert rows(windows, "status", "window_hours") == [case[1:] for case in cases]
+
+
 def test_a_lake_refuses_another_time_zone(lake):
     load(lake, FIRST)
     with pytest.raises(ValueError, match="Europe/Stockholm"):

@@ -157,6 +157,15 @@ def test_a_whole_replacement_leaves_no_old_day_in_any_session(spark, lake, set_c
     assert rows(table.read()) == []
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, lake, tmp_path):
+    theirs = tmp_path / "lake" / "test" / "t" / "notes.txt"
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("keep")
+    with pytest.raises(FileExistsError):
+        lake.table("test", "t").replace(spark.range(1))
+    assert theirs.read_text() == "keep"
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     with Scratch(spark) as outer:
         kept = outer.keep(spark.range(3))

@@ -1,5 +1,9 @@
 """Streams end with the batch result whatever the order, repeats and stops along the way."""
 
+import json
+import os
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,7 +15,7 @@ from railtally.sources.archive import Archive
 from railtally.statements import statement
 from railtally.streaming import ingest, monitoring, traffic
 from tests.comparing import assert_same_rows, open_archive
-from tests.making import at, frame, log_frame, logged, row_set, rows
+from tests.making import at, frame, log_frame, logged, response, row_set, rows, sent
 from tests.stopping import stop_after
 
 
@@ -74,6 +78,19 @@ def test_a_running_response_stream_outlives_bad_files_and_a_stop(
     )
 
 
+def test_old_files_and_placeholder_times_are_taken_too(spark, lake, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    times = ["2026-07-14T08:00:00Z", "0001-01-01T00:00:00+02:00", "9999-12-31T23:59:59Z"]
+    for load, time in enumerate(times):
+        file = folder / f"{load}.json"
+        saved = response(load, [sent(AdvertisedTimeAtLocation=time)])
+        file.write_text(json.dumps(saved, default=datetime.isoformat))
+        os.utime(file, (file.stat().st_mtime - load * 30 * 86_400,) * 2)
+        ingest.follow_responses(lake, str(folder)).awaitTermination()
+    assert row_set(ingest.streamed_announcements(lake).read(), "load_seq") == {(0,), (1,), (2,)}
+
+
 def test_a_revision_takes_back_what_was_shown(spark, lake):
     stations = frame(spark, [], "location_signature string, station_name string")
     alerts, positions = traffic.DelayAlerts(lake), traffic.TrainPositions(lake, stations)
