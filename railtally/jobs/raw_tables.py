@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from railtally.operators.merge import conform, newest, union_evolving, upsert, upsert_children
 from railtally.operators.nesting import split_lists, with_row_id
 from railtally.plans.staging import with_day
-from railtally.schemas import DAY, MERGE_KEY, PROVENANCE, STATION, STATION_COLUMNS, VERSION
+from railtally.schemas import (
+    DAY,
+    FEED_COLUMNS,
+    MERGE_KEY,
+    PROVENANCE,
+    STATION,
+    STATION_COLUMNS,
+    VERSION,
+)
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import Scratch
 from railtally.sources.tables import concurrently, days_of
@@ -57,7 +65,7 @@ def merge_announcements(lake: Lake, records: DataFrame, reread: bool = False) ->
     finish_stopped_merge(lake)
     scratch = Scratch(lake.spark)
     batch = scratch.keep(with_day(with_row_id(newest(records, MERGE_KEY), MERGE_KEY), lake.config))
-    _create_tables(lake, batch)
+    lake.announcements.create_like(batch.select("row_id", *FEED_COLUMNS, *PROVENANCE, DAY))
 
     rivals = scratch.keep(_rivals(lake.announcements.read_days(days_of(batch)), batch, reread))
     accepted = batch.join(rivals.where(~F.col("wins")), "row_id", "left_anti")
@@ -77,14 +85,6 @@ def merge_stations(lake: Lake, records: DataFrame) -> None:
         lake.staging(_WRITER).rewrite({lake.stations: upsert(stored, batch, [STATION])})
 
 
-def _create_tables(lake: Lake, batch: DataFrame) -> None:
-    """Create, empty, whichever of the batch's tables the lake doesn't have yet."""
-    parents, children = split_lists(batch, carry=[DAY])
-    for name, rows in children.items():
-        lake.child(name).create_like(rows)
-    lake.announcements.create_like(parents)
-
-
 def _rivals(stored: DataFrame, batch: DataFrame, ties_win: bool) -> DataFrame:
     """Each stored row that has a record of its key in the batch, and whether that record wins."""
     version = F.struct(*VERSION)
@@ -102,6 +102,8 @@ def _replace_rows(lake: Lake, records: DataFrame, outdated_ids: DataFrame) -> No
     stored = lake.announcements.read_days(days)
     survivors = stored.join(outdated_ids.toDF("row_id"), "row_id", "left_anti")
     merged = {lake.announcements: union_evolving(survivors, conform(parents, stored.schema))}
+    for name, rows in children.items():
+        lake.child(name).create_like(rows)
     for name, table in lake.children().items():
         old = table.read_days(days)
         new = conform(children[name], old.schema) if name in children else old.limit(0)

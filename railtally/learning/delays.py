@@ -13,7 +13,7 @@ from railtally.learning.fitting import fit_clusters, fit_linear, fit_probability
 from railtally.operators.filters import measured
 from railtally.operators.joins import look_up
 from railtally.operators.summaries import summarize
-from railtally.schemas import DAY, RUNNING_ORDER, TRAIN_DAY
+from railtally.schemas import DAY, RUNNING_ORDER, STATION, TRAIN_DAY
 from railtally.sources.scratch import Scratch
 
 # A leg that gains or loses more than this met an incident or a wrong clock, and teaches nothing
@@ -75,7 +75,7 @@ def predict_late_departures(
     departures = scratch.keep(
         passages.where(F.col("activity_type") == DEPARTURE).select(
             *TRAIN_DAY,
-            "location_signature",
+            STATION,
             "advertised_time",
             local_hour("advertised_time", config.time_zone).alias("hour"),
             is_late.alias("is_late"),
@@ -86,7 +86,7 @@ def predict_late_departures(
 
     starts = summarize(departures, TRAIN_DAY, sets_out=F.min("advertised_time"))
     described = look_up(departures, starts, TRAIN_DAY)
-    traits = ("train_ident", "location_signature", "hour")
+    traits = ("train_ident", STATION, "hour")
     for trait in traits:
         described = look_up(described, _late_odds(departures, trait, base_rate), [trait, DAY])
     described = scratch.keep(described)
@@ -95,11 +95,7 @@ def predict_late_departures(
     features = [*(F.col(f"{trait}_odds") for trait in traits), hours_out, F.sqrt(hours_out)]
     risk = fit_probability(described.dropna(subset="was_late"), features, F.col("was_late"))
     return described.where(F.col(DAY) >= cutoff).select(
-        "train_ident",
-        "location_signature",
-        "advertised_time",
-        "is_late",
-        risk.alias("late_probability"),
+        "train_ident", STATION, "advertised_time", "is_late", risk.alias("late_probability")
     )
 
 

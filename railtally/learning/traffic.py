@@ -11,7 +11,7 @@ from railtally.functions.times import local_hour, operating_day
 from railtally.functions.values import clamp
 from railtally.learning.fitting import fit_probability
 from railtally.operators.summaries import summarize
-from railtally.schemas import DAY, TRAIN_DAY
+from railtally.schemas import DAY, STATION, TRAIN_DAY
 from railtally.sources.scratch import Scratch
 
 # What a past day counts for in a forecast, next to 1 for the same weekday.
@@ -67,7 +67,7 @@ def forecast_trains(
     """
     day = operating_day("advertised_time", config.time_zone).alias(DAY)
     counts = Scratch(announcements.sparkSession).keep(
-        summarize(announcements, ["location_signature", day], n=measures.n_trains())
+        summarize(announcements, [STATION, day], n=measures.n_trains())
     )
     is_past, target = F.col(DAY) < cutoff, F.col("target")
     horizon = F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days - 1))))
@@ -83,7 +83,7 @@ def forecast_trains(
     )
     stations = summarize(
         counts.withColumn("target", horizon),
-        ["location_signature", "target"],
+        [STATION, "target"],
         n_trains=F.zeroifnull(F.max(F.when(F.col(DAY) == target, F.col("n")))),
         weighted=F.sum(weight * F.col("n")),
     )
@@ -91,7 +91,7 @@ def forecast_trains(
         stations.dropna(subset="weighted")
         .join(totals, "target")
         .select(
-            "location_signature",
+            STATION,
             target.alias(DAY),
             "n_trains",
             F.round(F.zeroifnull(F.try_divide("weighted", "total"))).alias("predicted_trains"),

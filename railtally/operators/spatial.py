@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from railtally.functions.geo import EARTH_RADIUS_KM, chord, great_circle_km
 from railtally.operators.summaries import summarize
 
-# Edges of nested cubes, in earth radii: the first holds the globe and the last is 780 m wide.
-_CUBE_SIZES = tuple(4 / 8**level for level in range(6))
+# Edges of nested cubes, in earth radii: the first holds the globe and the last is 12 m wide.
+_CUBE_SIZES = tuple(4 / 8**level for level in range(8))
 
 # Distances that round to the same metre tie, so anything this much farther may still win.
 _TIE_MARGIN = 0.002 / EARTH_RADIUS_KM

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -63,5 +65,5 @@ class Location:
 
     def resolve(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop ``FileSystem`` and ``Path`` of this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
