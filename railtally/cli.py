@@ -82,8 +82,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     lake = _lake(spark, args)
     if args.feeds != "stations":
         responses = _responses(spark, args, "announcements")
-        written = loading.load_announcements(lake, responses, args.window, args.all_fields)
-        _show(written.groupBy("outcome").count())
+        merged = loading.load_announcements(lake, responses, args.window, args.all_fields)
+        _show(merged.written.groupBy("outcome").count())
     if args.feeds != "announcements":
         loading.load_stations(lake, _responses(spark, args, "stations"))
 
@@ -111,9 +111,8 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Load both feeds, build, check and publish."""
     responses = (_responses(spark, args, name) for name in ("announcements", "stations"))
-    report = daily.daily_refresh(
-        _lake(spark, args), *responses, args.serving, args.window, args.all_fields
-    )
+    options = (args.window, args.all_fields, args.loaded_days_only)
+    report = daily.daily_refresh(_lake(spark, args), *responses, args.serving, *options)
     _show(report.checks)
     _show(report.published)
 
@@ -222,7 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit, line, lake, saved)
     command("build", _build, line, lake)
     command("publish", _publish, line, lake, served)
-    command("refresh", _refresh, line, lake, saved, window, served)
+    refresh = command("refresh", _refresh, line, lake, saved, window, served)
+    refresh.add_argument("--loaded-days-only", action="store_true", help="rebuild no other days")
     dashboard = command("dashboard", _dashboard, line, served)
     dashboard.add_argument("--reports", required=True, help="folder for the reports")
     dashboard.add_argument("--station", default=DEFAULT.home_name, help="the station's name")

@@ -35,12 +35,8 @@ def write_marts(
     """
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        table = lake.mart(name)
-        if days is None:
-            table.replace(df)
-            return table.read()
-        table.replace_days(df, days)
-        return table.read_days(days)
+        lake.mart(name).replace(df, days)
+        return lake.mart(name).read(days)
 
     trains = write(TRAINS, marts.train_dimension(staged, lake.config))
     fact = write(PASSAGES, marts.passages(staged, stations, trains, lake.config))
@@ -48,17 +44,18 @@ def write_marts(
     return {TRAINS: trains, PASSAGES: fact, DAILY_SUMMARY: summary}
 
 
-def build_marts(lake: Lake, raw: RawTables) -> DataFrame:
+def build_marts(lake: Lake, raw: RawTables, days: Sequence[date] | None = None) -> DataFrame:
     """Rebuild the marts from raw tables, check them, and return the ten checks' results.
 
     The two staging models become temporary views. The results are stored as ``mart/check_results``
     and failures are logged. A failed check stops nothing: a stray station code must not keep the
-    day's figures from being published.
+    day's figures from being published. With ``days``, ``raw`` holds just those days, and only they
+    are rebuilt and checked.
     """
     staged = staging.stage_announcements(raw.announcements, raw.children)
     stations = staging.stage_stations(raw.stations)
     register_views({STAGED_ANNOUNCEMENTS: staged, STAGED_STATIONS: stations})
-    written = write_marts(lake, staged, stations)
+    written = write_marts(lake, staged, stations, days)
 
     table = lake.table("mart", "check_results")
     table.replace(checks.check_marts(written, stations, lake.config))
@@ -84,5 +81,5 @@ def refresh_marts(lake: Lake, polls: DataFrame, stations: DataFrame) -> list[dat
     batch = staging.stage_versions(staging.with_day(polls, lake.config))
     days = days_of(batch)
     lake.staging("refresh").merge(lake.current, batch, days, partial(upsert, key=PASSAGE_KEY))
-    write_marts(lake, lake.current.read_days(days), stations, days)
+    write_marts(lake, lake.current.read(days), stations, days)
     return days

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from railtally.jobs.building import build_marts
 from railtally.jobs.loading import REGULAR, LoadWindow, load_announcements, load_stations
-from railtally.jobs.serving import publish
+from railtally.jobs.serving import publish, served_table
 from railtally.plans.staging import stage_stations
-from railtally.sources.lake import Lake
+from railtally.sources.lake import MARTS, Lake
 
 
 @dataclass(frozen=True)
@@ -26,14 +26,25 @@ def daily_refresh(
     serving: str,
     window: LoadWindow = REGULAR,
     all_fields: bool = False,
+    loaded_days_only: bool = False,
 ) -> RefreshReport:
     """Load both feeds, rebuild and check the marts, and publish them.
 
     The stages share only stored tables and each can be repeated, so after a stop at any point the
     way to recover is to run the flow again.
+
+    With ``loaded_days_only``, marts that were published before are rebuilt just for the days that
+    the responses mention, so that a run costs the same however long the history grows. Other days
+    then keep their old station names until the next full run.
     """
-    load_announcements(lake, announcement_responses, window, all_fields)
+    merged = load_announcements(lake, announcement_responses, window, all_fields)
     load_stations(lake, station_responses)
-    raw = lake.raw()
-    checks = build_marts(lake, raw)
-    return RefreshReport(checks, publish(lake, stage_stations(raw.stations), serving))
+    days = merged.days if loaded_days_only and _is_published(lake, serving) else None
+    raw = lake.raw(days)
+    checks = build_marts(lake, raw, days)
+    return RefreshReport(checks, publish(lake, stage_stations(raw.stations), serving, days))
+
+
+def _is_published(lake: Lake, serving: str) -> bool:
+    copies = (served_table(lake.spark, serving, name) for name in MARTS)
+    return all(table.exists() for table in (*map(lake.mart, MARTS), *copies))

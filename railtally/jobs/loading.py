@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.times import operating_day
-from railtally.jobs.raw_tables import merge_announcements, merge_stations
+from railtally.jobs.raw_tables import Merged, merge_announcements, merge_stations
 from railtally.operators import filters
 from railtally.operators.summaries import summarize
 from railtally.plans.load_runs import resolve_windows, run_outcomes
@@ -53,11 +53,11 @@ REGULAR = LoadWindow()
 
 def load_announcements(
     lake: Lake, responses: DataFrame, window: LoadWindow = REGULAR, all_fields: bool = False
-) -> DataFrame:
+) -> Merged:
     """Merge the announcements at the lake's stations and in the window into the raw tables.
 
     Failed responses and records without a full key load nothing. With ``all_fields``, fields that
-    the declared schema doesn't know are stored too. Returns what ``merge_announcements`` does.
+    the declared schema doesn't know are stored too.
     """
     records = (
         announcements_with_all_fields(responses) if all_fields else feed.announcements_in(responses)

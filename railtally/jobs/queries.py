@@ -97,7 +97,7 @@ def backfill_date_range(
     """The raw table after reloading a range of days; each row was inserted, replaced or kept."""
     window = LoadWindow(from_date, to_date)
     lake, responses = _before_load(spark, folder)
-    outcomes = loading.load_announcements(lake, responses, window)
+    outcomes = loading.load_announcements(lake, responses, window).written
     merged = lake.announcements.read().join(outcomes, "row_id", "left")
     return merged.select(*FEED_COLUMNS, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
 

@@ -1,6 +1,8 @@
 """Keeping the raw tables: taking over existing ones, and merging new records into them."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,6 +27,19 @@ from railtally.sources.tables import concurrently, days_of
 _WRITER = "loader"
 
 
+@dataclass(frozen=True)
+class Merged:
+    """What a merge was given and what it did.
+
+    Attributes:
+        days: The operating days of the records, whether or not anything changed on them.
+        written: ``row_id`` and ``outcome``, ``inserted`` or ``replaced``, of the rows written.
+    """
+
+    days: list[date]
+    written: DataFrame
+
+
 def import_announcements(lake: Lake, parents: DataFrame, children: Mapping[str, DataFrame]) -> None:
     """Start a lake from a raw table and its child tables that were kept elsewhere.
 
@@ -53,27 +68,26 @@ def finish_stopped_merge(lake: Lake) -> None:
     lake.staging(_WRITER).finish()
 
 
-def merge_announcements(lake: Lake, records: DataFrame, reread: bool = False) -> DataFrame:
+def merge_announcements(lake: Lake, records: DataFrame, reread: bool = False) -> Merged:
     """Merge nested records into the raw table and its child tables, all of them or none.
 
     The newest record of a key replaces an older stored row and all its child rows. A record that
     is stored already changes nothing, unless it is ``reread`` for fields that were left out before.
     Only days with a change are rewritten. Columns and lists that the tables lack are added.
-
-    Returns ``row_id`` and ``outcome``, ``inserted`` or ``replaced``, of the rows written.
     """
     finish_stopped_merge(lake)
     scratch = Scratch(lake.spark)
     batch = scratch.keep(with_day(with_row_id(newest(records, MERGE_KEY), MERGE_KEY), lake.config))
     lake.announcements.create_like(batch.select("row_id", *FEED_COLUMNS, *PROVENANCE, DAY))
 
-    rivals = scratch.keep(_rivals(lake.announcements.read_days(days_of(batch)), batch, reread))
+    days = days_of(batch)
+    rivals = scratch.keep(_rivals(lake.announcements.read(days), batch, reread))
     accepted = batch.join(rivals.where(~F.col("wins")), "row_id", "left_anti")
     _replace_rows(lake, accepted, rivals.where("wins").select("stored_id"))
 
     outcome = F.when(F.col("wins"), "replaced").otherwise("inserted")
     matched = accepted.join(rivals.select("row_id", "wins").distinct(), "row_id", "left")
-    return matched.select("row_id", outcome.alias("outcome"))
+    return Merged(days, matched.select("row_id", outcome.alias("outcome")))
 
 
 def merge_stations(lake: Lake, records: DataFrame) -> None:
@@ -99,13 +113,13 @@ def _replace_rows(lake: Lake, records: DataFrame, outdated_ids: DataFrame) -> No
     if not days:
         return
     parents, children = split_lists(records, carry=[DAY])
-    stored = lake.announcements.read_days(days)
+    stored = lake.announcements.read(days)
     survivors = stored.join(outdated_ids.toDF("row_id"), "row_id", "left_anti")
     merged = {lake.announcements: union_evolving(survivors, conform(parents, stored.schema))}
     for name, rows in children.items():
         lake.child(name).create_like(rows)
     for name, table in lake.children().items():
-        old = table.read_days(days)
+        old = table.read(days)
         new = conform(children[name], old.schema) if name in children else old.limit(0)
         merged[table] = upsert_children(old, new, outdated_ids.toDF("parent_id"))
     lake.staging(_WRITER).rewrite(merged, days)

@@ -4,7 +4,8 @@ Readers get a folder of their own so that they need no access to the lake and ne
 in progress.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +39,22 @@ def register_served_views(spark: SparkSession, serving: str) -> None:
     register_views(views | {"passages": views[PASSAGES], "daily": views[DAILY_SUMMARY]})
 
 
-def publish(lake: Lake, stations: DataFrame, serving: str) -> DataFrame:
-    """Replace the serving copies of the three marts and the live stations.
+def publish(
+    lake: Lake, stations: DataFrame, serving: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Replace the serving copies of the live stations and of the marts, or of some days of them.
 
     Returns ``table_name`` and ``n_rows``, counted from the copies.
     """
-    frames = {name: lake.mart(name).read() for name in MARTS} | {STAGED_STATIONS: stations}
-    tables = {name: served_table(lake.spark, serving, name) for name in frames}
+    tables = {name: served_table(lake.spark, serving, name) for name in (*MARTS, STAGED_STATIONS)}
     if tables[PASSAGES].folder.is_same(lake.mart(PASSAGES).folder):
         raise ValueError("the serving folder must not be the folder of the marts")
-    return _write_and_count(lake.spark, frames, tables, "table_name")
+    copies = [
+        partial(tables[name].replace, lake.mart(name).read(days), days, arranged=True)
+        for name in MARTS
+    ]
+    concurrently(lake.spark, [*copies, partial(tables[STAGED_STATIONS].replace, stations)])
+    return _row_counts(tables, "table_name")
 
 
 def refresh_dashboard(
@@ -64,15 +71,11 @@ def refresh_dashboard(
     """
     frames = reports.dashboard(served_table(spark, serving, PASSAGES).read(), station, days, config)
     tables = {name: Table(Location(spark, destination) / name) for name in frames}
-    return _write_and_count(spark, frames, tables, "report")
+    concurrently(spark, (partial(tables[name].replace, df) for name, df in frames.items()))
+    return _row_counts(tables, "report")
 
 
-def _write_and_count(
-    spark: SparkSession, frames: Mapping[str, DataFrame], tables: Mapping[str, Table], label: str
-) -> DataFrame:
-    concurrently(
-        spark, (partial(tables[name].replace, df, arranged=True) for name, df in frames.items())
-    )
+def _row_counts(tables: Mapping[str, Table], label: str) -> DataFrame:
     return union_evolving(
         *(
             table.read().agg(F.lit(name).alias(label), F.count("*").alias("n_rows"))

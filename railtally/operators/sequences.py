@@ -19,6 +19,8 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
+_DRAWS_PER_SLICE = 8
+
 
 @dataclass(frozen=True)
 class Running:
@@ -148,14 +150,16 @@ def _combine(aggregate: Callable[[Column], Column], a: Column, b: Column) -> Col
 def sampled_slices(sample: DataFrame, order: Sequence[str], bits: int = 11) -> Column:
     """A ``slice_by`` for an order of whole numbers that, unlike time, has no natural unit.
 
-    Up to ``2**bits`` positions are drawn from a sample of the rows, and a row's slice is the number
-    of those at or before it, found by bisection. So slices are of similar size however unevenly the
-    numbers are spread.
+    A sample of the rows gives evenly spaced cuts for up to ``2**bits`` slices, and a row's slice is
+    the number of cuts at or before it, found by bisection. So slices are of similar size however
+    unevenly the numbers are spread.
     """
-    drawn = sample.select(*order).distinct().orderBy(F.xxhash64(*order)).take(2**bits - 1)
+    shuffled = sample.select(*order).distinct().orderBy(F.xxhash64(*order))
+    drawn = sorted(shuffled.take(_DRAWS_PER_SLICE * 2**bits))
     if not drawn:
         return F.lit(0)
-    literals = (f"array({', '.join(f'{number}L' for number in row)})" for row in sorted(drawn))
+    spaced = sorted({drawn[len(drawn) * n // 2**bits] for n in range(1, 2**bits)})
+    literals = (f"array({', '.join(f'{number}L' for number in row)})" for row in spaced)
     cuts = F.expr(f"array({', '.join(literals)})")
     return F.aggregate(
         F.lit([2**bit for bit in reversed(range(bits))]),

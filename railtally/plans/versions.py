@@ -109,7 +109,7 @@ def _in_version_order(
     """
     scratch = Scratch(log.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_CROWD / max_versions)
-    sample = log.select(*_KEY, *VERSION).sample(fraction, seed=0)
+    sample = log.select(*_KEY, *VERSION).sample(fraction=fraction, seed=0)
     counts = sample.groupBy(*_KEY).count()
     crowded = scratch.keep(counts.where(F.col("count") >= fraction * max_versions))
 

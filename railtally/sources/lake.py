@@ -1,7 +1,8 @@
 """The layout of the stored tables under one root folder."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,9 +95,10 @@ class Lake:
         lists = [name.removeprefix(CHILD_PREFIX) for name in names if name.startswith(CHILD_PREFIX)]
         return {name: self.child(name) for name in lists}
 
-    def raw(self) -> RawTables:
-        children = {name: table.read() for name, table in self.children().items()}
-        return RawTables(self.announcements.read(), children, self.stations.read())
+    def raw(self, days: Sequence[date] | None = None) -> RawTables:
+        """The raw tables, with the announcements of all days or of some."""
+        children = {name: table.read(days) for name, table in self.children().items()}
+        return RawTables(self.announcements.read(days), children, self.stations.read())
 
     def mart(self, name: str) -> Table:
         return self.table("mart", name, DAY)

@@ -58,15 +58,11 @@ class Table:
         except json.JSONDecodeError:
             return self.folder.spark.read.parquet(self.folder.path, mergeSchema=True).schema
 
-    def read(self) -> DataFrame:
-        schema = self.schema()
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path).to(schema)
-
-    def read_days(self, days: Sequence[date]) -> DataFrame:
-        """The rows of some days. Only those days' folders are listed, however long the history."""
-        schema = self.schema()
-        spark = self.folder.spark
-        paths = [self._day_folder(day).path for day in self.stored_days(days)]
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """All rows, or those of some days; then no other day's files are even listed."""
+        spark, schema = self.folder.spark, self.schema()
+        folders = [self.folder] if days is None else map(self._day_folder, self.stored_days(days))
+        paths = [folder.path for folder in folders]
         if not paths:
             return spark.range(0).select(
                 *(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
@@ -85,26 +81,32 @@ class Table:
             self._save_schema(df)
         return self
 
-    def replace(self, df: DataFrame, arranged: bool = False) -> None:
-        """Replace the whole table. Rows that are ``arranged`` by day already need no shuffle."""
-        self._writer(df, arranged).option("partitionOverwriteMode", "static").save(mode="overwrite")
-        self._save_schema(df)
+    def replace(
+        self, df: DataFrame, days: Sequence[date] | None = None, arranged: bool = False
+    ) -> None:
+        """Replace the whole table, or only some days, which must then include all of ``df``.
 
-    def append(self, df: DataFrame) -> None:
-        self._save_schema(df)
-        self._writer(df).save(mode="append")
+        Other days keep their files. Rows that are ``arranged`` by day already need no shuffle.
+        """
+        writer = self._writer(df, arranged).mode("overwrite")
+        if days is None:
+            writer.save(partitionOverwriteMode="static")
+            self._save_schema(df)
+            return
 
-    def replace_days(self, df: DataFrame, days: Sequence[date]) -> None:
-        """Replace some days by ``df``, which has rows of those days only. Others are spared."""
         self._save_schema(df)
         old_files = {day: self._day_folder(day).any_data_file() for day in self.stored_days(days)}
-        self._writer(df).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        writer.save(partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over a day for which there are no rows any more.
         for day, old_file in old_files.items():
             if old_file and old_file.exists():
                 nothing = df.drop(self.day_column).limit(0)
                 nothing.write.parquet(self._day_folder(day).path, mode="overwrite")
 
+    def append(self, df: DataFrame) -> None:
+        self._save_schema(df)
+        self._writer(df).save(mode="append")
+
     def _claim_folder(self) -> None:
         # The mark lies beside the folder, where an interrupted overwrite can't take it along.
         parent, _, name = self.folder.path.rpartition("/")
@@ -157,11 +159,11 @@ class Staging:
     ) -> None:
         """Replace some days, which include all of the batch's, by ``combine(stored, batch)``."""
         self.finish()
-        merged = combine(table.create_like(batch).read_days(days), batch)
+        merged = combine(table.create_like(batch).read(days), batch)
         if table.stored_days(days):
             self.rewrite({table: merged}, days)
         else:
-            table.replace_days(merged, days)
+            table.replace(merged, days)
 
     def rewrite(
         self, frames: Mapping[Table, DataFrame], days: Sequence[date] | None = None
@@ -187,15 +189,11 @@ class Staging:
             note = json.loads(self._note.read_text())
         except json.JSONDecodeError:
             return
-
-        def copy(number: int, name: str, day_column: str | None) -> None:
-            table, rows = Table(self.root / name, day_column), self._slot(number).read()
-            if note["days"] is None:
-                table.replace(rows)
-            else:
-                table.replace_days(rows, [date.fromisoformat(day) for day in note["days"]])
-
-        copies = (partial(copy, number, *target) for number, target in enumerate(note["tables"]))
+        days = note["days"] and [date.fromisoformat(day) for day in note["days"]]
+        copies = (
+            partial(Table(self.root / name, day_column).replace, self._slot(number).read(), days)
+            for number, (name, day_column) in enumerate(note["tables"])
+        )
         concurrently(self.root.spark, copies)
         self._note.write_text("")
 

@@ -46,7 +46,7 @@ class FeedVolume(LiveView):
             n_records=F.count("*"),
             **{name: F.count_if(name) for name in flags},
         )
-        self.table.replace_days(hourly, days)
+        self.table.replace(hourly, days)
 
 
 @dataclass
@@ -78,7 +78,7 @@ class StationSilences(LiveView):
         silences = gaps.where(
             ~within_minutes("silent_from", "silent_until", self.longer_than_minutes)
         )
-        self.table.replace_days(silences.withColumn("silent_minutes", minutes), days)
+        self.table.replace(silences.withColumn("silent_minutes", minutes), days)
 
 
 def _remember(
@@ -93,8 +93,8 @@ def _remember(
     table = lake.table("live", name, POLL_DAY).create_like(dated)
     days = days_of(dated, POLL_DAY)
     stacked = dated.withColumn("seen", F.lit(False)).union(
-        table.read_days(days).withColumn("seen", F.lit(True))
+        table.read(days).withColumn("seen", F.lit(True))
     )
     unseen = summarize(stacked, dated.columns, seen=F.bool_or("seen")).where(~F.col("seen"))
     table.append(unseen.drop("seen"))
-    return table.read_days(days), days
+    return table.read(days), days

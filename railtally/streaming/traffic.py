@@ -32,7 +32,7 @@ class DailySummary(LiveView):
         config, current = self.lake.config, batch.current()
         typed = with_train_attributes(current, marts.train_dimension(current, config))
         fact = with_station_names(typed, self.stations, station_name=STATION)
-        self.table.replace_days(marts.daily_summary(fact, config), batch.days)
+        self.table.replace(marts.daily_summary(fact, config), batch.days)
 
 
 @dataclass
@@ -145,7 +145,7 @@ class TrainPositions(LiveView):
         seen = batch.current().where(F.col("actual_time").isNotNull())
         last_of_day = newest(seen, [DAY, "train_ident"], order)
         sightings = self.lake.table("live", "last_sightings", DAY)
-        sightings.replace_days(last_of_day.select(*TRAIN_DAY, *order, "delay_minutes"), batch.days)
+        sightings.replace(last_of_day.select(*TRAIN_DAY, *order, "delay_minutes"), batch.days)
 
         latest = newest(sightings.read(), ["train_ident"], order)
         named = with_station_names(latest, self.stations, station_name=STATION)
@@ -190,4 +190,4 @@ class SlidingPunctuality(LiveView):
             n_on_time=F.sum("n_on_time"),
             worst_delay=F.max("worst_delay"),
         ).withColumn(self.day_column, operating_day("window_start", config.time_zone))
-        self.table.replace_days(windows.where(F.col(self.day_column).isin(affected)), affected)
+        self.table.replace(windows.where(F.col(self.day_column).isin(affected)), affected)

@@ -37,7 +37,7 @@ class PollBatch:
 
     def current(self, days: Sequence[date] | None = None) -> DataFrame:
         """The newest versions so far, this batch included, on its own days or on others."""
-        return self._merged.read_days(self.days if days is None else days)
+        return self._merged.read(self.days if days is None else days)
 
     @cached_property
     def _merged(self) -> Table:

@@ -11,7 +11,17 @@ from railtally.sources.archive import Archive
 from railtally.sources.lake import DAILY_SUMMARY, MARTS, PASSAGES, STAGED_STATIONS, TRAINS
 from railtally.statements import statement
 from tests.comparing import assert_same_rows, open_archive
-from tests.making import data_files, frame, log_frame, logged, row_set, rows
+from tests.making import (
+    data_files,
+    frame,
+    log_frame,
+    logged,
+    response,
+    responses,
+    row_set,
+    rows,
+    sent,
+)
 from tests.stopping import Stopped, stop_after
 
 MONDAY, TUESDAY = date(2026, 7, 13), date(2026, 7, 14)
@@ -54,6 +64,27 @@ def test_the_daily_flow_survives_a_stop_in_every_stage(spark, lake, awkward_arch
     assert spark.table("stg_train_announcements").count() == lake.announcements.read().count()
 
 
+def test_the_daily_flow_can_leave_the_other_days_alone(spark, lake, tmp_path):
+    served = str(tmp_path / "serving")
+
+    def run(saved):
+        feeds = responses(spark, saved), responses(spark)
+        return daily.daily_refresh(lake, *feeds, served, loaded_days_only=True)
+
+    run(response(1, [sent("1", advertised=f"{day} 08:00", Operator="Alfa") for day in (13, 14)]))
+    untouched = {name for name in data_files(tmp_path) if str(MONDAY) in name}
+    revision = response(2, [sent("1"), sent("2")])
+    with stop_after(f"mart/{PASSAGES}"), pytest.raises(Stopped):
+        run(revision)
+    published = dict(rows(run(revision).published))
+
+    assert published == {TRAINS: 1, PASSAGES: 3, DAILY_SUMMARY: 2, STAGED_STATIONS: 0}
+    assert len(untouched) == 7 and untouched <= data_files(tmp_path)
+    summary = serving.served_table(spark, served, DAILY_SUMMARY).read()
+    found = row_set(summary, "operating_day", "train_type", "n_trains")
+    assert found == {(MONDAY, "Övrigt", 1), (TUESDAY, None, 2)}
+
+
 def test_a_refresh_rewrites_only_the_days_that_its_polls_mention(spark, lake, stations):
     assert building.refresh_marts(lake, log_frame(spark, TWO_DAYS), stations) == [MONDAY, TUESDAY]
     untouched = {name for name in data_files(lake.root) if str(MONDAY) in name}

@@ -22,7 +22,7 @@ def to(*codes):
 
 
 def load(lake, *saved, **options):
-    return load_announcements(lake, responses(lake.spark, *saved), **options)
+    return load_announcements(lake, responses(lake.spark, *saved), **options).written
 
 
 def stored(lake, *columns):
@@ -157,7 +157,7 @@ def test_a_stop_while_moving_rows_into_place_loses_nothing(lake):
     with stop_after("/raw/", 2), pytest.raises(Stopped):
         load(lake, SECOND)
     # The worst that such a stop can do: the day's old files are gone and the new ones not there.
-    lake.announcements.replace_days(lake.announcements.read().limit(0), [date(2026, 7, 14)])
+    lake.announcements.replace(lake.announcements.read().limit(0), [date(2026, 7, 14)])
     load(lake)
     assert stored(lake, "track_at_location") == AFTER_BOTH
     assert children(lake) == CHILDREN_AFTER_BOTH

@@ -87,11 +87,11 @@ def test_running_aggregates(numbers, width):
 def test_sampled_slices_follow_the_order_and_split_uneven_numbers(spark):
     one_huge_poll = F.when(F.col("id") < 10_000, -7).otherwise(F.col("id") * F.col("id"))
     df = spark.range(20_000).select(one_huge_poll.alias("poll"), "id")
-    slices = sampled_slices(df.sample(0.05, seed=1), ["poll", "id"], bits=6)
+    slices = sampled_slices(df.sample(fraction=0.05, seed=1), ["poll", "id"], bits=6)
     found = [number for _, number in sorted(row_set(df, "id", slices))]
     assert found == sorted(found)
     assert len(set(found)) == 64
-    assert max(map(found.count, set(found))) < 2_000
+    assert max(map(found.count, set(found))) < 1_000
 
 
 @pytest.fixture(scope="module")

@@ -133,7 +133,7 @@ def test_replacing_days_clears_emptied_days_and_leaves_the_others(spark, lake):
     table = lake.table("test", "t", "operating_day")
     table.replace(frame(spark, [(MONDAY, 1), (TUESDAY, 2)], DAILY))
     untouched = {name for name in data_files(table.folder.path) if str(MONDAY) in name}
-    table.replace_days(frame(spark, [], DAILY), [TUESDAY])
+    table.replace(frame(spark, [], DAILY), [TUESDAY])
     assert rows(table.read()) == [(MONDAY, 1)]
     assert untouched <= data_files(table.folder.path)
     assert rows(spark.read.parquet(table.folder.path)) == [(1, MONDAY)]
@@ -142,7 +142,7 @@ def test_replacing_days_clears_emptied_days_and_leaves_the_others(spark, lake):
 def test_a_new_column_is_null_in_older_days(spark, lake):
     table = lake.table("test", "t", "operating_day")
     table.replace(frame(spark, [(MONDAY, 1)], DAILY))
-    table.replace_days(frame(spark, [(TUESDAY, 2, "new")], DAILY + ", w string"), [TUESDAY])
+    table.replace(frame(spark, [(TUESDAY, 2, "new")], DAILY + ", w string"), [TUESDAY])
     expected = {(MONDAY, 1, None), (TUESDAY, 2, "new")}
     assert row_set(table.read()) == expected
     (table.folder / "_schema.json").write_text('{"cut off')
