@@ -1,4 +1,4 @@
-"""Other stored forms of the announcement log. The log itself is only read."""
+"""Other stored forms of the announcement log. The original log is only read."""
 
 from functools import partial
 
@@ -13,18 +13,32 @@ from railtally.plans.staging import with_day
 from railtally.schemas import DAY, MERGE_KEY
 from railtally.sources.lake import ANNOUNCEMENTS, CHILD_PREFIX, Lake
 from railtally.sources.scratch import Scratch
-from railtally.sources.tables import concurrently
+from railtally.sources.tables import Table, concurrently
+
+_COMPACTION = "compaction"
+
+
+def compacted_log(lake: Lake) -> Table:
+    """The table that ``compact_log`` writes, after completing a rewrite that was stopped."""
+    lake.staging(_COMPACTION).finish()
+    return lake.table("log", "compacted", DAY)
 
 
 def compact_log(lake: Lake, log: DataFrame) -> DataFrame:
     """Store the log by day as ``log/compacted``, without the rows that say nothing new.
 
     Overlapping polls repeat most of their records. Merging the compacted log gives the same
-    announcements. Returns each day's rows before and after, and its distinct announcements.
+    announcements. The log may itself include the compacted table, as when new polls are added to
+    it. Returns each day's rows before and after, and its distinct announcements.
     """
-    table = lake.table("log", "compacted", DAY)
-    table.replace(with_day(versions.changed_versions(log), lake.config))
-    before = summarize(with_day(log, lake.config), [DAY], n_rows_before=F.count("*"))
+    table, staging = compacted_log(lake), lake.staging(_COMPACTION)
+    rows_per_day = summarize(with_day(log, lake.config), [DAY], n_rows_before=F.count("*"))
+    before = Scratch(lake.spark).keep(rows_per_day)
+    changed = with_day(versions.changed_versions(log.drop(DAY)), lake.config)
+    if table.exists():
+        staging.rewrite({table: changed})
+    else:
+        table.replace(changed)
     after = summarize(
         table.read(), [DAY], n_rows_after=F.count("*"), n_keys=F.count_distinct(*MERGE_KEY)
     )

@@ -1,7 +1,7 @@
-"""The batch jobs as dry runs on an archive folder.
+"""The batch jobs as dry runs on an archive folder, and reports on the feed and its loads.
 
-Each function runs the real job on a lake of its own in the shared checkpoint folder, and returns
-what the job stored. The archive is never changed, and the lake goes when the application ends.
+A dry run gives the real job a lake of its own in the shared checkpoint folder, and returns what
+the job stored. The archive is never changed, and the lake goes when the application ends.
 """
 
 from collections.abc import Mapping

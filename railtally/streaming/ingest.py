@@ -82,16 +82,16 @@ def follow_polls(
     return _start(lake, "polls", stream, update, pace)
 
 
-def replay_responses(lake: Lake, responses: DataFrame, runs: int = 3) -> None:
-    """Fill a lake from archived responses, which the stream takes in several runs."""
-    folder = (lake.folder / "landing" / "responses").path
+def replay_responses(lake: Lake, responses: DataFrame, folder: str, runs: int = 3) -> None:
+    """Fill a lake from archived responses, landed in a folder and streamed in several runs."""
     land = partial(landing.land_responses, path=folder)
     _replay(landing.deliveries(responses, runs), land, partial(follow_responses, lake, folder))
 
 
-def replay_polls(lake: Lake, log: DataFrame, views: Sequence[LiveView], runs: int = 3) -> None:
-    """Fill live views from an archived log, which the stream takes in several runs."""
-    folder = (lake.folder / "landing" / "polls").path
+def replay_polls(
+    lake: Lake, log: DataFrame, folder: str, views: Sequence[LiveView], runs: int = 3
+) -> None:
+    """Fill live views from an archived log, landed in a folder and streamed in several runs."""
     land = partial(landing.land_polls, path=folder)
     _replay(landing.deliveries(log, runs), land, partial(follow_polls, lake, folder, views))
 

@@ -10,14 +10,16 @@ from railtally.plans.queries import stg_train_stations
 from railtally.schemas import DAY
 from railtally.sources.archive import Archive
 from railtally.sources.lake import Lake
+from railtally.sources.scratch import Scratch
 from railtally.streaming import ingest, monitoring, traffic
 from railtally.streaming.views import LiveView
 
 
 def stream_ingest_announcements(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of every announcement, kept from a stream of saved responses."""
-    lake = Lake.temporary(spark)
-    ingest.replay_responses(lake, Archive(spark, folder).announcement_responses())
+    lake, responses = Lake.temporary(spark), Archive(spark, folder).announcement_responses()
+    with Scratch(spark) as scratch:
+        ingest.replay_responses(lake, responses, scratch.path("landing"))
     return ingest.streamed_announcements(lake).read().drop(DAY)
 
 
@@ -63,5 +65,7 @@ def stream_station_silences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay(folder: str, view: LiveView) -> DataFrame:
-    ingest.replay_polls(view.lake, Archive(view.lake.spark, folder).log(), [view])
+    log = Archive(view.lake.spark, folder).log()
+    with Scratch(view.lake.spark) as scratch:
+        ingest.replay_polls(view.lake, log, scratch.path("landing"), [view])
     return view.read()

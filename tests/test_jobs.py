@@ -6,6 +6,7 @@ import pytest
 
 from railtally import schemas
 from railtally.jobs import building, daily, log_upkeep, raw_tables, serving
+from railtally.operators.merge import union_evolving
 from railtally.plans import staging, versions
 from railtally.sources.archive import Archive
 from railtally.sources.lake import DAILY_SUMMARY, MARTS, PASSAGES, STAGED_STATIONS, TRAINS
@@ -134,7 +135,12 @@ def test_published_copies_stand_alone_and_replace_older_ones(spark, lake, statio
 def test_a_compacted_log_merges_alike_and_has_nothing_more_to_drop(spark, lake, awkward_archive):
     log = Archive(spark, awkward_archive).log()
     log_upkeep.compact_log(lake, log)
-    compacted = lake.table("log", "compacted", schemas.DAY).read().select(*log.columns)
+    compacted = log_upkeep.compacted_log(lake).read().select(*log.columns)
     assert compacted.exceptAll(log).isEmpty()
     assert versions.changed_versions(compacted).count() == compacted.count() < log.count()
     assert_same_rows(staging.stage_log(compacted), staging.stage_log(log))
+
+    n_kept = compacted.count()
+    with_repeats = union_evolving(log_upkeep.compacted_log(lake).read(), log)
+    again = log_upkeep.compact_log(lake, with_repeats).groupBy().sum()
+    assert rows(again)[0][:2] == (n_kept + log.count(), n_kept)

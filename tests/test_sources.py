@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtally.operators.filters import in_county
+from railtally.plans.feed_profile import field_inventory, field_statistics
 from railtally.sources import feed, landing
 from railtally.sources.scratch import Scratch, shared_folder
 from tests.making import at, body, data_files, frame, response, responses, row_set, rows, sent
@@ -77,6 +78,18 @@ def test_a_county_is_a_list_a_number_or_left_out(spark):
     assert {code for (code,) in rows(kept, "location_signature")} == {"in", "one", "null", "absent"}
 
 
+def test_fields_are_found_at_any_depth(spark):
+    nested = {"LeafValue": [1, 2.5, None, "x"], "Void": [{}]}
+    for _ in range(30):
+        nested = {"In": [nested]}
+    saved = responses(spark, response(4, [nested, 7, ["no field"]]))
+    with Scratch(spark) as scratch:
+        statistics = field_statistics(feed.feed_records(saved, feed.ANNOUNCEMENT_LIST), scratch)
+        path = "in__" * 30 + "leaf_value"
+        expected = {(path, "number", 2, 4, 4), (path, "string", 1, 4, 4)}
+        assert row_set(field_inventory(statistics)) == expected
+
+
 def test_all_landing_layouts_give_the_same_records(spark, tmp_path):
     bodies = [body([sent("1"), sent("Å\n2")]), body([sent("3")])]
     for name in ("files", "lines"):

@@ -96,10 +96,8 @@ def test_a_revision_takes_back_what_was_shown(spark, lake):
     alerts, positions = traffic.DelayAlerts(lake), traffic.TrainPositions(lake, stations)
     windows, silences = traffic.SlidingPunctuality(lake), monitoring.StationSilences(lake)
 
-    def deliver(*records):
-        ingest.replay_polls(
-            lake, log_frame(spark, records), [alerts, positions, windows, silences], runs=1
-        )
+    def deliver(*records, views=(alerts, positions, windows, silences)):
+        ingest.replay_polls(lake, log_frame(spark, records), f"{lake.root}/landing", views, runs=1)
 
     deliver(
         logged("1", "Sea", "Avgang", "12 08:00", 1, actual="12 08:00", fetched="12 09:00"),
@@ -118,4 +116,4 @@ def test_a_revision_takes_back_what_was_shown(spark, lake):
     assert rows(silences.read()) == []
 
     with pytest.raises(ValueError, match="views"):
-        ingest.replay_polls(lake, log_frame(spark, []), [alerts, monitoring.FeedVolume(lake)])
+        deliver(views=[alerts, monitoring.FeedVolume(lake)])
