@@ -2,7 +2,7 @@
 
 from datetime import time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.config import DEFAULT, DEPARTURE, FREIGHT, Config
@@ -95,29 +95,12 @@ def knock_on_chains(
         subset=["actual_time", "track"]
     )
     is_late = F.col("delay_minutes") > config.on_time_minutes
-    on_track = Window.partitionBy("block", STATION, "track").orderBy(
-        "actual_time", "train_ident", "advertised_time"
-    )
-    queued = in_time_blocks(departures, "actual_time", look_back=follow_minutes).withColumns(
-        {
-            "late_ahead": F.lag(F.when(is_late, F.struct(*TRAIN_DAY))).over(on_track),
-            "ahead_left": F.lag("actual_time").over(on_track),
-        }
-    )
-    onsets = top_per_group(
-        queued.where(is_late & ~F.col("is_copy")),
-        TRAIN_DAY,
-        ["actual_time", STATION, "advertised_time"],
-        1,
-    )
-    is_held_up = (
-        (F.col("late_ahead.train_ident") != F.col("train_ident"))
-        & (F.col("ahead_left") < F.col("actual_time"))
-        & within_minutes("ahead_left", "actual_time", follow_minutes)
-    )
-    causes = onsets.select(
+    in_time_order = ["actual_time", STATION, "advertised_time"]
+    onsets = top_per_group(departures.where(is_late), TRAIN_DAY, in_time_order, 1)
+    held_up = _behind_late_trains(departures, is_late, follow_minutes)
+    causes = onsets.join(held_up, [STATION, "train_ident", "advertised_time"], "left").select(
         F.struct(*TRAIN_DAY).alias("node"),
-        F.when(is_held_up, F.col("late_ahead")).alias("parent"),
+        F.col("ahead").alias("parent"),
         F.col(STATION).alias("onset_signature"),
     )
     return follow_to_roots(causes, Scratch(passages.sparkSession)).select(
@@ -127,3 +110,25 @@ def knock_on_chains(
         F.col("root")[DAY].alias("root_day"),
         "depth",
     )
+
+
+def _behind_late_trains(departures: DataFrame, is_late: Column, minutes: int) -> DataFrame:
+    """Departures that left a track just after another train's late one, the train-day ``ahead``.
+
+    Of departures at one instant, only the first can be behind an earlier one and only the last
+    ahead of a later one. So each instant is reduced to those two before the track is put in order.
+    """
+    queue_position = F.struct("train_ident", "advertised_time")
+    instants = summarize(
+        departures,
+        ["actual_time", STATION, "track"],
+        first=F.min(queue_position),
+        last_if_late=F.max_by(F.when(is_late, F.struct(*TRAIN_DAY)), queue_position),
+    )
+    on_track = Window.partitionBy("block", STATION, "track").orderBy("actual_time")
+    is_close = within_minutes(F.lag("actual_time").over(on_track), "actual_time", minutes)
+    queued = in_time_blocks(instants, "actual_time", look_back=minutes).withColumn(
+        "ahead", F.when(is_close, F.lag("last_if_late").over(on_track))
+    )
+    is_other_train = F.col("ahead.train_ident") != F.col("first.train_ident")
+    return queued.where(is_other_train & ~F.col("is_copy")).select(STATION, "first.*", "ahead")

@@ -12,8 +12,10 @@ from railtally.functions.times import (
     time_slot,
     within_minutes,
 )
+from railtally.operators.joins import look_up
+from railtally.operators.merge import union_evolving
 from railtally.operators.sequences import in_time_blocks
-from railtally.operators.summaries import summarize
+from railtally.operators.summaries import summarize, top_per_group
 from railtally.schemas import DAY, STATION
 
 
@@ -103,48 +105,63 @@ def missed_connections(
 
     An arrival's connection is the first other passenger train timetabled to leave ``min_wait`` to
     ``max_wait`` minutes after it. That is missed if it leaves less than ``change_minutes`` after
-    the actual arrival. Arrivals and departures are sorted into one timeline per station instead
-    of being paired, so the work stays linear however busy the station is.
+    the actual arrival.
     """
-    is_departure = F.col("activity_type") == DEPARTURE
-    is_arrival = (
+    public = passages.where("is_advertised")
+    arrivals = public.where(
         (F.col("activity_type") == ARRIVAL) & F.col("actual_time").isNotNull() & ~is_cancelled()
+    ).withColumn("ready", minutes_after("advertised_time", min_wait))
+    options = _next_two_trains(
+        arrivals.select(STATION, "ready").distinct(),
+        public.where(F.col("activity_type") == DEPARTURE),
+        max_wait - min_wait,
     )
-    ready = F.when(is_departure, F.col("advertised_time")).otherwise(
-        minutes_after("advertised_time", min_wait)
-    )
-    public = passages.where(F.col("is_advertised") & (is_departure | is_arrival))
-    events = public.withColumn("ready", ready)
-
-    # Walking backwards in time, each row sees the next departure after it.
-    later_rows = (
-        Window.partitionBy("block", STATION)
-        .orderBy(F.desc("ready"), is_departure.desc(), F.desc("train_ident"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    departure = F.struct(
-        "train_ident",
-        "advertised_time",
-        is_cancelled().alias("canceled"),
-        F.coalesce("effective_time", "advertised_time").alias("leaves_at"),
-    )
-    timeline = in_time_blocks(events, "ready", look_ahead=max_wait - min_wait).withColumn(
-        "next", F.last(F.when(is_departure, departure), ignorenulls=True).over(later_rows)
-    )
-    # If that is the arriving train itself, the connection is where the timeline next changes train.
-    other_train = F.when(F.col("next.train_ident") != F.col("train_ident"), F.col("next"))
-    after_own = F.last(F.when(is_departure, other_train), ignorenulls=True).over(later_rows)
-    arrivals = timeline.withColumn("onward", F.coalesce(other_train, after_own)).where(
-        ~is_departure & ~F.col("is_copy")
+    is_own = F.col("first.train_ident") == F.col("train_ident")
+    changes = look_up(arrivals, options, [STATION, "ready"]).withColumn(
+        "onward", F.when(is_own, F.col("second")).otherwise(F.col("first"))
     )
 
     connects = within_minutes("advertised_time", "onward.advertised_time", max_wait)
     too_soon = F.col("onward.leaves_at") < minutes_after("actual_time", change_minutes)
     return summarize(
-        arrivals,
+        changes,
         [STATION, DAY],
         n_arrivals=F.count("*"),
         n_connections=F.count_if(connects),
         n_cancelled=F.count_if(connects & F.col("onward.canceled")),
         n_missed=F.count_if(connects & ~F.col("onward.canceled") & too_soon),
     )
+
+
+def _next_two_trains(moments: DataFrame, departures: DataFrame, minutes: int) -> DataFrame:
+    """For each station and time ``ready``, the ``first`` and ``second`` distinct train to leave.
+
+    Either may be missing if it leaves more than ``minutes`` later. Moments and departures are
+    sorted into one timeline instead of being paired. Of departures at the same time only two can
+    matter, so the timeline is as short at a busy station as the clock allows.
+    """
+    contenders = top_per_group(departures, ["advertised_time", STATION], ["train_ident"], 2)
+    details = F.struct(
+        "train_ident",
+        "advertised_time",
+        is_cancelled().alias("canceled"),
+        F.coalesce("effective_time", "advertised_time").alias("leaves_at"),
+    )
+    leaving = contenders.select(
+        STATION, F.col("advertised_time").alias("ready"), details.alias("own")
+    )
+    events = in_time_blocks(union_evolving(leaving, moments), "ready", look_ahead=minutes)
+
+    # Walking backwards in time, each row sees the next departure after it.
+    later_rows = (
+        Window.partitionBy("block", STATION)
+        .orderBy(F.desc("ready"), F.desc_nulls_last("own.train_ident"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    timeline = events.withColumn("first", F.last("own", ignorenulls=True).over(later_rows))
+    change_of_train = F.when(F.col("first.train_ident") != F.col("own.train_ident"), F.col("first"))
+    timeline = timeline.withColumn(
+        "second", F.last(change_of_train, ignorenulls=True).over(later_rows)
+    )
+    asked = timeline.where(F.col("own").isNull() & ~F.col("is_copy"))
+    return asked.select(STATION, "ready", "first", "second")
