@@ -77,6 +77,15 @@ def test_a_train_is_not_its_own_connection(spark):
     assert rows(timetable.missed_connections(public)) == [("A", TODAY, 3, 2, 1, 1)]
 
 
+def test_of_simultaneous_departures_the_least_other_train_is_the_connection(spark):
+    records = [
+        *(seen(train, "A", "Ankomst", "14 08:00") for train in "123"),
+        *(logged(train, "A", "Avgang", "14 08:05", canceled=train == "2") for train in "1234"),
+    ]
+    public = passages(spark, [record | {"advertised": True} for record in records])
+    assert rows(timetable.missed_connections(public)) == [("A", TODAY, 3, 3, 1, 0)]
+
+
 def test_a_clock_change_is_no_timetable_change(spark):
     before, after = "2026-10-20 08:00+02:00", "2026-10-27 08:00+01:00"
     calls = [

@@ -162,29 +162,17 @@ def test_predictions_ignore_what_they_must_not_know(spark, awkward_archive):
     def blanked(df, *columns, rows=HELD_OUT):
         return df.withColumns({name: F.when(~F.expr(rows), F.col(name)) for name in columns})
 
+    def detect_freight(df, cutoff):
+        return traffic.detect_freight(df, trains, cutoff)
+
     names = ("operator", "train_owner", "product_name", "traffic_type")
-    outcomes = (
-        "estimated_time",
-        "actual_time",
-        "effective_time",
-        "delay_minutes",
-        "track",
-        "canceled",
-    )
+    times = ("estimated_time", "actual_time", "effective_time", "delay_minutes")
+    arrival = ("arr_actual", "arr_delay", "run_seconds")
     cases = [
-        (
-            delays.predict_arrival_delays,
-            legs,
-            blanked(legs, "arr_actual", "arr_delay", "run_seconds"),
-        ),
-        (delays.predict_late_departures, passages, blanked(passages, *outcomes)),
+        (delays.predict_arrival_delays, legs, blanked(legs, *arrival)),
+        (delays.predict_late_departures, passages, blanked(passages, *times, "track", "canceled")),
         (traffic.forecast_trains, passages, passages.where(~F.expr(HELD_OUT))),
-        (
-            lambda df,
-            cutoff: traffic.detect_freight(df, trains, cutoff),
-            passages,
-            blanked(passages, *names, rows="true"),
-        ),
+        (detect_freight, passages, blanked(passages, *names, rows="true")),
     ]
     for model, full, blind in cases:
         assert_same_rows(

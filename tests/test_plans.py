@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from railtally.analysis import movements
 from railtally.analysis import queries as analysis
 from railtally.operators.joins import look_up
 from railtally.plans import queries, reports
@@ -63,6 +64,26 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, set_conf):
     assert "skew=true" in plan(joined)
 
 
+def test_the_legs_of_one_train_are_found_by_many_tasks(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    time = F.timestamp_seconds(F.col("id") * 60)
+    shuttle = spark.range(20_000).select(
+        F.lit("1").alias("train_ident"),
+        (F.col("id") % 2).cast("string").alias("location_signature"),
+        F.lit("Avgang").alias("activity_type"),
+        time.alias("advertised_time"),
+        time.alias("actual_time"),
+        F.to_date(time).alias("operating_day"),
+        F.lit("Lokal").alias("train_type"),
+        F.lit(False).alias("canceled"),
+    )
+    per_task = [
+        n for _, n in movements.legs(shuttle).groupBy(F.spark_partition_id()).count().collect()
+    ]
+    assert sum(per_task) == 19_999
+    assert max(per_task) < 4_000
+
+
 def test_a_chosen_day_reads_one_partition(spark, lake, awkward_archive):
     lake.mart(PASSAGES).replace(queries.fct_train_passages(spark, awkward_archive))
     board = reports.departure_board(lake.mart(PASSAGES).read(), "Skurup", "2026-10-25")

@@ -70,17 +70,9 @@ def test_running_aggregates(numbers, width):
             past = [(m, v) for m, v in group if m <= n and v is not None]
             future = [m + v for m, v in group if m >= n and v is not None]
             total = sum(v for _, v in past) if past else None
+            high, low = max(map(sum, past), default=None), min(future, default=None)
             if n % 3:
-                expected.add(
-                    (
-                        key,
-                        n,
-                        value,
-                        total,
-                        max(map(sum, past), default=None),
-                        min(future, default=None),
-                    )
-                )
+                expected.add((key, n, value, total, high, low))
     assert row_set(found) == expected
 
 
