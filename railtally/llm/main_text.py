@@ -96,8 +96,9 @@ def _smooth(values: Mapping[TagPath, float], paths: Sequence[TagPath]) -> dict[T
     """
 
     def passing(path: TagPath, share: float) -> float:
-        # Boxes that repeat, such as sections, divide a text; they don't set it apart.
-        return 1 if path.tag in TEXT_TAGS or path.n_elements > 1 else share
+        # Boxes that repeat, or that an article is made of, divide a text; they don't set it apart.
+        is_division = path.n_elements > 1 or path.parent.tag == "article"
+        return 1 if is_division or path.tag in TEXT_TAGS else share
 
     below = {path: values.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
