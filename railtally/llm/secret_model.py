@@ -37,6 +37,9 @@ PROGRAMMING_WORDS = """
     version view window worker write
 """.split()
 
+# Characters that people repeat to draw a line or to stand in for a value.
+_FILLERS = "_-+/xX0"
+
 Transition = tuple[str, str]
 
 _CLASS_OF = {character: members for members in CLASSES for character in members}
@@ -105,11 +108,12 @@ def labelled_samples(docs: DataFrame, n_documents: int = 2000, n_random: int = 5
 
 
 def _names(words: Column) -> Column:
-    """A name from every three words. Most are plain compounds; a few hold a number or a date."""
+    """A name from every three words. Most are compounds; a few hold a filler, number or date."""
 
     def name(i: Column) -> Column:
         spaced = F.lower(F.concat_ws(" ", F.slice(words, 3 * i + 1, 3)))
         number = F.pmod(F.xxhash64(spaced), 20_000).cast("int")
+        filler = F.substring(F.lit(_FILLERS), number % len(_FILLERS) + 1, 1)
 
         def joined(parts: Column, separator: str) -> Column:
             return F.replace(parts, F.lit(" "), F.lit(separator))
@@ -119,6 +123,7 @@ def _names(words: Column) -> Column:
             joined(spaced, "_"),
             joined(spaced, "-"),
             joined(spaced, "/"),
+            F.concat(F.repeat(filler, 6), joined(spaced, "")),
             joined(F.upper(spaced), "_"),
             joined(F.initcap(spaced), ""),
             F.concat(joined(F.initcap(spaced), ""), number.cast("string")),
