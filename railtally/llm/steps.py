@@ -14,17 +14,19 @@ class Steps(Scratch):
     """Scratch tables in the shared checkpoint folder, for jobs that shuffle a whole corpus.
 
     Once a step is written, nothing reads its shuffle files again, even if an executor is lost. So
-    Spark is told to release them at once, and a job needs the disk of its largest step only.
+    Spark is told to release them at once, unless the session says otherwise, and a job needs the
+    disk of its largest step only.
     """
 
     def keep(self, df: DataFrame) -> DataFrame:
         settings = df.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
+        if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+            return super().keep(df)
         settings.set(_SHUFFLE_CLEANUP, "true")
         try:
             return super().keep(df)
         finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+            settings.unset(_SHUFFLE_CLEANUP)
 
 
 def broadcast_if_small(side: DataFrame, n_bytes: int) -> DataFrame:
