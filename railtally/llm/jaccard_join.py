@@ -26,7 +26,7 @@ from railtally.llm.columns import bytes_of, positions, spare_name
 from railtally.llm.count_tree import CountTree, count_vector, is_similar
 from railtally.llm.hashing import shingle_sets
 from railtally.llm.neighbourhoods import Similarity
-from railtally.llm.steps import Steps
+from railtally.llm.steps import Steps, growing
 from railtally.llm.tasks import Batches, map_groups, portions, values_of
 from railtally.operators.graphs import connected_components
 from railtally.operators.joins import look_up
@@ -95,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     name = spare_name(docs, "survivor")
     classes = similarity_classes(docs, similarity)
     survivors = classes.where("doc_id = component_id").select(F.col("doc_id").alias(name))
-    kept = docs.join(survivors, F.col("doc_id") == F.col(name), "left_semi")
+    kept = docs.join(growing(survivors), F.col("doc_id") == F.col(name), "left_semi")
     once = kept.groupBy("doc_id").agg(F.min_by(F.struct("*"), bytes_of()).alias(name))
     return once.select(f"{name}.*").union(docs.where(F.col("doc_id").isNull()))
 
@@ -180,7 +180,7 @@ class _Join:
             "group long, doc_id long, label long",
         )
         verified = map_groups(
-            self._steps.keep(groups.distinct()).join(self._texts, "doc_id"),
+            growing(self._steps.keep(groups.distinct())).join(self._texts, "doc_id"),
             ["group"],
             partial(_verified_links, similarity=self._similarity, spanning=spanning),
             "source long, target long, jaccard double",

@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from railtally.llm.count_tree import count_vector
 from railtally.llm.hashing import shingle_sets
-from railtally.llm.steps import Steps
+from railtally.llm.steps import Steps, growing
 from railtally.llm.tasks import Batches, list_array, map_batches, portions, run_starts, values_of
 from railtally.operators.summaries import summarize
 
@@ -75,9 +75,8 @@ def neighbours(points: DataFrame, steps: Steps) -> DataFrame:
     cells = summarize(postings, ["cell"], leader=F.min("doc_id"), last=F.max("doc_id"))
     shared = steps.keep(cells.where("leader < last").drop("last"))
     size_class = F.col("cell").bitwiseAND((1 << _CLASS_BITS) - 1).alias("size_class")
-    return steps.keep(
-        postings.join(shared, "cell").select("leader", size_class, "doc_id").distinct()
-    )
+    led = postings.join(growing(shared), "cell")
+    return steps.keep(led.select("leader", size_class, "doc_id").distinct())
 
 
 def _tiers(texts: DataFrame, width: int, steps: Steps) -> tuple[np.ndarray, np.ndarray]:

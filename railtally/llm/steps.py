@@ -36,3 +36,11 @@ def broadcast_if_small(side: DataFrame, n_bytes: int) -> DataFrame:
     split the hot keys of the other side.
     """
     return F.broadcast(side) if n_bytes <= BROADCAST_BYTES else side
+
+
+def growing(side: DataFrame) -> DataFrame:
+    """Mark a join's side as one that grows with the corpus, and so is never broadcast.
+
+    A trial on a small corpus then runs the plan of the real job, and its costs scale up truly.
+    """
+    return side.hint("merge")
