@@ -23,7 +23,7 @@ from railtally.llm.columns import (
     text_of,
     total_length,
 )
-from railtally.llm.steps import Steps, broadcast_if_small
+from railtally.llm.steps import Steps, broadcast_if_small, growing
 from railtally.operators.summaries import summarize
 
 WINDOW = 10
@@ -69,7 +69,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """The rows in which ``find_contamination`` hits no word, with all their columns."""
     name = spare_name(docs, "contaminated")
     hit = _shared_runs(docs, benchmark, window).select(F.col("key").alias(name)).distinct()
-    return docs.join(Steps(docs.sparkSession).keep(hit), document_key() == F.col(name), "left_anti")
+    written = Steps(docs.sparkSession).keep(hit)
+    return docs.join(growing(written), document_key() == F.col(name), "left_anti")
 
 
 def fingerprints(words: Column, guarantee: int) -> Column:
@@ -125,7 +126,7 @@ def _shared_runs(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
         known, "fingerprint", "left_semi"
     )
     seeds = steps.keep(summarize(hits, ["key"], seeds=F.collect_set(F.struct("fingerprint", "at"))))
-    contexts = texts.join(seeds, "key").select(
+    contexts = texts.join(growing(seeds), "key").select(
         "key", F.inline(let(_words(), lambda words: _with_context(F.col("seeds"), words, window)))
     )
 

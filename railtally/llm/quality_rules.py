@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railtally.llm import robust_covariance
 from railtally.llm.columns import document_key, let, positions, spare_name, text_of
-from railtally.llm.steps import Steps, broadcast_if_small
+from railtally.llm.steps import Steps, broadcast_if_small, growing
 from railtally.operators.summaries import summarize
 
 REPEAT_WINDOW = 5
@@ -67,7 +67,7 @@ def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     name = spare_name(docs, "rejected")
     rejected = _verdicts(docs, rules).where("NOT kept").select(F.struct("key", "cell").alias(name))
     own = F.struct(document_key().alias("key"), _cell(rules).alias("cell"))
-    return docs.join(rejected, own == F.col(name), "left_anti")
+    return docs.join(growing(rejected), own == F.col(name), "left_anti")
 
 
 def text_statistics(text: Column) -> Column:

@@ -29,7 +29,7 @@ from railtally.llm.columns import (
     total_length,
 )
 from railtally.llm.hashing import window_anchors
-from railtally.llm.steps import Steps, broadcast_if_small
+from railtally.llm.steps import Steps, broadcast_if_small, growing
 from railtally.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
 from railtally.llm.tasks import Batches, map_batches, map_groups, portions, values_of
 from railtally.operators.summaries import summarize
@@ -71,7 +71,7 @@ def remove_repeats(
         gaps(spans, F.length(text)),
         lambda gap: F.substring(text, gap["start"] + 1, gap["stop"] - gap["start"]).cast("string"),
     )
-    return texts.join(removed, "id", "left").select(
+    return texts.join(growing(removed), "id", "left").select(
         "id.doc_id",
         F.length(text).cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -145,7 +145,7 @@ def _distinct_segments(places: DataFrame, texts: DataFrame, window: int) -> Data
         text = F.substring("text", one["start"] + 1, one["n_windows"] + window - 1)
         return one.dropFields("start", "n_windows").withField("text", text)
 
-    return texts.join(requests, "id").select(F.inline(F.transform("requests", fetch)))
+    return texts.join(growing(requests), "id").select(F.inline(F.transform("requests", fetch)))
 
 
 def _cut_segments(batches: Batches, window: int, gram: int) -> Batches:

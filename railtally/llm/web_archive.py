@@ -27,7 +27,7 @@ from railtally.llm import capture_index
 from railtally.llm.capture_index import CaptureIndex, Entry, url_key
 from railtally.llm.columns import bytes_of
 from railtally.llm.member_files import MemberFolder
-from railtally.llm.steps import Steps
+from railtally.llm.steps import Steps, growing
 from railtally.llm.tasks import Batches, map_batches, portions, values_of
 from railtally.llm.warc_records import (
     RESPONSE,
@@ -149,7 +149,7 @@ def _records(pages: DataFrame, min_revisit_bytes: int, steps: Steps) -> DataFram
     large = loaded.where(F.length("payload") >= min_revisit_bytes)
     groups = summarize(large, ["digest"], last=F.max(F.struct(page_id, "url")), n=F.count("*"))
     is_revisit = F.col("last").isNotNull() & ~page_id.eqNullSafe(F.col("last.page_id"))
-    return loaded.join(steps.keep(groups.where("n > 1")), "digest", "left").select(
+    return loaded.join(growing(steps.keep(groups.where("n > 1"))), "digest", "left").select(
         page_id,
         "url",
         F.when(is_revisit, REVISIT).otherwise(RESPONSE).alias("record_type"),
