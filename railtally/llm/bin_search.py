@@ -116,10 +116,11 @@ class _Sweep:
         for kind, part in self._parts(number).items():
             if kind not in self._offers:
                 insort(self._kinds, kind)
-            heappush(self._offers[kind], (self._fills[number], number, self._versions[number], part))
+            offer = (self._fills[number], number, self._versions[number], part)
+            heappush(self._offers[kind], offer)
 
     def _parts(self, number: int) -> dict[tuple[int, int], Part]:
-        """One item or pair of an underfull bin for each kind, that is weight and number of items."""
+        """One item or pair of an underfull bin for each kind: weight and number of items."""
         if self._fills[number] == self._capacity:
             return {}
         by_size: dict[int, list[int]] = defaultdict(list)

@@ -20,7 +20,9 @@ def count_vector(tokens: np.ndarray, n_groups: int) -> np.ndarray:
     return np.bincount(groups.astype(np.intp), minlength=n_groups).astype(np.int32)
 
 
-def is_similar(overlap: np.ndarray, sizes: np.ndarray, size: int, threshold: Fraction) -> np.ndarray:
+def is_similar(
+    overlap: np.ndarray, sizes: np.ndarray, size: int, threshold: Fraction
+) -> np.ndarray:
     """Whether sets of these sizes and one of at least ``size`` can reach a Jaccard threshold."""
     union = sizes + np.maximum(size - overlap, 0)
     return overlap * threshold.denominator >= union * threshold.numerator

@@ -100,13 +100,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = 20_000
             yield pa.record_batch({name: own[name], "sequence_id": sequence_ids, "offset": offsets})
 
     rank = F.xxhash64("doc_id", "piece", "length")
-    dealt = numbered.select(name, "length", rank.alias("rank"), F.pmod(rank, n_groups).alias("group"))
+    dealt = numbered.select(
+        name, "length", rank.alias("rank"), F.pmod(rank, n_groups).alias("group")
+    )
     places = map_groups(dealt, ["group"], place, f"{name} long, sequence_id long, offset long")
     return numbered.join(places, name).drop(name)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: its token ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return summarize(packed, ["sequence_id"], pieces=in_order).select(
         "sequence_id",

@@ -51,12 +51,13 @@ class _Encoder:
         n_known = len(self._words)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         learnt = self._learn(numbered.dictionary[n_known:])
-        self._words, self._word_ids = numbered.dictionary, pa.concat_arrays([self._word_ids, learnt])
+        self._words = numbered.dictionary
+        self._word_ids = pa.concat_arrays([self._word_ids, learnt])
         found = self._word_ids.take(numbered.indices[n_known:])
         return np.split(found.values.to_numpy(), found.offsets.to_numpy()[text_ends[:-1]])
 
     def _learn(self, words: pa.Array) -> pa.Array:
-        """Each word's ids. A token is as long as the bytes it stands for, which tells whose it is."""
+        """Each word's ids. The tokens' lengths in bytes tell which word they belong to."""
         calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
         ids = np.concatenate([self._ids([]), *(self._ids(some.to_pylist()) for some in calls)])
         word_ends = np.cumsum(pc.binary_length(words).to_numpy())

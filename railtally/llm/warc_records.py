@@ -51,9 +51,10 @@ def format_capture(capture: Capture, date: str) -> bytes:
     if capture.record_type == RESPONSE:
         head += b"\r\nContent-Length: %d" % len(capture.payload)
         return _format(fields, head + _BLANK_LINE + capture.payload)
+    original = _record_id(capture.refers_to, capture.refers_to_url, capture.digest, date)
     fields |= {
         "WARC-Profile": _REVISIT_PROFILE,
-        "WARC-Refers-To": _record_id(capture.refers_to, capture.refers_to_url, capture.digest, date),
+        "WARC-Refers-To": original,
         "WARC-Refers-To-Target-URI": target_uri(capture.refers_to_url),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": capture.refers_to,

@@ -55,7 +55,8 @@ def test_scores_equal_a_vote_taken_one_document_at_a_time(docs, examples, model)
         (own,) = quality_classifier._latent(weighted, model.axes)
         cosines = model.vectors.astype(float) @ own.astype(float)
         near = cosines >= sorted(cosines)[-60]
-        assert scores[i] == pytest.approx(np.average(model.labels[near], weights=cosines[near] ** 2))
+        vote = np.average(model.labels[near], weights=cosines[near] ** 2)
+        assert scores[i] == pytest.approx(vote)
     assert any(0.05 < value < 0.95 for value in scores.values())
 
 

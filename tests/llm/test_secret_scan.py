@@ -66,7 +66,8 @@ def test_unseen_random_strings_are_told_from_unseen_names(spark, model):
     alphabets += [alphabets[0] + "+/", string.ascii_uppercase + string.digits]
     keys = ["".join(rng.choices(own, k=rng.randint(24, 48))) for own in alphabets * 100]
     names = ORDINARY + ["".join(corpus.words(rng, 8)) for _ in range(400)]
-    rows = find_secrets(documents(spark, [f"é {token}." for token in keys + names]), model).collect()
+    docs = documents(spark, [f"é {token}." for token in keys + names])
+    rows = find_secrets(docs, model).collect()
     flagged = [("random", 2, len(row.text) - 1) in map(tuple, row.secrets) for row in rows]
     assert sum(flagged[: len(keys)]) >= 0.97 * len(keys)
     assert [name for name, is_flagged in zip(names, flagged[len(keys) :]) if is_flagged] == []

@@ -57,7 +57,7 @@ def test_every_page_comes_back_through_the_index(archive, pages):
 
 
 def test_a_url_finds_all_its_captures_and_no_others(spark, archive):
-    urls = ["EXAMPLE.org:80/a", "http://example.org/a", "http://hot.example.net", "http://a.a/", "~"]
+    urls = ["EXAMPLE.org:80/a", "http://example.org/a", "http://hot.example.net", "a.a", "~"]
     found = archive.fetch_urls(table(spark, [(url,) for url in urls], "url string")).collect()
     assert sorted(row.page_id for row in found) == [1, 4, *range(100, 160)]
 
@@ -105,7 +105,8 @@ def test_url_keys_reverse_the_host(spark):
         "http://example.org:8080": "org,example:8080)/",
         "": ")/",
     }
-    assert spark.range(1).select(*(url_key(F.lit(url)) for url in keys)).first() == (*keys.values(),)
+    found = spark.range(1).select(*(url_key(F.lit(url)) for url in keys)).first()
+    assert list(found) == list(keys.values())
 
 
 def test_a_search_equals_a_scan_and_reads_few_blocks(spark, set_conf, tmp_path, monkeypatch):
