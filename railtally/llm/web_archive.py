@@ -118,9 +118,11 @@ class WebArchive:
         # There is one part for each partition that sorted the index.
         parts = self.spark.read.schema(capture_index.PARTS).parquet(f"{self.folder}/parts")
         shared = self.spark.sparkContext.broadcast(sorted(Entry(*row) for row in parts.collect()))
-        # Sorted requests let a task read each directory and block once.
+        # Sorted requests let a task read each directory and block once. Their number of tasks is
+        # given, or Spark would size them by the few bytes of a request, not by the pages behind it.
+        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         prefix = F.concat(key, F.lit(" ")).cast("binary").alias("prefix")
-        ordered = requests.select(prefix).repartitionByRange("prefix").distinct()
+        ordered = requests.select(prefix).repartitionByRange(n_tasks, "prefix").distinct()
         return map_batches(
             ordered.sortWithinPartitions("prefix"),
             partial(_read_records, folder=self._uri(), parts=shared),
