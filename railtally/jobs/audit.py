@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions import json_text
 from railtally.operators.summaries import summarize
-from railtally.schemas import ANNOUNCEMENT_RECORD, MERGE_KEY
+from railtally.schemas import MERGE_KEY
 from railtally.sources import feed
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import Scratch
@@ -35,18 +36,17 @@ def audit_responses(lake: Lake, responses: DataFrame) -> DataFrame:
         "status",
         "n_copies",
         F.when(unusable, F.col("body")).alias("body"),
-        F.posexplode_outer("records").alias("record_seq", "as_sent"),
+        F.posexplode_outer("records").alias("record_seq", "record"),
     )
-    typed = F.try_variant_get("as_sent", "$", ANNOUNCEMENT_RECORD)
     rejected = F.col("record_seq").isNotNull() & ~feed.has_merge_key()
     # The bodies are parsed once, and their text is kept only where it goes to the quarantine.
     findings = Scratch(lake.spark).keep(
-        feed.announcement_columns(listed.withColumn("record", typed)).select(
+        feed.announcement_columns(listed).select(
             *once.columns,
             "status",
             F.col("record_seq").cast("long"),
             F.when(feed.has_merge_key(), F.struct(*MERGE_KEY)).alias("key"),
-            F.when(rejected, F.coalesce(F.to_json("as_sent"), F.lit("null"))).alias("record"),
+            F.when(rejected, json_text.as_json(F.col("record"))).alias("record"),
         )
     )
     quarantine = {
@@ -66,3 +66,10 @@ def audit_responses(lake: Lake, responses: DataFrame) -> DataFrame:
         n_rejected=F.count("record"),
         n_keys=F.count_distinct("key"),
     )
+
+
+def quarantine_lines(lake: Lake, torn_lines: DataFrame) -> DataFrame:
+    """Replace ``quarantine/lines`` by the landed lines that are no response, and return it."""
+    table = lake.table("quarantine", "lines")
+    table.replace(torn_lines)
+    return table.read()

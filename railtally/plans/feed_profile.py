@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from railtally.functions import json_text
 from railtally.functions.naming import NESTING_SEPARATOR, snake_case_column
-from railtally.functions.times import ISO_INSTANT
 from railtally.operators.summaries import summarize
 from railtally.schemas import MERGE_KEY, VERSION
 from railtally.sources.scratch import Scratch
@@ -14,6 +15,8 @@ JSON_TYPES = {
     "text": "string",
     "instant": "string",
     "integer": "number",
+    "long_integer": "number",
+    "huge_integer": "number",
     "decimal": "number",
     "boolean": "boolean",
 }
@@ -22,6 +25,9 @@ JSON_TYPES = {
 _USUAL_DEPTH = 3
 _UNOPENED = "unopened"
 
+# An integer of more digits may not survive in a double.
+_DOUBLE_DIGITS = 15
+
 
 def preview(records: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` earliest announcements, numbered by ``place``, each with the total record count."""
@@ -76,29 +82,32 @@ def field_inventory(statistics: DataFrame) -> DataFrame:
 
 
 def _leaves(records: DataFrame, depth: int) -> DataFrame:
-    tvf = records.sparkSession.tvf
-    fields = records.lateralJoin(tvf.variant_explode(F.col("record").outer()))
-    nodes = fields.dropna(subset="key").select(
-        "load_seq", F.array("key").alias("path"), F.col("value").alias("node")
+    record, node, entry = F.col("record"), F.col("node"), F.col("entry")
+    fields = records.where(json_text.is_object(record)).select(
+        "load_seq", F.inline(json_text.entries(record))
     )
+    nodes = fields.select("load_seq", F.array("key").alias("path"), F.col("value").alias("node"))
+    longer = F.concat("path", F.array(entry["key"]))
+    one_level_down = [
+        F.when(entry.isNotNull(), longer).otherwise(F.col("path")).alias("path"),
+        F.when(entry.isNotNull(), entry["value"]).otherwise(node).alias("node"),
+    ]
     for _ in range(depth - 1):
-        opened = F.col("pos").isNotNull()
-        nodes = nodes.lateralJoin(tvf.variant_explode_outer(F.col("node").outer())).select(
-            "load_seq",
-            F.when(opened, F.concat("path", F.array("key"))).otherwise(F.col("path")).alias("path"),
-            F.when(opened, F.col("value")).otherwise(F.col("node")).alias("node"),
-        )
-    typed = nodes.withColumn("type", F.schema_of_variant("node"))
-    return typed.withColumn("kind", _kind(F.col("node"), F.col("type")))
+        opened = nodes.withColumn("entry", F.explode_outer(json_text.entries(node)))
+        nodes = opened.select("load_seq", *one_level_down)
+    return nodes.withColumn("kind", _kind(node))
 
 
-def _kind(value: Column, variant_type: Column) -> Column:
+def _kind(node: Column) -> Column:
     """The kind of a value; null for what holds no value, such as a JSON null or an empty list."""
-    is_instant = value.cast("string").rlike(ISO_INSTANT) & value.try_cast("timestamp").isNotNull()
     return (
-        F.when(variant_type == "STRING", F.when(is_instant, "instant").otherwise("text"))
-        .when(variant_type == "BIGINT", "integer")
-        .when(variant_type == "BOOLEAN", "boolean")
-        .when(~variant_type.contains("<") & (variant_type != "VOID"), "decimal")
-        .when(~variant_type.isin("VOID", "ARRAY<VOID>", "OBJECT<>"), _UNOPENED)
+        F.when(json_text.read(node, TimestampType()).isNotNull(), "instant")
+        .when(json_text.is_string(node), "text")
+        .when(node.isNull() | node.isin("{}", "[]"), F.lit(None))
+        .when(json_text.is_object(node) | json_text.is_list(node), _UNOPENED)
+        .when(node.isin("true", "false"), "boolean")
+        .when(node.rlike("[.eE]"), "decimal")
+        .when(F.length(node) <= _DOUBLE_DIGITS, "integer")
+        .when(node.try_cast("long").isNotNull(), "long_integer")
+        .otherwise("huge_integer")
     )

@@ -46,6 +46,9 @@ LISTS = {
     "type_of_traffic": ("description", "traffic_type"),
 }
 
+# The column by which the rows of a list within a list name their announcement.
+ROOT_ID = "root_id"
+
 # Feed fields whose column is not simply the name in snake_case; ORDER is an SQL keyword.
 FEED_RENAMES = {"Order": "order_no"}
 
@@ -76,22 +79,16 @@ LOAD_RUNS = """
     days_back int"""
 RESPONSES = "load_seq bigint, fetched_at timestamp, http_status int, body string"
 
-# Records as the feed sends them. Times are declared as text and parsed afterwards, because a
-# cast would read a time without an offset in the session's zone.
+# Records as the feed sends them.
 ANNOUNCEMENT_RECORD = """struct<
     AdvertisedTrainIdent string, LocationSignature string, ActivityType string,
-    AdvertisedTimeAtLocation string, EstimatedTimeAtLocation string, TimeAtLocation string,
+    AdvertisedTimeAtLocation timestamp, EstimatedTimeAtLocation timestamp, TimeAtLocation timestamp,
     TrackAtLocation string, Canceled boolean, Advertised boolean,
     Operator string, TrainOwner string,
     FromLocation array<struct<LocationName string, Priority bigint, Order bigint>>,
     ToLocation array<struct<LocationName string, Priority bigint, Order bigint>>,
     ProductInformation array<struct<Description string>>,
     TypeOfTraffic array<struct<Description string>>>"""
-ANNOUNCEMENT_TIMES = (
-    "advertised_time_at_location",
-    "estimated_time_at_location",
-    "time_at_location",
-)
 STATION_RECORD = """struct<
     LocationSignature string, AdvertisedLocationName string, Geometry struct<WGS84 string>,
-    Advertised boolean, Deleted boolean, CountyNo variant>"""
+    Advertised boolean, Deleted boolean>"""

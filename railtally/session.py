@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A response that names a field twice is read, the last value winning, not quarantined.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every column costs more than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,8 @@
 """From saved responses to typed records.
 
-A body is ``{"RESPONSE": {"RESULT": [{"<kind>": [record, ...]}]}}``. It is parsed once, into
-Spark's VARIANT type, and each record is then read against a declared schema. So one unreadable
-value becomes null and costs neither its record nor the rest of the response.
+A body is ``{"RESPONSE": {"RESULT": [{"<kind>": [record, ...]}]}}``. It is split into its records
+first, and each record is then read against a declared schema. So a body may have any size, and one
+unreadable value becomes null and costs neither its record nor the rest of the response.
 """
 
 from functools import reduce
@@ -10,18 +10,16 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railtally import schemas
-from railtally.functions.times import parse_instant
+from railtally.functions import json_text
 from railtally.operators.nesting import normalize_columns
 
 # The names of the record lists in a result.
 ANNOUNCEMENT_LIST = "TrainAnnouncement"
 STATION_LIST = "TrainStation"
 
-# The record type that keeps a record as it came.
-UNTYPED = "variant"
-
 OK = "ok"
 FIRST_HTTP_ERROR = 400
 
@@ -31,37 +29,38 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["load_seq"])
 
 
-def open_responses(responses: DataFrame, kind: str, record_type: str = UNTYPED) -> DataFrame:
-    """Add each response's ``status`` and, if that is ok, its ``records`` as an array.
+def open_responses(responses: DataFrame, kind: str) -> DataFrame:
+    """Add each response's ``status`` and, if that is ok, its ``records`` as ``json_text`` nodes.
 
     The status is the first that applies of ``http_error``, ``malformed`` (not exactly one JSON
     document), ``no_result`` (no object as the first result) and ``ok``. Later results are ignored.
     """
-    # Spark's parser stops after one value and overlooks what follows it. So the body is parsed as
-    # the first element of an array whose second element, a digest of the body, must come out too.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    # A generated column is computed once; a plain one would be parsed again for every filter on it.
-    parsed = responses.withColumn("_sealed", F.explode(F.array(F.try_parse_json(sealed))))
-    result = "$[0].RESPONSE.RESULT[0]"
+
+    def first_result(document: Column) -> Column:
+        results = json_text.field(json_text.field(document, "RESPONSE"), "RESULT")
+        return F.get(json_text.elements(results), 0)
+
+    found = F.transform(json_text.documents(F.col("body")), first_result)
+    result = F.col("_found")[0]
     status = (
         F.when(F.col("http_status") >= FIRST_HTTP_ERROR, "http_error")
-        .when(~F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal), "malformed")
-        .when(F.try_variant_get("_sealed", result, "struct<>").isNull(), "no_result")
-        .otherwise(OK)
+        .when(F.col("_found").isNull(), "malformed")
+        .when(json_text.is_object(result), OK)
+        .otherwise("no_result")
     )
-    records = F.try_variant_get("_sealed", f"{result}.{kind}", f"array<{record_type}>")
+    records = json_text.elements(json_text.field(result, kind))
     return (
-        parsed.withColumn("status", status)
+        responses.withColumn("_found", computed_once(found))
+        .withColumn("status", status)
         .withColumn("records", F.when(F.col("status") == OK, records))
-        .drop("_sealed")
+        .drop("_found")
     )
 
 
-def feed_records(responses: DataFrame, kind: str, record_type: str = UNTYPED) -> DataFrame:
-    """Every ``record`` of the usable responses, with its poll and its position from 0."""
+def feed_records(responses: DataFrame, kind: str) -> DataFrame:
+    """Every ``record`` node of the usable responses, with its poll and its position from 0."""
     # For an inner explode, Spark would build the array once more only to test that it isn't empty.
-    listed = open_responses(responses, kind, record_type).select(
+    listed = open_responses(responses, kind).select(
         "load_seq", "fetched_at", F.posexplode_outer("records").alias("record_seq", "record")
     )
     records = listed.dropna(subset="record_seq")
@@ -69,9 +68,8 @@ def feed_records(responses: DataFrame, kind: str, record_type: str = UNTYPED) ->
 
 
 def announcement_columns(records: DataFrame) -> DataFrame:
-    """Replace the typed ``record`` by the announcement's columns and lists."""
-    times = {name: parse_instant(F.col(name)) for name in schemas.ANNOUNCEMENT_TIMES}
-    return _as_columns(records).withColumns(times)
+    """Add the declared columns and lists of the announcement in each ``record``."""
+    return _with_columns(records, schemas.ANNOUNCEMENT_RECORD)
 
 
 def has_merge_key() -> Column:
@@ -79,26 +77,36 @@ def has_merge_key() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in schemas.MERGE_KEY))
 
 
-def announcements_in(
-    responses: DataFrame, record_type: str = schemas.ANNOUNCEMENT_RECORD
-) -> DataFrame:
-    """The accepted announcements, shaped like the announcement log and not yet merged."""
-    records = feed_records(responses, ANNOUNCEMENT_LIST, record_type)
-    return announcement_columns(records).where(has_merge_key())
+def announcements_in(responses: DataFrame, keep_record: bool = False) -> DataFrame:
+    """The accepted announcements, shaped like the announcement log and not yet merged.
+
+    With ``keep_record``, each keeps its ``record``, from which further fields can be read.
+    """
+    records = feed_records(responses, ANNOUNCEMENT_LIST)
+    accepted = announcement_columns(records).where(has_merge_key())
+    return accepted if keep_record else accepted.drop("record")
 
 
 def stations_in(responses: DataFrame) -> DataFrame:
     """The station records that have a code; ``county_no`` is a list even if sent as a number."""
-    records = _as_columns(feed_records(responses, STATION_LIST, schemas.STATION_RECORD))
+    records = _with_columns(feed_records(responses, STATION_LIST), schemas.STATION_RECORD)
+    sent = json_text.field(F.col("record"), "CountyNo")
     counties = F.coalesce(
-        F.try_variant_get("county_no", "$", "array<int>"),
-        F.array(F.try_variant_get("county_no", "$", "int")),
+        json_text.read(sent, T.ArrayType(T.LongType())),
+        F.when(sent.isNotNull(), F.array(json_text.read(sent, T.LongType()))),
     )
-    given = F.col("county_no").isNotNull() & ~F.is_variant_null("county_no")
     with_code = records.dropna(subset="location_signature")
-    return with_code.withColumn("county_no", F.when(given, counties))
+    return with_code.withColumn("county_no", counties).drop("record")
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generated column. A plain one is computed again for each filter on it."""
+    return F.explode(F.array(value))
 
 
-def _as_columns(records: DataFrame) -> DataFrame:
-    others = (name for name in records.columns if name != "record")
-    return normalize_columns(records.select(*others, "record.*"))
+def _with_columns(records: DataFrame, record_type: str) -> DataFrame:
+    declared = T.DataType.fromDDL(record_type)
+    opened = computed_once(json_text.fields(F.col("record"), declared.names))
+    values = json_text.read_fields(F.col("_opened"), declared)
+    typed = records.withColumn("_opened", opened).select(*records.columns, *values)
+    return normalize_columns(typed)
