@@ -7,7 +7,7 @@ that were written after that moment, so that a daily load needn't read the whole
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,6 +16,7 @@ from railtally.operators.summaries import summarize
 
 _EXACT_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _ROW_GROUP = 100_000
+_REQUIRED = ["load_seq", "fetched_at", "http_status"]
 
 
 def read_responses(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
@@ -28,31 +29,50 @@ def stream_responses(spark: SparkSession, path: str, files_per_batch: int | None
     return _complete(_stream(spark, schemas.RESPONSES, files_per_batch).json(path))
 
 
+def read_torn_lines(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
+    """The ``file`` and ``text`` of each line that ``read_responses`` leaves out as no response."""
+    saved = F.from_json("value", schemas.RESPONSES)
+    is_torn = F.exists(F.array(*(saved[name].isNull() for name in _REQUIRED)), lambda lacks: lacks)
+    lines = _reader(spark, since).text(path).where(F.col("value").rlike(r"\S") & is_torn)
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
+
+
 def read_documents(
-    spark: SparkSession, path: str, per_line: bool = False, since: datetime | None = None
+    spark: SparkSession,
+    path: str,
+    per_line: bool = False,
+    since: datetime | None = None,
+    lines_per_file: int = 100_000,
 ) -> DataFrame:
     """Read bare response bodies, one per file or one per line, as successful responses.
 
-    The first number in a file's name is its ``load_seq``, as in ``poll-1700.json``; further lines
-    of the file count up from there. ``fetched_at`` is the time that the file was written.
+    The digits in a file's name are its number, as in ``poll-1700.json`` or ``2026-10-21.json``. It
+    is the ``load_seq`` of a whole file. That of a line is the number times ``lines_per_file`` plus
+    the line, so a later file always wins. ``fetched_at`` is the time that the file was written.
+
+    Names that give the files no clear order raise ``ValueError``, and a file of more lines than
+    are provided for fails the read. So no response is ever taken for a copy of another.
     """
-    name = F.col("_metadata.file_name")
-    number = F.coalesce(
-        F.regexp_extract(name, r"\d+", 0).try_cast("long"),
-        F.raise_error(F.concat(F.lit("no poll number in the file name "), name)),
-    )
-    documents = _reader(spark, since).text(path, wholetext=not per_line)
-    responses = documents.select(
-        number.alias("load_seq"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+    _check_names(spark, path)
+    responses = (
+        _reader(spark, since)
+        .text(path, wholetext=not per_line)
+        .select(
+            _file_number().alias("load_seq"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            F.lit(200).alias("http_status"),
+            F.col("value").alias("body"),
+        )
     )
     if not per_line:
         return responses
+    first = F.try_multiply(F.col("load_seq"), F.lit(lines_per_file))
+    load_seq = F.coalesce(
+        F.when(F.col("line") < lines_per_file, F.try_add(first, F.col("line"))),
+        F.raise_error(F.concat(F.lit("lines_per_file can't number the lines of "), "file_path")),
+    )
     lines = _with_line_numbers(responses).where(F.trim("body") != "")
-    numbered = lines.withColumn("load_seq", F.col("load_seq") + F.col("line"))
-    return numbered.select(*responses.columns)
+    return lines.withColumn("load_seq", load_seq).select(*responses.columns)
 
 
 def stream_polls(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
@@ -83,6 +103,29 @@ def deliveries(archived: DataFrame, n: int) -> list[DataFrame]:
     return [*parts, archived]
 
 
+def _digit_groups() -> Column:
+    stem = F.regexp_replace("_metadata.file_name", r"%\p{XDigit}{2}|(\.[A-Za-z]\w*)+$", " ")
+    return F.regexp_extract_all(stem, F.lit(r"\d+"), 0)
+
+
+def _file_number() -> Column:
+    return F.array_join(_digit_groups(), "").try_cast("long")
+
+
+def _check_names(spark: SparkSession, path: str) -> None:
+    """Refuse a folder in which the files' numbers are missing, equal or not comparable."""
+    # Digits keep their order when joined only if all groups but the first have fixed widths.
+    later_groups = F.filter(_digit_groups(), lambda _, position: position > 0)
+    files = spark.read.format("binaryFile").load(path)
+    n_files, n_numbers, n_forms = files.agg(
+        F.count("*"),
+        F.count_distinct(_file_number()),
+        F.count_distinct(F.transform(later_groups, lambda digits: F.length(digits))),
+    ).first()
+    if n_numbers < n_files or n_forms > 1:
+        raise ValueError(f"every file in {path} needs a number of its own, all written alike")
+
+
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Add each row's ``line`` in its text file, from 0, although many tasks read that file."""
     split = ["file_path", "file_block_start"]
@@ -110,4 +153,4 @@ def _stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> Da
 
 def _complete(responses: DataFrame) -> DataFrame:
     """Leave out lines that are no saved response at all, such as one cut off while written."""
-    return responses.dropna(subset=["load_seq", "fetched_at", "http_status"])
+    return responses.dropna(subset=_REQUIRED)
