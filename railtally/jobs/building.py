@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,18 +19,19 @@ from railtally.sources.lake import (
     RawTables,
     register_views,
 )
-from railtally.sources.tables import days_of
+from railtally.sources.tables import Day, days_of
 
 logger = logging.getLogger(__name__)
 
 
 def write_marts(
-    lake: Lake, staged: DataFrame, stations: DataFrame, days: Sequence[date] | None = None
+    lake: Lake, staged: DataFrame, stations: DataFrame, days: Sequence[Day] | None = None
 ) -> dict[str, DataFrame]:
     """Replace the three marts, or just some days of them, and return what was written.
 
-    Each mart is made from the written copy of the one before, so nothing is computed twice and
-    Spark knows the train dimension's true size when it chooses how to join it.
+    Each mart is made from the written copy of the one before, so Spark knows the train dimension's
+    true size when it chooses how to join it. ``staged`` is read twice, narrowly the first time. A
+    mart stays as it was until its replacement is complete.
     """
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def write_marts(
     return {TRAINS: trains, PASSAGES: fact, DAILY_SUMMARY: summary}
 
 
-def build_marts(lake: Lake, raw: RawTables, days: Sequence[date] | None = None) -> DataFrame:
+def build_marts(lake: Lake, raw: RawTables, days: Sequence[Day] | None = None) -> DataFrame:
     """Rebuild the marts from raw tables, check them, and return the ten checks' results.
 
     The two staging models become temporary views. The results are stored as ``mart/check_results``
@@ -72,7 +72,7 @@ def build_marts(lake: Lake, raw: RawTables, days: Sequence[date] | None = None)
     return results
 
 
-def refresh_marts(lake: Lake, polls: DataFrame, stations: DataFrame) -> list[date]:
+def refresh_marts(lake: Lake, polls: DataFrame, stations: DataFrame) -> list[Day]:
     """Bring the marts up to date from new polls, rewriting only the days that they mention.
 
     Returns those days. Other days keep their files, and so also the station names that they were

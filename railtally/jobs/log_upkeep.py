@@ -15,12 +15,9 @@ from railtally.sources.lake import ANNOUNCEMENTS, CHILD_PREFIX, Lake
 from railtally.sources.scratch import Scratch
 from railtally.sources.tables import Table, concurrently
 
-_COMPACTION = "compaction"
-
 
 def compacted_log(lake: Lake) -> Table:
-    """The table that ``compact_log`` writes, after completing a rewrite that was stopped."""
-    lake.staging(_COMPACTION).finish()
+    """The table that ``compact_log`` writes."""
     return lake.table("log", "compacted", DAY)
 
 
@@ -31,14 +28,10 @@ def compact_log(lake: Lake, log: DataFrame) -> DataFrame:
     announcements. The log may itself include the compacted table, as when new polls are added to
     it. Returns each day's rows before and after, and its distinct announcements.
     """
-    table, staging = compacted_log(lake), lake.staging(_COMPACTION)
+    table = compacted_log(lake)
     rows_per_day = summarize(with_day(log, lake.config), [DAY], n_rows_before=F.count("*"))
     before = Scratch(lake.spark).keep(rows_per_day)
-    changed = with_day(versions.changed_versions(log.drop(DAY)), lake.config)
-    if table.exists():
-        staging.rewrite({table: changed})
-    else:
-        table.replace(changed)
+    table.replace(with_day(versions.changed_versions(log.drop(DAY)), lake.config))
     after = summarize(
         table.read(), [DAY], n_rows_after=F.count("*"), n_keys=F.count_distinct(*MERGE_KEY)
     )

@@ -5,7 +5,6 @@ in progress.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +24,11 @@ from railtally.sources.lake import (
     Lake,
     register_views,
 )
-from railtally.sources.tables import Table, concurrently
+from railtally.sources.tables import Day, Table, concurrently
 
 
 def served_table(spark: SparkSession, serving: str, name: str) -> Table:
-    """A table in a serving folder; like the marts themselves, their copies are divided by day."""
+    """A published table or report. Like the marts themselves, their copies are divided by day."""
     return Table(Location(spark, serving) / name, DAY if name in MARTS else None)
 
 
@@ -40,20 +39,30 @@ def register_served_views(spark: SparkSession, serving: str) -> None:
 
 
 def publish(
-    lake: Lake, stations: DataFrame, serving: str, days: Sequence[date] | None = None
+    lake: Lake, stations: DataFrame, serving: str, days: Sequence[Day] | None = None
 ) -> DataFrame:
     """Replace the serving copies of the live stations and of the marts, or of some days of them.
 
-    Returns ``table_name`` and ``n_rows``, counted from the copies.
+    Readers keep all four earlier tables until all four whole replacements are written. If a write
+    fails, its error is raised and publishing again is all the repair that is needed. Returns
+    ``table_name`` and ``n_rows``, counted from the copies.
     """
     tables = {name: served_table(lake.spark, serving, name) for name in (*MARTS, STAGED_STATIONS)}
     if tables[PASSAGES].folder.is_same(lake.mart(PASSAGES).folder):
         raise ValueError("the serving folder must not be the folder of the marts")
-    copies = [
-        partial(tables[name].replace, lake.mart(name).read(days), days, arranged=True)
-        for name in MARTS
-    ]
-    concurrently(lake.spark, [*copies, partial(tables[STAGED_STATIONS].replace, stations)])
+    if days is None:
+        frames = {name: lake.mart(name).read() for name in MARTS} | {STAGED_STATIONS: stations}
+        writes = {name: partial(tables[name].prepare, frames[name], True) for name in tables}
+        # The fact is by far the largest, so if it fails the others aren't worth writing.
+        switches = [writes.pop(PASSAGES)(), *concurrently(lake.spark, writes.values())]
+        for switch in switches:
+            switch()
+    else:
+        copies = [
+            partial(tables[name].replace, lake.mart(name).read(days), days, arranged=True)
+            for name in MARTS
+        ]
+        concurrently(lake.spark, [*copies, partial(tables[STAGED_STATIONS].replace, stations)])
     return _row_counts(tables, "table_name")
 
 
@@ -62,15 +71,19 @@ def refresh_dashboard(
     serving: str,
     destination: str,
     station: str,
-    days: str = ALL_DAYS,
+    days: str | None = None,
     config: Config = DEFAULT,
 ) -> DataFrame:
     """Write the nine reports for a station name and a day pattern, from the published fact alone.
 
-    Returns ``report`` and ``n_rows``, counted from the written reports.
+    Without a pattern they are for the newest published day, as the dashboard opens. Returns
+    ``report`` and ``n_rows``, counted from the written reports.
     """
-    frames = reports.dashboard(served_table(spark, serving, PASSAGES).read(), station, days, config)
-    tables = {name: Table(Location(spark, destination) / name) for name in frames}
+    fact = served_table(spark, serving, PASSAGES).read()
+    if days is None:
+        days = reports.latest_day(fact) or ALL_DAYS
+    frames = reports.dashboard(fact, station, days, config)
+    tables = {name: served_table(spark, destination, name) for name in frames}
     concurrently(spark, (partial(tables[name].replace, df) for name, df in frames.items()))
     return _row_counts(tables, "report")
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from railtally.config import DEFAULT, Config
 from railtally.schemas import DAY
 from railtally.sources.files import Location
 from railtally.sources.scratch import Scratch
-from railtally.sources.tables import Staging, Table
+from railtally.sources.tables import Day, Staging, Table
 
 ANNOUNCEMENTS = "train_announcements"
 CHILD_PREFIX = f"{ANNOUNCEMENTS}__"
@@ -93,9 +92,9 @@ class Lake:
         """Every stored child table of the announcements, by the name of its list."""
         names = (self.folder / "raw").names()
         lists = [name.removeprefix(CHILD_PREFIX) for name in names if name.startswith(CHILD_PREFIX)]
-        return {name: self.child(name) for name in lists}
+        return {name: self.child(name) for name in lists if self.child(name).exists()}
 
-    def raw(self, days: Sequence[date] | None = None) -> RawTables:
+    def raw(self, days: Sequence[Day] | None = None) -> RawTables:
         """The raw tables, with the announcements of all days or of some."""
         children = {name: table.read(days) for name, table in self.children().items()}
         return RawTables(self.announcements.read(days), children, self.stations.read())

@@ -1,7 +1,7 @@
-"""Plain Parquet tables that are replaced whole or a day at a time.
+"""Parquet tables that are replaced whole or a day at a time, by one writer at a time.
 
-Any Parquet reader can read them. There is one writer at a time, and a reader that runs during a
-write may see a mix of old and new days.
+A write that fails midway leaves the table as it was. A reader never sees part of a whole
+replacement, but may see a mix of old and new days while single days are being moved into place.
 """
 
 import json
@@ -10,9 +10,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,24 +21,41 @@ from railtally.schemas import DAY
 from railtally.sources.files import Location
 
 SCHEMA_FILE = "_schema.json"
+GENERATION_FILE = "_generation"
+COPIES = ("copy-a", "copy-b")
 
+# A date, or its text if it lies outside the years 1 to 9999, as a placeholder time's day can.
+Day = date | str
 
-def days_of(df: DataFrame, column: str = DAY) -> list[date]:
+Result = TypeVar("Result")
+
+
+def days_of(df: DataFrame, column: str = DAY) -> list[Day]:
     """The distinct dates in a column, in order. The calendar bounds their number."""
-    return sorted(day for (day,) in df.select(column).distinct().collect())
+    day = F.col(column)
+    is_ordinary = F.year(day).between(date.min.year, date.max.year)
+    found = df.select(day).distinct().select(F.unix_date(day), day.cast("string"), is_ordinary)
+    return [date.fromisoformat(text) if fits else text for _, text, fits in sorted(found.collect())]
+
 
+def is_on(days: Sequence[Day], column: str = DAY) -> Column:
+    """Whether the date in a column is one of the days."""
+    return F.col(column).cast("string").isin([str(day) for day in days])
 
-def concurrently(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
+
+def concurrently(spark: SparkSession, writes: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent writes as concurrent Spark jobs, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in started:
-        write.result()
+    return [write.result() for write in started]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder, with a subfolder per date if it has a ``day_column``.
+    """A folder with two copies of a plain Parquet table, by date if it has a ``day_column``.
+
+    The copy with the greater number in its ``_generation`` file is the table. A whole replacement
+    overwrites the other copy and writes that file last.
 
     The schema is saved beside the data. So an empty table is readable, and after a load adds a
     column, older files read it as null without anyone opening all their footers.
@@ -49,98 +67,121 @@ class Table:
     folder: Location
     day_column: str | None = None
 
-    def exists(self) -> bool:
-        return (self.folder / SCHEMA_FILE).exists()
+    @property
+    def data(self) -> Location:
+        """The current copy, which any Parquet reader can read."""
+        return self._copy(max(self._generation(), 1))
 
-    def schema(self) -> StructType:
-        try:
-            return StructType.fromJson(json.loads((self.folder / SCHEMA_FILE).read_text()))
-        except json.JSONDecodeError:
-            return self.folder.spark.read.parquet(self.folder.path, mergeSchema=True).schema
+    def exists(self) -> bool:
+        return self._generation() > 0
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+    def read(self, days: Sequence[Day] | None = None) -> DataFrame:
         """All rows, or those of some days; then no other day's files are even listed."""
-        spark, schema = self.folder.spark, self.schema()
-        folders = [self.folder] if days is None else map(self._day_folder, self.stored_days(days))
-        paths = [folder.path for folder in folders]
-        if not paths:
+        spark, data = self.folder.spark, self.data
+        schema = _schema_of(data)
+        folders = [data] if days is None else self._day_folders(data, days)
+        if not folders:
             return spark.range(0).select(
                 *(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
             )
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).to(schema)
+        reader = spark.read.schema(schema).option("basePath", data.path)
+        return reader.parquet(*(folder.path for folder in folders)).to(schema)
 
-    def stored_days(self, days: Sequence[date]) -> list[date]:
-        """Those of the days that have a folder."""
-        names = set(self.folder.names())
-        return [day for day in days if self._day_name(day) in names]
+    def has_any(self, days: Sequence[Day]) -> bool:
+        """Whether one of the days has a folder."""
+        return bool(self._day_folders(self.data, days))
 
     def create_like(self, df: DataFrame) -> "Table":
         """Create the table, empty and with the frame's columns, unless it exists."""
         if not self.exists():
-            self._save_schema(df)
+            self._claim_folder()
+            _save_schema(df, self._copy(1))
+            self._switch_to(1)
         return self
 
+    def prepare(self, df: DataFrame, arranged: bool = False) -> Callable[[], None]:
+        """Write a whole replacement, which readers see once the returned function is called.
+
+        The frame may read the table. Rows that are ``arranged`` by day already need no shuffle.
+        """
+        self._claim_folder()
+        generation = self._generation() + 1
+        spare = self._copy(generation)
+        self._writer(df, spare, arranged).save(mode="overwrite", partitionOverwriteMode="static")
+        _save_schema(df, spare)
+        return partial(self._switch_to, generation)
+
     def replace(
-        self, df: DataFrame, days: Sequence[date] | None = None, arranged: bool = False
+        self, df: DataFrame, days: Sequence[Day] | None = None, arranged: bool = False
     ) -> None:
         """Replace the whole table, or only some days, which must then include all of ``df``.
 
-        Other days keep their files. Rows that are ``arranged`` by day already need no shuffle.
+        Other days keep their files.
         """
-        writer = self._writer(df, arranged).mode("overwrite")
         if days is None:
-            writer.save(partitionOverwriteMode="static")
-            self._save_schema(df)
+            self.prepare(df, arranged)()
             return
 
-        self._save_schema(df)
-        old_files = {day: self._day_folder(day).any_data_file() for day in self.stored_days(days)}
-        writer.save(partitionOverwriteMode="dynamic")
+        data = self.create_like(df).data
+        _save_schema(df, data)
+        old_files = {folder: folder.any_data_file() for folder in self._day_folders(data, days)}
+        self._writer(df, data, arranged).save(mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over a day for which there are no rows any more.
-        for day, old_file in old_files.items():
+        for folder, old_file in old_files.items():
             if old_file and old_file.exists():
-                nothing = df.drop(self.day_column).limit(0)
-                nothing.write.parquet(self._day_folder(day).path, mode="overwrite")
+                df.drop(self.day_column).limit(0).write.parquet(folder.path, mode="overwrite")
 
     def append(self, df: DataFrame) -> None:
-        self._save_schema(df)
-        self._writer(df).save(mode="append")
+        data = self.create_like(df).data
+        _save_schema(df, data)
+        self._writer(df, data).save(mode="append")
+
+    def _generation(self) -> int:
+        stamps = ((self.folder / copy / GENERATION_FILE).read_text() for copy in COPIES)
+        return max(int(stamp) if stamp.endswith("\n") else 0 for stamp in stamps)
+
+    def _copy(self, generation: int) -> Location:
+        return self.folder / COPIES[(generation - 1) % len(COPIES)]
+
+    def _switch_to(self, generation: int) -> None:
+        (self._copy(generation) / GENERATION_FILE).write_text(f"{generation}\n")
 
     def _claim_folder(self) -> None:
-        # The mark lies beside the folder, where an interrupted overwrite can't take it along.
-        parent, _, name = self.folder.path.rpartition("/")
-        mark = Location(self.folder.spark, parent) / f"_{name}.table"
+        mark = self.folder / "_railtally"
         if not mark.exists():
             if self.folder.names():
                 raise FileExistsError(f"{self.folder.path} holds files that railtally didn't write")
             mark.write_text("")
 
-    def _writer(self, df: DataFrame, arranged: bool = False) -> DataFrameWriter:
-        self._claim_folder()
+    def _writer(self, df: DataFrame, copy: Location, arranged: bool = False) -> DataFrameWriter:
         partition = [self.day_column] if self.day_column else []
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         rows = df.hint("rebalance", *partition) if partition and not arranged else df
-        return rows.write.format("parquet").partitionBy(partition).option("path", self.folder.path)
+        return rows.write.format("parquet").partitionBy(partition).option("path", copy.path)
+
+    def _day_folders(self, copy: Location, days: Sequence[Day]) -> list[Location]:
+        wanted = {f"{self.day_column}={day}" for day in days}
+        return [copy / name for name in copy.names() if name in wanted]
 
-    def _save_schema(self, df: DataFrame) -> None:
-        file, text = self.folder / SCHEMA_FILE, df.schema.toNullable().json()
-        if file.read_text() != text:
-            self._claim_folder()
-            file.write_text(text)
 
-    def _day_name(self, day: date) -> str:
-        return f"{self.day_column}={day.isoformat()}"
+def _schema_of(copy: Location) -> StructType:
+    try:
+        return StructType.fromJson(json.loads((copy / SCHEMA_FILE).read_text()))
+    except json.JSONDecodeError:
+        return copy.spark.read.parquet(copy.path, mergeSchema=True).schema
 
-    def _day_folder(self, day: date) -> Location:
-        return self.folder / self._day_name(day)
+
+def _save_schema(df: DataFrame, copy: Location) -> None:
+    file, text = copy / SCHEMA_FILE, df.schema.toNullable().json()
+    if file.read_text() != text:
+        file.write_text(text)
 
 
 @dataclass(frozen=True)
 class Staging:
-    """Rewrites tables whose new rows are computed from their old ones.
+    """Rewrites days whose new rows are computed from their old ones.
 
-    Overwriting such a table directly would lose rows if the job stopped halfway. So the new rows
+    Overwriting such a day directly would lose rows if the job stopped halfway. So the new rows
     are first written to the writer's own folder under ``root``, then a note says where they belong,
     then they are copied into place and the note is cleared. A stop before the note leaves the
     tables as they were. After it, ``finish`` repeats the copy, and a writer must call that before
@@ -154,21 +195,19 @@ class Staging:
         self,
         table: Table,
         batch: DataFrame,
-        days: Sequence[date],
+        days: Sequence[Day],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Replace some days, which include all of the batch's, by ``combine(stored, batch)``."""
         self.finish()
         merged = combine(table.create_like(batch).read(days), batch)
-        if table.stored_days(days):
+        if table.has_any(days):
             self.rewrite({table: merged}, days)
         else:
             table.replace(merged, days)
 
-    def rewrite(
-        self, frames: Mapping[Table, DataFrame], days: Sequence[date] | None = None
-    ) -> None:
-        """Replace the given days of tables under the root, or the whole tables: all or none."""
+    def rewrite(self, frames: Mapping[Table, DataFrame], days: Sequence[Day]) -> None:
+        """Replace the given days of tables under the root: all or none."""
         concurrently(
             self.root.spark,
             (partial(self._slot(number).replace, df) for number, df in enumerate(frames.values())),
@@ -178,7 +217,7 @@ class Staging:
                 [table.folder.path.removeprefix(self.root.path).lstrip("/"), table.day_column]
                 for table in frames
             ],
-            "days": None if days is None else [day.isoformat() for day in days],
+            "days": [str(day) for day in days],
         }
         self._note.write_text(json.dumps(note))
         self.finish()
@@ -189,7 +228,7 @@ class Staging:
             note = json.loads(self._note.read_text())
         except json.JSONDecodeError:
             return
-        days = note["days"] and [date.fromisoformat(day) for day in note["days"]]
+        days = note["days"]
         copies = (
             partial(Table(self.root / name, day_column).replace, self._slot(number).read(), days)
             for number, (name, day_column) in enumerate(note["tables"])

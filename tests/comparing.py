@@ -34,8 +34,14 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    plain = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in ordered.columns)
-    return list(zip(*(column.to_pylist() for column in plain)))
+    return list(zip(*(_as_numbers(column).to_pylist() for column in ordered.columns)))
+
+
+def _as_numbers(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    """Times and dates as numbers, since Python can't hold those beyond the year 9999."""
+    if pa.types.is_timestamp(column.type):
+        return column.cast(pa.int64())
+    return column.cast(pa.int32()) if pa.types.is_date32(column.type) else column
 
 
 def _is_close(a: object, b: object) -> bool:

@@ -52,6 +52,8 @@ def lake(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_archive():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample archive sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -96,6 +96,12 @@ def responses(spark, *saved):
     return frame(spark, saved, schemas.RESPONSES)
 
 
+def current_copy(folder):
+    """The copy of a stored table that a reader without this library would open."""
+    stamps = Path(folder).glob("*/_generation")
+    return str(max(stamps, key=lambda stamp: int(stamp.read_text())).parent)
+
+
 def data_files(folder):
     """The Parquet files under a folder. Their names are unique to the write that made them."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from railtally.sources.tables import Table
 
 
 class Stopped(Exception):
@@ -33,3 +36,19 @@ def stop_after(path_part, nth=1):
 
     with patch.multiple(DataFrameWriter, option=remember_path, save=save_or_stop):
         yield
+
+
+@contextmanager
+def fail_midway(path_part):
+    """Make writes of tables with this part in their path fail in a task, after they have begun."""
+    writer = Table._writer
+
+    def failing_writer(table, df, copy, arranged=False):
+        if path_part not in copy.path:
+            return writer(table, df, copy, arranged)
+        error = F.when(F.col("id") == 0, F.raise_error("failed midway"))
+        last_task = df.sparkSession.range(1).select(*(error.cast(f.dataType) for f in df.schema))
+        return writer(table, df.union(last_task), copy, True)
+
+    with patch.object(Table, "_writer", failing_writer):
+        yield

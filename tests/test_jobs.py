@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from railtally import schemas
 from railtally.jobs import building, daily, log_upkeep, raw_tables, serving
@@ -13,6 +14,7 @@ from railtally.sources.lake import DAILY_SUMMARY, MARTS, PASSAGES, STAGED_STATIO
 from railtally.statements import statement
 from tests.comparing import assert_same_rows, open_archive
 from tests.making import (
+    current_copy,
     data_files,
     frame,
     log_frame,
@@ -23,7 +25,7 @@ from tests.making import (
     rows,
     sent,
 )
-from tests.stopping import Stopped, stop_after
+from tests.stopping import Stopped, fail_midway, stop_after
 
 MONDAY, TUESDAY = date(2026, 7, 13), date(2026, 7, 14)
 TWO_DAYS = [
@@ -120,7 +122,8 @@ def test_published_copies_stand_alone_and_replace_older_ones(spark, lake, statio
         assert counts == dict.fromkeys(MARTS, len(records)) | {STAGED_STATIONS: 1}
     for name in MARTS:
         mart = lake.mart(name).read()
-        assert_same_rows(spark.read.parquet(f"{served}/{name}").select(*mart.columns), mart)
+        copy = spark.read.parquet(current_copy(f"{served}/{name}"))
+        assert_same_rows(copy.select(*mart.columns), mart)
 
     with pytest.raises(ValueError):
         serving.publish(lake, stations, f"file://{lake.root}/mart/")
@@ -129,7 +132,48 @@ def test_published_copies_stand_alone_and_replace_older_ones(spark, lake, statio
     for days, departures in (("%", 1), (str(MONDAY), 0)):
         counts = dict(rows(serving.refresh_dashboard(spark, served, reports, "Skurup", days)))
         assert len(counts) == 9 and counts["departure_board"] == departures
-    assert rows(spark.read.parquet(f"{reports}/punctuality_overall")) == [(7.0, 0.0, 7)]
+    overall = spark.read.parquet(current_copy(f"{reports}/punctuality_overall"))
+    assert rows(overall) == [(7.0, 0.0, 7)]
+
+
+def test_readers_keep_the_earlier_tables_when_a_write_fails_midway(spark, lake, stations, tmp_path):
+    served, reports = str(tmp_path / "serving"), str(tmp_path / "reports")
+
+    def build(records):
+        building.write_marts(lake, staging.stage_log(log_frame(spark, records)), stations)
+
+    def published():
+        serving.refresh_dashboard(spark, served, reports, "Skurup")
+        board = serving.served_table(spark, reports, "departure_board").read()
+        sizes = {serving.served_table(spark, served, name).read().count() for name in MARTS}
+        return sizes, rows(board, "delay_minutes")
+
+    build(TWO_DAYS[:1])
+    serving.publish(lake, stations, served)
+    with fail_midway(f"mart/{PASSAGES}"), pytest.raises(PySparkException, match="failed midway"):
+        build(TWO_DAYS)
+    assert rows(lake.mart(PASSAGES).read(), "operating_day") == [(MONDAY,)]
+
+    build(TWO_DAYS)
+    for name in (PASSAGES, DAILY_SUMMARY):
+        with fail_midway(f"serving/{name}"), pytest.raises(PySparkException, match="failed midway"):
+            serving.publish(lake, stations, served)
+    assert published() == ({1}, [(None,)])
+
+    opened_before = serving.served_table(spark, served, PASSAGES).read()
+    serving.publish(lake, stations, served)
+    assert published() == ({2}, [(7,)])
+    assert opened_before.count() == 1
+
+
+def test_a_refresh_keeps_days_outside_the_calendar(spark, lake, stations):
+    placeholders = ["0001-01-01 00:00+00:00", "9999-12-31 23:59:59+00:00"]
+    for load in (1, 2):
+        polls = [logged(str(load), "Srp", "Avgang", time, load) for time in placeholders]
+        days = building.refresh_marts(lake, log_frame(spark, polls), stations)
+    assert days == [date.min, "+10000-01-01"]
+    summary = lake.mart(DAILY_SUMMARY).read().selectExpr("string(operating_day)", "n_trains")
+    assert row_set(summary) == {("0001-01-01", 2), ("+10000-01-01", 2)}
 
 
 def test_a_compacted_log_merges_alike_and_has_nothing_more_to_drop(spark, lake, awkward_archive):

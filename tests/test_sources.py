@@ -6,8 +6,10 @@ from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from railtally.jobs.audit import quarantine_lines
 from railtally.operators.filters import in_county
 from railtally.plans.feed_profile import field_inventory, field_statistics
 from railtally.sources import feed, landing
@@ -60,6 +62,45 @@ def test_an_unreadable_value_costs_nothing_but_itself(spark):
     )
 
 
+def test_values_of_another_type_are_read_only_without_loss(spark):
+    places = [{"Priority": value} for value in (1.9, 2.0, "3", "04", True, 2**63)]
+    text = '{"a": ["\\"_é\n'
+    saved = response(
+        1,
+        [
+            sent({"a": 1}),
+            sent(["7"]),
+            sent(412, Canceled="y", Advertised=7, Operator=[], ToLocation=places),
+            sent(text, Canceled=False, Advertised=True, Operator="[1]"),
+        ],
+    )
+    shown = ["advertised_train_ident", "canceled", "advertised", "operator", "to_location.priority"]
+    assert rows(feed.announcements_in(responses(spark, saved)), *shown) == [
+        ("412", None, None, None, [None, 2, 3, None, None, None]),
+        (text, False, True, "[1]", None),
+    ]
+
+
+def test_a_field_that_stands_twice_loses_nothing_in_any_session(spark, set_conf):
+    set_conf({"spark.sql.variant.allowDuplicateKeys": "false"})
+    text = body([sent("1", A=1, B={"C": 1, "D": 2}, Operator="old", Other="new"), sent("2")])
+    twice = text.replace('"B"', '"A"').replace('"D"', '"C"').replace("Other", "Operator")
+    records = feed.announcements_in(responses(spark, response(1, twice)))
+    assert rows(records, "advertised_train_ident", "operator") == [("1", "new"), ("2", None)]
+
+
+def test_a_body_of_over_128_megabytes_loads_in_full(spark):
+    head, tail = body(["RECORDS"]).split('"RECORDS"')
+    padded = F.replace(F.lit(json.dumps(sent(Note="x"))), F.lit("x"), F.expr("repeat('x', id)"))
+    huge = spark.range(1 << 20, (1 << 20) + 1).select(
+        F.col("id").alias("load_seq"),
+        F.lit(at("14 12:00")).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.concat(F.lit(head), F.concat_ws(",", F.array_repeat(padded, 130)), F.lit(tail)),
+    )
+    assert feed.announcements_in(huge.toDF(*huge.columns[:3], "body")).count() == 130
+
+
 def test_a_county_is_a_list_a_number_or_left_out(spark):
     counties = {
         "in": [1, 12],
@@ -69,6 +110,7 @@ def test_a_county_is_a_list_a_number_or_left_out(spark):
         "other": 10,
         "none": [],
         "odd": {},
+        "fraction": [12.7],
     }
     records = [{"LocationSignature": code, "CountyNo": value} for code, value in counties.items()]
     saved = response(
@@ -107,21 +149,53 @@ def test_all_landing_layouts_give_the_same_records(spark, tmp_path):
 
     envelopes = landing.read_responses(spark, str(tmp_path / "envelopes"))
     assert row_set(envelopes) == row_set(saved)
-    for source in (
-        envelopes,
-        landing.read_documents(spark, str(tmp_path / "files")),
-        landing.read_documents(spark, str(tmp_path / "lines"), per_line=True),
+    for first, source in (
+        (70, envelopes),
+        (70, landing.read_documents(spark, str(tmp_path / "files"))),
+        (7_000_000, landing.read_documents(spark, str(tmp_path / "lines"), per_line=True)),
     ):
         found = row_set(
             feed.announcements_in(source), "load_seq", "record_seq", "advertised_train_ident"
         )
-        assert found == {(70, 0, "1"), (70, 1, "Å\n2"), (71, 0, "3")}
+        assert found == {(first, 0, "1"), (first, 1, "Å\n2"), (first + 1, 0, "3")}
+
+
+@pytest.mark.parametrize(
+    "names", [("poll-9.json", "poll-10.json"), ("2026-09-30.json", "2026-10-01.json")]
+)
+def test_every_line_is_a_poll_of_its_own_and_the_later_file_wins(spark, tmp_path, names):
+    for name, tracks in zip(names, ("abc", "d")):
+        (tmp_path / name).write_text("\n".join(body([sent(TrackAtLocation=t)]) for t in tracks))
+    saved = feed.distinct_responses(landing.read_documents(spark, str(tmp_path), per_line=True))
+    in_order = feed.announcements_in(saved).orderBy("load_seq")
+    assert rows(in_order, "track_at_location") == [("a",), ("b",), ("c",), ("d",)]
+    with pytest.raises(PySparkException, match="lines_per_file"):
+        landing.read_documents(spark, str(tmp_path), per_line=True, lines_per_file=2).collect()
+
+
+@pytest.mark.parametrize(
+    "names", [("a-1.json", "b-01.json"), ("1.json", "poll.json"), ("2026-1-15", "2026-10-2")]
+)
+def test_file_names_without_a_clear_order_are_refused(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).write_text(body([]))
+    with pytest.raises(ValueError, match="number of its own"):
+        landing.read_documents(spark, str(tmp_path))
+
+
+def test_torn_lines_reach_the_quarantine(spark, lake, tmp_path):
+    folder, torn = tmp_path / "landing", ['{"load_seq": 72, "fetched_at": "2026', "<html>", "{}"]
+    landing.land_responses(responses(spark, response(1, [sent()]), response(2, None)), str(folder))
+    (folder / "cut.json").write_text("\n\n".join(torn))
+    kept = quarantine_lines(lake, landing.read_torn_lines(spark, str(folder)))
+    assert row_set(kept, "text") == {(line,) for line in torn}
+    assert landing.read_responses(spark, str(folder)).count() == 2
 
 
 def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path, set_conf):
     set_conf({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"})
-    for first in (1000, 2000):
-        (tmp_path / f"{first}.jsonl").write_text("\n".join(map(str, range(first, first + 130))))
+    for number, first in ((1, 100_000), (2, 200_000)):
+        (tmp_path / f"{number}.jsonl").write_text("\n".join(map(str, range(first, first + 130))))
     found = row_set(landing.read_documents(spark, str(tmp_path), per_line=True), "load_seq", "body")
     assert len(found) == 260 and all(str(number) == text for number, text in found)
 
@@ -149,7 +223,7 @@ def test_replacing_days_clears_emptied_days_and_leaves_the_others(spark, lake):
     table.replace(frame(spark, [], DAILY), [TUESDAY])
     assert rows(table.read()) == [(MONDAY, 1)]
     assert untouched <= data_files(table.folder.path)
-    assert rows(spark.read.parquet(table.folder.path)) == [(1, MONDAY)]
+    assert rows(spark.read.parquet(table.data.path)) == [(1, MONDAY)]
 
 
 def test_a_new_column_is_null_in_older_days(spark, lake):
@@ -158,7 +232,7 @@ def test_a_new_column_is_null_in_older_days(spark, lake):
     table.replace(frame(spark, [(TUESDAY, 2, "new")], DAILY + ", w string"), [TUESDAY])
     expected = {(MONDAY, 1, None), (TUESDAY, 2, "new")}
     assert row_set(table.read()) == expected
-    (table.folder / "_schema.json").write_text('{"cut off')
+    (table.data / "_schema.json").write_text('{"cut off')
     assert row_set(table.read(), "operating_day", "v", "w") == expected
 
 
