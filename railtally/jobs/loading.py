@@ -11,8 +11,8 @@ from railtally.jobs.raw_tables import Merged, merge_announcements, merge_station
 from railtally.operators import filters
 from railtally.operators.summaries import summarize
 from railtally.plans.load_runs import resolve_windows, run_outcomes
-from railtally.plans.open_schema import announcements_with_all_fields
-from railtally.schemas import MERGE_KEY
+from railtally.plans.open_schema import ColumnNames, with_all_fields
+from railtally.schemas import MERGE_KEY, PROVENANCE
 from railtally.sources import feed
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import Scratch
@@ -59,12 +59,10 @@ def load_announcements(
     Failed responses and records without a full key load nothing. With ``all_fields``, fields that
     the declared schema doesn't know are stored too.
     """
-    records = (
-        announcements_with_all_fields(responses) if all_fields else feed.announcements_in(responses)
-    )
+    records = feed.announcements_in(responses, keep_record=all_fields)
     watched = filters.at_stations(records, lake.config.stations)
     taken = window.select(watched, lake.config.time_zone)
-    return merge_announcements(lake, taken, reread=all_fields)
+    return _merge_all_fields(lake, taken) if all_fields else merge_announcements(lake, taken)
 
 
 def load_stations(lake: Lake, responses: DataFrame) -> None:
@@ -73,7 +71,11 @@ def load_stations(lake: Lake, responses: DataFrame) -> None:
 
 
 def run_requests(
-    lake: Lake, runs: DataFrame, announcement_responses: DataFrame, station_responses: DataFrame
+    lake: Lake,
+    runs: DataFrame,
+    announcement_responses: DataFrame,
+    station_responses: DataFrame,
+    all_fields: bool = False,
 ) -> DataFrame:
     """Carry out a table of load runs, each with its own feeds and window, and report on each.
 
@@ -81,28 +83,42 @@ def run_requests(
     together by one join. A rejected or failed run writes nothing. The report has each run's
     ``outcome`` and the distinct announcements and stations that it brought.
     """
-    config, scratch = lake.config, Scratch(lake.spark)
-    windows = resolve_windows(runs, config.time_zone)
-    outcomes = scratch.keep(run_outcomes(windows, announcement_responses, station_responses))
-
-    watched = filters.at_stations(feed.announcements_in(announcement_responses), config.stations)
-    bounds = outcomes.where("loads_announcements").select("load_seq", "window_start", "window_end")
-    in_window = filters.in_window(
-        watched.join(bounds, "load_seq"), F.col("window_start"), F.col("window_end")
-    )
-    announcements = scratch.keep(in_window.select(*watched.columns))
+    config = lake.config
+    records = feed.announcements_in(announcement_responses, keep_record=all_fields)
+    watched = filters.at_stations(records, config.stations)
     in_county = filters.in_county(feed.stations_in(station_responses), config.county)
-    stations = scratch.keep(
-        in_county.join(outcomes.where("loads_stations"), "load_seq", "left_semi")
-    )
-
-    merge_announcements(lake, announcements)
-    merge_stations(lake, stations)
-
-    report = outcomes.select("load_seq", "outcome")
-    for counts in (
-        summarize(announcements, ["load_seq"], n_announcements=F.count_distinct(*MERGE_KEY)),
-        summarize(stations, ["load_seq"], n_stations=F.count_distinct("location_signature")),
-    ):
-        report = report.join(counts, "load_seq", "left")
-    return report.fillna(0, ["n_announcements", "n_stations"])
+    with Scratch(lake.spark) as scratch:
+        windows = resolve_windows(runs, config.time_zone)
+        outcomes = scratch.keep(run_outcomes(windows, announcement_responses, station_responses))
+        in_window = filters.in_window(
+            watched.join(outcomes.where("loads_announcements"), "load_seq"),
+            F.col("window_start"),
+            F.col("window_end"),
+        )
+        announcements = scratch.keep(in_window.select(*watched.columns))
+        stations = scratch.keep(
+            in_county.join(outcomes.where("loads_stations"), "load_seq", "left_semi")
+        )
+
+        (_merge_all_fields if all_fields else merge_announcements)(lake, announcements)
+        merge_stations(lake, stations)
+
+        report = outcomes.select("load_seq", "outcome")
+        for counts in (
+            summarize(announcements, ["load_seq"], n_announcements=F.count_distinct(*MERGE_KEY)),
+            summarize(stations, ["load_seq"], n_stations=F.count_distinct("location_signature")),
+        ):
+            report = report.join(counts, "load_seq", "left")
+        return Scratch(lake.spark).keep(report.fillna(0, ["n_announcements", "n_stations"]))
+
+
+def _merge_all_fields(lake: Lake, taken: DataFrame) -> Merged:
+    """Merge every field of the taken records. Records that a load leaves out add no columns."""
+    known = lake.table("settings", "column_names")
+    names = ColumnNames(*known.read().first()) if known.exists() else ColumnNames()
+    saved = names.to_json()
+    with Scratch(lake.spark) as scratch:
+        records = with_all_fields(scratch.keep(taken.select(*PROVENANCE, "record")), names)
+        if names.to_json() != saved:
+            known.replace(lake.spark.range(1).select(F.lit(names.to_json()).alias("names")))
+        return merge_announcements(lake, records, reread=True)

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from railtally.schemas import (
 )
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import Scratch
-from railtally.sources.tables import concurrently, days_of
+from railtally.sources.tables import Day, concurrently, days_of
 
 _WRITER = "loader"
 
@@ -36,7 +35,7 @@ class Merged:
         written: ``row_id`` and ``outcome``, ``inserted`` or ``replaced``, of the rows written.
     """
 
-    days: list[date]
+    days: list[Day]
     written: DataFrame
 
 
@@ -58,7 +57,6 @@ def import_announcements(lake: Lake, parents: DataFrame, children: Mapping[str,
 
 def import_stations(lake: Lake, stations: DataFrame) -> None:
     """Start a lake from a raw station table, unless it already has one."""
-    finish_stopped_merge(lake)
     if not lake.stations.exists():
         lake.stations.replace(_unversioned(stations))
 
@@ -76,35 +74,37 @@ def merge_announcements(lake: Lake, records: DataFrame, reread: bool = False) ->
     Only days with a change are rewritten. Columns and lists that the tables lack are added.
     """
     finish_stopped_merge(lake)
-    scratch = Scratch(lake.spark)
-    batch = scratch.keep(with_day(with_row_id(newest(records, MERGE_KEY), MERGE_KEY), lake.config))
-    lake.announcements.create_like(batch.select("row_id", *FEED_COLUMNS, *PROVENANCE, DAY))
+    with Scratch(lake.spark) as scratch:
+        latest = with_row_id(newest(records, MERGE_KEY), MERGE_KEY)
+        batch = scratch.keep(with_day(latest, lake.config))
+        lake.announcements.create_like(batch.select("row_id", *FEED_COLUMNS, *PROVENANCE, DAY))
 
-    days = days_of(batch)
-    rivals = scratch.keep(_rivals(lake.announcements.read(days), batch, reread))
-    accepted = batch.join(rivals.where(~F.col("wins")), "row_id", "left_anti")
-    _replace_rows(lake, accepted, rivals.where("wins").select("stored_id"))
+        days = days_of(batch)
+        rivals = Scratch(lake.spark).keep(_rivals(lake.announcements.read(days), batch, reread))
+        losers = rivals.where(~F.col("wins")).select("row_id")
+        accepted = batch.join(losers, "row_id", "left_anti")
+        _replace_rows(lake, accepted, rivals.where("wins").select("stored_id"))
 
-    outcome = F.when(F.col("wins"), "replaced").otherwise("inserted")
-    matched = accepted.join(rivals.select("row_id", "wins").distinct(), "row_id", "left")
-    return Merged(days, matched.select("row_id", outcome.alias("outcome")))
+    outcome = F.when(F.col("wins"), "replaced").otherwise("inserted").alias("outcome")
+    written = rivals.join(losers, "row_id", "left_anti").select("row_id", outcome).distinct()
+    return Merged(days, written)
 
 
 def merge_stations(lake: Lake, records: DataFrame) -> None:
     """Merge station records into the raw station table. Stations that they leave out stay."""
-    finish_stopped_merge(lake)
     batch = records.select(*STATION_COLUMNS, *PROVENANCE)
     stored = lake.stations.create_like(batch).read()
     if not batch.isEmpty():
-        lake.staging(_WRITER).rewrite({lake.stations: upsert(stored, batch, [STATION])})
+        lake.stations.replace(upsert(stored, batch, [STATION]))
 
 
 def _rivals(stored: DataFrame, batch: DataFrame, ties_win: bool) -> DataFrame:
-    """Each stored row that has a record of its key in the batch, and whether that record wins."""
+    """Each record with every stored row of its key and whether it wins; nulls if there is none."""
     version = F.struct(*VERSION)
     old = stored.select(*MERGE_KEY, F.col("row_id").alias("stored_id"), version.alias("old"))
     wins = version >= F.col("old") if ties_win else version > F.col("old")
-    return batch.join(old, list(MERGE_KEY)).select("row_id", "stored_id", wins.alias("wins"))
+    paired = batch.select("row_id", *MERGE_KEY, *VERSION).join(old, list(MERGE_KEY), "left")
+    return paired.select("row_id", "stored_id", wins.alias("wins"))
 
 
 def _replace_rows(lake: Lake, records: DataFrame, outdated_ids: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StructType
 from railtally.functions.naming import NESTING_SEPARATOR
 from railtally.functions.times import parse_instant
 from railtally.operators.summaries import top_per_group
-from railtally.schemas import VERSION
+from railtally.schemas import ROOT_ID, VERSION
 
 
 def union_evolving(*batches: DataFrame) -> DataFrame:
@@ -40,11 +40,13 @@ def upsert(
 
 
 def upsert_children(current: DataFrame, batch: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Merge child rows: each ``parent_id`` in ``replaced`` loses all its old rows.
+    """Merge child rows: each ``parent_id`` in ``replaced`` loses all its old rows, at any depth.
 
     The parents are named apart from the batch because a list that became empty brings no rows.
     """
-    return union_evolving(current.join(replaced, "parent_id", "left_anti"), batch)
+    owner = F.col(ROOT_ID if ROOT_ID in current.columns else "parent_id")
+    gone = replaced.select(F.col("parent_id").alias("replaced id"))
+    return union_evolving(current.join(gone, owner == F.col("replaced id"), "left_anti"), batch)
 
 
 def conform(batch: DataFrame, stored: StructType) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, TimestampType
 
 from railtally.functions.naming import NESTING_SEPARATOR, snake_case
-from railtally.schemas import FEED_RENAMES
+from railtally.schemas import FEED_RENAMES, ROOT_ID
+
+# The columns that tie parents and children together.
+LINK_COLUMNS = ("row_id", "parent_id", ROOT_ID, "list_idx")
 
 
 def column_name(field: str) -> str:
@@ -88,6 +91,22 @@ def child_table(parents: DataFrame, list_name: str, carry: Sequence[str] = ()) -
 def split_lists(
     records: DataFrame, carry: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Split records that have a ``row_id`` into a parent without lists and a table per list."""
-    lists = [field.name for field in records.schema if isinstance(field.dataType, ArrayType)]
-    return records.drop(*lists), {name: child_table(records, name, carry) for name in lists}
+    """Split records that have a ``row_id`` into a parent without lists and a table per list.
+
+    A list within a list's elements gets the table ``outer__inner``. Its ``parent_id`` is then the
+    ``row_id`` of the element, and its ``root_id`` that of the record.
+    """
+    lists, children = _lists(records), {}
+    for name in lists:
+        children[name] = rows = child_table(records, name, carry)
+        if _lists(rows):
+            root = {} if ROOT_ID in carry else {ROOT_ID: F.col("parent_id")}
+            elements = with_row_id(rows, ["parent_id", "list_idx"]).withColumns(root)
+            flat, inner = split_lists(elements, [*carry, *root])
+            children[name] = flat.drop(*root)
+            children |= {name + NESTING_SEPARATOR + own: df for own, df in inner.items()}
+    return records.drop(*lists), children
+
+
+def _lists(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]

@@ -1,73 +1,180 @@
-"""Reading every field of the feed, so that what it adds tomorrow is kept before anyone asks."""
+"""Reading every field of the feed, so that what it adds tomorrow is kept before anyone asks.
 
-from collections import defaultdict
-from collections.abc import Sequence
+A field's plain values become a column, its objects' fields further columns, and its lists a column
+of flat elements, which the merge turns into a child table. One field can have all three.
+"""
 
-from pyspark.sql import DataFrame
+import json
+import re
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import chain, count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railtally import schemas
+from railtally.functions import json_text
+from railtally.functions.naming import NESTING_SEPARATOR
+from railtally.operators.nesting import LINK_COLUMNS, column_name
 from railtally.plans.feed_profile import field_statistics
 from railtally.sources import feed
 from railtally.sources.scratch import Scratch
 
-# A feed with more paths than this uses data as field names, and can't be made into columns.
-MAX_FIELDS = 2_000
+# The field names from a record down to a value, with None for each step into a list.
+Path = tuple[str | int | None, ...]
 
-# A path below some value, with None for a step into a list, and the kind of value found there.
-Finding = tuple[Sequence[str | None], str]
+# A last step that tells the plain values in a list from the list itself.
+_ELEMENT = 0
 
+# The narrowest types for the kinds of value that they hold. Text holds every mixture.
 _TYPES = {
-    frozenset({"instant"}): T.TimestampType(),
-    frozenset({"boolean"}): T.BooleanType(),
-    frozenset({"integer"}): T.LongType(),
-    frozenset({"decimal"}): T.DoubleType(),
-    frozenset({"integer", "decimal"}): T.DoubleType(),
+    T.TimestampType(): {"instant"},
+    T.BooleanType(): {"boolean"},
+    T.LongType(): {"integer", "long_integer"},
+    T.DoubleType(): {"integer", "decimal"},
 }
 
+_OWN_COLUMNS = {*LINK_COLUMNS, *schemas.PROVENANCE, schemas.DAY}
+
+# A value that doesn't fit its column's type goes to a sibling with such an ending.
+_SIBLING = re.compile(f"{NESTING_SEPARATOR}(string|long|double|boolean|timestamp)$")
+
+# A child table's name must stay short enough for a folder.
+_LONGEST_NAME = 100
+
+
+@dataclass
+class Shape:
+    """All that was found at one path: kinds of plain values, objects' fields, lists' elements."""
+
+    kinds: set[str] = field(default_factory=set)
+    parts: dict[str | None, "Shape"] = field(default_factory=dict)
+    declared: T.DataType | None = None
+
+    @classmethod
+    def of(cls, declared: T.DataType) -> "Shape":
+        if isinstance(declared, T.StructType):
+            return cls(parts={one.name: cls.of(one.dataType) for one in declared})
+        if isinstance(declared, T.ArrayType):
+            return cls(parts={None: cls.of(declared.elementType)})
+        return cls(declared=declared)
+
+    def add(self, path: Path, kind: str) -> None:
+        shape = self
+        for step in path:
+            shape = shape.parts.setdefault(step, Shape())
+        shape.kinds.add(kind)
 
-def announcements_with_all_fields(responses: DataFrame) -> DataFrame:
-    """``feed.announcements_in`` with a column for every further field that the records hold.
+    def declared_paths(self, path: Path = ()) -> Iterator[Path]:
+        if self.declared:
+            yield path
+        for step, part in self.parts.items():
+            yield from part.declared_paths((*path, step))
 
-    One pass finds the fields and their types, and a second reads the records with that schema.
+
+class ColumnNames:
+    """The column of every path seen so far. A path that ends with None is that of a list.
+
+    A column is normally named for its fields in snake_case. If that name is the loader's own or
+    already given, it gets a suffix made from the path as the feed spells it. Names never change,
+    provided that each load starts from the ``to_json`` of the one before.
     """
-    records = feed.feed_records(responses, feed.ANNOUNCEMENT_LIST)
-    with Scratch(responses.sparkSession) as scratch:
-        findings = field_statistics(records, scratch).select("path", "kind").take(MAX_FIELDS + 1)
-    if len(findings) > MAX_FIELDS:
-        raise ValueError(f"the feed sends more than {MAX_FIELDS} different fields")
-    schema = infer_type(findings, T.DataType.fromDDL(schemas.ANNOUNCEMENT_RECORD))
-    announcements = feed.announcements_in(responses, f"struct<{schema.toDDL()}>")
-    if reserved := {"row_id", schemas.DAY}.intersection(announcements.columns):
-        raise ValueError(f"the feed sends fields named like the loader's own: {sorted(reserved)}")
-    return announcements
-
-
-def infer_type(findings: Sequence[Finding], declared: T.DataType | None = None) -> T.DataType:
-    """The type that holds everything found below a value.
-
-    What is declared keeps its type and may gain fields. Whole and decimal numbers together are
-    doubles. Any other mixture, also of objects or lists with plain values, is kept as text.
+
+    def __init__(self, saved: str = "[]") -> None:
+        self._names: dict[Path, str] = {}
+        self._taken: set[tuple[str, str] | str] = set()
+        for path, name in json.loads(saved):
+            self._claim(tuple(path), name)
+        for path in _declared_shape().declared_paths():
+            self.of(path)
+
+    def of(self, path: Path) -> str:
+        if path not in self._names:
+            own = path[len(_owner(path)) :]
+            steps = [column_name(step) for step in own if isinstance(step, str)]
+            plain, spelling = NESTING_SEPARATOR.join(steps) or "value", json.dumps(path).encode()
+            room = max(_LONGEST_NAME - len(self._table(_owner(path))), 1)
+            is_allowed = not (plain in _OWN_COLUMNS or _SIBLING.search(plain) or len(plain) > room)
+            suffixed = (f"{plain[:room]}_{zlib.crc32(spelling, n):08x}" for n in count())
+            options = chain([plain] if is_allowed else [], suffixed)
+            free = (name for name in options if self._taken.isdisjoint(self._claims(path, name)))
+            self._claim(path, next(free))
+        return self._names[path]
+
+    def to_json(self) -> str:
+        return json.dumps(list(self._names.items()))
+
+    def _claim(self, path: Path, name: str) -> None:
+        self._taken.update(self._claims(path, name))
+        self._names[path] = name
+
+    def _claims(self, path: Path, name: str) -> list[tuple[str, str] | str]:
+        """A column's name must be free in its table, and a list's also among the tables."""
+        table = self._table(_owner(path))
+        return [(table, name), table + name] if path[-1] is None else [(table, name)]
+
+    def _table(self, path: Path) -> str:
+        return self._table(_owner(path)) + self.of(path) + NESTING_SEPARATOR if path else ""
+
+
+def with_all_fields(records: DataFrame, names: ColumnNames) -> DataFrame:
+    """Each ``record``'s provenance with a column for every field that any of the records holds.
+
+    One pass finds the fields and a second reads them, so the records should be a written table.
+    Declared fields keep their types, and a value that doesn't fit goes to a sibling such as
+    ``canceled__string``. Any other field gets the narrowest type that holds all its values.
     """
-    kinds, elements, fields = set(), [], defaultdict(list)
-    for path, kind in findings:
-        if not path:
-            kinds.add(kind)
-        elif path[0] is None:
-            elements.append((path[1:], kind))
-        else:
-            fields[path[0]].append((path[1:], kind))
-
-    if isinstance(declared, T.StructType) or (
-        declared is None and fields and not (kinds or elements)
-    ):
-        known = {field.name: field.dataType for field in declared or ()}
-        names = [*known, *sorted(fields.keys() - known.keys())]
-        return T.StructType([T.StructField(n, infer_type(fields[n], known.get(n))) for n in names])
-    if isinstance(declared, T.ArrayType):
-        return T.ArrayType(infer_type(elements, declared.elementType))
-    if declared is not None:
-        return declared
-    if elements and not (kinds or fields):
-        return T.ArrayType(infer_type(elements))
-    return T.StringType() if fields or elements else _TYPES.get(frozenset(kinds), T.StringType())
+    with Scratch(records.sparkSession) as scratch:
+        findings = field_statistics(records, scratch).select("path", "kind").collect()
+    shape = _declared_shape()
+    for path, kind in sorted(findings, key=lambda finding: str(finding.path).swapcase()):
+        shape.add(tuple(path), kind)
+
+    opened = feed.computed_once(json_text.fields(F.col("record"), _field_names(shape)))
+    columns = _field_columns(F.col("record"), shape, (), names)
+    return records.withColumn("record", opened).select(*schemas.PROVENANCE, *columns)
+
+
+def _declared_shape() -> Shape:
+    return Shape.of(T.DataType.fromDDL(schemas.ANNOUNCEMENT_RECORD))
+
+
+def _columns(node: Column, shape: Shape, path: Path, names: ColumnNames) -> Iterator[Column]:
+    """The columns for what the shape says that a node may hold."""
+    if None in shape.parts:
+        inner = (*path, None)
+        name = names.of(inner)
+        yield F.transform(
+            json_text.elements(node),
+            lambda element: F.struct(*_columns(element, shape.parts[None], inner, names)),
+        ).alias(name)
+    if shape.kinds or shape.declared:
+        fitting = [own for own, kinds in _TYPES.items() if shape.kinds <= kinds] + [T.StringType()]
+        value = json_text.read(node, shape.declared or fitting[0])
+        name = names.of((*path, _ELEMENT) if path[-1] is None else path)
+        yield value.alias(name)
+        if shape.declared and shape.declared not in fitting:
+            misfit = F.when(value.isNull(), json_text.read(node, T.StringType()))
+            yield misfit.alias(f"{name}{NESTING_SEPARATOR}string")
+    if fields := _field_names(shape):
+        yield from _field_columns(json_text.fields(node, fields), shape, path, names)
+
+
+def _field_columns(
+    opened: Column, shape: Shape, path: Path, names: ColumnNames
+) -> Iterator[Column]:
+    for number, name in enumerate(_field_names(shape)):
+        yield from _columns(opened[f"_{number}"], shape.parts[name], (*path, name), names)
+
+
+def _field_names(shape: Shape) -> list[str]:
+    return [name for name in shape.parts if name is not None]
+
+
+def _owner(path: Path) -> Path:
+    """The path of the list whose table holds a path's column; empty for the records' own table."""
+    steps_into_lists = [end for end, step in enumerate(path[:-1], 1) if step is None]
+    return path[: max(steps_into_lists, default=0)]

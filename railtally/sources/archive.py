@@ -43,6 +43,10 @@ class Archive:
         """The feed's answers about announcements, saved and not yet loaded."""
         return self._read("announcement_responses", schemas.RESPONSES)
 
+    def evolved_responses(self) -> DataFrame:
+        """Later answers about announcements, from after the feed changed its form."""
+        return self._read("evolved_responses", schemas.RESPONSES)
+
     def station_responses(self) -> DataFrame:
         """The feed's answers about stations, saved and not yet loaded."""
         return self._read("station_responses", schemas.RESPONSES)

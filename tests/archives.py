@@ -20,6 +20,7 @@ TABLES = {
     "train_stations": schemas.RAW_STATIONS,
     "load_runs": schemas.LOAD_RUNS,
     "announcement_responses": schemas.RESPONSES,
+    "evolved_responses": schemas.RESPONSES,
     "station_responses": schemas.RESPONSES,
 }
 

@@ -5,12 +5,12 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from railtally import DEFAULT, schemas
 from railtally.jobs import queries, raw_tables
 from railtally.jobs.audit import audit_responses
 from railtally.jobs.loading import LoadWindow, load_announcements, load_stations, run_requests
-from railtally.plans import open_schema
 from railtally.plans.load_runs import resolve_windows
 from railtally.plans.queries import check_child_tables
 from tests.making import at, data_files, frame, response, responses, row_set, rows, sent
@@ -127,7 +127,8 @@ def test_run_arguments_resolve_to_whole_local_days(spark):
         ({"from_date": "x", "to_date": "x", "days_back": 1}, "conflict", None),
         ({"from_date": "2026-10-5", "to_date": "2026-10-06"}, "bad_date", None),
         ({"from_date": "2026-10-05", "to_date": "2026-10-06\n"}, "bad_date", None),
-        ({"from_date": "0001-01-01", "to_date": "2026-10-06"}, "bad_date", None),
+        ({"from_date": "0001-01-01", "to_date": "0001-01-01"}, "ok", 24),
+        ({"from_date": "0000-12-31", "to_date": "2026-10-06"}, "bad_date", None),
         ({"from_date": "2026-10-05", "to_date": "9999-12-31"}, "bad_date", None),
         ({"days_back": -(2**31)}, "bad_date", None),
     ]
@@ -287,14 +288,75 @@ def test_a_field_name_cannot_lead_out_of_the_lake(lake):
     assert stored(lake, "it_s__odd___a") == {("1", 1)}
 
 
-@pytest.mark.parametrize(
-    "fields", [{"RowId": 1}, {"AB": 1, "Ab": 2}, {"LoadSeq": 1}, {f"F{n}": 1 for n in range(30)}]
-)
-def test_a_feed_that_cannot_be_made_into_columns_is_refused(lake, monkeypatch, fields):
-    monkeypatch.setattr(open_schema, "MAX_FIELDS", 20)
-    with pytest.raises(ValueError):
-        load(lake, response(1, [sent(**fields)]), all_fields=True)
-    assert data_files(lake.root) == set()
+def test_clashing_and_reserved_names_get_columns_that_never_change(lake):
+    def values_of(train):
+        (row,) = lake.announcements.read().where(f"advertised_train_ident = '{train}'").collect()
+        return {value: name for name, value in row.asDict().items() if str(value).startswith("of ")}
+
+    names = ["ActivityID", "ActivityId", "RowId", "OperatingDay", "LoadSeq", "TrainOWNER", "Wins"]
+    names += ["Zone__String", "", "Long" * 100]
+    load(lake, response(1, [sent("1", **{name: f"of {name}" for name in names})]), all_fields=True)
+    columns = values_of("1")
+    assert len(set(columns.values())) == len(names) and columns["of ActivityId"] == "activity_id"
+    assert stored(lake, "load_seq", "train_owner") == {("1", 1, None)}
+
+    load(lake, response(2, [sent("2", ActivityID="of ActivityID")]), all_fields=True)
+    assert values_of("2").items() < columns.items()
+
+
+def test_only_taken_records_add_columns(lake):
+    elsewhere = sent("2", "Elsewhere", OperatingDay=1, **{f"F{n}": n for n in range(2100)})
+    load(lake, response(1, [sent("1", F0=0), elsewhere]), all_fields=True)
+    assert stored(lake, "f0") == {("1", 0)}
+    assert "f1" not in lake.announcements.read().columns
+
+
+def test_values_of_another_type_or_shape_are_kept_beside_the_declared_ones(lake):
+    places = [{"LocationName": "Y", "Priority": 1.5}]
+    odd = sent("1", Canceled="partly", Operator={"Name": "Alfa"}, ToLocation=places, Id=2**53 + 1)
+    load(lake, response(1, [odd, sent("2", Canceled=True, Id=0.5)]), all_fields=True)
+    assert stored(lake, "canceled", "canceled__string", "operator", "operator__name", "id") == {
+        ("1", None, "partly", None, "Alfa", "9007199254740993"),
+        ("2", True, None, None, None, "0.5"),
+    }
+    assert children(lake, field="priority__string") == {("1", 0, "1.5")}
+
+
+def test_lists_within_lists_become_tables_that_follow_their_announcement(lake):
+    def units(*seats):
+        return [{"Name": f"unit {own}", "Cars": [{"Seats": n} for n in own]} for own in seats]
+
+    def cars():
+        parents = lake.child("units").read().select(F.col("row_id").alias("parent_id"), "name")
+        joined = lake.child("units__cars").read().join(parents, "parent_id", "left")
+        return row_set(joined, "name", "list_idx", "seats")
+
+    first = sent("1", Units=units([50, 60], [70]), Grid=[[[1, None]], []])
+    load(lake, response(1, [first, sent("2", Units=units([9]))]), all_fields=True)
+    pair = {("unit [50, 60]", 0, 50), ("unit [50, 60]", 1, 60)}
+    assert cars() == {*pair, ("unit [70]", 0, 70), ("unit [9]", 0, 9)}
+    cells = lake.child("grid__value__value")
+    assert row_set(cells.read(), "list_idx", "value") == {(0, 1), (1, None)}
+
+    load(lake, response(2, [sent("1", Units=units([80]))]), all_fields=True)
+    assert cars() == {("unit [80]", 0, 80), ("unit [9]", 0, 9)}
+    assert cells.read().isEmpty()
+
+
+def test_a_table_of_runs_can_load_all_fields(spark, lake):
+    runs = frame(spark, [(1, at("14 12:00"))], schemas.LOAD_RUNS)
+    saved = responses(spark, response(1, [sent("1", Zone="A")]), response(2, [sent(NoRun=1)]))
+    report = run_requests(lake, runs, saved, responses(spark), all_fields=True)
+    assert rows(report) == [(1, "loaded", 1, 0)]
+    assert stored(lake, "zone") == {("1", "A")}
+    assert "no_run" not in lake.announcements.read().columns
+
+
+def test_the_feed_loads_in_full_after_it_changed_its_form(spark, sample_archive):
+    columns = queries.ingest_open_schema(spark, sample_archive).where("is_new AND n_values > 0")
+    found = row_set(columns, "table_name", "column_name", "data_type")
+    assert ("train_announcements__composition__cars", "seats", "bigint") in found
+    assert ("train_announcements", "modified_time", "timestamp") in found
 
 
 def test_loading_all_fields_keeps_the_rows_of_the_regular_load(spark, awkward_archive):
