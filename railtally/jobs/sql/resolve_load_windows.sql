@@ -16,7 +16,7 @@ SELECT
         WHEN (first_text IS NULL) <> (last_text IS NULL) THEN 'half_range'
         WHEN first_text IS NOT NULL AND days_back IS NOT NULL THEN 'conflict'
         WHEN first_text <> CAST(first_day AS TEXT) OR last_text <> CAST(last_day AS TEXT) THEN 'bad_date'
-        WHEN first_day BETWEEN DATE '0001-01-02' AND DATE '9999-12-31'
+        WHEN first_day BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'
             AND last_day BETWEEN DATE '0001-01-01' AND DATE '9999-12-30' THEN 'ok'
         ELSE 'bad_date'
     END AS status,

@@ -16,8 +16,8 @@ from railtally.sources import feed
 FEEDS = ("announcements", "stations", "all")
 LOADED = "loaded"
 
-# The first and last midnight that lie in the years 1 to 9999 in every zone, as days since 1970.
-_CALENDAR = tuple((day - date(1970, 1, 1)).days for day in (date(1, 1, 2), date.max))
+# The first and last local midnight in the years 1 to 9999, as days since 1970.
+_CALENDAR = tuple((day - date(1970, 1, 1)).days for day in (date.min, date.max))
 
 
 def resolve_windows(runs: DataFrame, tz: str = DEFAULT.time_zone) -> DataFrame:
