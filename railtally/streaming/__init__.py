@@ -2,7 +2,7 @@
 
 The feed revises its rows, at times days later, and polls can come late or twice. A watermark would
 drop those, and state without one would grow forever. So the streams keep their state in tables
-divided by day: a batch is merged into the days that it mentions, and what derives from those days
-is computed again. Every step gives the same result when repeated, which turns Spark's promise of
+divided by day. A batch appends its own rows and the results that they change, and now and then a
+day is compacted. Every step gives the same result when repeated, which turns Spark's promise of
 at least one delivery per batch into results as if there was exactly one.
 """

@@ -2,22 +2,20 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from railtally.functions.values import clamp
-from railtally.operators.merge import upsert
+from railtally.operators.merge import newest
 from railtally.plans.marts import with_timing
 from railtally.plans.staging import flatten_lists, stage_versions, with_day
-from railtally.schemas import DAY, MERGE_KEY
+from railtally.schemas import DAY, MERGE_KEY, VERSION
 from railtally.sources import feed, landing
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import Scratch
-from railtally.sources.tables import Table, days_of
+from railtally.sources.tables import days_of
+from railtally.streaming.journal import Journal
 from railtally.streaming.views import LiveView, PollBatch
 
 
@@ -35,28 +33,25 @@ class Pace:
     interval: str | None = None
 
 
-def streamed_announcements(lake: Lake) -> Table:
+def streamed_announcements(lake: Lake) -> Journal:
     """The table that ``follow_responses`` keeps."""
-    return lake.table("live", "announcements", DAY)
+    return Journal(lake, "announcements", MERGE_KEY, DAY, VERSION)
 
 
 def follow_responses(lake: Lake, landing_folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep a flat table of the newest version of every announcement in the landing responses."""
-    table = streamed_announcements(lake)
+    journal = streamed_announcements(lake)
 
     def records_of(responses: DataFrame) -> DataFrame:
-        records = with_day(flatten_lists(feed.announcements_in(responses)), lake.config)
-        # No window filters this feed, and a placeholder time can lie just outside the calendar.
-        return records.withColumn(DAY, clamp(F.col(DAY), date(1900, 1, 1), date.max))
+        return with_day(flatten_lists(feed.announcements_in(responses)), lake.config)
 
-    def merge(responses: DataFrame) -> None:
+    def merge(responses: DataFrame, number: int) -> None:
         with Scratch(lake.spark) as scratch:
-            records = scratch.keep(records_of(responses))
-            newest_wins = partial(upsert, key=MERGE_KEY)
-            lake.staging("responses").merge(table, records, days_of(records), newest_wins)
+            records = scratch.keep(newest(records_of(responses), MERGE_KEY))
+            journal.append(records, number, days_of(records))
 
     stream = landing.stream_responses(lake.spark, landing_folder, pace.files_per_batch)
-    table.create_like(records_of(stream))
+    journal.open_like(records_of(stream))
     return _start(lake, "responses", stream, merge, pace)
 
 
@@ -70,10 +65,11 @@ def follow_polls(
     """
     lake.pin("views", ", ".join(sorted(view.name for view in views)))
 
-    def update(versions: DataFrame) -> None:
-        batch = PollBatch(lake, versions)
-        for view in views:
-            view.update(batch)
+    def update(versions: DataFrame, number: int) -> None:
+        with Scratch(lake.spark) as scratch:
+            batch = PollBatch(lake, number, versions, scratch)
+            for view in views:
+                view.update(batch)
 
     polls = landing.stream_polls(lake.spark, landing_folder, pace.files_per_batch)
     # Spark doesn't prune columns through foreachBatch, so the stream itself must select them.
@@ -114,12 +110,12 @@ def _replay(
 
 
 def _start(
-    lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame], None], pace: Pace
+    lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], pace: Pace
 ) -> StreamingQuery:
     """Start a stream whose progress lies in the lake, beside the tables that it belongs to."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _number: handle(batch))
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", (lake.folder / "progress" / name).path)
         .trigger(**trigger)
         .start()

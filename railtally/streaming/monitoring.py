@@ -1,7 +1,6 @@
 """Live views of the feed itself: how much arrives, and from where nothing does."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +15,10 @@ from railtally.functions.times import (
     within_minutes,
 )
 from railtally.operators.summaries import summarize
-from railtally.schemas import PROVENANCE, STATION
+from railtally.schemas import PROVENANCE, STATION, VERSION
 from railtally.sources.lake import Lake
-from railtally.sources.tables import days_of
+from railtally.sources.tables import Day, Table, days_of
+from railtally.streaming.journal import Journal, among
 from railtally.streaming.views import LiveView, PollBatch
 
 POLL_DAY = "poll_day"
@@ -28,25 +28,46 @@ class FeedVolume(LiveView):
     """The records received per station and UTC hour. A redelivered record counts once."""
 
     name = "feed_volume"
-    day_column = POLL_DAY
     reads = (*PROVENANCE, STATION, "estimated_time", "actual_time", "canceled")
-    hidden = (POLL_DAY,)
+
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.lake, self.name, (STATION, "hour_start", POLL_DAY), POLL_DAY)
+
+    def read(self) -> DataFrame:
+        return self.journal.read().drop(POLL_DAY)
 
     def update(self, batch: PollBatch) -> None:
-        flags = {
+        key, poll = self.journal.key, F.col("load_seq")
+        records = batch.versions.withColumns(
+            {
+                "hour_start": slot_start(time_slot("fetched_at", 60), 60),
+                POLL_DAY: operating_day("fetched_at", "UTC"),
+            }
+        )
+        days = days_of(records, POLL_DAY)
+        first, last = records.agg(F.min(poll), F.max(poll)).first()
+
+        # The range of polls is pushed into the scan, so the files of other batches are skipped.
+        receipts = Journal(self.lake, "received_records", VERSION, POLL_DAY)
+        receipts.open_like(records.select(*VERSION, POLL_DAY))
+        seen = receipts.read(days, lambda rows: rows.where(poll.between(first, last)), batch.number)
+        counted = {
+            "n_records": F.lit(True),
             "n_with_estimate": F.col("estimated_time").isNotNull(),
             "n_with_actual": F.col("actual_time").isNotNull(),
             "n_cancelled": is_cancelled(),
         }
-        receipts = batch.versions.withColumns(flags).select(*PROVENANCE, STATION, *flags)
-        received, days = _remember(self.lake, "received_records", receipts)
-        hourly = summarize(
-            received,
-            [STATION, slot_start(time_slot("fetched_at", 60), 60).alias("hour_start"), POLL_DAY],
-            n_records=F.count("*"),
-            **{name: F.count_if(name) for name in flags},
-        )
-        self.table.replace(hourly, days)
+        ones = (flag.cast("long").alias(name) for name, flag in counted.items())
+        distinct = records.select(*VERSION, *key, *ones).distinct()
+        unseen = batch.scratch.keep(distinct.join(seen, list(VERSION), "left_anti"))
+        receipts.append(unseen.select(*VERSION, POLL_DAY), batch.number, days)
+
+        added = unseen.drop(*VERSION)
+        hours = among(added.select(*key).distinct())
+        stored = self.journal.open_like(added).read(days, hours, batch.number)
+        totals = summarize(added.union(stored), key, **{name: F.sum(name) for name in counted})
+        self.journal.append(totals, batch.number, days)
 
 
 @dataclass
@@ -57,15 +78,20 @@ class StationSilences(LiveView):
     """
 
     name = "station_silences"
-    day_column = POLL_DAY
     reads = (STATION, "fetched_at")
-    hidden = (POLL_DAY,)
 
     longer_than_minutes: int = 60
 
+    @property
+    def table(self) -> Table:
+        return self.lake.table("live", self.name, POLL_DAY)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(POLL_DAY)
+
     def update(self, batch: PollBatch) -> None:
         contacts = batch.versions.select(*self.reads)
-        heard, days = _remember(self.lake, "station_contacts", contacts, self.lake.config.time_zone)
+        heard, days = _remember(self.lake, "station_contacts", contacts)
         # A station has one row per poll here, so a window holds a day's polls at most.
         in_order = Window.partitionBy(STATION, POLL_DAY).orderBy("fetched_at")
         gaps = heard.select(
@@ -81,15 +107,13 @@ class StationSilences(LiveView):
         self.table.replace(silences.withColumn("silent_minutes", minutes), days)
 
 
-def _remember(
-    lake: Lake, name: str, rows: DataFrame, tz: str = "UTC"
-) -> tuple[DataFrame, list[date]]:
+def _remember(lake: Lake, name: str, rows: DataFrame) -> tuple[DataFrame, list[Day]]:
     """Add rows without nulls to a stored set, divided by the day that they were fetched on.
 
     Only unseen rows are appended, so nothing is rewritten and a repeated batch adds nothing.
     Returns the set's rows on the days that ``rows`` mention, and those days.
     """
-    dated = rows.withColumn(POLL_DAY, operating_day("fetched_at", tz))
+    dated = rows.withColumn(POLL_DAY, operating_day("fetched_at", lake.config.time_zone))
     table = lake.table("live", name, POLL_DAY).create_like(dated)
     days = days_of(dated, POLL_DAY)
     stacked = dated.withColumn("seen", F.lit(False)).union(

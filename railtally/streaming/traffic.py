@@ -1,7 +1,9 @@
-"""Live views of the traffic: summary, boards, alerts, positions and punctuality."""
+"""Live views of the traffic: summary, boards, alerts, positions and punctuality.
+
+Each works out again only the train-days, stations, trains or windows that a batch bears on.
+"""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,38 +11,80 @@ from pyspark.sql import functions as F
 from railtally.config import DEPARTURE
 from railtally.functions import measures
 from railtally.functions.times import operating_day, slot_start, time_slot
-from railtally.operators.filters import measured
+from railtally.functions.values import round_to
 from railtally.operators.joins import with_station_names, with_train_attributes
 from railtally.operators.merge import newest, union_evolving
 from railtally.operators.summaries import summarize, top_per_group
 from railtally.plans import marts
 from railtally.schemas import DAY, RUNNING_ORDER, STATION, TRAIN_DAY, VERSION
+from railtally.sources.tables import Table, days_of
+from railtally.streaming.journal import Journal, among
 from railtally.streaming.views import MERGE_COLUMNS, LiveView, PollBatch
 
 
 @dataclass
 class DailySummary(LiveView):
-    """The daily summary. A revision can move passages between groups, so whole days are redone."""
+    """The daily summary.
+
+    Within a day, all its figures are sums over trains. So a batch takes back what its train-days
+    contributed before and adds what they contribute now, which may be to other groups.
+    """
 
     name = "daily_summary"
-    day_column = DAY
     reads = (*MERGE_COLUMNS, *marts.TRAIN_ATTRIBUTES, "direction", "delay_minutes", "canceled")
 
     stations: DataFrame
 
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.lake, self.name, (DAY, STATION, "direction", "train_type"), DAY)
+
+    def read(self) -> DataFrame:
+        groups = self.journal.read().where("n_passages > 0")
+        return with_station_names(groups, self.stations, station_name=STATION).select(
+            *marts.SUMMARY_KEYS,
+            "n_trains",
+            "n_passages",
+            "n_cancelled",
+            round_to(F.try_divide("total_delay", "n_measured"), 1).alias("avg_delay_min"),
+            round_to(F.try_divide("n_on_time", "n_measured"), 3).alias("pct_on_time"),
+        )
+
     def update(self, batch: PollBatch) -> None:
-        config, current = self.lake.config, batch.current()
-        typed = with_train_attributes(current, marts.train_dimension(current, config))
-        fact = with_station_names(typed, self.stations, station_name=STATION)
-        self.table.replace(marts.daily_summary(fact, config), batch.days)
+        key, touched = self.journal.key, among(batch.train_days)
+        changes = self._contributions(batch.current(touched), 1).union(
+            self._contributions(batch.previous(touched), -1)
+        )
+        stored = self.journal.open_like(changes).read(batch.days, before=batch.number)
+        totals = summarize(
+            union_evolving(changes.withColumn("is_touched", F.lit(True)), stored),
+            key,
+            **{name: F.sum(name) for name in changes.columns if name not in key},
+            is_touched=F.bool_or("is_touched"),
+        )
+        self.journal.append(totals.where("is_touched").drop("is_touched"), batch.number, batch.days)
+
+    def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
+        config = self.lake.config
+        typed = with_train_attributes(rows, marts.train_dimension(rows, config))
+        figures = {
+            "n_trains": F.lit(1),
+            "n_passages": measures.n_passages(),
+            "n_cancelled": F.count_if("canceled") > 0,
+            "n_measured": measures.n_measured(),
+            "n_on_time": measures.n_on_time(config.on_time_minutes),
+            "total_delay": F.zeroifnull(F.sum("delay_minutes")),
+        }
+        signed = {name: sign * figure.cast("long") for name, figure in figures.items()}
+        return summarize(typed, [*self.journal.key, "train_ident"], **signed).drop("train_ident")
 
 
 @dataclass
 class DepartureBoards(LiveView):
     """The next departures at every station, cancelled ones included, as of the latest poll.
 
-    The clock only moves forward, so a departure that has passed returns only by a revision. The
-    view therefore keeps just the departures still ahead, and never reads the history.
+    A board is made again if the batch mentions its station or one of its trains is due. The clock
+    only moves forward, so only the days that may still have a departure ahead are read.
     """
 
     name = "departure_boards"
@@ -57,36 +101,44 @@ class DepartureBoards(LiveView):
     stations: DataFrame
     length: int = 10
 
+    @property
+    def table(self) -> Table:
+        return self.lake.table("live", self.name)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
     def update(self, batch: PollBatch) -> None:
-        order = ["expected_time", "train_ident", "advertised_time"]
-        boards = top_per_group(self._departures_ahead(batch), [STATION], order, self.length)
-        self.table.replace(
-            with_station_names(boards, self.stations, to_name="to_signature").select(
-                STATION,
-                "place",
-                "train_ident",
-                "advertised_time",
-                "expected_time",
-                "to_name",
-                "track",
-                "canceled",
+        has_not_left = (F.col("activity_type") == DEPARTURE) & F.col("actual_time").isNull()
+        expected = F.when(has_not_left, F.coalesce("estimated_time", "advertised_time"))
+        times = batch.versions.select(DAY, "fetched_at", expected.alias("expected_time"))
+        latest = self._latest_times(times)
+        is_ahead = F.col("expected_time") >= latest.agg(F.max("fetched_at")).scalar()
+
+        def boards(stations: DataFrame) -> DataFrame:
+            current = batch.current(among(stations), days_of(latest.where(is_ahead)))
+            ahead = current.withColumn("expected_time", expected).where(is_ahead)
+            order = ["expected_time", "train_ident", "advertised_time"]
+            first = top_per_group(ahead, [STATION], order, self.length)
+            return with_station_names(first, self.stations, to_name="to_signature").select(
+                STATION, "place", *order[1:], "expected_time", "to_name", "track", "canceled"
             )
-        )
 
-    def _departures_ahead(self, batch: PollBatch) -> DataFrame:
-        staging = self.lake.staging(self.name)
-        staging.finish()
-        has_not_left = (F.col("activity_type") == DEPARTURE) & F.col("actual_time").isNull()
-        expected = F.coalesce("estimated_time", "advertised_time")
-        waiting = batch.current().where(has_not_left).withColumn("expected_time", expected)
-        polled = batch.versions.select("fetched_at")
-        ahead = self.lake.table("live", "departures_ahead").create_like(waiting)
-        clock = self.lake.table("live", "latest_poll").create_like(polled)
+        mentioned = batch.versions.select(STATION)
+        if not self.table.exists():
+            self.table.replace(boards(mentioned.distinct()))
+            return
+        shown = self.table.read()
+        due = shown.where(~is_ahead).select(STATION)
+        stale = batch.scratch.keep(mentioned.union(due).distinct())
+        self.table.replace(shown.join(stale, STATION, "left_anti").union(boards(stale)))
 
-        now = summarize(clock.read().union(polled), [], fetched_at=F.max("fetched_at"))
-        known = union_evolving(ahead.read().where(~F.col(DAY).isin(batch.days)), waiting)
-        staging.rewrite({clock: now, ahead: known.where(F.col("expected_time") >= now.scalar())})
-        return ahead.read()
+    def _latest_times(self, times: DataFrame) -> DataFrame:
+        """For each operating day, the latest poll and the latest expected time reported so far."""
+        table = self.lake.table("live", "latest_poll").create_like(times)
+        greatest = {name: F.max(name) for name in times.columns if name != DAY}
+        table.replace(summarize(table.read().union(times), [DAY], **greatest))
+        return table.read()
 
 
 class DelayAlerts(LiveView):
@@ -97,20 +149,27 @@ class DelayAlerts(LiveView):
     """
 
     name = "delay_alerts"
-    day_column = DAY
     reads = (*MERGE_COLUMNS, "fetched_at", "delay_minutes", "canceled")
-    hidden = VERSION
+
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.lake, self.name, (*TRAIN_DAY, "kind"), DAY)
+
+    def read(self) -> DataFrame:
+        return self.journal.read().drop(*VERSION)
 
     def update(self, batch: PollBatch) -> None:
-        key = [*TRAIN_DAY, "kind"]
-        active = summarize(self._reports(batch.current()), key, still_active=F.lit(True))
+        key, touched = list(self.journal.key), among(batch.train_days)
+        active = summarize(self._reports(batch.current(touched)), key, still_active=F.lit(True))
 
-        def combine(stored: DataFrame, reports: DataFrame) -> DataFrame:
-            first = top_per_group(stored.select(*reports.columns).union(reports), key, VERSION, 1)
-            return first.drop("place").join(active, key, "left").fillna(False, ["still_active"])
+        def alerts(reports: DataFrame) -> DataFrame:
+            first = top_per_group(reports, key, VERSION, 1).drop("place")
+            return first.join(active, key, "left").fillna(False, ["still_active"])
 
-        reports = self._reports(batch.versions)
-        self.lake.staging(self.name).merge(self.table, reports, batch.days, combine)
+        new = self._reports(batch.versions)
+        stored = self.journal.open_like(alerts(new)).read(batch.days, touched, batch.number)
+        known = stored.select(*new.columns).union(new)
+        self.journal.append(alerts(known), batch.number, batch.days)
 
     def _reports(self, rows: DataFrame) -> DataFrame:
         kinds = F.array(
@@ -131,8 +190,8 @@ class DelayAlerts(LiveView):
 class TrainPositions(LiveView):
     """Where every train was last seen, and how late.
 
-    The last sighting of each train-day is stored too, so that a position can fall back to an
-    earlier day when the feed takes an actual time back.
+    The last sighting of each train-day is stored too. It is read only for a train whose position
+    the feed takes back, which may then fall back to any earlier day.
     """
 
     name = "train_positions"
@@ -140,54 +199,92 @@ class TrainPositions(LiveView):
 
     stations: DataFrame
 
-    def update(self, batch: PollBatch) -> None:
-        order = ["actual_time", *RUNNING_ORDER]
-        seen = batch.current().where(F.col("actual_time").isNotNull())
-        last_of_day = newest(seen, [DAY, "train_ident"], order)
-        sightings = self.lake.table("live", "last_sightings", DAY)
-        sightings.replace(last_of_day.select(*TRAIN_DAY, *order, "delay_minutes"), batch.days)
-
-        latest = newest(sightings.read(), ["train_ident"], order)
-        named = with_station_names(latest, self.stations, station_name=STATION)
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.lake, self.name, ["train_ident"], None)
+
+    def read(self) -> DataFrame:
+        seen = self.journal.read().dropna(subset="actual_time")
+        named = with_station_names(seen, self.stations, station_name=STATION)
         shown = ["station_name", "activity_type", "actual_time", "delay_minutes"]
-        self.table.replace(named.select("train_ident", STATION, *shown))
+        return named.select("train_ident", STATION, *shown)
+
+    def update(self, batch: PollBatch) -> None:
+        train, order = ["train_ident"], ["actual_time", *RUNNING_ORDER]
+        # A train-day that has no actual time keeps a row without one, which outdates older rows.
+        last_of_day = newest(batch.current(among(batch.train_days)), TRAIN_DAY, order)
+        new = batch.scratch.keep(last_of_day.select(*TRAIN_DAY, *order, "delay_minutes"))
+        sightings = Journal(self.lake, "last_sightings", TRAIN_DAY, DAY).open_like(new)
+        sightings.append(new, batch.number, batch.days)
+
+        stored = self.journal.open_like(new).read(None, among(new.select(train)), batch.number)
+        both = union_evolving(new.withColumn("is_new", F.lit(True)), stored)
+        leading = batch.scratch.keep(newest(both, train, [*order, "is_new"]))
+        # A stored position that leads its own train-day's new last sighting no longer holds.
+        withdrawn = among(batch.train_days)(leading.where("is_new IS NULL")).select(train)
+        positions = leading.drop("is_new")
+        if not withdrawn.isEmpty():
+            earlier = newest(sightings.read(select=among(withdrawn)), train, order)
+            positions = positions.join(withdrawn, train, "left_anti").unionByName(earlier)
+        self.journal.append(positions, batch.number)
 
 
 @dataclass
 class SlidingPunctuality(LiveView):
     """Punctuality per station over windows of advertised time that overlap.
 
-    A window is ``steps`` steps long, less than a day, and one starts at every step. It is stored
-    under the day that it starts on, and may hold passages of the next.
+    A window is ``steps`` steps long, and one starts at every step. It is stored under the day that
+    it starts on, and may hold passages of the next.
     """
 
     name = "sliding_punctuality"
-    day_column = "start_day"
     reads = (*MERGE_COLUMNS, "delay_minutes")
-    hidden = (day_column,)
 
     step_minutes: int = 15
     steps: int = 4
 
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.lake, self.name, (STATION, "window_start"), "start_day")
+
+    def read(self) -> DataFrame:
+        return self.journal.read().where("n_measured > 0").drop("start_day")
+
     def update(self, batch: PollBatch) -> None:
-        config, one_day = self.lake.config, timedelta(days=1)
-        affected = sorted({*batch.days, *(day - one_day for day in batch.days)})
-        needed = sorted({*affected, *(day + one_day for day in affected)})
+        config, step, reach = self.lake.config, F.col("step"), self.steps - 1
+        own_step = time_slot("advertised_time", self.step_minutes)
+
+        # The steps within a window's reach of the batch, and whether a window to redo starts there.
+        mentioned = batch.versions.select(STATION, own_step.alias("step")).distinct()
+        nearby = mentioned.withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        needed = batch.scratch.keep(
+            summarize(
+                nearby,
+                [STATION, (step + F.col("shift")).alias("step")],
+                is_start=F.min("shift") <= 0,
+            )
+        )
+        ends = needed.select(F.explode(F.array(step, step + 1)).alias("step"))
+        start = slot_start(step, self.step_minutes)
+        day = operating_day(start, config.time_zone)
+        days = days_of(ends.select(day.alias(DAY)))
 
+        in_reach = among(needed.select(STATION, "step"))
+        passages = batch.current(lambda rows: in_reach(rows.withColumn("step", own_step)), days)
         # Each step is summed once, and only the sums are repeated for the windows that hold it.
         per_step = summarize(
-            measured(batch.current(needed)),
-            [STATION, time_slot("advertised_time", self.step_minutes).alias("step")],
+            passages,
+            [STATION, "step"],
             n_measured=measures.n_measured(),
             n_on_time=measures.n_on_time(config.on_time_minutes),
             worst_delay=measures.worst_delay(),
         )
-        first_steps = F.explode(F.sequence(F.col("step") - (self.steps - 1), F.col("step")))
+        by_start = per_step.withColumn("step", F.explode(F.sequence(step - reach, step)))
         windows = summarize(
-            per_step.withColumn("first_step", first_steps),
-            [STATION, slot_start(F.col("first_step"), self.step_minutes).alias("window_start")],
+            among(needed.where("is_start").select(STATION, "step"))(by_start),
+            [STATION, start.alias("window_start"), day.alias("start_day")],
             n_measured=F.sum("n_measured"),
             n_on_time=F.sum("n_on_time"),
             worst_delay=F.max("worst_delay"),
-        ).withColumn(self.day_column, operating_day("window_start", config.time_zone))
-        self.table.replace(windows.where(F.col(self.day_column).isin(affected)), affected)
+        )
+        self.journal.open_like(windows).append(windows, batch.number, days)

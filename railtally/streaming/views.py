@@ -3,16 +3,17 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from railtally.operators.merge import upsert
-from railtally.schemas import DAY, PASSAGE_KEY, VERSION
+from railtally.operators.merge import newest
+from railtally.schemas import DAY, PASSAGE_KEY, TRAIN_DAY, VERSION
 from railtally.sources.lake import Lake
-from railtally.sources.tables import Table, days_of
+from railtally.sources.scratch import Scratch
+from railtally.sources.tables import Day, days_of
+from railtally.streaming.journal import Journal, Selection
 
 # What a view must read if it asks for the current announcements.
 MERGE_COLUMNS = (*PASSAGE_KEY, *VERSION, DAY)
@@ -20,55 +21,61 @@ MERGE_COLUMNS = (*PASSAGE_KEY, *VERSION, DAY)
 
 @dataclass
 class PollBatch:
-    """One batch of polls. It is merged into the lake once, when the first view needs that.
+    """One batch of polls. It is added to the lake once, when the first view needs that.
 
     Attributes:
         lake: The lake of the stream.
+        number: The batch's number, which is the same when it is repeated after a stop.
         versions: The batch's own rows in staging form, not merged.
+        scratch: A folder that lasts as long as the batch.
     """
 
     lake: Lake
+    number: int
     versions: DataFrame
+    scratch: Scratch
 
     @cached_property
-    def days(self) -> list[date]:
+    def train_days(self) -> DataFrame:
+        """The train-days that the batch mentions, written so that Spark knows how few they are."""
+        return self.scratch.keep(self.versions.select(*TRAIN_DAY).distinct())
+
+    @cached_property
+    def days(self) -> list[Day]:
         """The operating days that the batch mentions."""
         return days_of(self.versions)
 
-    def current(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The newest versions so far, this batch included, on its own days or on others."""
-        return self._merged.read(self.days if days is None else days)
+    def current(self, select: Selection, days: Sequence[Day] | None = None) -> DataFrame:
+        """Some of the newest versions, this batch included, on its own days or on others."""
+        return self._announcements.read(self.days if days is None else days, select)
+
+    def previous(self, select: Selection) -> DataFrame:
+        """Some of the newest versions on the batch's days, as they were before it."""
+        return self._announcements.read(self.days, select, before=self.number)
 
     @cached_property
-    def _merged(self) -> Table:
-        table = self.lake.table("live", "current_announcements", DAY)
-        newest_wins = partial(upsert, key=PASSAGE_KEY)
-        self.lake.staging("polls").merge(table, self.versions, self.days, newest_wins)
-        return table
+    def _announcements(self) -> Journal:
+        journal = Journal(self.lake, "current_announcements", PASSAGE_KEY, DAY, VERSION)
+        journal.open_like(self.versions)
+        journal.append(newest(self.versions, PASSAGE_KEY), self.number, self.days)
+        return journal
 
 
 @dataclass
 class LiveView(ABC):
     """A stored result that follows the polls, whatever their order and however often they come."""
 
-    # The table under ``live`` that holds the result, and the date column that divides it, if any.
+    # The table under ``live`` that holds the result.
     name: ClassVar[str]
-    day_column: ClassVar[str | None] = None
 
     # The columns of the timed staging rows that the view uses. A stream reads and keeps no others.
     reads: ClassVar[tuple[str, ...]]
 
-    # Stored columns that are no part of the result.
-    hidden: ClassVar[tuple[str, ...]] = ()
-
     lake: Lake
 
-    @property
-    def table(self) -> Table:
-        return self.lake.table("live", self.name, self.day_column)
-
+    @abstractmethod
     def read(self) -> DataFrame:
-        return self.table.read().drop(*self.hidden)
+        """The result so far."""
 
     @abstractmethod
     def update(self, batch: PollBatch) -> None:

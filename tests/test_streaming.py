@@ -2,8 +2,9 @@
 
 import json
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from railtally.schemas import DAY
 from railtally.sources import landing
 from railtally.sources.archive import Archive
 from railtally.statements import statement
-from railtally.streaming import ingest, monitoring, traffic
+from railtally.streaming import ingest, journal, monitoring, traffic
+from tests.archives import write_archive
 from tests.comparing import assert_same_rows, open_archive
-from tests.making import at, frame, log_frame, logged, response, row_set, rows, sent
-from tests.stopping import stop_after
+from tests.making import at, data_files, frame, log_frame, logged, response, row_set, rows, sent
+from tests.stopping import fail_midway, stop_after
 
 
 def scrambled(df):
@@ -25,11 +27,8 @@ def scrambled(df):
     return [df.where(newer), df.where(~newer), df.where(F.col("load_seq") % 2 == 0)]
 
 
-def test_views_sharing_a_stream_survive_disorder_repeats_and_stops(
-    spark, lake, awkward_archive, tmp_path
-):
-    stations, folder = stg_train_stations(spark, awkward_archive), str(tmp_path / "landing")
-    views = [
+def all_views(lake, stations):
+    return [
         traffic.DailySummary(lake, stations),
         traffic.DepartureBoards(lake, stations),
         traffic.DelayAlerts(lake),
@@ -38,20 +37,92 @@ def test_views_sharing_a_stream_survive_disorder_repeats_and_stops(
         monitoring.FeedVolume(lake),
         monitoring.StationSilences(lake),
     ]
-    stops = ["live/station_contacts", "live/current_announcements", "live/latest_poll"]
-    for part, last_write in zip(scrambled(Archive(spark, awkward_archive).log()), stops):
-        landing.land_polls(part, folder)
-        with stop_after(last_write), pytest.raises(StreamingQueryException, match="stopped after"):
-            ingest.follow_polls(lake, folder, views).awaitTermination()
-        ingest.follow_polls(lake, folder, views).awaitTermination()
 
-    database = open_archive(awkward_archive)
+
+def assert_as_stated(views, archive):
+    database = open_archive(archive)
     for view in views:
         assert_same_rows(
             view.read(), database.sql(statement(f"stream_{view.name}")).to_arrow_table()
         )
 
 
+@pytest.fixture
+def no_stations(spark):
+    return frame(spark, [], "location_signature string, station_name string")
+
+
+def test_views_sharing_a_stream_survive_disorder_repeats_and_stops(
+    spark, lake, awkward_archive, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(journal, "BATCHES_PER_COMPACTION", 3)
+    folder = str(tmp_path / "landing")
+    views = all_views(lake, stg_train_stations(spark, awkward_archive))
+    # The third batch also compacts, and is stopped while it does.
+    stops = [
+        ["live/latest_poll"],
+        ["live/current_announcements", "live/station_contacts"],
+        ["staging/daily_summary"],
+    ]
+    for part, last_writes in zip(scrambled(Archive(spark, awkward_archive).log()), stops):
+        landing.land_polls(part, folder)
+        for last_write in last_writes:
+            with stop_after(last_write), pytest.raises(StreamingQueryException, match="stopped"):
+                ingest.follow_polls(lake, folder, views).awaitTermination()
+        ingest.follow_polls(lake, folder, views).awaitTermination()
+    assert_as_stated(views, awkward_archive)
+
+
+def test_a_small_poll_writes_far_less_than_its_day(spark, lake, no_stations, tmp_path):
+    def run_of(train, load, minutes_late):
+        start = at("14 05:00") + timedelta(minutes=train)
+        for stop, code in enumerate(["Hb", "Sea", "Lmm", "Srp", "Y"]):
+            time = start + timedelta(minutes=7 * stop)
+            late = time + timedelta(minutes=minutes_late)
+            known = {"actual": late} if train < 500 else {"estimated": late}
+            yield logged(str(train), code, "Avgang", time, load, operator="Alfa", **known)
+
+    # The day is joined by two placeholder times, whose days lie at and beyond the calendar's ends.
+    ends = ["0001-01-01 00:00+00:00", "9999-12-31 23:59:59+00:00"]
+    day = [row for train in range(1000) for row in run_of(train, 1, train % 9)]
+    day += [logged("1", "Srp", "Avgang", time, 1, estimated=time) for time in ends]
+    poll = [*run_of(7, 2, 0), *run_of(600, 2, 30)]
+    poll += [logged("2", "Srp", "Avgang", time, 2, actual="14 08:00") for time in ends]
+    log = [{"record_seq": number, **row} for number, row in enumerate(day + poll)]
+
+    views, folder = all_views(lake, no_stations), str(tmp_path / "landing")
+    for records in (log[: len(day)], log[len(day) :]):
+        before = data_files(lake.root)
+        ingest.replay_polls(lake, log_frame(spark, records), folder, views, runs=1)
+    written = (pq.read_metadata(f"{lake.root}/{name}") for name in data_files(lake.root) - before)
+    assert sum(file.num_rows for file in written) < len(day) / 20
+    assert_as_stated(views, write_archive(tmp_path, {"announcement_log": log}))
+
+
+def test_the_board_stays_when_its_replacement_fails_midway(spark, lake, no_stations):
+    boards = traffic.DepartureBoards(lake, no_stations)
+
+    def deliver(train):
+        poll = log_frame(spark, [logged(train, "Srp", "Avgang", "14 08:00", int(train))])
+        ingest.replay_polls(lake, poll, f"{lake.root}/landing", [boards], runs=1)
+
+    deliver("1")
+    with fail_midway("live/departure_boards"), pytest.raises(StreamingQueryException):
+        deliver("2")
+    assert rows(boards.read(), "train_ident") == [("1",)]
+    deliver("3")
+    assert row_set(boards.read(), "place", "train_ident") == {(1, "1"), (2, "2"), (3, "3")}
+
+
+def test_compaction_shrinks_a_journal_but_keeps_the_running_batch_apart(spark, lake, monkeypatch):
+    monkeypatch.setattr(journal, "BATCHES_PER_COMPACTION", 4)
+    counts = journal.Journal(lake, "counts", ["key"], None)
+    for batch in range(4):
+        counts.append(frame(spark, [("a", batch)], "key string, n int"), batch)
+    assert counts.table.read().count() == 2
+    assert rows(counts.read()) == [("a", 3)] and rows(counts.read(before=3)) == [("a", 2)]
+
+
 def test_a_running_response_stream_outlives_bad_files_and_a_stop(
     spark, lake, awkward_archive, tmp_path
 ):
