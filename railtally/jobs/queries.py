@@ -12,18 +12,29 @@ from pyspark.sql import functions as F
 
 from railtally.config import DEFAULT, Config
 from railtally.functions.times import local_midnight, operating_day
-from railtally.jobs import audit, building, daily, loading, log_upkeep, raw_tables, serving
+from railtally.jobs import (
+    audit,
+    building,
+    daily,
+    loading,
+    log_upkeep,
+    raw_tables,
+    serving,
+    station_gaps,
+)
 from railtally.jobs.loading import LoadWindow
 from railtally.operators.filters import ALL_DAYS, REGULAR_DAYS_BACK
 from railtally.operators.merge import union_evolving
 from railtally.operators.summaries import summarize
 from railtally.plans import feed_profile, load_runs, staging, versions
 from railtally.plans import queries as models
+from railtally.plans import stations as station_plans
 from railtally.schemas import DAY, FEED_COLUMNS, MERGE_KEY, STATION_COLUMNS
 from railtally.sources import feed, landing
 from railtally.sources.archive import Archive
 from railtally.sources.lake import ANNOUNCEMENTS, CHILD_PREFIX, DAILY_SUMMARY, PASSAGES, Lake
 from railtally.sources.scratch import Scratch
+from railtally.sources.tables import is_on
 
 _ELEMENT_COLUMNS = ("list_name", "list_idx", "location_name", "priority", "order_no", "description")
 
@@ -118,7 +129,10 @@ def catch_up_days_back(spark: SparkSession, folder: str, days_back: int = 2) ->
 
 
 def ingest_open_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw tables' columns after a load of all fields: type, whether new, rows and values."""
+    """The raw tables' columns after loading all fields: type, whether new, rows and values.
+
+    There are two loads, the second of the responses from after the feed changed its form.
+    """
     lake, responses = _before_load(spark, folder)
 
     def tables() -> dict[str, DataFrame]:
@@ -141,17 +155,30 @@ def ingest_open_schema(spark: SparkSession, folder: str) -> DataFrame:
 
     known = {name: df.columns for name, df in tables().items()}
     loading.load_announcements(lake, responses, all_fields=True)
+    evolved = _landed(lake, "evolved", Archive(spark, folder).evolved_responses())
+    loading.load_announcements(lake, evolved, all_fields=True)
     return union_evolving(*(describe(name, df) for name, df in tables().items()))
 
 
 def ingest_stations(spark: SparkSession, folder: str, config: Config = DEFAULT) -> DataFrame:
     """The raw station table after loading the saved station responses."""
-    archive, lake = Archive(spark, folder), Lake.temporary(spark, config)
-    raw_tables.import_stations(lake, archive.stations())
-    loading.load_stations(lake, _landed(lake, "stations", archive.station_responses()))
+    lake, _ = _after_station_load(spark, folder, config)
     return lake.stations.read().select(*STATION_COLUMNS)
 
 
+def station_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the station load adds, renames, moves or deletes, and the passages that it outdates."""
+    before, after = Archive(spark, folder).stations(), ingest_stations(spark, folder)
+    return station_plans.station_changes(before, after, models.current_announcements(spark, folder))
+
+
+def close_station_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes in use that the county's station load misses, and which a wider load repairs."""
+    lake, responses = _after_station_load(spark, folder)
+    passages = models.current_announcements(spark, folder)
+    return station_gaps.close_station_gaps(lake, responses, passages)
+
+
 def run_load_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every load run, with the announcements and stations that it brought."""
     archive = Archive(spark, folder)
@@ -185,7 +212,7 @@ def incremental_mart_refresh(
     is_new = F.col("fetched_at") >= local_midnight(F.lit(increment_from))
     building.refresh_marts(lake, log.where(~is_new), stations)
     touched = building.refresh_marts(lake, log.where(is_new), stations)
-    return lake.mart(DAILY_SUMMARY).read().withColumn("touched", F.col(DAY).isin(touched))
+    return lake.mart(DAILY_SUMMARY).read().withColumn("touched", is_on(touched))
 
 
 def publish_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,6 +275,17 @@ def _before_load(
     return lake, _landed(lake, "announcements", archive.announcement_responses())
 
 
+def _after_station_load(
+    spark: SparkSession, folder: str, config: Config = DEFAULT
+) -> tuple[Lake, DataFrame]:
+    """A lake with the archive's stations after the regular load, and the responses of that load."""
+    archive, lake = Archive(spark, folder), Lake.temporary(spark, config)
+    raw_tables.import_stations(lake, archive.stations())
+    responses = _landed(lake, "stations", archive.station_responses())
+    loading.load_stations(lake, responses)
+    return lake, responses
+
+
 def _landed(lake: Lake, name: str, responses: DataFrame) -> DataFrame:
     """Archived responses, restored to the JSON files that the loader reads in production."""
     path = (lake.folder / "landing" / name).path
