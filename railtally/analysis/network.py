@@ -57,9 +57,7 @@ def earliest_arrivals(
         & ~F.col("train_type").eqNullSafe(FREIGHT)
     )
     scratch = Scratch(legs.sparkSession)
-    fastest = scratch.keep(
-        summarize(rides, [DAY, "source", "target", "dep_actual"], arr_actual=F.min("arr_actual"))
-    )
+    fastest = scratch.keep(undominated_rides(rides))
     start = fastest.select(
         DAY,
         F.lit(config.home_signature).alias("node"),
@@ -73,6 +71,16 @@ def earliest_arrivals(
     )
 
 
+def undominated_rides(rides: DataFrame) -> DataFrame:
+    """Each day's rides between two stations, without those that a later one arrives as early as."""
+    link = [DAY, "source", "target"]
+    fastest = summarize(rides, [*link, "dep_actual"], arr_actual=F.min("arr_actual"))
+    later = Window.partitionBy(*link).orderBy(F.desc("dep_actual"))
+    rival = F.min("arr_actual").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    compared = fastest.withColumn("rival", rival)
+    return compared.where("rival IS NULL OR arr_actual < rival").drop("rival")
+
+
 def daily_components(legs: DataFrame) -> DataFrame:
     """Per day, the groups of stations that trains really connected, named by their least code."""
     scratch = Scratch(legs.sparkSession)

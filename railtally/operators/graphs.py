@@ -28,34 +28,38 @@ def smallest_labels(
     ``target`` and whatever ``offer`` reads. ``offer`` is the label that an edge gives its target
     when its source has ``label``, or null if the edge can't be used then. This is the Bellman-Ford
     method: only nodes that just improved make offers, and these are reduced before the shuffle.
-    Every hop reads the edges, so they should come from a written table.
+    A graph in which nothing improved is left out of later passes. Every pass reads the edges, so
+    they should come from a written table.
     """
-    # A loop at every node carries its label into the next hop. A union would do that too, but
-    # would name the labels twice and so double the plan with each hop.
-    nodes = edges.select(*scope, F.col("target").alias("node")).union(seeds.select(*scope, "node"))
-    loops = nodes.distinct().select(
-        *scope, F.col("node").alias("source"), F.col("node").alias("target")
-    )
-    steps = union_evolving(edges, scratch.keep(loops)).withColumnRenamed("source", "node")
-
     # Of equal labels the kept one sorts first, so a node is new only if it really improved.
-    kept = F.struct("label", F.lit(False).alias("is_new"))
-    offered = F.struct(offer.alias("label"), F.lit(True).alias("is_new"))
-    option = F.when(F.col("node") == F.col("target"), kept).when(
-        F.col("is_new") & offer.isNotNull(), offered
+    kept = F.struct("node", F.struct("label", F.lit(False).alias("is_new")).alias("option"))
+    offered = F.struct(
+        F.col("target").alias("node"),
+        F.struct(offer.alias("label"), F.lit(True).alias("is_new")).alias("option"),
     )
 
-    def hop(labels: DataFrame) -> DataFrame:
-        options = steps.join(labels, [*scope, "node"]).where(option.isNotNull())
-        best = summarize(options, [*scope, F.col("target").alias("node")], best=F.min(option))
+    def hop(labels: DataFrame, open_edges: DataFrame) -> DataFrame:
+        # The outer join also carries the other nodes' labels into the next hop. A union would do
+        # that too, but would name the labels twice and so double the plan with each hop.
+        improved = labels.withColumn("source", F.when(F.col("is_new"), F.col("node")))
+        options = improved.join(open_edges, [*scope, "source"], "left").select(
+            *scope, F.inline(F.array(kept, F.when(offer.isNotNull(), offered)))
+        )
+        best = summarize(options.dropna(subset="node"), [*scope, "node"], best=F.min("option"))
         return best.select(*scope, "node", "best.*")
 
     labels = scratch.keep(seeds.withColumn("is_new", F.lit(True)))
+    finished, open_edges = [], edges
     while not labels.where("is_new").isEmpty():
+        if scope:
+            unfinished = labels.where("is_new").select(*scope).distinct()
+            finished.append(labels.join(unfinished, list(scope), "left_anti"))
+            labels = labels.join(unfinished, list(scope), "left_semi")
+            open_edges = edges.join(unfinished, list(scope), "left_semi")
         for _ in range(_HOPS_PER_PASS):
-            labels = hop(labels)
+            labels = hop(labels, open_edges)
         labels = scratch.keep(labels)
-    return labels.drop("is_new")
+    return union_evolving(labels, *finished).drop("is_new")
 
 
 def connected_components(
