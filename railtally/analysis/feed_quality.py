@@ -143,19 +143,36 @@ def suspect_actual_times(
     )
 
 
-def revision_ages(history: DataFrame, config: Config = DEFAULT) -> DataFrame:
+def revision_ages(changes: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """For each operating day, how many days before or after it its announcements still changed.
 
+    ``changes`` are the versions in a log that differ from the one before in any column.
     ``settled_share`` is the fraction of the day's announcements whose last change had come by
     then. It tells how many days back a load must reach to end up with the final figures.
     """
-    age = F.datediff(operating_day("valid_from", config.time_zone), DAY)
+    age = F.datediff(operating_day("fetched_at", config.time_zone), DAY)
+    version = F.struct(*VERSION)
+    per_age = summarize(
+        with_day(changes, config),
+        [*MERGE_KEY, DAY, age.alias("days_after")],
+        n=F.count("*"),
+        first=F.min(version),
+        last=F.max(version),
+    )
+    # An announcement has one row per day here, however many versions it has.
+    announcement = Window.partitionBy(*MERGE_KEY)
+    placed = per_age.withColumns(
+        {
+            "is_first": F.col("first") == F.min("first").over(announcement),
+            "is_last": F.col("last") == F.max("last").over(announcement),
+        }
+    )
     ages = summarize(
-        with_day(history, config),
-        [DAY, age.alias("days_after")],
-        n_first_seen=F.count_if(F.col("revision") == 1),
-        n_revised=F.count_if(F.col("revision") > 1),
-        n_settled=F.count_if(F.col("valid_to").isNull()),
+        placed,
+        [DAY, "days_after"],
+        n_first_seen=F.count_if("is_first"),
+        n_revised=F.sum("n") - F.count_if("is_first"),
+        n_settled=F.count_if("is_last"),
     )
     day = Window.partitionBy(DAY)
     share = F.sum("n_settled").over(day.orderBy("days_after")) / F.sum("n_settled").over(day)
