@@ -16,9 +16,9 @@ from railtally.operators.summaries import summarize
 from railtally.schemas import DAY, RUNNING_ORDER, STATION, TRAIN_DAY
 from railtally.sources.scratch import Scratch
 
-# A leg that gains or loses more than this met an incident or a wrong clock, and teaches nothing
-# about ordinary running.
-INCIDENT_SECONDS = 300
+# Gains beyond these quantiles count as lying on them. Every leg is learnt from, but incidents and
+# wrong clocks can't drag the prediction away from the typical run.
+GAIN_QUANTILES = (0.05, 0.95)
 
 # How many examples a segment, or a train, station or hour, needs to be half trusted.
 SEGMENT_PRIOR = 2
@@ -39,15 +39,17 @@ def predict_arrival_delays(legs: DataFrame, cutoff: date) -> DataFrame:
     segment = ["dep_signature", "arr_signature"]
     late_s = seconds_between("dep_advertised", "dep_actual")
     planned_s = seconds_between("dep_advertised", "arr_advertised")
-    gain_s = F.col("run_seconds") - planned_s
+    observed_s = F.col("run_seconds") - planned_s
 
-    ordinary = legs.where((F.col(DAY) < cutoff) & (F.abs(gain_s) <= INCIDENT_SECONDS))
+    examples = legs.where(F.col(DAY) < cutoff)
+    (limits,) = examples.agg(F.percentile_approx(observed_s, GAIN_QUANTILES)).first()
+    gain_s = clamp(observed_s, *limits) if limits else observed_s
     pieces = [
         clamp(late_s / 60, low, high) for low, high in ((-20, 0), (0, 10), (10, 30), (30, 60))
     ]
-    trend = fit_linear(ordinary, [*pieces, clamp(planned_s / 60, 0, 30)], gain_s)
+    trend = fit_linear(examples, [*pieces, clamp(planned_s / 60, 0, 30)], gain_s)
     peculiar = summarize(
-        ordinary, segment, extra_s=F.sum(gain_s - trend) / (F.count("*") + SEGMENT_PRIOR)
+        examples, segment, extra_s=F.sum(gain_s - trend) / (F.count("*") + SEGMENT_PRIOR)
     )
 
     expected_s = late_s + trend + F.zeroifnull("extra_s")
