@@ -16,6 +16,7 @@ from railtally.operators.joins import with_station_names
 from railtally.operators.sequences import with_sessions
 from railtally.operators.summaries import exact_percentiles, summarize, top_per_group
 from railtally.schemas import DAY, RUNNING_ORDER, STATION, TRAIN_DAY
+from railtally.sources.scratch import Scratch
 
 DELAY_PERCENTILES = {"p50_delay": 50, "p90_delay": 90, "p99_delay": 99}
 
@@ -124,7 +125,8 @@ def worst_delays_per_station(
 def route_delay_summary(passages: DataFrame, stations: DataFrame) -> DataFrame:
     """Train-days and exact delay percentiles for each origin and destination."""
     route = ["from_signature", "to_signature"]
-    routed = passages.dropna(subset=route)
+    narrow = passages.dropna(subset=route).select(*route, *TRAIN_DAY, "delay_minutes")
+    routed = Scratch(passages.sparkSession).keep(narrow)
     traffic = summarize(routed, route, n_train_days=F.count_distinct(*TRAIN_DAY))
     delays = exact_percentiles(
         routed, route, "delay_minutes", DELAY_PERCENTILES, n_measured=measures.n_measured()

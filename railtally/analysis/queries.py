@@ -15,14 +15,14 @@ from railtally.analysis import (
     timetable,
 )
 from railtally.plans import marts, staging, versions
-from railtally.plans.queries import (
-    current_announcements,
-    fct_train_passages,
+from railtally.plans.from_log import (
     logged_versions,
     network_passages,
-    stg_train_stations,
+    of_trains_seen_at,
     timed_announcements,
+    typed_passages,
 )
+from railtally.plans.queries import current_announcements, fct_train_passages, stg_train_stations
 from railtally.sources.archive import Archive
 from railtally.sources.lake import Lake
 
@@ -57,7 +57,7 @@ def suspect_actual_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_ages(spark: SparkSession, folder: str) -> DataFrame:
     """How long each day's announcements kept changing, and so how far back loads must reach."""
-    return feed_quality.revision_ages(versions.revision_history(Archive(spark, folder).log()))
+    return feed_quality.revision_ages(versions.changed_versions(Archive(spark, folder).log()))
 
 
 def station_reporting_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +161,8 @@ def spot_passing_times(
     spark: SparkSession, folder: str, between: tuple[str, str] = ("Lmm", "Srp")
 ) -> DataFrame:
     """When each train passed the spot halfway between two stations, which way, and how late."""
-    return movements.spot_passing_times(train_legs(spark, folder), between)
+    log = of_trains_seen_at(Archive(spark, folder).log(), between)
+    return movements.spot_passing_times(movements.legs(typed_passages(log)), between)
 
 
 def fill_sparse_directions(spark: SparkSession, folder: str) -> DataFrame:

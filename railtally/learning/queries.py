@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtally.analysis.queries import train_legs
 from railtally.learning import delays, traffic
-from railtally.plans.queries import dim_trains, logged_versions, timed_announcements
+from railtally.plans.from_log import logged_versions, timed_announcements
+from railtally.plans.queries import dim_trains
 
 # The first day that the models don't learn from, unless told otherwise.
 CUTOFF = date(2026, 10, 26)

@@ -67,10 +67,8 @@ def at_station(df: DataFrame, station_name: str, activity: str | None = None) ->
     return named if activity is None else named.where(F.col("activity_type") == activity)
 
 
-def on_days(df: DataFrame, days: str | Column = ALL_DAYS) -> DataFrame:
-    """Passages on the days whose YYYY-MM-DD text is LIKE a pattern, or on the date in a column."""
-    if isinstance(days, Column):
-        return df.where(F.col(DAY) == days)
+def on_days(df: DataFrame, days: str = ALL_DAYS) -> DataFrame:
+    """Passages on the days whose YYYY-MM-DD text is LIKE a pattern."""
     if re.fullmatch(r"\d{4}-\d\d-\d\d", days):
         # Unlike a pattern, an equality on the date is pushed down to the scan.
         with suppress(ValueError):

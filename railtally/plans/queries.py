@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.config import DEFAULT
-from railtally.operators.filters import ALL_DAYS
+from railtally.functions.times import local_midnight
+from railtally.operators.filters import ALL_DAYS, at_stations, in_window
 from railtally.plans import checks, marts, reports, staging
+from railtally.schemas import PASSAGE_KEY, STATION
 from railtally.sources.archive import Archive
 from railtally.sources.lake import DAILY_SUMMARY, PASSAGES, TRAINS
+from railtally.sources.scratch import Scratch
 
 HOME = DEFAULT.home_name
 
@@ -18,21 +21,11 @@ def stg_train_announcements(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_announcements(archive.announcements(), archive.children())
 
 
-def logged_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the network's log in staging form, not merged."""
-    return staging.stage_versions(Archive(spark, folder).log())
-
-
 def current_announcements(spark: SparkSession, folder: str) -> DataFrame:
     """The network's overlapping polls folded to one flat, current row per announcement."""
     return staging.stage_log(Archive(spark, folder).log())
 
 
-def timed_announcements(spark: SparkSession, folder: str) -> DataFrame:
-    """The current announcements with day, direction and delay, and nothing from the dimensions."""
-    return marts.with_timing(current_announcements(spark, folder))
-
-
 def stg_train_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The live stations with their names and coordinates."""
     return staging.stage_stations(Archive(spark, folder).stations())
@@ -49,12 +42,6 @@ def fct_train_passages(spark: SparkSession, folder: str) -> DataFrame:
     return marts.passages(staged, stg_train_stations(spark, folder), marts.train_dimension(staged))
 
 
-def network_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The network's passages with their train types, but without station names."""
-    staged = current_announcements(spark, folder)
-    return marts.unnamed_passages(staged, marts.train_dimension(staged))
-
-
 def agg_passages_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Trains, cancellations and punctuality per day, station, direction and train type."""
     return marts.daily_summary(fct_train_passages(spark, folder))
@@ -62,12 +49,12 @@ def agg_passages_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in the marts' required columns, and passages without a train type."""
-    fact = fct_train_passages(spark, folder)
-    models = {
-        PASSAGES: fact,
-        TRAINS: dim_trains(spark, folder),
-        DAILY_SUMMARY: marts.daily_summary(fact),
-    }
+    # The log is merged once for all three models, and only the columns that matter here are kept.
+    staged, scratch = current_announcements(spark, folder), Scratch(spark)
+    narrow = scratch.keep(staged.select(*PASSAGE_KEY, *marts.TRAIN_ATTRIBUTES, "to_signature"))
+    trains = scratch.keep(marts.train_dimension(narrow))
+    fact = marts.passages(narrow.to(staged.schema), stg_train_stations(spark, folder), trains)
+    models = {PASSAGES: fact, TRAINS: trains, DAILY_SUMMARY: marts.daily_summary(fact)}
     counts = checks.count_offenders(models, [*checks.REQUIRED_COLUMNS, checks.TYPED_PASSAGES])
     n_null = F.col("n_offending")
     return counts.select(
@@ -97,20 +84,16 @@ def check_child_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def operating_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days with traffic, newest first."""
-    return reports.operating_days(_days(spark, folder))
+    return reports.operating_days(staging.with_day(Archive(spark, folder).log()))
 
 
 def train_counts(
     spark: SparkSession, folder: str, station: str = HOME, days: str = ALL_DAYS
 ) -> DataFrame:
     """Distinct trains at a station, once for a day pattern and once for the newest day."""
+    patterns = [days, reports.latest_day(_last_row(spark, folder)) or days]
     fact = _station_passages(spark, folder, station)
-    latest = reports.latest_day(_days(spark, folder))
-    chosen = reports.train_counts(fact, station, days).select(F.lit(days).alias("day_pattern"), "*")
-    newest = reports.train_counts(fact, station, latest).select(
-        latest.cast("string").alias("day_pattern"), "*"
-    )
-    return chosen.unionByName(newest.where(F.col("day_pattern") != days))
+    return reports.train_counts_by_pattern(fact, station, patterns)
 
 
 def departure_board(
@@ -122,8 +105,8 @@ def departure_board(
 
 def latest_day_board(spark: SparkSession, folder: str, station: str = HOME) -> DataFrame:
     """A station's departures on the newest operating day, as the dashboard opens."""
-    latest = reports.latest_day(_days(spark, folder))
-    return reports.departure_board(_station_passages(spark, folder, station), station, latest)
+    latest = reports.latest_day(_last_row(spark, folder))
+    return reports.departure_board(_station_passages(spark, folder, station, latest), station)
 
 
 def trains_per_day(spark: SparkSession, folder: str, station: str = HOME) -> DataFrame:
@@ -156,19 +139,24 @@ def delay_distribution(spark: SparkSession, folder: str, station: str = HOME) ->
     return reports.delay_distribution(_station_passages(spark, folder, station), station)
 
 
-def _days(spark: SparkSession, folder: str) -> DataFrame:
-    """The operating day of every logged row. It is part of the merge key, so no merge is needed."""
-    return staging.with_day(Archive(spark, folder).log())
+def _last_row(spark: SparkSession, folder: str) -> DataFrame:
+    """The log's latest advertised time with its operating day. Any version will do for that."""
+    advertised = "advertised_time_at_location"
+    return staging.with_day(Archive(spark, folder).log().agg(F.max(advertised).alias(advertised)))
 
 
-def _station_passages(spark: SparkSession, folder: str, station: str) -> DataFrame:
-    """The fact's rows for one station name.
+def _station_passages(
+    spark: SparkSession, folder: str, station: str, day: str | None = None
+) -> DataFrame:
+    """The fact's rows for one station name, on all days or on one.
 
-    The station is part of the merge key, so other stations' polls are dropped before the merge.
-    Train attributes come from the whole network, and Spark skips them for reports that show none.
+    Station and time are part of the merge key, so the name's few codes and the day's bounds are
+    pushed into the scan of the log. Train attributes come from the whole network, and Spark skips
+    them for reports that show none.
     """
-    log, stations = Archive(spark, folder).log(), stg_train_stations(spark, folder)
-    own = log.join(
-        stations.where(F.col("station_name") == station), "location_signature", "left_semi"
-    )
+    stations = stg_train_stations(spark, folder)
+    named = stations.where(F.col("station_name") == station).select(STATION)
+    own = at_stations(Archive(spark, folder).log(), [code for (code,) in named.collect()])
+    if day is not None:
+        own = in_window(own, *(local_midnight(F.lit(day).cast("date"), n) for n in (0, 1)))
     return marts.passages(staging.stage_log(own), stations, dim_trains(spark, folder))

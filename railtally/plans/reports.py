@@ -4,6 +4,8 @@ All read the fact and never the daily summary, because distinct counts and round
 up. Their column names are the Swedish ones that the dashboard shows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from railtally.functions import measures
 from railtally.functions.labels import delay_band
 from railtally.functions.values import round_to
 from railtally.operators.filters import ALL_DAYS, at_station, measured, on_days
+from railtally.operators.merge import union_evolving
 from railtally.operators.summaries import summarize, to_long
 from railtally.schemas import DAY
 
@@ -21,19 +24,30 @@ def operating_days(fact: DataFrame) -> DataFrame:
     return fact.select(DAY).distinct().orderBy(F.desc_nulls_last(DAY))
 
 
-def latest_day(fact: DataFrame) -> Column:
-    """The day that the dashboard opens on, as a scalar subquery. It is normally tomorrow."""
-    return fact.agg(F.max(DAY)).scalar()
+def latest_day(fact: DataFrame) -> str | None:
+    """The day that the dashboard opens on, as text; None without rows. It is normally tomorrow."""
+    return fact.agg(F.max(DAY).cast("string")).first()[0]
 
 
 def train_counts(
-    fact: DataFrame, station: str, days: str | Column = ALL_DAYS, config: Config = DEFAULT
+    fact: DataFrame, station: str, days: str = ALL_DAYS, config: Config = DEFAULT
 ) -> DataFrame:
     """One row: the distinct train numbers at a station on some days, in all and per direction."""
     return summarize(on_days(at_station(fact, station), days), [], **_train_counts(config))
 
 
-def departure_board(fact: DataFrame, station: str, days: str | Column = ALL_DAYS) -> DataFrame:
+def train_counts_by_pattern(
+    fact: DataFrame, station: str, patterns: Sequence[str], config: Config = DEFAULT
+) -> DataFrame:
+    """A row of ``train_counts`` for each different ``day_pattern``, all from one pass."""
+    each_pattern = F.explode(F.lit(sorted(set(patterns)))).alias("day_pattern")
+    tried = at_station(fact, station).select(DAY, "train_ident", "direction", each_pattern)
+    matching = tried.where(F.like(F.col(DAY).cast("string"), "day_pattern"))
+    no_trains = fact.sparkSession.range(1, numPartitions=1).select(each_pattern)
+    return summarize(union_evolving(matching, no_trains), ["day_pattern"], **_train_counts(config))
+
+
+def departure_board(fact: DataFrame, station: str, days: str = ALL_DAYS) -> DataFrame:
     """A station's departures in timetable order, with terminus and track, cancelled or not."""
     departures = on_days(at_station(fact, station, DEPARTURE), days)
     return departures.select(
@@ -89,7 +103,7 @@ def delay_distribution(fact: DataFrame, station: str) -> DataFrame:
 
 
 def dashboard(
-    fact: DataFrame, station: str, days: str | Column = ALL_DAYS, config: Config = DEFAULT
+    fact: DataFrame, station: str, days: str = ALL_DAYS, config: Config = DEFAULT
 ) -> dict[str, DataFrame]:
     """All nine reports by name. The day selection applies to the counts and the board."""
     per_day = trains_per_day(fact, station, config)

@@ -11,7 +11,8 @@ from railtally.analysis import queries as analysis
 from railtally.learning import delays, queries, traffic
 from railtally.learning.fitting import fit_clusters, fit_linear, fit_probability
 from railtally.learning.queries import CUTOFF
-from railtally.plans.queries import dim_trains, timed_announcements
+from railtally.plans.from_log import timed_announcements
+from railtally.plans.queries import dim_trains
 from railtally.statements import statement
 from tests.comparing import assert_same_rows, open_archive
 from tests.making import frame, rows

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from railtally.analysis import movements
@@ -11,6 +12,7 @@ from railtally.plans import queries, reports
 from railtally.sources import feed
 from railtally.sources.archive import Archive
 from railtally.sources.lake import PASSAGES
+from railtally.sources.scratch import Scratch
 from tests.comparing import assert_same_rows
 
 
@@ -31,7 +33,35 @@ def test_a_station_report_reads_the_log_once_and_narrowly(spark, sample_archive,
     text = plan(queries.punctuality_per_day(spark, sample_archive))
     (scan,) = re.findall(r"announcement_log.parquet.*ReadSchema: (.*)", text)
     assert "product_information" not in scan and "track_at_location" not in scan
-    assert text.rindex("WindowGroupLimit") < text.index("LeftSemi")
+    assert re.search(r"PushedFilters: .*\(location_signature, ?\[?Srp", text)
+
+
+def test_the_newest_days_board_pushes_station_and_day_into_its_one_scan(
+    spark, sample_archive, set_conf
+):
+    set_conf({"spark.sql.maxMetadataStringLength": "2000"})
+    text = plan(queries.latest_day_board(spark, sample_archive))
+    (pushed,) = re.findall(r"announcement_log.parquet.*PushedFilters: (.*)ReadSchema", text)
+    assert "Srp" in pushed
+    assert "GreaterThanOrEqual(advertised_time" in pushed and "LessThan(advertised_time" in pushed
+
+
+@pytest.mark.parametrize(
+    "query", [queries.train_counts, queries.check_not_null, analysis.route_delay_summary]
+)
+def test_the_log_is_merged_once(spark, sample_archive, monkeypatch, query):
+    plans, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda own, df: plans.append(plan(df)) or keep(own, df))
+    plans.append(plan(query(spark, sample_archive)))
+    assert len(re.findall("WindowGroupLimit.*Final", "".join(plans))) == 1
+
+
+def test_passing_times_narrow_the_trains_before_the_merge(spark, sample_archive):
+    steps = re.findall(
+        r"LeftSemi|WindowGroupLimit(?=.*Partial)",
+        plan(analysis.spot_passing_times(spark, sample_archive)),
+    )
+    assert steps and steps == ["WindowGroupLimit", "LeftSemi"] * (len(steps) // 2)
 
 
 def test_the_train_dimension_is_skipped_where_no_type_is_shown(spark, sample_archive):
@@ -93,5 +123,5 @@ def test_a_chosen_day_reads_one_partition(spark, lake, awkward_archive):
 def test_a_body_is_parsed_once_however_it_is_filtered(spark, sample_archive):
     records = feed.announcements_in(Archive(spark, sample_archive).announcement_responses())
     text = plan(records.where("location_signature = 'Srp'"))
-    assert text.count("parseJson") == 1
-    assert text.count("TrainAnnouncement") == 1
+    assert text.count("regexp_replace(body") == 1
+    assert len(re.findall(r"from_json\(StructField\(\w*TrainAnnouncement", text)) == 1
