@@ -15,7 +15,6 @@ from railtally.config import DEFAULT, Config
 from railtally.jobs import audit, building, daily, loading, raw_tables, serving
 from railtally.jobs import queries as job_queries
 from railtally.learning import queries as learning_queries
-from railtally.operators.filters import ALL_DAYS
 from railtally.operators.summaries import summarize
 from railtally.plans import queries as plan_queries
 from railtally.plans.load_runs import FEEDS
@@ -24,8 +23,10 @@ from railtally.session import open_session
 from railtally.sources import landing
 from railtally.sources.archive import Archive
 from railtally.sources.lake import Lake
+from railtally.sources.scratch import Scratch
 from railtally.streaming import ingest, monitoring, traffic
 from railtally.streaming import queries as stream_queries
+from railtally.streaming.views import LiveView
 
 Arguments = argparse.Namespace
 
@@ -90,9 +91,13 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Classify the saved announcement responses and quarantine what can't be loaded."""
-    polls = audit.audit_responses(_lake(spark, args), _responses(spark, args, "announcements"))
+    lake = _lake(spark, args)
+    polls = audit.audit_responses(lake, _responses(spark, args, "announcements"))
     totals = {name: F.sum(name) for name in ("n_records", "n_rejected")}
     _show(summarize(polls, ["status"], n_responses=F.count("*"), **totals))
+    if args.layout == "envelopes":
+        torn = landing.read_torn_lines(spark, f"{args.landing}/announcements", args.since)
+        _show(summarize(audit.quarantine_lines(lake, torn), [], n_torn_lines=F.count("*")))
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
@@ -126,7 +131,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run Spark SQL over the published tables."""
     serving.register_served_views(spark, args.serving)
-    _show(spark.sql(args.statement))
+    _deliver(spark.sql(args.statement), args)
 
 
 def _follow_responses(spark: SparkSession, args: Arguments) -> None:
@@ -137,22 +142,20 @@ def _follow_responses(spark: SparkSession, args: Arguments) -> None:
 
 def _follow_polls(spark: SparkSession, args: Arguments) -> None:
     """Keep live views current from the polls that land in a folder."""
-    lake, views = _lake(spark, args), []
-    for view in map(VIEWS.get, args.views):
-        needs_stations = any(field.name == "stations" for field in fields(view))
-        stations = [stage_stations(lake.stations.read())] if needs_stations else []
-        views.append(view(lake, *stations))
+    lake = _lake(spark, args)
+    views = [_view(lake, name) for name in args.views]
     pace = ingest.Pace(args.files_per_batch, args.interval)
     ingest.follow_polls(lake, args.folder, views, pace).awaitTermination()
 
 
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Read a live view as its stream has left it so far."""
+    _deliver(_view(_lake(spark, args), args.view).read(), args)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Answer a named query from an archive folder."""
-    result = named_queries()[args.name](spark, args.archive)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(named_queries()[args.name](spark, args.archive), args)
 
 
 def _list() -> None:
@@ -178,13 +181,28 @@ def _responses(spark: SparkSession, args: Arguments, name: str) -> DataFrame:
     return landing.read_documents(spark, path, args.layout == "lines", args.since)
 
 
+def _view(lake: Lake, name: str) -> LiveView:
+    if not any(field.name == "stations" for field in fields(VIEWS[name])):
+        return VIEWS[name](lake)
+    # A stream can outlast many station loads, so it gets a copy of its own.
+    return VIEWS[name](lake, Scratch(lake.spark).keep(stage_stations(lake.stations.read())))
+
+
+def _deliver(df: DataFrame, args: Arguments) -> None:
+    """Write a whole answer, or print its first rows."""
+    if args.output:
+        df.write.parquet(args.output)
+    else:
+        df.show(args.rows, truncate=False)
+
+
 def _show(df: DataFrame) -> None:
-    df.show(truncate=40)
+    df.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
-    line, lake, saved, window, served, stream = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    line, lake, saved, window, served, stream, answer = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     line.add_argument("--time-zone", default=DEFAULT.time_zone, help="zone of the operating days")
     line.add_argument("--watch", nargs="+", default=DEFAULT.stations, help="station codes to keep")
@@ -206,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="the folder to watch")
     stream.add_argument("--interval", help="keep running and look this often, as in '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+    answer.add_argument("--output", help="write all rows as Parquet to this new folder")
+    answer.add_argument("--rows", type=int, default=20, help="otherwise print so many rows")
 
     parser = argparse.ArgumentParser(prog="railtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -226,14 +246,14 @@ def _parser() -> argparse.ArgumentParser:
     dashboard = command("dashboard", _dashboard, line, served)
     dashboard.add_argument("--reports", required=True, help="folder for the reports")
     dashboard.add_argument("--station", default=DEFAULT.home_name, help="the station's name")
-    dashboard.add_argument("--days", default=ALL_DAYS, help="a LIKE pattern for YYYY-MM-DD")
-    command("sql", _sql, served).add_argument("statement")
+    dashboard.add_argument("--days", help="a LIKE pattern for YYYY-MM-DD; else the newest day")
+    command("sql", _sql, served, answer).add_argument("statement")
     command("follow-responses", _follow_responses, line, lake, stream)
     follow = command("follow-polls", _follow_polls, line, lake, stream)
     follow.add_argument("--views", nargs="+", choices=VIEWS, default=list(VIEWS))
-    query = command("query", _query)
+    command("live", _live, line, lake, answer).add_argument("view", choices=VIEWS)
+    query = command("query", _query, answer)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("archive")
-    query.add_argument("--output", help="write Parquet to this new folder instead of printing")
     command("list", _list)
     return parser

@@ -2,7 +2,7 @@ import pytest
 
 from railtally.cli import main
 from railtally.sources import landing
-from tests.making import body, log_frame, logged, rows, sent
+from tests.making import body, current_copy, log_frame, logged, rows, sent
 
 
 def run(text):
@@ -27,15 +27,21 @@ def test_from_landing_folder_to_dashboard(spark, tmp_path, capsys):
     run(f"build {lake}")
     run(f"publish {serving} {lake}")
     run(f"dashboard {serving} --reports {tmp_path}/reports --station Ystad")
-    assert rows(spark.read.parquet(f"{tmp_path}/reports/punctuality_overall")) == [(9.0, 0.0, 9)]
+    overall = spark.read.parquet(current_copy(tmp_path / "reports" / "punctuality_overall"))
+    assert rows(overall) == [(9.0, 0.0, 9)]
     assert "false" not in capsys.readouterr().out
     main(["sql", *serving.split(), "SELECT max(delay_minutes) * 111 FROM passages"])
     assert "999" in capsys.readouterr().out
+    many = "SELECT explode(sequence(1, 50)) AS n, repeat(station_name, 20) AS text FROM passages"
+    main(["sql", *serving.split(), many, "--output", f"{tmp_path}/answer"])
+    answer = spark.read.parquet(f"{tmp_path}/answer")
+    assert rows(answer) == [(n + 1, "Ystad" * 20) for n in range(50)]
 
     polls = log_frame(spark, [logged("7", "Y", "Ankomst", "14 09:00", actual="14 09:01")])
     landing.land_polls(polls, f"{tmp_path}/polls")
     run(f"follow-polls {tmp_path}/polls --views train_positions feed_volume {lake}")
-    positions = spark.read.parquet(f"{tmp_path}/lake/live/train_positions")
+    run(f"live train_positions --output {tmp_path}/positions {lake}")
+    positions = spark.read.parquet(f"{tmp_path}/positions")
     assert rows(positions, "train_ident", "station_name") == [("7", "Ystad")]
 
 
