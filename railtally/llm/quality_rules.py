@@ -5,14 +5,23 @@ becomes a vector of transformed statistics, and is rejected if its Mahalanobis d
 minimum covariance determinant estimate is too great. Everything is Spark SQL.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm import robust_covariance
-from railtally.llm.columns import document_key, let, positions, spare_name, text_of
+from railtally.llm.columns import (
+    document_key,
+    let,
+    merge_spans,
+    positions,
+    span,
+    spare_name,
+    text_of,
+    total_length,
+)
 from railtally.llm.steps import Steps, broadcast_if_small, growing
 from railtally.operators.summaries import summarize
 
@@ -24,7 +33,7 @@ FEATURES = {
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(1 - n_letters / word_chars)": 0.08,
+    "sqrt(n_non_letters / word_chars)": 0.08,
     "sqrt(n_dup_lines / n_lines)": 0.2,
     "sqrt(n_repeat_words / n_words)": 0.15,
     "ln(1 + n_distinct_words) / ln(1 + n_words)": 0.03,
@@ -74,7 +83,7 @@ def text_statistics(text: Column) -> Column:
     """A struct of counts over a whole text, which must not be null.
 
     Words are parted by ASCII white space. ``word_chars`` counts their code points, of which
-    ``n_letters`` are letters, ``n_capitals`` in upper case and ``n_symbols`` among ``#*$%&|<>``.
+    ``n_capitals`` are capitals, ``n_non_letters`` no letters and ``n_symbols`` in ``#*$%&|<>``.
     ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an earlier one.
     ``n_repeat_words`` counts the words in any five-word window that the text has more than once.
     """
@@ -82,51 +91,58 @@ def text_statistics(text: Column) -> Column:
     def without(pattern: str) -> Column:
         return F.length(F.regexp_replace(text, pattern, ""))
 
-    def counts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+    def counts(words: Column, hashes: Column, lines: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": without("[^#*$%&|<>]+"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _count_repeat_words(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_repeat_words": _count_repeat_words(words, hashes),
+            "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_lines": F.size(lines),
-            "n_letters": F.length(text) - without(r"[\p{L}\p{M}]+"),
+            "n_non_letters": without(r"[\p{L}\p{M}\x20\x09-\x0D]+"),
             "n_capitals": without(r"\P{Lu}+"),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
+    def of_parts(parts: Column) -> Column:
+        hashes = F.transform(parts["words"], lambda word: F.xxhash64(word.cast("binary")))
+        return let(hashes, lambda own: counts(parts["words"], own, parts["lines"]))
+
     words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
-    return let(F.struct(words.alias("words"), lines.alias("lines")), counts)
+    return let(F.struct(words.alias("words"), lines.alias("lines")), of_parts)
 
 
-def _count_repeat_words(words: Column) -> Column:
-    starts = positions(F.size(words) - REPEAT_WINDOW + 1)
+def _count_repeat_words(words: Column, hashes: Column) -> Column:
+    """Hashes rule out nearly all windows cheaply, and the others are compared as text."""
+
+    def window(values: Column, start: Column) -> Column:
+        return F.slice(values, start + 1, REPEAT_WINDOW)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"]
-            return (own["window"] == before) | (own["window"] == after)
+    def with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+        def beside_twin(ordered: Column) -> Column:
+            def has_twin(own: Column, i: Column) -> Column:
+                return key(own).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+            return F.filter(ordered, has_twin)
 
-    def covered(found: Column) -> Column:
-        added = F.transform(
-            found, lambda start, i: F.least(start - F.get(found, i - 1), F.lit(REPEAT_WINDOW))
-        )
-        return F.aggregate(added, F.lit(0), lambda total, n: total + n)
+        return let(F.sort_array(items), beside_twin)
+
+    def spelled_out(placed_hash: Column) -> Column:
+        start = placed_hash.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", window(words, start)).alias("text"), start.alias("start"))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
+        placed = F.transform(windows, lambda value, start: F.shiftleft(value, 32) + start)
+        suspects = with_twin(placed, lambda value: F.shiftright(value, 32))
+        repeated = with_twin(F.transform(suspects, spelled_out), lambda one: one["text"])
+        spans = F.transform(repeated["start"], lambda start: span(start, start + REPEAT_WINDOW))
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        found = let(F.sort_array(placed), repeated_starts)
-        return F.when(has_repeats, let(found, covered)).otherwise(0)
+        return F.when(has_repeats, total_length(merge_spans(spans))).otherwise(0)
 
-    return let(
-        F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i + 1, REPEAT_WINDOW))), count
-    )
+    starts = positions(F.size(words) - REPEAT_WINDOW + 1)
+    return let(F.transform(starts, lambda start: F.xxhash64(window(hashes, start))), count)
 
 
 def _cell(rules: QualityRules) -> Column:
