@@ -122,8 +122,8 @@ class _Reader(HTMLParser):
                 tag,
                 self._step(parent.path, tag, names) if is_step else parent.path,
                 is_link=parent.is_link or "href" in attributes,
-                is_clutter=parent.is_clutter or is_clutter,
-                # Some sites wrap the whole page in one form.
+                # Some sites wrap the whole page in a form, or in a box named for its sidebar.
+                is_clutter=is_clutter or (parent.is_clutter and tag != "main"),
                 in_form=tag == "form" or (parent.in_form and tag not in ("article", "main")),
             )
         )

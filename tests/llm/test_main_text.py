@@ -31,6 +31,8 @@ LAYOUTS = {
         <form><p>{OTHER}</p></form><p hidden>{OTHER}</p><p style="display: none">{OTHER}</p>
         <p>{TWO}</p><!-- <p>{OTHER}</p> --><ul>{MENU}</ul></article>""",
     "a page inside a form": f"<form><div>Search here.</div><main>{BODY}</main></form>",
+    "a wrapper named like clutter": f"""<div class="content-sidebar-wrap"><main>{BODY}</main>
+        <div><p>{OTHER}</p></div></div>""",
     "unclosed tags": f"<nav>Home</nav><article><h1>Title<p><b>{ONE}<br><p>Yes.</i></span><p>{TWO}",
     "sections": f"""<article><h1>Title</h1><section><p>{ONE}</p></section>
         <section><h2>Yes.</h2><p>{TWO}</p></section></article><div><p>{OTHER}</p></div>""",
