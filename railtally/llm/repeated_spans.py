@@ -145,7 +145,8 @@ def _distinct_segments(places: DataFrame, texts: DataFrame, window: int) -> Data
         text = F.substring("text", one["start"] + 1, one["n_windows"] + window - 1)
         return one.dropFields("start", "n_windows").withField("text", text)
 
-    return texts.join(growing(requests), "id").select(F.inline(F.transform("requests", fetch)))
+    asked = texts.join(growing(requests), "id").dropDuplicates(["id"])
+    return asked.select(F.inline(F.transform("requests", fetch)))
 
 
 def _cut_segments(batches: Batches, window: int, gram: int) -> Batches:
