@@ -7,6 +7,7 @@ hit is extended both ways by comparing the words themselves, so hash collisions
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ from railtally.operators.summaries import summarize
 
 WINDOW = 10
 
-# Anything but ASCII controls, space and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Anything but ASCII controls, space and punctuation. Java tests a list of characters about three
+# times as fast as their five ranges.
+_WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 # Longer k-grams give fewer hits that lead nowhere, and shorter ones fewer fingerprints.
 _GRAM_SHARE = 0.7
@@ -73,31 +75,44 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return docs.join(growing(written), document_key() == F.col(name), "left_anti")
 
 
-def fingerprints(words: Column, guarantee: int) -> Column:
+def fingerprints(word_hashes: Column, guarantee: int) -> Column:
     """The ``fingerprint`` and word position ``at`` of the k-grams that winnowing selects.
 
     Any ``guarantee`` consecutive words hold one, which they alone decide. Of equal hashes the
-    first is taken. ``words`` is read many times, so it should be bound by ``let``.
+    first is taken.
     """
     gram = math.ceil(guarantee * _GRAM_SHARE)
 
-    def minima(ranked: Column) -> Column:
-        return F.transform(
-            positions(F.size(words) - guarantee + 1),
-            lambda i: F.array_min(F.slice(ranked, i + 1, guarantee - gram + 1)),
-        )
-
     def select(hashes: Column) -> Column:
-        def unpack(chosen: Column) -> Column:
-            at = chosen.bitwiseAND(0xFFFFFFFF).cast("int")
+        def seed(at: Column) -> Column:
             return F.struct(hashes[at].alias("fingerprint"), at.alias("at"))
 
+        if gram == guarantee:
+            return F.transform(positions(F.size(hashes)), seed)
         # With its position in the low half, a minimum also tells where it is.
         ranked = F.transform(hashes, lambda value, i: F.shiftleft(value, 32) + i)
-        return F.transform(F.array_distinct(let(ranked, minima)), unpack)
+        minima = F.array_distinct(_sliding(ranked, guarantee - gram + 1, F.least))
+        return F.transform(minima, lambda least: seed(least.bitwiseAND(0xFFFFFFFF).cast("int")))
+
+    return let(_sliding(word_hashes, gram, F.xxhash64), select)
+
+
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine every ``width`` consecutive values, from two halves that may overlap."""
+    if width == 1:
+        return values
+    step = width // 2
+
+    def pair_up(halves: Column) -> Column:
+        n = F.greatest(F.size(halves) - step, F.lit(0))
+        first, second = F.slice(halves, 1, n), F.slice(halves, step + 1, n)
+        return F.zip_with(first, second, lambda a, b: combine(a, b))
+
+    return let(_sliding(values, width - step, combine), pair_up)
+
 
-    grams = positions(F.size(words) - gram + 1)
-    return let(F.transform(grams, lambda i: F.xxhash64(F.slice(words, i + 1, gram))), select)
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word.cast("binary")))
 
 
 def _words() -> Column:
@@ -116,13 +131,13 @@ def _shared_runs(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
         F.collect_set("guarantee"),
     ).first()
 
-    def all_fingerprints(words: Column) -> Column:
-        return F.concat(*(fingerprints(words, length) for length in guarantees or [window]))
+    def all_fingerprints(hashes: Column) -> Column:
+        return F.concat(*(fingerprints(hashes, length) for length in guarantees or [window]))
 
     # Only fingerprints meet the benchmark. Words are fetched afterwards, for the hits alone.
     texts = docs.select(document_key().alias("key"), "text")
     known = broadcast_if_small(tests.select("fingerprint"), 16 * n_rows)
-    hits = texts.select("key", F.inline(let(_words(), all_fingerprints))).join(
+    hits = texts.select("key", F.inline(let(_hashes(_words()), all_fingerprints))).join(
         known, "fingerprint", "left_semi"
     )
     seeds = steps.keep(summarize(hits, ["key"], seeds=F.collect_set(F.struct("fingerprint", "at"))))
@@ -158,7 +173,7 @@ def _test_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
 
     def seeds(words: Column) -> Column:
         chosen = (
-            F.when(F.col("guarantee") == length, fingerprints(words, length))
+            F.when(F.col("guarantee") == length, fingerprints(_hashes(words), length))
             for length in guarantees
         )
         return _with_context(F.coalesce(*chosen), words, window)

@@ -77,8 +77,8 @@ def test_passages_at_the_limit_and_odd_rows(spark):
 
 
 def test_winnowing_keeps_two_in_five_hashes_and_leaves_no_wide_gap(spark):
-    words = table(spark, [(corpus.words(random.Random(3), 5000),)], "words array<string>")
-    (places,) = words.select(fingerprints(F.col("words"), 10)["at"]).first()
+    word_hashes = F.sequence(F.lit(1), F.lit(5000)).cast("array<long>")
+    (places,) = spark.range(1).select(fingerprints(word_hashes, 10)["at"]).first()
     assert len(places) == pytest.approx(2000, rel=0.05)
     assert {b - a for a, b in zip([-1, *places], places)} == {1, 2, 3, 4}
 
