@@ -1,4 +1,4 @@
-"""Reading JSON one level at a time, strictly and at any size.
+"""Reading JSON strictly and at any size.
 
 Spark's VARIANT type has a size limit and, in most sessions, refuses a repeated field name. And
 ``from_json`` with a full schema lets one odd value spoil its neighbours. So JSON is only ever
@@ -81,24 +81,39 @@ def entries(node: Column) -> Column:
     )
 
 
-def read(node: Column, data_type: T.DataType) -> Column:
-    """A node as a value of a type. Any part that the type can't hold without loss is null.
+def split(node: Column, struct_type: T.StructType) -> Column:
+    """An object split into the structs and arrays of a type, with nodes for the plain values.
+
+    An object that has the type's shape is parsed in one go, and any other a level at a time.
+    """
+    at_once = F.from_json(
+        F.when(is_object(node), node),
+        _skeleton(struct_type, _MARK).add("misfit", "string"),
+        {"columnNameOfCorruptRecord": "misfit"},
+    )
+
+    def choose(whole: Column) -> Column:
+        fitting = whole.dropFields("misfit").cast(_skeleton(struct_type))
+        return F.when(whole["misfit"].isNull(), fitting).otherwise(_by_levels(node, struct_type))
+
+    return F.transform(F.array(at_once), choose)[0]
+
+
+def read(value: Column, data_type: T.DataType) -> Column:
+    """A node, or a result of ``split``, as a type. What the type can't hold without loss is null.
 
     So 412 is the text ``412`` and ``"2"`` the number 2, but 1.9 is no integer, 7 is no boolean,
     and an object is no text. A time needs an offset or Z.
     """
     if isinstance(data_type, T.StructType):
-        return _struct(fields(node, data_type.names), data_type)
+        return F.when(value.isNotNull(), F.struct(*read_fields(value, data_type)))
     if isinstance(data_type, T.ArrayType):
-        element = data_type.elementType
-        if not isinstance(element, T.StructType):
-            return F.transform(elements(node), lambda one: read(one, element))
-        opened = F.transform(elements(node), lambda one: fields(one, element.names))
-        return F.transform(opened, lambda one: _struct(one, element))
+        return F.transform(value, lambda element: read(element, data_type.elementType))
 
-    text = F.when(is_string(node), _unmarked(node)).when(~is_object(node) & ~is_list(node), node)
     if isinstance(data_type, T.TimestampType):
-        return parse_instant(text)
+        return parse_instant(_unmarked(value))
+    is_literal = ~is_object(value) & ~is_list(value)
+    text = F.when(is_string(value), _unmarked(value)).when(is_literal, value)
     if isinstance(data_type, T.BooleanType):
         return F.when(text == "true", True).when(text == "false", False)
     if isinstance(data_type, T.IntegralType):
@@ -106,9 +121,9 @@ def read(node: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def read_fields(opened: Column, struct_type: T.StructType) -> list[Column]:
-    """``read`` for each field of an object that ``fields`` has split by the type's names."""
-    return [read(opened[f"_{i}"], f.dataType).alias(f.name) for i, f in enumerate(struct_type)]
+def read_fields(value: Column, struct_type: T.StructType) -> list[Column]:
+    """``read`` for each field of a struct, under the field's name."""
+    return [read(value[one.name], one.dataType).alias(one.name) for one in struct_type]
 
 
 def as_json(node: Column) -> Column:
@@ -118,8 +133,24 @@ def as_json(node: Column) -> Column:
     return F.regexp_replace(marked, f'"{_MARK}{_REST_OF_STRING}', '"$1')
 
 
-def _struct(opened: Column, struct_type: T.StructType) -> Column:
-    return F.when(opened.isNotNull(), F.struct(*read_fields(opened, struct_type)))
+def _skeleton(data_type: T.DataType, mark: str = "") -> T.DataType:
+    """The type with a node in place of every plain value."""
+    if isinstance(data_type, T.StructType):
+        parts = (T.StructField(mark + one.name, _skeleton(one.dataType, mark)) for one in data_type)
+        return T.StructType(list(parts))
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_skeleton(data_type.elementType, mark))
+    return T.StringType()
+
+
+def _by_levels(node: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StructType):
+        opened = fields(node, data_type.names)
+        parts = (_by_levels(opened[f"_{i}"], one.dataType) for i, one in enumerate(data_type))
+        return F.when(is_object(node), F.struct(*parts).cast(_skeleton(data_type)))
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(elements(node), lambda one: _by_levels(one, data_type.elementType))
+    return node
 
 
 def _unmarked(string: Column) -> Column:

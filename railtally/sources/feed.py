@@ -35,24 +35,22 @@ def open_responses(responses: DataFrame, kind: str) -> DataFrame:
     The status is the first that applies of ``http_error``, ``malformed`` (not exactly one JSON
     document), ``no_result`` (no object as the first result) and ``ok``. Later results are ignored.
     """
-
-    def first_result(document: Column) -> Column:
-        results = json_text.field(json_text.field(document, "RESPONSE"), "RESULT")
-        return F.get(json_text.elements(results), 0)
-
-    found = F.transform(json_text.documents(F.col("body")), first_result)
+    envelope = T.DataType.fromDDL(f"RESPONSE struct<RESULT array<struct<{kind} array<string>>>>")
+    found = F.transform(
+        json_text.documents(F.col("body")),
+        lambda document: F.get(json_text.split(document, envelope)["RESPONSE"]["RESULT"], 0),
+    )
     result = F.col("_found")[0]
     status = (
         F.when(F.col("http_status") >= FIRST_HTTP_ERROR, "http_error")
         .when(F.col("_found").isNull(), "malformed")
-        .when(json_text.is_object(result), OK)
+        .when(result.isNotNull(), OK)
         .otherwise("no_result")
     )
-    records = json_text.elements(json_text.field(result, kind))
     return (
         responses.withColumn("_found", computed_once(found))
         .withColumn("status", status)
-        .withColumn("records", F.when(F.col("status") == OK, records))
+        .withColumn("records", F.when(F.col("status") == OK, result[kind]))
         .drop("_found")
     )
 
@@ -92,7 +90,7 @@ def stations_in(responses: DataFrame) -> DataFrame:
     records = _with_columns(feed_records(responses, STATION_LIST), schemas.STATION_RECORD)
     sent = json_text.field(F.col("record"), "CountyNo")
     counties = F.coalesce(
-        json_text.read(sent, T.ArrayType(T.LongType())),
+        json_text.read(json_text.elements(sent), T.ArrayType(T.LongType())),
         F.when(sent.isNotNull(), F.array(json_text.read(sent, T.LongType()))),
     )
     with_code = records.dropna(subset="location_signature")
@@ -106,7 +104,7 @@ def computed_once(value: Column) -> Column:
 
 def _with_columns(records: DataFrame, record_type: str) -> DataFrame:
     declared = T.DataType.fromDDL(record_type)
-    opened = computed_once(json_text.fields(F.col("record"), declared.names))
+    opened = computed_once(json_text.split(F.col("record"), declared))
     values = json_text.read_fields(F.col("_opened"), declared)
     typed = records.withColumn("_opened", opened).select(*records.columns, *values)
     return normalize_columns(typed)

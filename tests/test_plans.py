@@ -124,4 +124,5 @@ def test_a_body_is_parsed_once_however_it_is_filtered(spark, sample_archive):
     records = feed.announcements_in(Archive(spark, sample_archive).announcement_responses())
     text = plan(records.where("location_signature = 'Srp'"))
     assert text.count("regexp_replace(body") == 1
-    assert len(re.findall(r"from_json\(StructField\(\w*TrainAnnouncement", text)) == 1
+    parsing = [line.split()[1] for line in text.splitlines() if "from_json" in line]
+    assert parsing == ["Generate", "Generate"]
