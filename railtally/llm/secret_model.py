@@ -31,7 +31,7 @@ PROGRAMMING_WORDS = """
     import index information input instance interface item job key language layout length library
     license list listener load location manager mapping maximum memory message method module name
     network node number object option order output package parameter parse path policy position
-    process project property provider public query queue read record reference remove request
+    process project property provider public query queue read record region remove request
     resource response result schema security server service session settings size source status
     stream string system table target template test thread timeout type update user validate value
     version view window worker write
