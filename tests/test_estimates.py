@@ -15,7 +15,7 @@ from railtally.plans.from_log import timed_announcements
 from railtally.plans.queries import dim_trains
 from railtally.statements import statement
 from tests.comparing import assert_same_rows, open_archive
-from tests.making import frame, rows
+from tests.making import at, frame, rows
 
 HELD_OUT = f"operating_day >= DATE '{CUTOFF}'"
 
@@ -90,6 +90,21 @@ def test_next_stop_delays(spark, archive, sample_archive):
         assert result.agg(ours / naive).first()[0] < 0.85
 
 
+def test_large_losses_are_learnt_where_they_are_the_rule(spark):
+    def leg(day):
+        leaves = at(f"{day} 08:00+00:00")
+        return "1", day, "A", leaves, leaves, 0, "B", leaves + timedelta(minutes=5), 10, 930
+
+    legs = frame(
+        spark,
+        [leg(CUTOFF - timedelta(days=n)) for n in range(5)],
+        """train_ident string, operating_day date, dep_signature string, dep_advertised timestamp,
+        dep_actual timestamp, dep_delay long, arr_signature string, arr_advertised timestamp,
+        arr_delay long, run_seconds long""",
+    )
+    assert rows(delays.predict_arrival_delays(legs, CUTOFF), "predicted_delay") == [(10.0,)]
+
+
 def test_late_departure_risks(spark, archive, sample_archive):
     result = queries.predict_late_departures(spark, archive)
     departures = f"""

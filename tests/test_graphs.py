@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from railtally.analysis.network import undominated_rides
 from railtally.functions.geo import unit_vector
 from railtally.operators import graphs
 from railtally.operators.spatial import nearest
@@ -28,6 +29,22 @@ def test_a_long_cheap_path_beats_short_dear_ones(spark, scratch):
     assert row_set(found) == {(n, n) for n in range(21)}
 
 
+def test_graphs_that_finish_early_keep_their_labels(spark, scratch):
+    edges = [(size, node, node + 1) for size in (2, 15) for node in range(size)]
+    seeds = frame(spark, [(2, 0, 0), (15, 0, 0)], "graph int, node int, label int")
+    chains = frame(spark, edges, "graph int, source int, target int")
+    found = graphs.smallest_labels(seeds, chains, F.col("label") + 1, scratch, ["graph"])
+    assert row_set(found) == {(size, node, node) for size in (2, 15) for node in range(size + 1)}
+
+
+def test_a_ride_is_dropped_if_a_later_one_arrives_as_early(spark):
+    times = [(1, 5), (2, 9), (3, 8), (4, 8), (4, 12), (6, 10)]
+    schema = "operating_day int, source string, target string, dep_actual int, arr_actual int"
+    rides = frame(spark, [(1, "A", "C", 2, 9), *((1, "A", "B", *own) for own in times)], schema)
+    kept = row_set(undominated_rides(rides), "target", "dep_actual", "arr_actual")
+    assert kept == {("B", 1, 5), ("B", 4, 8), ("B", 6, 10), ("C", 2, 9)}
+
+
 def test_components_of_chains_hubs_and_random_graphs(spark, scratch):
     chance = random.Random(7)
     shapes = {
