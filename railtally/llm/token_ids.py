@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ class _Encoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if not self._by_words:
-            return [self._ids(text.decode()) for text in texts]
+            return [self._ids(text) for text in texts]
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         words, text_ends = _split_words(texts)
@@ -58,20 +59,23 @@ class _Encoder:
 
     def _learn(self, words: pa.Array) -> pa.Array:
         """Each word's ids. The tokens' lengths in bytes tell which word they belong to."""
-        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([self._ids([]), *(self._ids(some.to_pylist()) for some in calls)])
-        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
-
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
+        bounds = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+        everything = pa.LargeListArray.from_arrays([0, len(words)], words)
+        data = pc.binary_join(everything, pa.scalar(b"", words.type))[0].as_py()
+        # Words go to the tokenizer in one string wherever it is sure to part them again.
+        is_apart = ~_safe_cuts(data)[bounds]
+        is_apart[::_WORDS_PER_CALL] = True
+        strings = (data[start:stop] for start, stop in pairwise(bounds[is_apart].tolist()))
+        ids = np.concatenate([self._ids(b""), *map(self._ids, strings)])
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return pa.LargeListArray.from_arrays(offsets, ids)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.array([], pa.large_binary())
         self._word_ids = pa.array([], pa.large_list(pa.uint32()))
 
 
@@ -98,14 +102,21 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 
 def _split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that surely follows no white space; also say where each ends."""
+    """All the texts' words, and how many there are up to the end of each text."""
     data = b"".join(texts)
-    codes = np.frombuffer(data, np.uint8)
     text_ends = np.cumsum([len(text) for text in texts])
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((codes[2:] == ord(" ")) & (codes[1:-1] > ord(" "))) + 2
-    is_cut[spaces] = (codes[spaces - 1] < 0x80) | ~np.isin(codes[spaces - 2], _WIDE_SPACE_BYTES)
+    is_cut = _safe_cuts(data)
     is_cut[0] = is_cut[text_ends] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
     return words, np.searchsorted(cuts, text_ends)
+
+
+def _safe_cuts(data: bytes) -> np.ndarray:
+    """For every position, whether a space begins there that surely follows no white space."""
+    codes = np.frombuffer(data, np.uint8)
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero((codes[2:] == ord(" ")) & (codes[1:-1] > ord(" "))) + 2
+    is_cut[spaces] = (codes[spaces - 1] < 0x80) | ~np.isin(codes[spaces - 2], _WIDE_SPACE_BYTES)
+    return is_cut
