@@ -35,6 +35,7 @@ _CLUTTER_WORDS = frozenset(
 # Names such as "has-sidebar" or "tag-cookies" describe the content; they don't mark clutter.
 _DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|with|no)[-_]|^(?:tag|category)-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+$")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # The open elements that a start tag ends, besides a paragraph or heading.
@@ -50,11 +51,15 @@ _IMPLIED_ENDS = {
 
 @dataclass(eq=False)
 class TagPath:
-    """A path of block elements from the root. Elements alike in tag and names share one."""
+    """A path of block elements from the root. Elements alike in tag and names share one.
+
+    As long as no element on it has a name, boxes are told apart by their position instead.
+    """
 
     tag: str
     parent: "TagPath | None"
     in_article: bool = False
+    is_nameless: bool = True
     n_elements: int = 0
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
@@ -108,12 +113,12 @@ class _Reader(HTMLParser):
                 self.handle_endtag(self._open[-1].path.tag)
 
         parent, attributes = self._open[-1], dict(attrs)
-        names = _name_words(attributes)
+        names = _names(attributes)
         is_headline = tag == "header" and parent.path.tag == "article"
         is_step = tag in _BLOCK_TAGS and not is_headline
         is_clutter = (
             (tag in _CLUTTER_TAGS and not is_headline)
-            or not _CLUTTER_WORDS.isdisjoint(names)
+            or any(map(_marks_clutter, names))
             or "hidden" in attributes
             or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         )
@@ -161,20 +166,23 @@ class _Reader(HTMLParser):
         self._parts, self._n_link_chars = [], 0
 
     def _step(self, parent: TagPath, tag: str, names: tuple[str, ...]) -> TagPath:
-        if (tag, names) not in parent.children:
-            in_article = parent.in_article or tag in ("article", "main")
-            parent.children[tag, names] = TagPath(tag, parent, in_article)
-            self.paths.append(parent.children[tag, names])
-        path = parent.children[tag, names]
+        in_article = parent.in_article or tag in ("article", "main")
+        is_nameless = parent.is_nameless and not (names or in_article)
+        position = len(parent.children) if is_nameless and tag in ("div", "td") else None
+        if (key := (tag, names, position)) not in parent.children:
+            parent.children[key] = TagPath(tag, parent, in_article, is_nameless)
+            self.paths.append(parent.children[key])
+        path = parent.children[key]
         path.n_elements += 1
         return path
 
 
-def _name_words(attributes: dict[str, str | None]) -> tuple[str, ...]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-    return tuple(
-        word.lower()
-        for name in names
-        if not _DESCRIPTION.search(name)
-        for word in _NAME_WORD.findall(name)
-    )
+def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
+    """An element's classes, role and id. A serial number at the end of the id doesn't count."""
+    classes, role, own_id = (attributes.get(key) or "" for key in ("class", "role", "id"))
+    return tuple(f"{classes} {role} {_SERIAL_NUMBER.sub('', own_id)}".split())
+
+
+def _marks_clutter(name: str) -> bool:
+    words = (word.lower() for word in _NAME_WORD.findall(name))
+    return not (_CLUTTER_WORDS.isdisjoint(words) or _DESCRIPTION.search(name))

@@ -11,7 +11,7 @@ A page is judged by itself, so the job is one pass without a shuffle.
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,7 +81,8 @@ def path_scores(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPa
         weight = plain_share[path] * (_OUTSIDE_ARTICLE if has_article > path.in_article else 1)
         features[path] = [weight * n for n in (length, length / len(own), marks, marks / len(own))]
 
-    smoothed = [_smooth(dict(zip(features, values)), paths) for values in zip(*features.values())]
+    boxes = set(_layout_boxes(paths))
+    smoothed = [_smooth(dict(zip(features, one)), paths, boxes) for one in zip(*features.values())]
     return {
         path: math.prod(feature[path] for feature in smoothed) ** (1 / len(smoothed))
         * min(2 * plain_share[path], 1)
@@ -89,22 +90,31 @@ def path_scores(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPa
     }
 
 
-def _smooth(values: Mapping[TagPath, float], paths: Sequence[TagPath]) -> dict[TagPath, float]:
-    """Add to each path's value those of all others, faded by the layout boxes between the two.
+def _layout_boxes(paths: Sequence[TagPath]) -> Iterator[TagPath]:
+    """The elements that set their text apart from its surroundings and don't just divide it."""
+    for parent in (path for path in paths if path.children and path.tag != "article"):
+        children = parent.children.values()
+        has_own_text = parent.parent and any(one.tag in (*HEADINGS, "p") for one in children)
+        is_one_text = has_own_text or not any(one.children for one in children)
+        for path in children:
+            is_box = path.tag not in TEXT_TAGS or (path.tag == "td" and path.children)
+            if is_box and path.n_elements == 1 and not (path.is_nameless and is_one_text):
+                yield path
 
-    One pass carries the values up the tree and one carries them down again.
-    """
 
-    def passing(path: TagPath, share: float) -> float:
-        # Boxes that repeat, or that an article is made of, divide a text; they don't set it apart.
-        is_division = path.n_elements > 1 or path.parent.tag == "article"
-        return 1 if is_division or path.tag in TEXT_TAGS else share
+def _smooth(
+    values: Mapping[TagPath, float], paths: Sequence[TagPath], boxes: set[TagPath]
+) -> dict[TagPath, float]:
+    """Add to each path's value those of all others, faded by the boxes between the two.
 
+    One pass carries the values up the tree and one carries them down again.
+    """
     below = {path: values.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        below[path.parent] += passing(path, _LEAVING) * below[path]
+        below[path.parent] += (_LEAVING if path in boxes else 1) * below[path]
     smoothed = {paths[0]: below[paths[0]]}
     for path in paths[1:]:
-        others = max(smoothed[path.parent] - passing(path, _LEAVING) * below[path], 0)
-        smoothed[path] = below[path] + passing(path, _ENTERING) * others
+        leaving, entering = (_LEAVING, _ENTERING) if path in boxes else (1, 1)
+        others = max(smoothed[path.parent] - leaving * below[path], 0)
+        smoothed[path] = below[path] + entering * others
     return smoothed

@@ -24,6 +24,13 @@ LAYOUTS = {
         <div class="c">{BODY}</div><div class="d"><p>We use biscuits, sorry.</p></div>""",
     "no names at all": f"""<table><tr><td><ul>{MENU}</ul></table><center><p>Buy now!</center>
         <div>{BODY}</div>Made in a shed.""",
+    "names that differ in a digit": f"""<div class="c1"><p>Buy now!</p></div>
+        <div class="c2">{BODY}</div><div class="c3"><p>We use biscuits, sorry.</p></div>""",
+    "bare boxes": f"""<div><div><p>We use biscuits, sorry.</p></div><div>{BODY}</div>
+        <div><p>Made in a shed.</p></div><div>Buy now!</div></div>""",
+    "bare boxes as paragraphs": f"""<div>Buy now!</div><div>{BODY.replace("p>", "div>")}</div>""",
+    "a layout table": f"""<table><tr><td>Site, daily.<tr><td><p>Buy now!<td>{BODY}
+        <tr><td><p>Made in a shed.</table>""",
     "comments longer than the article": f"""<main><div class="post has-comments">{BODY}</div>
         <div id="readerComments">{f"<article><p>{OTHER}</p></article>" * 9}</div></main>""",
     "clutter inside the article": f"""<article><header><h1><a href="/">Title</a></h1></header>
