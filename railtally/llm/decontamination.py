@@ -4,6 +4,9 @@ Every run of k words is hashed, and of each w consecutive hashes the least is ke
 (Schleimer, Wilkerson and Aiken, 2003). Two texts that share k + w - 1 words then share a
 fingerprint at the same place in those words. Training and test fingerprints are joined, and each
 hit is extended both ways by comparing the words themselves, so hash collisions change nothing.
+
+A Bloom filter of the test fingerprints picks, as a text is read, the few that are worth joining.
+They take the words around them along, so finding the passages shuffles no text.
 """
 
 import math
@@ -24,6 +27,7 @@ from railtally.llm.columns import (
     text_of,
     total_length,
 )
+from railtally.llm.sieve import Sieve
 from railtally.llm.steps import Steps, broadcast_if_small, growing
 from railtally.operators.summaries import summarize
 
@@ -123,28 +127,23 @@ def _shared_runs(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
     """Rows of a document's ``key``, an ``item_id`` and a long enough ``run`` of shared words."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    steps = Steps(docs.sparkSession)
-    tests = steps.keep(_test_fingerprints(benchmark, window))
-    n_rows, n_bytes, guarantees = tests.agg(
-        F.count("*"),
-        F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32 * window),
-        F.collect_set("guarantee"),
+    tests = Steps(docs.sparkSession).keep(_test_fingerprints(benchmark, window))
+    n_bytes, guarantees = tests.agg(
+        F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32 * window), F.collect_set("guarantee")
     ).first()
+    known = Sieve.of(tests, F.col("fingerprint"))
 
-    def all_fingerprints(hashes: Column) -> Column:
-        return F.concat(*(fingerprints(hashes, length) for length in guarantees or [window]))
+    def seeds(words: Column) -> Column:
+        def all_fingerprints(hashes: Column) -> Column:
+            return F.concat(*(fingerprints(hashes, length) for length in guarantees or [window]))
 
-    # Only fingerprints meet the benchmark. Words are fetched afterwards, for the hits alone.
-    texts = docs.select(document_key().alias("key"), "text")
-    known = broadcast_if_small(tests.select("fingerprint"), 16 * n_rows)
-    hits = texts.select("key", F.inline(let(_hashes(_words()), all_fingerprints))).join(
-        known, "fingerprint", "left_semi"
-    )
-    seeds = steps.keep(summarize(hits, ["key"], seeds=F.collect_set(F.struct("fingerprint", "at"))))
-    contexts = texts.join(growing(seeds), "key").select(
-        "key", F.inline(let(_words(), lambda words: _with_context(F.col("seeds"), words, window)))
-    )
+        selected = let(_hashes(words), all_fingerprints)
+        likely = F.filter(selected, lambda seed: known.passes(seed["fingerprint"]))
+        return _with_context(likely, words, window)
 
+    contexts = docs.select(document_key().alias("key"), "text").select(
+        "key", F.inline(let(_words(), seeds))
+    )
     left, right = (
         _common_length(F.col(f"context.{side}"), F.col(f"item_context.{side}"))
         for side in ("before", "after")
