@@ -1,56 +1,60 @@
 """A Bloom filter that Spark SQL can ask anywhere, also inside array functions.
 
 It spares a join the rows that can't match, so that they are never widened or shuffled. Each hash
-sets a few bits of one 64-bit word (Putze, Sanders and Singler, 2007), and asking is one look-up.
+sets two bits of a binary value of bounded size, which reaches the tasks as part of the plan.
 """
 
+import struct
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.llm.columns import constant_array, let
+# At this size a sieve of three million hashes lets one stranger in a hundred pass.
+MAX_BYTES = 8 << 20
 
-# A sieve takes at most 8 MB. It then lets one stranger in a hundred pass at five million hashes.
-MAX_WORDS = 1 << 20
-
-_BITS_PER_HASH = 4
+# The top bit stays clear, since SQL can read a byte quickly only as an ASCII character.
+_BITS_PER_BYTE = 7
 
 
 @dataclass(frozen=True)
 class Sieve:
     """Lets every hash that it was built from pass, and few others."""
 
-    words: tuple[int, ...]
+    bits: bytes
 
     @classmethod
-    def of(cls, rows: DataFrame, value: Column, max_words: int = MAX_WORDS) -> "Sieve":
+    def of(cls, rows: DataFrame, value: Column) -> "Sieve":
         """The sieve of a 64-bit hash of each row. The rows are read twice, and nulls are ignored.
 
-        Past ``max_words`` it stops growing and lets more strangers pass, but still loses no hash.
+        At ``MAX_BYTES`` it stops growing and lets more strangers pass, but still loses no hash.
         """
         hashes = rows.select(value.alias("hash")).dropna()
-        words = [0] * min(hashes.count() + 1, max_words)
-        slot, bits = F.pmod("hash", F.lit(len(words))), _bits(F.col("hash"))
-        for place, word in hashes.groupBy(slot).agg(F.bit_or(bits)).collect():
-            words[place] = word
-        return cls(tuple(words))
+        words = [0] * min(hashes.count() + 1, MAX_BYTES // 8)
+        places = (8 * byte + bit for byte, bit in _probes(F.col("hash"), 8 * len(words)))
+        bits = hashes.select(F.explode(F.array(*places)).alias("at"))
+        filled = bits.groupBy(F.expr("at DIV 64")).agg(F.expr("bit_or(shiftleft(1L, at % 64))"))
+        for number, word in filled.collect():
+            words[number] = word
+        return cls(struct.pack(f"<{len(words)}q", *words))
 
     def passes(self, value: Column) -> Column:
-        """False if the hash, which must not be null, is surely none of the sieve's own."""
-        words = constant_array(self.words, "long")
+        """False if the hash, which is evaluated up to four times, is surely a stranger."""
 
-        def has_bits(own: Column) -> Column:
-            word = words[F.pmod(own, F.lit(len(self.words))).cast("int")]
-            return _bits(own).bitwiseAND(F.bitwise_not(word)) == 0
+        def is_set(byte: Column, bit: Column) -> Column:
+            character = F.substring(F.lit(self.bits), byte + 1, 1).cast("string")
+            return F.getbit(F.ascii(character), bit) == 1
 
-        return let(value, has_bits)
+        first, second = (is_set(*probe) for probe in _probes(value, len(self.bits)))
+        return first & second
 
 
-def _bits(value: Column) -> Column:
-    """A word with the bits set that the hash's top groups of six bits number."""
-    numbers = (F.shiftright(value, 58 - 6 * n).bitwiseAND(63) for n in range(_BITS_PER_HASH))
-    one = F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, number.cast("int")) for number in numbers)
-    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
+def _probes(value: Column, n_bytes: int) -> list[tuple[Column, Column]]:
+    """The two bytes that stand for a hash, each with the number of the bit in it."""
+    return [
+        (
+            F.pmod(own, F.lit(n_bytes)).cast("int"),
+            F.pmod(F.shiftright(own, 40), F.lit(_BITS_PER_BYTE)).cast("int"),
+        )
+        for own in (value, F.xxhash64(value))
+    ]

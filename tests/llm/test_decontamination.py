@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from railtally.llm import steps
+from railtally.llm import sieve, steps
 from railtally.llm.decontamination import drop_contaminated, find_contamination, fingerprints
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -76,6 +76,16 @@ def test_passages_at_the_limit_and_odd_rows(spark):
     assert Counter(row.text for row in kept.collect()) == Counter(clean)
 
 
+def test_a_sieve_that_is_full_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_BYTES", 8)
+    rng = random.Random(3)
+    texts = [prose(rng, 30) for _ in range(80)]
+    docs, items = documents(spark, texts), list(enumerate(texts[:30]))
+    assert_exact(spark, docs, items, 10)
+    kept = drop_contaminated(docs, table(spark, items, BENCHMARK))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(30, 80))
+
+
 def test_winnowing_keeps_two_in_five_hashes_and_leaves_no_wide_gap(spark):
     word_hashes = F.sequence(F.lit(1), F.lit(5000)).cast("array<long>")
     (places,) = spark.range(1).select(fingerprints(word_hashes, 10)["at"]).first()
