@@ -28,9 +28,10 @@ _IGNORED_TAGS = frozenset(
 # Words by which a class, id or role says that an element isn't part of the article.
 _CLUTTER_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe""".split()
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer
+    gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    recommended related replies share sidebar signup social sponsor sponsored subscribe toolbar
+    topbar trending""".split()
 )
 # Names such as "has-sidebar" or "tag-cookies" describe the content; they don't mark clutter.
 _DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|with|no)[-_]|^(?:tag|category)-")
@@ -54,11 +55,12 @@ class TagPath:
     """A path of block elements from the root. Elements alike in tag and names share one.
 
     As long as no element on it has a name, boxes are told apart by their position instead.
+    ``article`` is the path of the innermost article or main element on it.
     """
 
     tag: str
     parent: "TagPath | None"
-    in_article: bool = False
+    article: "TagPath | None" = None
     is_nameless: bool = True
     n_elements: int = 0
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
@@ -68,6 +70,8 @@ class Block(NamedTuple):
     path: TagPath
     text: str
     n_link_chars: int
+    # The number of the innermost box around it that looks like clutter, or 0.
+    suspect: int
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
@@ -79,7 +83,20 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     # Browsers read a marked section as a comment; the standard parser refuses unknown ones.
     reader.feed(html.removeprefix("\ufeff").replace("<![", "<!_"))
     reader.close()
-    return reader.blocks, reader.paths
+    trusted = {0, _wrapper(reader.blocks)}
+    return [block for block in reader.blocks if block.suspect in trusted], reader.paths
+
+
+def _wrapper(blocks: list[Block]) -> int:
+    """The suspect box, if any, that has a headline and more text than the unsuspected page.
+
+    Some sites wrap the article in a form, or in a box that is named for its sidebar or comments.
+    """
+    lengths: Counter[int] = Counter()
+    for block in blocks:
+        lengths[block.suspect] += len(block.text) - block.n_link_chars
+    headed = (block.suspect for block in blocks if block.path.tag == "h1")
+    return max((0, *headed), key=lengths.__getitem__)
 
 
 class _Element(NamedTuple):
@@ -87,7 +104,7 @@ class _Element(NamedTuple):
     path: TagPath
     is_link: bool = False
     is_clutter: bool = False
-    in_form: bool = False
+    suspect: int = 0
 
 
 class _Reader(HTMLParser):
@@ -99,6 +116,7 @@ class _Reader(HTMLParser):
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._n_link_chars = 0
+        self._suspect_tags = [""]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _IGNORED_TAGS:
@@ -113,12 +131,16 @@ class _Reader(HTMLParser):
                 self.handle_endtag(self._open[-1].path.tag)
 
         parent, attributes = self._open[-1], dict(attrs)
-        names = _names(attributes)
-        is_headline = tag == "header" and parent.path.tag == "article"
+        # A heading's id repeats its words, as in "market-share", and says nothing of its part.
+        names = _names(attributes | {"id": None} if tag in HEADINGS else attributes)
+        is_headline = tag == "header" and self._n_open["article"] > 0
         is_step = tag in _BLOCK_TAGS and not is_headline
+        has_clutter_name = any(map(_marks_clutter, names)) or (
+            not parent.path.article and (attributes.get("id") == "header" or "site-header" in names)
+        )
         is_clutter = (
             (tag in _CLUTTER_TAGS and not is_headline)
-            or any(map(_marks_clutter, names))
+            or (has_clutter_name and not is_step)
             or "hidden" in attributes
             or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         )
@@ -127,9 +149,8 @@ class _Reader(HTMLParser):
                 tag,
                 self._step(parent.path, tag, names) if is_step else parent.path,
                 is_link=parent.is_link or "href" in attributes,
-                # Some sites wrap the whole page in a form, or in a box named for its sidebar.
-                is_clutter=is_clutter or (parent.is_clutter and tag != "main"),
-                in_form=tag == "form" or (parent.in_form and tag not in ("article", "main")),
+                is_clutter=is_clutter or self._inherits_clutter(tag),
+                suspect=self._suspect(tag, has_clutter_name and is_step),
             )
         )
         self._n_open[tag] += 1
@@ -152,7 +173,7 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not (element.is_clutter or element.in_form):
+        if not element.is_clutter:
             self._parts.append(data)
             self._n_link_chars += len(data.strip()) if element.is_link else 0
 
@@ -162,17 +183,36 @@ class _Reader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(self._open[-1].path, text, min(self._n_link_chars, len(text))))
+            element, n_link_chars = self._open[-1], min(self._n_link_chars, len(text))
+            self.blocks.append(Block(element.path, text, n_link_chars, element.suspect))
         self._parts, self._n_link_chars = [], 0
 
+    def _inherits_clutter(self, tag: str) -> bool:
+        """Clutter passes to all that it holds, but the main element and that one's headline."""
+        parent = self._open[-1]
+        if tag == "h1" and parent.tag == "header" and parent.path.article:
+            return self._open[-2].is_clutter
+        return parent.is_clutter and tag != "main"
+
+    def _suspect(self, tag: str, has_clutter_name: bool) -> int:
+        """Number the forms, the boxes named like clutter, and articles that comment on another."""
+        around = self._open[-1].suspect
+        if tag == "main":
+            return 0
+        if has_clutter_name or tag == "form" or (tag == "article" and self._n_open[tag]):
+            self._suspect_tags.append(tag)
+            return len(self._suspect_tags) - 1
+        return 0 if tag == "article" and self._suspect_tags[around] == "form" else around
+
     def _step(self, parent: TagPath, tag: str, names: tuple[str, ...]) -> TagPath:
-        in_article = parent.in_article or tag in ("article", "main")
-        is_nameless = parent.is_nameless and not (names or in_article)
+        is_article = tag in ("article", "main")
+        is_nameless = parent.is_nameless and not (names or is_article)
         position = len(parent.children) if is_nameless and tag in ("div", "td") else None
         if (key := (tag, names, position)) not in parent.children:
-            parent.children[key] = TagPath(tag, parent, in_article, is_nameless)
+            parent.children[key] = TagPath(tag, parent, is_nameless=is_nameless)
             self.paths.append(parent.children[key])
         path = parent.children[key]
+        path.article = path if is_article else parent.article
         path.n_elements += 1
         return path
 

@@ -29,8 +29,11 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？]")
 # The shares of a feature that pass out of and into a layout box, such as a div or an article.
 _LEAVING, _ENTERING = 0.1, 0.8
 
-# The weight of text outside the article and main elements of a page that has text in one.
-_OUTSIDE_ARTICLE = 0.05
+# The weight of text outside the element that marks the article, or in comments and teasers.
+_ASIDE = 0.05
+
+# An author's name, a date or a teaser's title has at most so many characters.
+_LABEL_CHARS = 80
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -62,7 +65,11 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     blocks, paths = read_blocks(html)
     scores = path_scores(blocks, paths)
     least = threshold * max(scores.values(), default=0)
-    return "\n".join(block.text for block in blocks if scores[block.path] > least)
+    content = [block for block in blocks if scores[block.path] > least]
+    if not content:
+        return ""
+    headline = _headline(blocks[: blocks.index(content[0])], content[0].path)
+    return "\n".join(block.text for block in headline + content)
 
 
 def path_scores(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPath, float]:
@@ -70,7 +77,7 @@ def path_scores(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPa
     by_path: dict[TagPath, list[Block]] = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    has_article = any(path.in_article for path in by_path)
+    asides = _outside_article(by_path) | _in_signed_entries(by_path, paths)
 
     features, plain_share = {}, {}
     for path, own in by_path.items():
@@ -78,7 +85,7 @@ def path_scores(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPa
         marks = sum(len(_PUNCTUATION.findall(block.text)) + 1 for block in own)
         linked = 0 if path.tag in HEADINGS else sum(block.n_link_chars for block in own)
         plain_share[path] = 1 - linked / length
-        weight = plain_share[path] * (_OUTSIDE_ARTICLE if has_article > path.in_article else 1)
+        weight = plain_share[path] * (_ASIDE if path in asides else 1)
         features[path] = [weight * n for n in (length, length / len(own), marks, marks / len(own))]
 
     boxes = set(_layout_boxes(paths))
@@ -90,6 +97,50 @@ def path_scores(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPa
     }
 
 
+def _headline(before: Sequence[Block], first: TagPath) -> list[Block]:
+    """The last h1 before content that begins without a heading, if their boxes are neighbours."""
+    titles = [block for block in before if block.path.tag == "h1"]
+    if first.tag in HEADINGS or not (titles and first.parent):
+        return []
+    own_box, box = titles[-1].path.parent, first.parent
+    are_siblings = own_box.parent is box.parent and box.parent and box.parent.parent
+    return titles[-1:] if own_box in (box, box.parent) or are_siblings else []
+
+
+def _outside_article(by_path: Mapping[TagPath, list[Block]]) -> set[TagPath]:
+    """The paths outside the articles with a headline, or else outside all articles, if any."""
+    marked = [path for path in by_path if path.article]
+    headed = [path for path in marked if path.tag == "h1" and path.article.tag == "article"]
+    articles = {path.article for path in headed or marked}
+    return {path for path in by_path if articles and path.article not in articles}
+
+
+def _in_signed_entries(
+    by_path: Mapping[TagPath, list[Block]], paths: Sequence[TagPath]
+) -> set[TagPath]:
+    """The paths in repeated boxes that each carry one label, as comments and teasers do."""
+
+    def is_label(block: Block) -> bool:
+        is_subheading = block.path.tag in HEADINGS and not block.n_link_chars
+        is_sentence = _PUNCTUATION.match(block.text[-1]) and not block.n_link_chars
+        return len(block.text) <= _LABEL_CHARS and not (is_subheading or is_sentence)
+
+    inside = {
+        path.parent
+        for path, own in by_path.items()
+        if path.parent and path.parent.tag in ("article", "div", "li")
+        if path.parent.n_elements == len(own) > 1 and all(map(is_label, own))
+    }
+    # A label may lie in a box of its own within the entry.
+    for path in reversed(paths[1:]):
+        if path in inside and path.parent.n_elements == path.n_elements:
+            inside.add(path.parent)
+    for path in paths:
+        if path.parent in inside:
+            inside.add(path)
+    return inside
+
+
 def _layout_boxes(paths: Sequence[TagPath]) -> Iterator[TagPath]:
     """The elements that set their text apart from its surroundings and don't just divide it."""
     for parent in (path for path in paths if path.children and path.tag != "article"):

@@ -46,6 +46,25 @@ LAYOUTS = {
     "a heading beside the text's box": f"""<div>{OTHER}</div><article><h1>Title</h1>
         <div class="text"><p>{ONE}</p><div class="note">Yes.</div><p>{TWO}</p></div></article>""",
     "line breaks only": f'<div id="x">Title<br>{ONE}<br><br>Yes.<br>{TWO}</div><div>Buy!</div>',
+    "a wrapper named for its sidebar": f"""<div class="layout sidebar-left">
+        <div class="sidebar"><p>{OTHER}</p></div><div class="content">{BODY}</div></div>""",
+    "an article named for its comments": f"""<article class="post comments-open">{BODY}</article>
+        <div class="comments"><article><p>{OTHER}</p></article></div>""",
+    "a form around plain boxes": f"""<form><ul>{MENU}</ul><div id="content">{BODY}</div></form>""",
+    "a notice with a headline": f"""<div class="modal"><h1>Sign up</h1><p>{OTHER}</p></div>
+        <div id="header"><p>{OTHER}</p></div><div class="content">{BODY}</div>""",
+    "comments without telling names": f"""<div class="a">{BODY}</div><div class="b"><h3>Said</h3>
+        {f'<div class="c"><div><div>Kim</div></div><p>{OTHER}</p></div>' * 9}</div>""",
+    "comments as inner articles": f"<article>{BODY}<article><p>{OTHER}</p></article></article>",
+    "teasers beside the article": f"""<main><article>{BODY}</article>
+        {f'<article class="card"><h3>More</h3><p>{OTHER}</p></article>' * 4}</main>""",
+    "a headline in the main element's header": f"""<header><h1>Site</h1></header>
+        <main>{BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1>Monday</header>")}</main>""",
+    "a headline deep in the article": f"""<article><div class="inner">
+        {BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1></header>")}</div></article>""",
+    "a headline in a box of its own": f"""<div class="top"><h1>Site</h1></div><div class="post">
+        <div class="head">{BODY.replace("</h1>", '</h1></div><div class="text">')}</div></div>""",
+    "a heading whose id sounds like clutter": BODY.replace("<h1>", '<h1 id="market-share">'),
 }
 
 
@@ -60,6 +79,16 @@ def test_lists_quotes_and_tables_of_the_article_stay():
     assert main_text(html).split("\n") == [ONE, *"abcdefg", TWO]
 
 
+def test_the_name_of_the_site_is_no_headline():
+    assert main_text(f'<div class="a"><h1>Site</h1></div><div class="b"><p>{ONE}</p></div>') == ONE
+
+
+def test_labelled_entries_among_the_paragraphs_stay():
+    entries = "".join(f'<div class="step"><div>Step {n}</div><p>{TWO}</p></div>' for n in (1, 2))
+    found = main_text(f'<div class="a"><p>{ONE}</p>{entries}</div><div class="b">Buy now!</div>')
+    assert found.split("\n") == [ONE, "Step 1", TWO, "Step 2", TWO]
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     html = "<p> a\n\t&amp;lt; <i>b</i>c&nbsp; &#x1F600;&eacute; 1 < 2 </p>"
     assert main_text(html) == "a &lt; bc 😀é 1 < 2"
