@@ -59,6 +59,21 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def sliding(values: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` of every ``width`` consecutive values of an array; none if it is shorter.
+
+    The values are looked up one by one, which is several times as fast as slicing the array.
+    """
+
+    def of_all(own: Column) -> Column:
+        def of_window(start: Column) -> Column:
+            return combine(own[start], *(own[start + i] for i in range(1, width)))
+
+        return F.transform(positions(F.size(own) - width + 1), of_window)
+
+    return let(values, of_all)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """An array's running sums, maxima or the like, in log2(n) passes of doubling reach."""
 

@@ -16,7 +16,7 @@ from railtally.llm.columns import (
     document_key,
     let,
     merge_spans,
-    positions,
+    sliding,
     span,
     spare_name,
     text_of,
@@ -88,10 +88,11 @@ def text_statistics(text: Column) -> Column:
     ``n_repeat_words`` counts the words in any five-word window that the text has more than once.
     """
 
-    def without(pattern: str) -> Column:
-        return F.length(F.regexp_replace(text, pattern, ""))
+    def counts(parts: Column, hashes: Column) -> Column:
+        def without(pattern: str) -> Column:
+            return F.length(F.regexp_replace(parts["notable"], pattern, ""))
 
-    def counts(words: Column, hashes: Column, lines: Column) -> Column:
+        words, lines = parts["words"], parts["lines"]
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -100,26 +101,26 @@ def text_statistics(text: Column) -> Column:
             "n_repeat_words": _count_repeat_words(words, hashes),
             "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_lines": F.size(lines),
-            "n_non_letters": without(r"[\p{L}\p{M}\x20\x09-\x0D]+"),
+            "n_non_letters": without(r"[\p{L}\p{M}\x09-\x0D]+"),
             "n_capitals": without(r"\P{Lu}+"),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
     def of_parts(parts: Column) -> Column:
         hashes = F.transform(parts["words"], lambda word: F.xxhash64(word.cast("binary")))
-        return let(hashes, lambda own: counts(parts["words"], own, parts["lines"]))
+        return let(hashes, lambda own: counts(parts, own))
 
     words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
-    return let(F.struct(words.alias("words"), lines.alias("lines")), of_parts)
+    # No class that is counted holds spaces, or small or caseless letters, which are most of a text.
+    notable = F.regexp_replace(text, r"[\p{Ll} \p{Lo}]+", "")
+    parts = F.struct(words.alias("words"), lines.alias("lines"), notable.alias("notable"))
+    return let(parts, of_parts)
 
 
 def _count_repeat_words(words: Column, hashes: Column) -> Column:
     """Hashes rule out nearly all windows cheaply, and the others are compared as text."""
 
-    def window(values: Column, start: Column) -> Column:
-        return F.slice(values, start + 1, REPEAT_WINDOW)
-
     def with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
         def beside_twin(ordered: Column) -> Column:
             def has_twin(own: Column, i: Column) -> Column:
@@ -131,7 +132,8 @@ def _count_repeat_words(words: Column, hashes: Column) -> Column:
 
     def spelled_out(placed_hash: Column) -> Column:
         start = placed_hash.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", window(words, start)).alias("text"), start.alias("start"))
+        text = F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda value, start: F.shiftleft(value, 32) + start)
@@ -141,8 +143,7 @@ def _count_repeat_words(words: Column, hashes: Column) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, total_length(merge_spans(spans))).otherwise(0)
 
-    starts = positions(F.size(words) - REPEAT_WINDOW + 1)
-    return let(F.transform(starts, lambda start: F.xxhash64(window(hashes, start))), count)
+    return let(sliding(hashes, REPEAT_WINDOW, F.xxhash64), count)
 
 
 def _cell(rules: QualityRules) -> Column:

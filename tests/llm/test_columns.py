@@ -19,6 +19,15 @@ def test_running_sums_of_any_length(spark):
     assert [row[0] for row in found] == [list(accumulate(array)) for array in arrays]
 
 
+def test_sliding_windows_of_arrays_shorter_and_longer_than_one(spark):
+    arrays, widths = [list(range(n)) for n in range(7)], (1, 2, 5)
+    df = table(spark, [(array,) for array in arrays], "values array<int>")
+    found = df.select(*(columns.sliding(F.col("values"), width, F.array) for width in widths))
+    for array, row in zip(arrays, found.collect(), strict=True):
+        for width, windows in zip(widths, row):
+            assert windows == [array[at : at + width] for at in range(len(array) - width + 1)]
+
+
 def test_merged_spans_are_the_runs_of_covered_positions(spark):
     rng = random.Random(1)
     cases = [
