@@ -1,7 +1,6 @@
 """Column expressions over texts and the arrays made from them."""
 
 import json
-import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,11 +34,6 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case and all other letters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def constant_array(values: Sequence[float], element_type: str) -> Column:
     """A long literal array. Unlike ``lit``, this makes one call to the JVM, not one per value."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -10,18 +10,18 @@ They take the words around them along, so finding the passages shuffles no text.
 """
 
 import math
-from collections.abc import Callable
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.columns import (
     SPANS,
-    ascii_lower,
     document_key,
     let,
     merge_spans,
     positions,
+    sliding,
     span,
     spare_name,
     text_of,
@@ -33,9 +33,10 @@ from railtally.operators.summaries import summarize
 
 WINDOW = 10
 
-# Anything but ASCII controls, space and punctuation. Java tests a list of characters about three
+# ASCII controls, space and punctuation part words. Java tests a list of characters about three
 # times as fast as their five ranges.
-_WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_WORD = "[^{}]+".format("".join(f"\\x{ord(separator):02X}" for separator in _SEPARATORS))
 
 # Longer k-grams give fewer hits that lead nowhere, and shorter ones fewer fingerprints.
 _GRAM_SHARE = 0.7
@@ -95,24 +96,10 @@ def fingerprints(word_hashes: Column, guarantee: int) -> Column:
             return F.transform(positions(F.size(hashes)), seed)
         # With its position in the low half, a minimum also tells where it is.
         ranked = F.transform(hashes, lambda value, i: F.shiftleft(value, 32) + i)
-        minima = F.array_distinct(_sliding(ranked, guarantee - gram + 1, F.least))
+        minima = F.array_distinct(sliding(ranked, guarantee - gram + 1, F.least))
         return F.transform(minima, lambda least: seed(least.bitwiseAND(0xFFFFFFFF).cast("int")))
 
-    return let(_sliding(word_hashes, gram, F.xxhash64), select)
-
-
-def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine every ``width`` consecutive values, from two halves that may overlap."""
-    if width == 1:
-        return values
-    step = width // 2
-
-    def pair_up(halves: Column) -> Column:
-        n = F.greatest(F.size(halves) - step, F.lit(0))
-        first, second = F.slice(halves, 1, n), F.slice(halves, step + 1, n)
-        return F.zip_with(first, second, lambda a, b: combine(a, b))
-
-    return let(_sliding(values, width - step, combine), pair_up)
+    return let(sliding(word_hashes, gram, F.xxhash64), select)
 
 
 def _hashes(words: Column) -> Column:
@@ -120,7 +107,13 @@ def _hashes(words: Column) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(text_of()), F.lit(_WORD), 0)
+    """The words of ``text``. One pass lowers A to Z and turns every separator into a space."""
+    spaced = F.translate(
+        text_of(),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _shared_runs(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:

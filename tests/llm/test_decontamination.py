@@ -76,6 +76,12 @@ def test_passages_at_the_limit_and_odd_rows(spark):
     assert Counter(row.text for row in kept.collect()) == Counter(clean)
 
 
+def test_every_character_parts_or_joins_words_as_the_pattern_says(spark):
+    texts = [f"Left{chr(code)}right" for code in (*range(256), 0x130, 0x212A, 0x2028, 0x1F600)]
+    items = [(1, "left right"), (2, "leftkright"), (3, "left😀right"), (4, "leftéright")]
+    assert_exact(spark, documents(spark, texts), items, 10)
+
+
 def test_a_sieve_that_is_full_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(sieve, "MAX_BYTES", 8)
     rng = random.Random(3)
