@@ -73,11 +73,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows in which ``find_contamination`` hits no word, with all their columns."""
+    """The rows in which ``find_contamination`` hits no word, with all their columns.
+
+    Only the rows that a Bloom filter of the contaminated texts can't clear are shuffled.
+    """
     name = spare_name(docs, "contaminated")
     hit = _shared_runs(docs, benchmark, window).select(F.col("key").alias(name)).distinct()
     written = Steps(docs.sparkSession).keep(hit)
-    return docs.join(growing(written), document_key() == F.col(name), "left_anti")
+    is_suspect = Sieve.of(written, F.col(name)["text_hash"]).passes(document_key()["text_hash"])
+    suspects = docs.where(is_suspect)
+    cleared = suspects.join(growing(written), document_key() == F.col(name), "left_anti")
+    return docs.where(~is_suspect).union(cleared)
 
 
 def fingerprints(word_hashes: Column, guarantee: int) -> Column:
