@@ -1,5 +1,6 @@
 """All credentials in this file are made up for the tests."""
 
+import hashlib
 import random
 import re
 import string
@@ -7,7 +8,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from railtally.llm import secret_model
+from railtally.llm import queries, secret_model
 from railtally.llm.secret_scan import KINDS, find_secrets, redact_secrets
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -38,7 +39,7 @@ def model(spark):
 
 def pattern_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -60,6 +61,16 @@ def test_pattern_spans_equal_those_of_a_plain_search(spark, model):
         assert own == pattern_spans(row.text or "")
 
 
+def test_an_assignment_is_digested_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 Token = "{"0f" * 12}" passwd=short', None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").drop("spans")
+    assert [tuple(row) for row in found.collect()] == [
+        (0, 1, 0, 1, hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()),
+        (1, 0, 0, 0, hashlib.sha256(b"").hexdigest()),
+    ]
+
+
 def test_unseen_random_strings_are_told_from_unseen_names(spark, model):
     rng = random.Random(3)
     alphabets = [string.ascii_letters + string.digits, string.hexdigits[:16]]
