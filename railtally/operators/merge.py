@@ -9,9 +9,14 @@ from pyspark.sql.types import DataType, StructType
 
 from railtally.functions.naming import NESTING_SEPARATOR
 from railtally.functions.times import parse_instant
+from railtally.operators import partitioning
 from railtally.operators.summaries import top_per_group
 from railtally.schemas import ROOT_ID, VERSION
 
+# A hash that a train's neighbouring rows share. Sorted by it, rows compress far better.
+_RUN = "_run"
+_RUN_SECONDS = 12 * 3600
+
 
 def union_evolving(*batches: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -29,6 +34,20 @@ def newest(df: DataFrame, key: Sequence[str], order_by: Sequence[str] = VERSION)
     return top_per_group(df, key[::-1], order, 1, "_age").drop("_age")
 
 
+def newest_of_log(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``newest`` for a stored log of any size, whose key begins with a train and ends with a time.
+
+    A key has few versions, so reducing them before the shuffle saves little, but makes each task
+    sort all that it reads. A large log is therefore first dealt to as many tasks as it needs.
+    """
+    n_rows = partitioning.estimated_rows(log)
+    if n_rows <= partitioning.MOST_TASK_ROWS:
+        return newest(log, key)
+    run = F.xxhash64(key[0], F.floor(F.unix_seconds(key[-1]) / _RUN_SECONDS))
+    n_tasks = partitioning.task_count(log.sparkSession, n_rows)
+    return newest(log.withColumn(_RUN, run).repartition(n_tasks, _RUN), [*key, _RUN]).drop(_RUN)
+
+
 def upsert(
     current: DataFrame, batch: DataFrame, key: Sequence[str], order_by: Sequence[str] = VERSION
 ) -> DataFrame:

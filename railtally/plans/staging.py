@@ -10,7 +10,7 @@ from railtally.functions.times import operating_day
 from railtally.functions.values import first_element
 from railtally.operators.filters import drop_deleted
 from railtally.operators.joins import join_first_children
-from railtally.operators.merge import newest
+from railtally.operators.merge import newest_of_log
 from railtally.schemas import DAY, LISTS, PASSAGE_KEY
 
 STAGING_NAMES = {
@@ -62,7 +62,7 @@ def stage_log(log: DataFrame) -> DataFrame:
 
     Lists are cut to their first value before the merge, so only flat rows are shuffled.
     """
-    return newest(stage_versions(log), PASSAGE_KEY).select(*STAGED_COLUMNS)
+    return newest_of_log(stage_versions(log), PASSAGE_KEY).select(*STAGED_COLUMNS)
 
 
 def stage_announcements(raw: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
