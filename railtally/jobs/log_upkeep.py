@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.operators.merge import newest
-from railtally.operators.nesting import split_lists, with_row_id
+from railtally.operators.merge import newest_by_day
+from railtally.operators.nesting import fold_lists, split_lists, unfold_lists, with_row_id
 from railtally.operators.summaries import summarize
 from railtally.plans import versions
 from railtally.plans.staging import with_day
@@ -50,11 +50,13 @@ def normalize_log(lake: Lake, log: DataFrame) -> tuple[DataFrame, dict[str, Data
 
     This is the form for tools that can't read lists. Parent ids are the same on every run.
     """
+    dated = with_day(log, lake.config)
+    current = unfold_lists(newest_by_day(fold_lists(dated), MERGE_KEY), dated.schema)
     with Scratch(lake.spark) as scratch:
-        current = with_day(newest(log, MERGE_KEY), lake.config).hint("rebalance", DAY)
-        # Arranged by day once, the rows go to all five tables without another shuffle.
-        arranged = scratch.keep(with_row_id(current, MERGE_KEY))
-        parents, children = split_lists(arranged, carry=[DAY])
+        # Arranged by day once, the rows go to all five tables without another shuffle. Their ids
+        # would take more room than all else, so they are left out of the copy.
+        arranged = scratch.keep(current)
+        parents, children = split_lists(with_row_id(arranged, MERGE_KEY), carry=[DAY])
         frames = (
             {ANNOUNCEMENTS: parents} | {CHILD_PREFIX + name: df for name, df in children.items()}
         )

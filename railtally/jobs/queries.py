@@ -4,7 +4,7 @@ A dry run gives the real job a lake of its own in the shared checkpoint folder,
 the job stored. The archive is never changed, and the lake goes when the application ends.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from railtally.jobs import (
 from railtally.jobs.loading import LoadWindow
 from railtally.operators.filters import ALL_DAYS, REGULAR_DAYS_BACK
 from railtally.operators.merge import union_evolving
+from railtally.operators.partitioning import task_count
 from railtally.operators.summaries import summarize
 from railtally.plans import feed_profile, load_runs, staging, versions
 from railtally.plans import queries as models
@@ -246,9 +247,16 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_child_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every list element of the network's current announcements, from the written child tables."""
-    return _elements_with_keys(
-        *log_upkeep.normalize_log(Lake.temporary(spark), Archive(spark, folder).log())
-    )
+    lake = Lake.temporary(spark)
+    parents, children = log_upkeep.normalize_log(lake, Archive(spark, folder).log())
+    n_tasks = task_count(spark, parents.count())
+
+    def dealt(df: DataFrame) -> DataFrame:
+        # The ids are hexadecimal digests, and half as long in the shuffle if sent as bytes.
+        return df.withColumn("parent_id", F.unhex("parent_id")).repartition(n_tasks, "parent_id")
+
+    elements = _elements_with_keys(parents, children, dealt)
+    return elements.withColumn("parent_id", F.lower(F.hex("parent_id")))
 
 
 def compact_announcement_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,6 +311,11 @@ def _stacked(children: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _elements_with_keys(parents: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
+def _elements_with_keys(
+    parents: DataFrame,
+    children: Mapping[str, DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda side: side,
+) -> DataFrame:
     keys = parents.select(F.col("row_id").alias("parent_id"), *MERGE_KEY)
-    return _stacked(children).join(keys, "parent_id").select(*keys.columns, *_ELEMENT_COLUMNS)
+    joined = prepare(_stacked(children)).join(prepare(keys), "parent_id")
+    return joined.select(*keys.columns, *_ELEMENT_COLUMNS)

@@ -10,8 +10,9 @@ from pyspark.sql.types import DataType, StructType
 from railtally.functions.naming import NESTING_SEPARATOR
 from railtally.functions.times import parse_instant
 from railtally.operators import partitioning
+from railtally.operators.day_layout import TASK, DayLayout
 from railtally.operators.summaries import top_per_group
-from railtally.schemas import ROOT_ID, VERSION
+from railtally.schemas import DAY, ROOT_ID, VERSION
 
 # A hash that a train's neighbouring rows share. Sorted by it, rows compress far better.
 _RUN = "_run"
@@ -48,6 +49,17 @@ def newest_of_log(log: DataFrame, key: Sequence[str]) -> DataFrame:
     return newest(log.withColumn(_RUN, run).repartition(n_tasks, _RUN), [*key, _RUN]).drop(_RUN)
 
 
+def newest_by_day(
+    df: DataFrame, key: Sequence[str], order_by: Sequence[str] = VERSION
+) -> DataFrame:
+    """``newest``, arranged by day in the same shuffle, so that writing it takes no other.
+
+    The key begins with the train and decides the operating day, which the rows already have.
+    """
+    dealt = DayLayout.of(df).deal(df, key[0]).withColumn(_RUN, F.xxhash64(key[0], DAY))
+    return newest(dealt, [TASK, *key, _RUN], order_by).drop(TASK, _RUN)
+
+
 def upsert(
     current: DataFrame, batch: DataFrame, key: Sequence[str], order_by: Sequence[str] = VERSION
 ) -> DataFrame:

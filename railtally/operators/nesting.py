@@ -108,5 +108,34 @@ def split_lists(
     return records.drop(*lists), children
 
 
+def fold_lists(records: DataFrame) -> DataFrame:
+    """Put each list of just one struct into flat columns, which take less room in a shuffle.
+
+    Any other list stays as it is, and ``unfold_lists`` restores the records exactly.
+    """
+    lists, flat = _element_fields(records.schema), {}
+    for name, fields in lists.items():
+        first = F.get(name, 0)
+        is_single = (F.size(name) == 1) & first.isNotNull()
+        flat |= {f"_{name}_{field}": F.when(is_single, first[field]) for field in fields}
+        flat |= {f"_single_{name}": is_single, f"_whole_{name}": F.when(~is_single, F.col(name))}
+    return records.withColumns(flat).drop(*lists)
+
+
+def unfold_lists(folded: DataFrame, schema: StructType) -> DataFrame:
+    """The records in the ``schema`` that they had before ``fold_lists``."""
+    lists = {}
+    for name, fields in _element_fields(schema).items():
+        element = F.struct(*(F.col(f"_{name}_{field}").alias(field) for field in fields))
+        single = F.when(F.col(f"_single_{name}"), F.array(element))
+        lists[name] = single.otherwise(F.col(f"_whole_{name}"))
+    return folded.withColumns(lists).select(*schema.names)
+
+
+def _element_fields(schema: StructType) -> dict[str, list[str]]:
+    lists = {f.name: f.dataType.elementType for f in schema if isinstance(f.dataType, ArrayType)}
+    return {name: kind.names for name, kind in lists.items() if isinstance(kind, StructType)}
+
+
 def _lists(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]

@@ -157,7 +157,9 @@ class Table:
         partition = [self.day_column] if self.day_column else []
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         rows = df.hint("rebalance", *partition) if partition and not arranged else df
-        return rows.write.format("parquet").partitionBy(partition).option("path", copy.path)
+        # Hexadecimal ids are most of a child table. Zstandard halves them, and Snappy can't.
+        writer = rows.write.format("parquet").option("compression", "zstd")
+        return writer.partitionBy(partition).option("path", copy.path)
 
     def _day_folders(self, copy: Location, days: Sequence[Day]) -> list[Location]:
         wanted = {f"{self.day_column}={day}" for day in days}
