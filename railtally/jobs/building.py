@@ -19,27 +19,36 @@ from railtally.sources.lake import (
     RawTables,
     register_views,
 )
+from railtally.sources.scratch import Scratch
 from railtally.sources.tables import Day, days_of
 
 logger = logging.getLogger(__name__)
 
 
 def write_marts(
-    lake: Lake, staged: DataFrame, stations: DataFrame, days: Sequence[Day] | None = None
+    lake: Lake,
+    staged: DataFrame,
+    stations: DataFrame,
+    days: Sequence[Day] | None = None,
+    is_stored: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace the three marts, or just some days of them, and return what was written.
 
     Each mart is made from the written copy of the one before, so Spark knows the train dimension's
-    true size when it chooses how to join it. ``staged`` is read twice, narrowly the first time. A
-    mart stays as it was until its replacement is complete.
+    true size when it chooses how to join it. ``staged`` is computed once, into a scratch copy,
+    unless it ``is_stored`` already. A mart stays as it was until its replacement is complete.
     """
+    if not is_stored:
+        with Scratch(lake.spark) as scratch:
+            return write_marts(lake, scratch.keep(staged), stations, days, is_stored=True)
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        lake.mart(name).replace(df, days)
+    def write(name: str, df: DataFrame, arranged: bool = False) -> DataFrame:
+        lake.mart(name).replace(df, days, arranged)
         return lake.mart(name).read(days)
 
     trains = write(TRAINS, marts.train_dimension(staged, lake.config))
-    fact = write(PASSAGES, marts.passages(staged, stations, trains, lake.config))
+    passages = marts.passages_by_day(staged, stations, trains, lake.config)
+    fact = write(PASSAGES, passages, arranged=True)
     summary = write(DAILY_SUMMARY, marts.daily_summary(fact, lake.config))
     return {TRAINS: trains, PASSAGES: fact, DAILY_SUMMARY: summary}
 
@@ -81,5 +90,5 @@ def refresh_marts(lake: Lake, polls: DataFrame, stations: DataFrame) -> list[Day
     batch = staging.stage_versions(staging.with_day(polls, lake.config))
     days = days_of(batch)
     lake.staging("refresh").merge(lake.current, batch, days, partial(upsert, key=PASSAGE_KEY))
-    write_marts(lake, lake.current.read(days), stations, days)
+    write_marts(lake, lake.current.read(days), stations, days, is_stored=True)
     return days

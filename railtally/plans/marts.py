@@ -11,6 +11,7 @@ from railtally.functions import measures
 from railtally.functions.labels import direction, train_type
 from railtally.functions.times import delay_minutes, effective_time, operating_day
 from railtally.functions.values import round_to
+from railtally.operators.day_layout import DayLayout
 from railtally.operators.filters import has_metadata
 from railtally.operators.joins import with_station_names, with_train_attributes
 from railtally.operators.summaries import collapse_attributes, summarize
@@ -93,6 +94,18 @@ def passages(
     return named.select(*FACT_COLUMNS)
 
 
+def passages_by_day(
+    staged: DataFrame, stations: DataFrame, trains: DataFrame, config: Config = DEFAULT
+) -> DataFrame:
+    """``passages`` in tasks of bounded size, arranged by day in the shuffle that joins the trains.
+
+    The rows of each day are counted first, so ``staged`` should be a written table.
+    """
+    dated = staged.withColumn(DAY, operating_day("advertised_time", config.time_zone))
+    layout = DayLayout.of(dated)
+    return passages(layout.deal(dated), stations, layout.deal(trains), config)
+
+
 def daily_summary(fact: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """Traffic and punctuality per day, station, direction and train type.
 
