@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from railtally.functions.times import operating_day
 from railtally.jobs.raw_tables import Merged, merge_announcements, merge_stations
 from railtally.operators import filters
+from railtally.operators.merge import newest
+from railtally.operators.partitioning import task_count
 from railtally.operators.summaries import summarize
 from railtally.plans.load_runs import resolve_windows, run_outcomes
 from railtally.plans.open_schema import ColumnNames, with_all_fields
@@ -17,6 +19,9 @@ from railtally.sources import feed
 from railtally.sources.lake import Lake
 from railtally.sources.scratch import Scratch
 
+# The text of a record takes about as much memory as so many flat rows.
+_ROWS_PER_RECORD = 4
+
 
 @dataclass(frozen=True)
 class LoadWindow:
@@ -59,7 +64,7 @@ def load_announcements(
     Failed responses and records without a full key load nothing. With ``all_fields``, fields that
     the declared schema doesn't know are stored too.
     """
-    records = feed.announcements_in(responses, keep_record=all_fields)
+    records = (feed.keyed_records if all_fields else feed.announcements_in)(responses)
     watched = filters.at_stations(records, lake.config.stations)
     taken = window.select(watched, lake.config.time_zone)
     return _merge_all_fields(lake, taken) if all_fields else merge_announcements(lake, taken)
@@ -84,7 +89,7 @@ def run_requests(
     ``outcome`` and the distinct announcements and stations that it brought.
     """
     config = lake.config
-    records = feed.announcements_in(announcement_responses, keep_record=all_fields)
+    records = (feed.keyed_records if all_fields else feed.announcements_in)(announcement_responses)
     watched = filters.at_stations(records, config.stations)
     in_county = filters.in_county(feed.stations_in(station_responses), config.county)
     with Scratch(lake.spark) as scratch:
@@ -118,7 +123,11 @@ def _merge_all_fields(lake: Lake, taken: DataFrame) -> Merged:
     names = ColumnNames(*known.read().first()) if known.exists() else ColumnNames()
     saved = names.to_json()
     with Scratch(lake.spark) as scratch:
-        records = with_all_fields(scratch.keep(taken.select(*PROVENANCE, "record")), names)
+        versions = scratch.keep(taken.select(*PROVENANCE, *MERGE_KEY, "record"))
+        # Every version has a say in the columns, but only the newest ones are worth reading.
+        n_tasks = task_count(lake.spark, versions.count() * _ROWS_PER_RECORD)
+        latest = newest(versions.repartition(n_tasks, *MERGE_KEY), MERGE_KEY)
+        records = with_all_fields(latest, names, fields_of=versions)
         if names.to_json() != saved:
             known.replace(lake.spark.range(1).select(F.lit(names.to_json()).alias("names")))
         return merge_announcements(lake, records, reread=True)

@@ -1,5 +1,7 @@
 """Looking at the feed without loading it: its first records, and the fields that it sends."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -25,6 +27,9 @@ JSON_TYPES = {
 _USUAL_DEPTH = 3
 _UNOPENED = "unopened"
 
+# The figures of a field, and how those of its values combine.
+_TOTALS = {"n_values": F.sum, "first_load_seq": F.min, "last_load_seq": F.max}
+
 # An integer of more digits may not survive in a double.
 _DOUBLE_DIGITS = 15
 
@@ -47,20 +52,13 @@ def field_statistics(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Count the values at every path in the records, at any depth, by their kind.
 
     A ``path`` lists the field names from the record down, with a null for each step into a list.
-    One pass opens a fixed number of levels; if that leaves something unopened, it is repeated with
-    twice as many. Values are counted where they are read, so only the counts are shuffled.
+    The records are read once. A field's values mostly repeat, so equal ones are counted first and
+    then opened and classified together. One pass over those opens a fixed number of levels; if that
+    leaves something unopened, it is repeated with twice as many.
     """
-    depth = _USUAL_DEPTH
+    values, depth = scratch.keep(_field_values(records)), _USUAL_DEPTH
     while True:
-        statistics = scratch.keep(
-            summarize(
-                _leaves(records, depth),
-                ["path", "kind"],
-                n_values=F.count("*"),
-                first_load_seq=F.min("load_seq"),
-                last_load_seq=F.max("load_seq"),
-            )
-        )
+        statistics = scratch.keep(_add_up(_leaves(values, depth), ["path", "kind"]))
         if statistics.where(F.col("kind") == _UNOPENED).isEmpty():
             return statistics.dropna(subset="kind")
         depth *= 2
@@ -69,24 +67,34 @@ def field_statistics(records: DataFrame, scratch: Scratch) -> DataFrame:
 def field_inventory(statistics: DataFrame) -> DataFrame:
     """``field_statistics`` by column name and JSON type, to show new fields and changed types."""
     json_type = F.create_map(*(F.lit(text) for pair in JSON_TYPES.items() for text in pair))
-    return summarize(
+    return _add_up(
         statistics,
         [
             snake_case_column(F.array_join("path", NESTING_SEPARATOR)).alias("field_path"),
             json_type[F.col("kind")].alias("json_type"),
         ],
-        n_values=F.sum("n_values"),
-        first_load_seq=F.min("first_load_seq"),
-        last_load_seq=F.max("last_load_seq"),
     )
 
 
-def _leaves(records: DataFrame, depth: int) -> DataFrame:
-    record, node, entry = F.col("record"), F.col("node"), F.col("entry")
+def _add_up(counted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    return summarize(counted, keys, **{name: total(name) for name, total in _TOTALS.items()})
+
+
+def _field_values(records: DataFrame) -> DataFrame:
+    """Each distinct ``key`` and ``value`` among the records' own fields, with its totals."""
+    record = F.col("record")
     fields = records.where(json_text.is_object(record)).select(
-        "load_seq", F.inline(json_text.entries(record))
+        F.inline(json_text.entries(record)),
+        F.lit(1).alias("n_values"),
+        F.col("load_seq").alias("first_load_seq"),
+        F.col("load_seq").alias("last_load_seq"),
     )
-    nodes = fields.select("load_seq", F.array("key").alias("path"), F.col("value").alias("node"))
+    return _add_up(fields, ["key", "value"])
+
+
+def _leaves(values: DataFrame, depth: int) -> DataFrame:
+    node, entry = F.col("node"), F.col("entry")
+    nodes = values.select(*_TOTALS, F.array("key").alias("path"), F.col("value").alias("node"))
     longer = F.concat("path", F.array(entry["key"]))
     one_level_down = [
         F.when(entry.isNotNull(), longer).otherwise(F.col("path")).alias("path"),
@@ -94,7 +102,7 @@ def _leaves(records: DataFrame, depth: int) -> DataFrame:
     ]
     for _ in range(depth - 1):
         opened = nodes.withColumn("entry", F.explode_outer(json_text.entries(node)))
-        nodes = opened.select("load_seq", *one_level_down)
+        nodes = opened.select(*_TOTALS, *one_level_down)
     return nodes.withColumn("kind", _kind(node))
 
 

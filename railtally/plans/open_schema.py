@@ -120,20 +120,24 @@ class ColumnNames:
         return self._table(_owner(path)) + self.of(path) + NESTING_SEPARATOR if path else ""
 
 
-def with_all_fields(records: DataFrame, names: ColumnNames) -> DataFrame:
+def with_all_fields(
+    records: DataFrame, names: ColumnNames, fields_of: DataFrame | None = None
+) -> DataFrame:
     """Each ``record``'s provenance with a column for every field that any of the records holds.
 
-    One pass finds the fields and a second reads them, so the records should be a written table.
+    One pass finds the fields and a second reads them, so the records should be a written table. If
+    they were chosen from one, give it as ``fields_of``: all its records then decide the columns.
     Declared fields keep their types, and a value that doesn't fit goes to a sibling such as
     ``canceled__string``. Any other field gets the narrowest type that holds all its values.
     """
     with Scratch(records.sparkSession) as scratch:
-        findings = field_statistics(records, scratch).select("path", "kind").collect()
+        statistics = field_statistics(records if fields_of is None else fields_of, scratch)
+        findings = statistics.select("path", "kind").collect()
     shape = _declared_shape()
     for path, kind in sorted(findings, key=lambda finding: str(finding.path).swapcase()):
         shape.add(tuple(path), kind)
 
-    opened = feed.computed_once(json_text.fields(F.col("record"), _field_names(shape)))
+    opened = feed.computed_once(_open_fields(F.col("record"), shape))
     columns = _field_columns(F.col("record"), shape, (), names)
     return records.withColumn("record", opened).select(*schemas.PROVENANCE, *columns)
 
@@ -142,16 +146,45 @@ def _declared_shape() -> Shape:
     return Shape.of(T.DataType.fromDDL(schemas.ANNOUNCEMENT_RECORD))
 
 
-def _columns(node: Column, shape: Shape, path: Path, names: ColumnNames) -> Iterator[Column]:
-    """The columns for what the shape says that a node may hold."""
+def _open(node: Column, shape: Shape) -> Column:
+    """A plain node as it is; any other as a struct of ``node``, ``elements`` and ``fields``."""
+    if not shape.parts:
+        return node
+    parts = [node.alias("node")] if shape.kinds or shape.declared else []
+    if None in shape.parts:
+        elements = F.transform(json_text.elements(node), lambda one: _open(one, shape.parts[None]))
+        parts.append(elements.alias("elements"))
+    if _field_names(shape):
+        parts.append(_open_fields(node, shape).alias("fields"))
+    return F.struct(*parts)
+
+
+def _open_fields(node: Column, shape: Shape) -> Column:
+    """An object's fields, each opened in turn, as ``_0``, ``_1`` and so on."""
+    names = _field_names(shape)
+    parsed = json_text.fields(node, names)
+    if not any(shape.parts[name].parts for name in names):
+        return parsed
+
+    def open_each(found: Column) -> Column:
+        parts = {f"_{number}": shape.parts[name] for number, name in enumerate(names)}
+        return F.struct(*(_open(found[key], part).alias(key) for key, part in parts.items()))
+
+    # Bound to a variable, the object is parsed once instead of at every mention of a field.
+    return F.transform(F.array(parsed), open_each)[0]
+
+
+def _columns(opened: Column, shape: Shape, path: Path, names: ColumnNames) -> Iterator[Column]:
+    """The columns for what the shape says that an opened node may hold."""
     if None in shape.parts:
         inner = (*path, None)
         name = names.of(inner)
         yield F.transform(
-            json_text.elements(node),
+            opened["elements"],
             lambda element: F.struct(*_columns(element, shape.parts[None], inner, names)),
         ).alias(name)
     if shape.kinds or shape.declared:
+        node = opened["node"] if shape.parts else opened
         fitting = [own for own, kinds in _TYPES.items() if shape.kinds <= kinds] + [T.StringType()]
         value = json_text.read(node, shape.declared or fitting[0])
         name = names.of((*path, _ELEMENT) if path[-1] is None else path)
@@ -159,8 +192,8 @@ def _columns(node: Column, shape: Shape, path: Path, names: ColumnNames) -> Iter
         if shape.declared and shape.declared not in fitting:
             misfit = F.when(value.isNull(), json_text.read(node, T.StringType()))
             yield misfit.alias(f"{name}{NESTING_SEPARATOR}string")
-    if fields := _field_names(shape):
-        yield from _field_columns(json_text.fields(node, fields), shape, path, names)
+    if _field_names(shape):
+        yield from _field_columns(opened["fields"], shape, path, names)
 
 
 def _field_columns(

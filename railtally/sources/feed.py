@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from railtally import schemas
 from railtally.functions import json_text
-from railtally.operators.nesting import normalize_columns
+from railtally.operators.nesting import column_name, normalize_columns
 
 # The names of the record lists in a result.
 ANNOUNCEMENT_LIST = "TrainAnnouncement"
@@ -85,6 +85,14 @@ def announcements_in(responses: DataFrame, keep_record: bool = False) -> DataFra
     return accepted if keep_record else accepted.drop("record")
 
 
+def keyed_records(responses: DataFrame) -> DataFrame:
+    """The ``record`` of each accepted announcement, of which only the merge key is read so far."""
+    declared = T.DataType.fromDDL(schemas.ANNOUNCEMENT_RECORD)
+    key = T.StructType([one for one in declared if column_name(one.name) in schemas.MERGE_KEY])
+    records = feed_records(responses, ANNOUNCEMENT_LIST)
+    return _with_columns(records, key.simpleString()).where(has_merge_key())
+
+
 def stations_in(responses: DataFrame) -> DataFrame:
     """The station records that have a code; ``county_no`` is a list even if sent as a number."""
     records = _with_columns(feed_records(responses, STATION_LIST), schemas.STATION_RECORD)
