@@ -53,7 +53,8 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     staged, scratch = current_announcements(spark, folder), Scratch(spark)
     narrow = scratch.keep(staged.select(*PASSAGE_KEY, *marts.TRAIN_ATTRIBUTES, "to_signature"))
     trains = scratch.keep(marts.train_dimension(narrow))
-    fact = marts.passages(narrow.to(staged.schema), stg_train_stations(spark, folder), trains)
+    stations = stg_train_stations(spark, folder)
+    fact = marts.passages_by_day(narrow.to(staged.schema), stations, trains)
     models = {PASSAGES: fact, TRAINS: trains, DAILY_SUMMARY: marts.daily_summary(fact)}
     counts = checks.count_offenders(models, [*checks.REQUIRED_COLUMNS, checks.TYPED_PASSAGES])
     n_null = F.col("n_offending")

@@ -14,7 +14,7 @@ from railtally.sources.archive import Archive
 from railtally.sources.lake import PASSAGES
 from tests.comparing import assert_same_rows
 from tests.making import data_files, frame, log_frame, logged, rows
-from tests.watching import written_plans
+from tests.watching import plan, written_plans
 
 
 @pytest.fixture
@@ -54,3 +54,10 @@ def test_a_build_merges_the_log_once_and_shuffles_the_fact_once(spark, lake, arc
     assert len(re.findall(" Exchange ", fact)) == 2 and "REBALANCE" not in fact
     assert len(data_files(lake.mart(PASSAGES).folder.path)) <= 7
     assert_same_rows(built[PASSAGES], queries.fct_train_passages(spark, archive))
+
+
+def test_the_null_checks_join_in_as_many_tasks_as_the_rows_need(spark, archive):
+    counts = queries.check_not_null(spark, archive)
+    assert "hashpartitioning(_digest" not in plan(counts)
+    assert re.search(r"Exchange .*_task.*, 5\), REPARTITION_BY_NUM", plan(counts))
+    assert set(rows(counts.where(F.col("model") == PASSAGES), "n_rows", "n_null")) == {(240, 0)}
