@@ -89,6 +89,7 @@ def refresh_marts(lake: Lake, polls: DataFrame, stations: DataFrame) -> list[Day
     """
     batch = staging.stage_versions(staging.with_day(polls, lake.config))
     days = days_of(batch)
-    lake.staging("refresh").merge(lake.current, batch, days, partial(upsert, key=PASSAGE_KEY))
+    combine = partial(upsert, key=PASSAGE_KEY, by_day=True)
+    lake.staging("refresh").merge(lake.current, batch, days, combine, arranged=True)
     write_marts(lake, lake.current.read(days), stations, days, is_stored=True)
     return days

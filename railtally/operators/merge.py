@@ -61,13 +61,18 @@ def newest_by_day(
 
 
 def upsert(
-    current: DataFrame, batch: DataFrame, key: Sequence[str], order_by: Sequence[str] = VERSION
+    current: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str] = VERSION,
+    by_day: bool = False,
 ) -> DataFrame:
     """Merge a batch into a table. A newer row replaces the old one whole, nulls included.
 
     Versions decide, not arrival, so a repeated batch changes nothing and a late one does no harm.
+    With ``by_day``, the result is arranged as that of ``newest_by_day``.
     """
-    return newest(union_evolving(current, batch), key, order_by)
+    return (newest_by_day if by_day else newest)(union_evolving(current, batch), key, order_by)
 
 
 def upsert_children(current: DataFrame, batch: DataFrame, replaced: DataFrame) -> DataFrame:

@@ -199,16 +199,22 @@ class Staging:
         batch: DataFrame,
         days: Sequence[Day],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        arranged: bool = False,
     ) -> None:
-        """Replace some days, which include all of the batch's, by ``combine(stored, batch)``."""
+        """Replace some days, which include all of the batch's, by ``combine(stored, batch)``.
+
+        If ``combine`` leaves its rows ``arranged`` by day, they are not shuffled again.
+        """
         self.finish()
         merged = combine(table.create_like(batch).read(days), batch)
         if table.has_any(days):
-            self.rewrite({table: merged}, days)
+            self.rewrite({table: merged}, days, arranged)
         else:
-            table.replace(merged, days)
+            table.replace(merged, days, arranged)
 
-    def rewrite(self, frames: Mapping[Table, DataFrame], days: Sequence[Day]) -> None:
+    def rewrite(
+        self, frames: Mapping[Table, DataFrame], days: Sequence[Day], arranged: bool = False
+    ) -> None:
         """Replace the given days of tables under the root: all or none."""
         concurrently(
             self.root.spark,
@@ -220,6 +226,7 @@ class Staging:
                 for table in frames
             ],
             "days": [str(day) for day in days],
+            "arranged": arranged,
         }
         self._note.write_text(json.dumps(note))
         self.finish()
@@ -230,10 +237,11 @@ class Staging:
             note = json.loads(self._note.read_text())
         except json.JSONDecodeError:
             return
-        days = note["days"]
+        days, arranged = note["days"], note.get("arranged", False)
+        tables = (Table(self.root / name, day_column) for name, day_column in note["tables"])
         copies = (
-            partial(Table(self.root / name, day_column).replace, self._slot(number).read(), days)
-            for number, (name, day_column) in enumerate(note["tables"])
+            partial(table.replace, self._slot(number).read(), days, arranged)
+            for number, table in enumerate(tables)
         )
         concurrently(self.root.spark, copies)
         self._note.write_text("")

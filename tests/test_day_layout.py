@@ -61,3 +61,13 @@ def test_the_null_checks_join_in_as_many_tasks_as_the_rows_need(spark, archive):
     assert "hashpartitioning(_digest" not in plan(counts)
     assert re.search(r"Exchange .*_task.*, 5\), REPARTITION_BY_NUM", plan(counts))
     assert set(rows(counts.where(F.col("model") == PASSAGES), "n_rows", "n_null")) == {(240, 0)}
+
+
+def test_a_refresh_merges_and_arranges_in_one_shuffle(spark, lake, archive):
+    log, stations = Archive(spark, archive).log(), queries.stg_train_stations(spark, archive)
+    for load in (2, 1):
+        with written_plans() as plans:
+            building.refresh_marts(lake, log.where(F.col("load_seq") == load), stations)
+        *merging, _trains, _fact, _summary = plans
+        assert "".join(merging).count(" Exchange ") == 1
+    assert_same_rows(lake.mart(PASSAGES).read(), queries.fct_train_passages(spark, archive))
