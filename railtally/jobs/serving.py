@@ -24,6 +24,7 @@ from railtally.sources.lake import (
     Lake,
     register_views,
 )
+from railtally.sources.scratch import Scratch
 from railtally.sources.tables import Day, Table, concurrently
 
 
@@ -80,12 +81,20 @@ def refresh_dashboard(
     ``report`` and ``n_rows``, counted from the written reports.
     """
     fact = served_table(spark, serving, PASSAGES).read()
+    report = partial(served_table, spark, destination)
+    calendar, per_day = report("operating_days"), report("trains_per_day")
+
+    calendar.replace(reports.operating_days(fact))
     if days is None:
-        days = reports.latest_day(fact) or ALL_DAYS
-    frames = reports.dashboard(fact, station, days, config)
-    tables = {name: served_table(spark, destination, name) for name in frames}
-    concurrently(spark, (partial(tables[name].replace, df) for name, df in frames.items()))
-    return _row_counts(tables, "report")
+        days = reports.latest_day(calendar.read()) or ALL_DAYS
+    with Scratch(spark) as scratch:
+        # The fact is divided by day, so finding one station's rows takes a pass over all of it.
+        passages = scratch.keep(reports.station_passages(fact, station))
+        per_day.replace(reports.trains_per_day(passages, station, config))
+        frames = reports.dashboard(fact, station, days, config, passages, per_day.read())
+        unwritten = [name for name in frames if report(name) not in (calendar, per_day)]
+        concurrently(spark, (partial(report(name).replace, frames[name]) for name in unwritten))
+    return _row_counts({name: report(name) for name in frames}, "report")
 
 
 def _row_counts(tables: Mapping[str, Table], label: str) -> DataFrame:

@@ -29,6 +29,12 @@ def latest_day(fact: DataFrame) -> str | None:
     return fact.agg(F.max(DAY).cast("string")).first()[0]
 
 
+def station_passages(fact: DataFrame, station: str) -> DataFrame:
+    """The rows and columns of the fact that a station's reports over all days are made from."""
+    columns = (DAY, "station_name", "train_ident", "direction", "delay_minutes")
+    return at_station(fact, station).select(*columns)
+
+
 def train_counts(
     fact: DataFrame, station: str, days: str = ALL_DAYS, config: Config = DEFAULT
 ) -> DataFrame:
@@ -103,10 +109,22 @@ def delay_distribution(fact: DataFrame, station: str) -> DataFrame:
 
 
 def dashboard(
-    fact: DataFrame, station: str, days: str = ALL_DAYS, config: Config = DEFAULT
+    fact: DataFrame,
+    station: str,
+    days: str = ALL_DAYS,
+    config: Config = DEFAULT,
+    passages: DataFrame | None = None,
+    per_day: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """All nine reports by name. The day selection applies to the counts and the board."""
-    per_day = trains_per_day(fact, station, config)
+    """All nine reports by name. The day selection applies to the counts and the board.
+
+    Written copies of ``station_passages`` and ``trains_per_day`` can be given as ``passages`` and
+    ``per_day``. The reports that share them then don't each go through the whole fact.
+    """
+    if passages is None:
+        passages = station_passages(fact, station)
+    if per_day is None:
+        per_day = trains_per_day(passages, station, config)
     return {
         "operating_days": operating_days(fact),
         "train_counts": train_counts(fact, station, days, config),
@@ -114,9 +132,9 @@ def dashboard(
         "trains_per_day": per_day,
         "mean_trains_per_day": mean_trains_per_day(per_day),
         "trains_per_day_by_direction": trains_per_day_by_direction(per_day, config),
-        "punctuality_per_day": punctuality_per_day(fact, station, config),
-        "punctuality_overall": punctuality_overall(fact, station, config),
-        "delay_distribution": delay_distribution(fact, station),
+        "punctuality_per_day": punctuality_per_day(passages, station, config),
+        "punctuality_overall": punctuality_overall(passages, station, config),
+        "delay_distribution": delay_distribution(passages, station),
     }
 
 
