@@ -5,13 +5,14 @@ Each works out again only the train-days, stations, trains or windows that a bat
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.config import DEPARTURE
 from railtally.functions import measures
 from railtally.functions.times import operating_day, slot_start, time_slot
 from railtally.functions.values import round_to
+from railtally.operators.filters import has_metadata
 from railtally.operators.joins import with_station_names, with_train_attributes
 from railtally.operators.merge import newest, union_evolving
 from railtally.operators.summaries import summarize, top_per_group
@@ -52,9 +53,16 @@ class DailySummary(LiveView):
 
     def update(self, batch: PollBatch) -> None:
         key, touched = self.journal.key, among(batch.train_days)
-        changes = self._contributions(batch.current(touched), 1).union(
-            self._contributions(batch.previous(touched), -1)
-        )
+
+        def by_stop(rows: DataFrame) -> DataFrame:
+            # One shuffle serves both the merge and the totals per train and station.
+            return touched(rows).repartition(*TRAIN_DAY, STATION)
+
+        added = self._contributions(batch.current(by_stop), 1)
+        taken_back = self._contributions(batch.previous(by_stop), -1)
+        stops = batch.scratch.keep(added.union(taken_back))
+        typed = with_train_attributes(stops, marts.train_dimension(stops, self.lake.config))
+        changes = typed.select(*key, *self._figures())
         stored = self.journal.open_like(changes).read(batch.days, before=batch.number)
         totals = summarize(
             union_evolving(changes.withColumn("is_touched", F.lit(True)), stored),
@@ -65,18 +73,31 @@ class DailySummary(LiveView):
         self.journal.append(totals.where("is_touched").drop("is_touched"), batch.number, batch.days)
 
     def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
-        config = self.lake.config
-        typed = with_train_attributes(rows, marts.train_dimension(rows, config))
-        figures = {
+        """Signed figures per train-day, station and direction, with what decides a train's type."""
+        signed = {name: sign * figure.cast("long") for name, figure in self._figures().items()}
+        # The train dimension takes the smallest of each attribute, so these can stand for the rows.
+        described = {
+            name: F.min(F.when(has_metadata(), F.col(name))) for name in marts.TRAIN_ATTRIBUTES
+        }
+        stops = summarize(
+            rows,
+            [*TRAIN_DAY, STATION, "direction"],
+            advertised_time=F.min("advertised_time"),
+            **described,
+            **signed,
+        )
+        # A batch may change a train's type, so before and after it are typed as different trains.
+        return stops.withColumn("train_ident", F.concat(F.lit(f"{sign}:"), "train_ident"))
+
+    def _figures(self) -> dict[str, Column]:
+        return {
             "n_trains": F.lit(1),
             "n_passages": measures.n_passages(),
             "n_cancelled": F.count_if("canceled") > 0,
             "n_measured": measures.n_measured(),
-            "n_on_time": measures.n_on_time(config.on_time_minutes),
+            "n_on_time": measures.n_on_time(self.lake.config.on_time_minutes),
             "total_delay": F.zeroifnull(F.sum("delay_minutes")),
         }
-        signed = {name: sign * figure.cast("long") for name, figure in figures.items()}
-        return summarize(typed, [*self.journal.key, "train_ident"], **signed).drop("train_ident")
 
 
 @dataclass

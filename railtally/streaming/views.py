@@ -43,7 +43,8 @@ class PollBatch:
     @cached_property
     def days(self) -> list[Day]:
         """The operating days that the batch mentions."""
-        return days_of(self.versions)
+        # Every use of ``versions`` reads all of the batch's files, so written train-days go first.
+        return days_of(vars(self).get("train_days", self.versions))
 
     def current(self, select: Selection, days: Sequence[Day] | None = None) -> DataFrame:
         """Some of the newest versions, this batch included, on its own days or on others."""
@@ -55,7 +56,8 @@ class PollBatch:
 
     @cached_property
     def _announcements(self) -> Journal:
-        journal = Journal(self.lake, "current_announcements", PASSAGE_KEY, DAY, VERSION)
+        # The key decides the day. Naming both lets rows that are dealt by day merge where they lie.
+        journal = Journal(self.lake, "current_announcements", (DAY, *PASSAGE_KEY), DAY, VERSION)
         journal.open_like(self.versions)
         journal.append(newest(self.versions, PASSAGE_KEY), self.number, self.days)
         return journal

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from railtally.plans import marts, staging
 from railtally.plans.queries import stg_train_stations
 from railtally.schemas import DAY
 from railtally.sources import landing
@@ -19,6 +20,7 @@ from tests.archives import write_archive
 from tests.comparing import assert_same_rows, open_archive
 from tests.making import at, data_files, frame, log_frame, logged, response, row_set, rows, sent
 from tests.stopping import fail_midway, stop_after
+from tests.watching import written_scans
 
 
 def scrambled(df):
@@ -99,6 +101,41 @@ def test_a_small_poll_writes_far_less_than_its_day(spark, lake, no_stations, tmp
     assert_as_stated(views, write_archive(tmp_path, {"announcement_log": log}))
 
 
+def test_the_summary_merges_once_before_a_batch_and_once_after(spark, lake, no_stations, tmp_path):
+    folder, views = str(tmp_path / "landing"), [traffic.DailySummary(lake, no_stations)]
+    poll = [logged(train, "Srp", "Avgang", "14 08:00", operator="Alfa") for train in "123"]
+    landing.land_polls(log_frame(spark, poll), folder)
+    with written_scans() as scans:
+        query = ingest.follow_polls(lake, folder, views)
+        query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 2 * len(poll)
+    assert sum("live/current_announcements" in scan.path for scan in scans) == 2
+    assert rows(views[0].read(), "n_trains") == [(3,)]
+
+
+def test_the_summary_takes_nulls_repeats_and_an_empty_batch(spark, lake, no_stations):
+    first = [
+        logged("1", "Srp", "Ankomst", "14 07:58", actual="14 08:05", canceled=True),
+        logged("1", "Srp", "Avgang", "14 08:00", to="Y"),
+        logged("1", None, None, "14 08:30"),
+        logged("2", "Srp", "Avgang", "14 09:00", product="Natt"),
+        logged("2", "Sea", "Avgang", "14 09:10", traffic="Gods"),
+    ]
+    # Train 1 gets its type from another station, and train 2 loses its own.
+    second = [
+        logged("1", "Sea", "Avgang", "14 08:10", 2, product="Pågatåg"),
+        logged("2", "Srp", "Avgang", "14 09:00", 2),
+    ]
+    no_train = logged(None, "Srp", "Avgang", "14 10:00", operator="Alfa")
+    summary = traffic.DailySummary(lake, no_stations)
+    for poll in ([*first, no_train], [], second + second + first):
+        ingest.replay_polls(lake, log_frame(spark, poll), f"{lake.root}/landing", [summary], runs=1)
+
+    staged = staging.stage_log(log_frame(spark, first + second))
+    fact = marts.passages(staged, no_stations, marts.train_dimension(staged))
+    assert_same_rows(summary.read(), marts.daily_summary(fact))
+
+
 def test_the_board_stays_when_its_replacement_fails_midway(spark, lake, no_stations):
     boards = traffic.DepartureBoards(lake, no_stations)
 

@@ -1,10 +1,13 @@
 """Seeing how a job computes what it writes."""
 
+from collections import namedtuple
 from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
 
+Scan = namedtuple("Scan", "path columns")
+
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -21,3 +24,20 @@ def written_plans():
 
     with patch.object(DataFrameWriter, "__init__", record):
         yield plans
+
+
+@contextmanager
+def written_scans():
+    """A list that receives the file scans of every frame that is written meanwhile."""
+    scans, start = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+                path = leaf.relation().location().rootPaths().head().toString()
+                scans.append(Scan(path, list(leaf.requiredSchema().fieldNames())))
+        start(writer, df)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield scans
