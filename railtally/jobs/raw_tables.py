@@ -80,10 +80,17 @@ def merge_announcements(lake: Lake, records: DataFrame, reread: bool = False) ->
         lake.announcements.create_like(batch.select("row_id", *FEED_COLUMNS, *PROVENANCE, DAY))
 
         days = days_of(batch)
-        rivals = Scratch(lake.spark).keep(_rivals(lake.announcements.read(days), batch, reread))
-        losers = rivals.where(~F.col("wins")).select("row_id")
-        accepted = batch.join(losers, "row_id", "left_anti")
-        _replace_rows(lake, accepted, rivals.where("wins").select("stored_id"))
+        lasting = Scratch(lake.spark)
+        rivals = lasting.keep(_rivals(lake.announcements.read(days), batch, reread))
+        # What comes and goes is settled here, once for the raw table and all its child tables.
+        contested = lasting.keep(rivals.where(F.col("wins").isNotNull()))
+        losers = contested.where(~F.col("wins")).select("row_id")
+        outdated_ids = contested.where("wins").select("stored_id")
+        if losers.isEmpty():
+            _replace_rows(lake, batch, days, outdated_ids)
+        else:
+            accepted = scratch.keep(batch.join(losers, "row_id", "left_anti"))
+            _replace_rows(lake, accepted, days_of(accepted), outdated_ids)
 
     outcome = F.when(F.col("wins"), "replaced").otherwise("inserted").alias("outcome")
     written = rivals.join(losers, "row_id", "left_anti").select("row_id", outcome).distinct()
@@ -107,9 +114,8 @@ def _rivals(stored: DataFrame, batch: DataFrame, ties_win: bool) -> DataFrame:
     return paired.select("row_id", "stored_id", wins.alias("wins"))
 
 
-def _replace_rows(lake: Lake, records: DataFrame, outdated_ids: DataFrame) -> None:
+def _replace_rows(lake: Lake, records: DataFrame, days: list[Day], outdated_ids: DataFrame) -> None:
     """Rewrite the records' days of every table, with the records and without the outdated rows."""
-    days = days_of(records)
     if not days:
         return
     parents, children = split_lists(records, carry=[DAY])

@@ -34,7 +34,10 @@ def open_responses(responses: DataFrame, kind: str) -> DataFrame:
 
     The status is the first that applies of ``http_error``, ``malformed`` (not exactly one JSON
     document), ``no_result`` (no object as the first result) and ``ok``. Later results are ignored.
+    Opened responses that have dropped their ``body`` pass unchanged, so readers can share a parse.
     """
+    if "body" not in responses.columns and "records" in responses.columns:
+        return responses
     envelope = T.DataType.fromDDL(f"RESPONSE struct<RESULT array<struct<{kind} array<string>>>>")
     found = F.transform(
         json_text.documents(F.col("body")),

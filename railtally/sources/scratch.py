@@ -1,10 +1,13 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results that are computed once, and that survive the loss of any executor."""
 
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.sources.files import Location
@@ -56,3 +59,17 @@ class Scratch:
         path = self.path(f"step-{next(self._numbers)}")
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame once for all that read it within a ``with`` block.
+
+    This suits rows too large for ``Scratch.keep``, whose files are read thousands of rows at a
+    time. They lie on the executors' disks, as a shuffle's do, and Spark recomputes lost ones.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()

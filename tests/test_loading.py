@@ -15,6 +15,7 @@ from railtally.plans.load_runs import resolve_windows
 from railtally.plans.queries import check_child_tables
 from tests.making import at, data_files, frame, response, responses, row_set, rows, sent
 from tests.stopping import Stopped, stop_after
+from tests.watching import written_scans
 
 
 def to(*codes):
@@ -224,6 +225,33 @@ def test_rejected_and_failed_runs_write_nothing(spark, lake):
     assert data_files(lake.root) == before
 
 
+@pytest.mark.parametrize("stored_load, n_comparisons", [(0, 0), (2, 1)])
+def test_stale_records_are_left_out_once_for_all_tables(lake, stored_load, n_comparisons):
+    load(lake, response(stored_load, [sent("1", TrackAtLocation="9")]))
+    with written_scans() as scans:
+        load(lake, FIRST)
+    assert sum(scan.columns == ["row_id", "wins"] for scan in scans) == n_comparisons
+    track = "9" if stored_load > FIRST["load_seq"] else "1"
+    assert stored(lake, "track_at_location") == {("1", track), ("2", "2"), ("3", None)}
+
+
+def test_runs_read_each_response_once_even_an_empty_or_repeated_one(spark, lake):
+    # Made-up responses: a repeated one with unusable records, and ones with nothing to load.
+    usable = response(1, [sent("1", ToLocation=to("Y")), sent(None), None])
+    saved = [usable, usable, response(2, []), response(3, None), response(4, "")]
+    saved.append(response(None, [sent("2")]))
+    n_read = spark.sparkContext.accumulator(0)
+    counted = responses(spark, *saved).rdd.map(lambda row: n_read.add(1) or row)
+    runs = frame(spark, [(n, at("14 12:00")) for n in (1, 2, 3, 4, None)], schemas.LOAD_RUNS)
+
+    report = run_requests(lake, runs, counted.toDF(schemas.RESPONSES), responses(spark))
+    failed = {(n, "failed", 0, 0) for n in (3, 4, None)}
+    assert row_set(report) == {(1, "loaded", 1, 0), (2, "loaded", 0, 0), *failed}
+    assert stored(lake) == {("1",)} and children(lake) == {("1", 0, "Y")}
+    assert n_read.value == len(saved)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_what_cannot_be_loaded_is_quarantined(spark, lake):
     usable = response(1, [sent(), sent(None), sent(), None])
     saved = responses(

@@ -28,7 +28,7 @@ def written_plans():
 
 @contextmanager
 def written_scans():
-    """A list that receives the file scans of every frame that is written meanwhile."""
+    """A list that receives each written frame's own file scans, without those of held frames."""
     scans, start = [], DataFrameWriter.__init__
 
     def record(writer, df):
